@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelyard.functions.text import strip, text_map
+from reelyard.functions.columns import look_up
+from reelyard.functions.text import strip
 from reelyard.vocabulary import CERTIFICATE_ALIASES, UNKNOWN
 
 # First year of each era, latest first. Earlier years belong to EARLIEST_ERA.
@@ -72,4 +73,4 @@ def derived_columns(medium_from: Column, high_from: Column) -> dict[str, Column]
 def normalize_certificate(certificate: Column | str) -> Column:
     """The certificate stripped, upper-cased and with its variants merged; null becomes "UNKNOWN"."""
     spelled = F.upper(strip(F.coalesce(certificate, F.lit(UNKNOWN))))
-    return F.coalesce(F.try_element_at(text_map(CERTIFICATE_ALIASES), spelled), spelled)
+    return F.coalesce(look_up(CERTIFICATE_ALIASES, spelled), spelled)

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelyard.functions.text import is_present, match_key, strip, text_map
+from reelyard.functions.columns import look_up
+from reelyard.functions.text import is_present, match_key, strip
 from reelyard.vocabulary import UNKNOWN
 
 SEPARATOR = "|"
@@ -28,9 +29,11 @@ def without_list_syntax(text: Column | str) -> Column:
 
 def map_tags(tags: Column, rules: Mapping[str, str], *, ignore_case: bool = False) -> Column:
     """The genres that the tags stand for, in order of first appearance. Tags without a rule are dropped."""
-    lookup = text_map(lower_cased(rules) if ignore_case else rules)
-    genres = F.transform(tags, lambda tag: F.try_element_at(lookup, match_key(tag) if ignore_case else tag))
-    return F.array_distinct(F.array_compact(genres))
+
+    def genre(tag: Column) -> Column:
+        return look_up(lower_cased(rules), match_key(tag)) if ignore_case else look_up(rules, tag)
+
+    return F.array_distinct(F.array_compact(F.transform(tags, genre)))
 
 
 def lower_cased(rules: Mapping[str, str]) -> dict[str, str]:

@@ -1,12 +1,11 @@
 """Reading numbers from dirty text and fitting them into stored types. Nothing here raises on bad input."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelyard.functions.text import ANY_SPACE, as_column, strip
+from reelyard.functions.columns import as_column
+from reelyard.functions.text import ANY_SPACE, strip
 
 # Spark's cast alone would also accept "NaN", "inf", "7d" and hexadecimal floats.
 _DECIMAL_TEXT = rf"\A{ANY_SPACE}[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?{ANY_SPACE}\z"
@@ -14,14 +13,15 @@ _EXACT_IN_DOUBLE = 2.0**53
 
 
 def finite(number: Column | str) -> Column:
-    """Null in place of NaN and the infinities."""
-    return F.nullif(F.nullif(F.nanvl(number, F.lit(None)), F.lit(math.inf)), F.lit(-math.inf))
+    """Null in place of NaN and the infinities, which multiplying by 0 turns into NaN."""
+    number = as_column(number)
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def to_double(text: Column | str) -> Column:
     """Decimal text with optional sign, fraction, exponent and padding as a number; anything else is null."""
     text = as_column(text)
-    return finite(F.when(text.rlike(_DECIMAL_TEXT), strip(text).cast(T.DoubleType())))
+    return finite(F.when(text.rlike(_DECIMAL_TEXT), strip(text).cast("double")))
 
 
 def to_int(text: Column | str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelyard.functions.text import as_column, text_map
+from reelyard.functions.columns import as_column, look_up
 from reelyard.vocabulary import FILE_NAME_PLATFORMS, NOT_AVAILABLE, OTHER, PLATFORM_GROUPS, PROVIDER_NAMES, UNKNOWN
 
 
@@ -23,9 +23,7 @@ def names_platform(platform: Column | str) -> Column:
 def provider_platform(provider_id: Column, provider_name: Column) -> Column:
     """The catalog's name for a provider, else the name it gave, else one made from its id."""
     id_text = provider_id.cast("string")
-    return F.coalesce(
-        F.try_element_at(text_map(PROVIDER_NAMES), id_text), provider_name, F.concat(F.lit("Provider_"), id_text)
-    )
+    return F.coalesce(look_up(PROVIDER_NAMES, id_text), provider_name, F.concat(F.lit("Provider_"), id_text))
 
 
 def file_platform(path: Column | str) -> Column:

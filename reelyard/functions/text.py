@@ -1,11 +1,9 @@
 """Text clean-up and comparison."""
 
-import json
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelyard.functions.columns import as_column
 from reelyard.vocabulary import MISSING_TOKENS, UNKNOWN
 
 # The characters with Unicode's White_Space property. Spark's own trim removes plain spaces only.
@@ -17,11 +15,6 @@ WHITE_SPACE = (
 ANY_SPACE = r"\p{IsWhite_Space}*+"
 
 
-def as_column(column: Column | str) -> Column:
-    """A column, given either itself or its name."""
-    return F.col(column) if isinstance(column, str) else column
-
-
 def strip(text: Column | str) -> Column:
     """The text without outer Unicode white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -47,8 +40,3 @@ def missing_to_null(text: Column | str) -> Column:
     """Null in place of empty text and of the usual spellings of "no value"."""
     text = as_column(text)
     return F.when(~text.isin(*MISSING_TOKENS), text)
-
-
-def text_map(entries: Mapping[object, str]) -> Column:
-    """A constant map from text to text. It reaches the JVM as one literal, however many entries it has."""
-    return F.from_json(F.lit(json.dumps(dict(entries))), "map<string, string>")

@@ -15,9 +15,10 @@ _HASHED_WORDS = 2**14
 
 
 def predict_genre(titles: DataFrame, rules: GenreRules) -> Evaluated:
-    """Propose a standard genre for every title with a plot, by naive Bayes on the plot's distinct words.
+    """Propose a standard genre for every title with a plot, from the plot's distinct words.
 
-    The score is the share predicted correctly, and the baseline always guesses the commonest training genre.
+    The model is complement naive Bayes (Rennie et al., 2003), which does not favor the largest genres as the
+    plain form does. The score is the share predicted correctly, and the baseline guesses the commonest genre.
     """
     label = F.when(F.col("genre_primary").isin(*rules.standard), F.col("genre_primary"))
     rows = fill_cores(titles.where(is_present("plot")).select("imdb_id", label.alias("label"), "plot")).withColumns(
@@ -33,7 +34,7 @@ def predict_genre(titles: DataFrame, rules: GenreRules) -> Evaluated:
     genres = [row.label for row in training.groupBy("label").count().orderBy(F.desc("count"), "label").collect()]
     if genres:
         numbered = training.withColumn("genre_number", F.array_position(F.lit(genres), F.col("label")) - 1)
-        model = NaiveBayes(labelCol="genre_number").fit(numbered)
+        model = NaiveBayes(labelCol="genre_number", modelType="complement").fit(numbered)
         rows = model.transform(rows).withColumn("predicted_genre", F.get(F.lit(genres), F.col("prediction").cast("int")))
     else:
         rows = rows.withColumn("predicted_genre", F.lit(None).cast("string"))

@@ -13,10 +13,11 @@ _TRAITS = ["imdb_rating", "votes", "year", "runtime_min"]
 
 def title_segments(titles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """A k-means ``segment`` for each title that has all four traits, which are standardized to weigh the same."""
-    rows = titles.select("imdb_id", *_TRAITS).dropna().where(F.col("votes") >= 0)
+    rows = titles.select("imdb_id", *_TRAITS).dropna(subset=_TRAITS).where(F.col("votes") >= 0)
     axes = [F.log10(F.col(name) + 1.0) if name == "votes" else F.col(name).cast("double") for name in _TRAITS]
     # Rounding hides the order in which partial sums were added, and turns a constant's spread into exactly 0.
-    scales = rows.agg(*[F.struct(F.round(F.avg(axis), 8), F.round(F.stddev_pop(axis), 8)) for axis in axes]).first()
+    moments = [F.struct(F.round(F.avg(axis), 8), F.round(F.stddev_pop(axis), 8)) for axis in axes]
+    distinct_points, *scales = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*_TRAITS))), *moments).first()
     if not any(spread for _, spread in scales):
         return rows.withColumn("segment", F.lit(0))
 
@@ -29,5 +30,6 @@ def title_segments(titles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         .repartition(titles.sparkSession.sparkContext.defaultParallelism, *_TRAITS)
         .sortWithinPartitions(*_TRAITS)
     )
-    model = KMeans(k=segments, seed=SEED, weightCol="count").fit(points.withColumn("features", features))
-    return model.transform(rows.withColumn("features", features)).select(*rows.columns, F.col("prediction").alias("segment"))
+    k_means = KMeans(k=min(segments, distinct_points), seed=SEED, weightCol="count", predictionCol="segment")
+    model = k_means.fit(points.withColumn("features", features))
+    return model.transform(rows.withColumn("features", features)).drop("features")

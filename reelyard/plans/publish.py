@@ -14,6 +14,7 @@ from reelyard.reports.quality import table_counts
 from reelyard.reports.views import VIEWS, create_view
 from reelyard.schemas import CATALOG_TABLES
 from reelyard.sources.catalog import Catalog
+from reelyard.sources.table_set import Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -42,23 +43,29 @@ REPORTS = {
 }
 
 
-def publish_analysis(catalog: Catalog, workspace: Workspace) -> DataFrame:
-    """Create the views, save all reports from one snapshot, and list each ``dataset``, ``kind`` and ``row_count``.
-
-    The views are created in the session, and also in the catalog's database if it has one.
-    """
-    spark = catalog.spark
+def open_in_session(catalog: Catalog) -> Snapshot:
+    """Make the stored tables and the dashboard views queryable by name, and return the state that they show."""
     stored = catalog.snapshot()
     log.info("Stored tables: %s", ", ".join(stored.folders) or "none")
     missing = [name for name in CATALOG_TABLES if name not in stored.folders]
     if missing:
         raise LookupError(f"The catalog at {catalog.root} lacks these tables: {', '.join(missing)}")
-
     catalog.use_in_session(stored)
+    for name in VIEWS:
+        create_view(catalog.spark, name)
+    return stored
+
+
+def publish_analysis(catalog: Catalog, workspace: Workspace) -> DataFrame:
+    """Create the views, save all reports from one snapshot, and list each ``dataset``, ``kind`` and ``row_count``.
+
+    The views are created in the session, and also in the catalog's database if it has one.
+    """
+    spark = catalog.spark
+    stored = open_in_session(catalog)
     tables = {name: stored.table(name) for name in CATALOG_TABLES}
 
     def publish_view(name: str) -> int:
-        create_view(spark, name)
         if "database" in stored.notes:
             create_view(spark, name, stored.notes["database"])
         return spark.table(name).count()
@@ -73,4 +80,5 @@ def publish_analysis(catalog: Catalog, workspace: Workspace) -> DataFrame:
     actions |= {report.__name__: partial(save, report, source) for report, source in [*reports, (table_counts, tables)]}
     row_counts = run_together(spark, actions)
     kinds = ["view" if name in VIEWS else "report" for name in row_counts]
-    return spark.createDataFrame(pa.table({"dataset": list(row_counts), "kind": kinds, "row_count": list(row_counts.values())}))
+    listing = pa.table({"dataset": list(row_counts), "kind": kinds, "row_count": list(row_counts.values())})
+    return spark.createDataFrame(listing)

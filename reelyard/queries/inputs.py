@@ -24,7 +24,10 @@ def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in CATALOG_TABLES}
 
 
-def genre_rules(spark: SparkSession, data_dir: str) -> GenreRules:
+def genre_rules(spark: SparkSession, data_dir: str | None) -> GenreRules:
+    """The folder's genre_terms table, or the default vocabulary if there is none."""
+    if not (data_dir and has_table(spark, data_dir, "genre_terms")):
+        return GenreRules.default()
     return GenreRules.from_table(read_table(spark, data_dir, "genre_terms"))
 
 
@@ -32,10 +35,10 @@ def raw_batch(spark: SparkSession, data_dir: str) -> RawBatch:
     return RawBatch(read_table(spark, data_dir, "raw_titles"), read_table(spark, data_dir, "raw_offers"))
 
 
-def responses(spark: SparkSession, data_dir: str) -> Responses | None:
+def responses(spark: SparkSession, data_dir: str | None) -> Responses | None:
     """The landed service responses, or None unless both services' answers are there."""
     names = ["search_responses", "provider_responses"]
-    if not all(has_table(spark, data_dir, name) for name in names):
+    if not (data_dir and all(has_table(spark, data_dir, name) for name in names)):
         return None
     return Responses(*[read_table(spark, data_dir, name) for name in names])
 

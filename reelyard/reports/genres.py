@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelyard.functions.columns import look_up
 from reelyard.functions.genres import lower_cased, split_tags
 from reelyard.functions.measures import exact_sum, mean, percent, ratio
-from reelyard.functions.text import is_known, text_map
+from reelyard.functions.text import is_known
 from reelyard.operators.sets import count_combinations, intersections, sets_per_member
 from reelyard.reports.catalog import era_order
 from reelyard.reports.views import PER_GENRE_FIGURES, PER_TITLE_FIGURES, genre_performance_sql
@@ -113,10 +114,10 @@ def unmapped_genre_tags(raw_titles: DataFrame, feed_records: DataFrame, rules: G
     def unmapped(rows: DataFrame, source: Column, tags: Column, genres: dict[str, str]) -> DataFrame:
         return (
             rows.select(source.alias("source"), F.explode(F.array_distinct(tags)).alias("tag"))
-            .where(F.try_element_at(text_map(genres), "tag").isNull())
+            .where(look_up(genres, "tag").isNull())
             .groupBy("source", "tag")
             .agg(F.count("*").alias("row_count"))
-            .withColumn("suggested_genre", F.try_element_at(text_map(lower_cased(genres)), F.lower("tag")))
+            .withColumn("suggested_genre", look_up(lower_cased(genres), F.lower("tag")))
         )
 
     scraped = unmapped(raw_titles, F.lit("raw"), split_tags("genres"), rules.repair)

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelyard.functions.columns import evaluated_once
 from reelyard.functions.instants import utc_day
 from reelyard.functions.measures import exact_sum, mean, percent, ratio
 from reelyard.functions.platforms import names_platform
@@ -145,7 +146,7 @@ def regional_availability(provider_responses: DataFrame) -> DataFrame:
     offering = F.filter(F.transform(regions, with_offers), lambda region: F.size(region["offers"]) > 0)
     return (
         current_provider_documents(provider_responses)
-        .select(F.explode(F.array(offering)).alias("regions"))
+        .select(evaluated_once(offering).alias("regions"))
         .select((F.size("regions") == 1).alias("is_only_region"), F.inline("regions"))
         .select("is_only_region", "region", F.inline("offers"))
         .groupBy("region", "provider_id", "monetization")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.functions.columns import evaluated_once
 from reelyard.functions.csv_text import first_record, split_fields, split_records, unquote
 from reelyard.functions.platforms import file_platform
 from reelyard.functions.text import match_key, missing_to_null
@@ -60,9 +61,10 @@ def scan_records(files: DataFrame) -> DataFrame:
         .where(F.col("record_no") > 0)
     )
     values = F.transform("places", lambda index: unquote(F.get("fields", index)))
+    named = [missing_to_null(F.col("values")[index]).alias(name) for index, name in enumerate(FIELD_NAMES)]
     return (
         fill_cores(lines)
-        .withColumn("fields", split_fields("record"))
-        .withColumn("values", F.transform(values, lambda value: missing_to_null(value)))
-        .select(*about_file, "record_no", *[F.col("values")[index].alias(name) for index, name in enumerate(FIELD_NAMES)])
+        .withColumn("fields", evaluated_once(split_fields("record")))
+        .withColumn("values", evaluated_once(values))
+        .select(*about_file, "record_no", *named)
     )
