@@ -35,7 +35,8 @@ def predict_genre(titles: DataFrame, rules: GenreRules) -> Evaluated:
     if genres:
         numbered = training.withColumn("genre_number", F.array_position(F.lit(genres), F.col("label")) - 1)
         model = NaiveBayes(labelCol="genre_number", modelType="complement").fit(numbered)
-        rows = model.transform(rows).withColumn("predicted_genre", F.get(F.lit(genres), F.col("prediction").cast("int")))
+        predicted = F.get(F.lit(genres), F.col("prediction").cast("int"))
+        rows = model.transform(rows).withColumn("predicted_genre", predicted)
     else:
         rows = rows.withColumn("predicted_genre", F.lit(None).cast("string"))
 
@@ -44,4 +45,6 @@ def predict_genre(titles: DataFrame, rules: GenreRules) -> Evaluated:
 
     predictions = rows.select("imdb_id", "label", "held_out", "predicted_genre")
     commonest = F.lit(genres[0] if genres else None)
-    return evaluate(predictions, F.col("held_out"), "genre accuracy", accuracy(F.col("predicted_genre")), accuracy(commonest))
+    return evaluate(
+        predictions, F.col("held_out"), "genre accuracy", accuracy(F.col("predicted_genre")), accuracy(commonest)
+    )

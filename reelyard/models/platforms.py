@@ -21,30 +21,8 @@ def suggest_platforms(platforms: DataFrame, titles: DataFrame) -> Evaluated:
     One platform of every title that has several is withheld from training. The score is the share of those
     that are suggested, and the baseline suggests the largest platforms.
     """
-    platform_count = F.size("sets")
-    carried = materialize(
-        carried_titles(platforms, titles)
-        .withColumns({"platform_count": platform_count, "withheld": F.when(platform_count > 1, F.get("sets", lot(platform_count)))})
-        .select("imdb_id", "genre_primary", "platform_count", "withheld", F.array_except("sets", F.array("withheld")).alias("known"))
-    )
-    most_known, known_offers = carried.agg(F.max(F.size("known")), F.sum(F.size("known"))).first()
-    # No title needs a ranking longer than this to find its suggestions.
-    depth = (most_known or 0) + SUGGESTIONS
-
-    counts = (
-        carried.select("genre_primary", F.explode("known").alias("platform"))
-        .groupBy("genre_primary", "platform")
-        .agg(F.count("*").alias("weight"))
-    )
-    overall = materialize(_rankings(counts, depth)).scalar()
-    prior = (
-        carried.select("genre_primary")
-        .distinct()
-        .withColumn("ranking", overall)
-        .select("genre_primary", F.inline("ranking"))
-        .select("genre_primary", "platform", (F.col("weight") * _PRIOR_OFFERS / F.lit(known_offers)).alias("weight"))
-    )
-    by_genre = materialize(_rankings(counts.unionByName(prior), depth, "genre_primary"))
+    carried = materialize(_withhold_one(carried_titles(platforms, titles)))
+    by_genre, overall = _learn_rankings(carried)
 
     def best_unknown(ranking: Column) -> Column:
         leaders = F.slice(ranking["platform"], 1, F.size("known") + SUGGESTIONS)
@@ -60,10 +38,42 @@ def suggest_platforms(platforms: DataFrame, titles: DataFrame) -> Evaluated:
         best_unknown(F.col("ranking")).alias("suggestions"),
         best_unknown(overall).alias("largest"),
     )
-    result = evaluate(predictions, F.isnotnull("withheld"), "share of platforms found", found_in("suggestions"), found_in("largest"))
+    result = evaluate(
+        predictions, F.isnotnull("withheld"), "share of platforms found", found_in("suggestions"), found_in("largest")
+    )
     return replace(result, predictions=result.predictions.drop("largest"))
 
 
+def _withhold_one(carried: DataFrame) -> DataFrame:
+    """Split each title's platforms into one that is ``withheld``, if it has several, and the ``known`` rest."""
+    count = F.size("sets")
+    return carried.withColumn("withheld", F.when(count > 1, F.get("sets", lot(count)))).select(
+        "imdb_id",
+        "genre_primary",
+        count.alias("platform_count"),
+        "withheld",
+        F.array_except("sets", F.array("withheld")).alias("known"),
+    )
+
+
+def _learn_rankings(carried: DataFrame) -> tuple[DataFrame, Column]:
+    """The platforms' ranking for each primary genre, and their ranking by size alone."""
+    most_known, known_offers = carried.agg(F.max(F.size("known")), F.sum(F.size("known"))).first()
+    # No title needs a ranking longer than this to find its suggestions.
+    depth = (most_known or 0) + SUGGESTIONS
+    offers = carried.select("genre_primary", F.explode("known").alias("platform"), F.lit(1).alias("weight"))
+    overall = materialize(_rankings(offers, depth)).scalar()
+    prior = (
+        carried.select("genre_primary")
+        .distinct()
+        .withColumn("ranking", overall)
+        .select("genre_primary", F.inline("ranking"))
+        .select("genre_primary", "platform", (F.col("weight") * _PRIOR_OFFERS / F.lit(known_offers)).alias("weight"))
+    )
+    counts = offers.groupBy("genre_primary", "platform").agg(F.sum("weight").alias("weight"))
+    return materialize(_rankings(counts.unionByName(prior), depth, "genre_primary")), overall
+
+
 def _rankings(weights: DataFrame, depth: int, *within: str) -> DataFrame:
     """Per group, the ``ranking`` of its heaviest platforms as an array of place, platform and weight."""
     place = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("weight"), "platform"))

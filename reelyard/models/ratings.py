@@ -34,7 +34,11 @@ def predict_rating(titles: DataFrame) -> Evaluated:
     )
     labelled = F.isnotnull("imdb_rating") & (F.col("imdb_rating") > 0) & ~is_placeholder
     rows = titles.select(
-        "imdb_id", "imdb_rating", labelled.alias("labelled"), (labelled & is_held_out()).alias("held_out"), traits.alias("traits")
+        "imdb_id",
+        "imdb_rating",
+        labelled.alias("labelled"),
+        (labelled & is_held_out()).alias("held_out"),
+        traits.alias("traits"),
     )
     rows = HashingTF(numFeatures=_HASHED_FEATURES, inputCol="traits", outputCol="features").transform(rows)
     training = rows.where(F.col("labelled") & ~F.col("held_out"))
@@ -44,7 +48,8 @@ def predict_rating(titles: DataFrame) -> Evaluated:
         rows = rows.withColumn("predicted_rating", F.lit(None).cast("double"))
     else:
         model = LinearRegression(labelCol="imdb_rating", regParam=0.02, solver="normal").fit(training)
-        rows = model.transform(rows).withColumn("predicted_rating", F.least(F.greatest("prediction", F.lit(1.0)), F.lit(10.0)))
+        within_scale = F.least(F.greatest("prediction", F.lit(1.0)), F.lit(10.0))
+        rows = model.transform(rows).withColumn("predicted_rating", within_scale)
 
     def error(guess: Column) -> Column:
         return F.sqrt(F.avg((guess - F.col("imdb_rating")) ** 2))
@@ -101,6 +106,5 @@ def adjusted_ratings(titles: DataFrame, penalty: float = EFFECT_PENALTY) -> Data
 
 def _named_levels(**factors: Column) -> Column:
     """An array of ``factor=level`` texts, with null as the level "Unknown"."""
-    return F.array(
-        *[F.concat(F.lit(f"{name}="), F.coalesce(level.cast("string"), F.lit(UNKNOWN))) for name, level in factors.items()]
-    )
+    levels = {name: F.coalesce(level.cast("string"), F.lit(UNKNOWN)) for name, level in factors.items()}
+    return F.array(*[F.concat(F.lit(f"{name}="), level) for name, level in levels.items()])

@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, max_edges_in_a_task: int = MAX_EDGES_
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(ordered.distinct())
 
 

@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.joins import balanced_join
+from reelyard.operators.sizing import with_known_size
+
 # Neighboring bands differ by 0.4%, so all doubles together fall into fewer than 400,000 bands.
 _BANDS_PER_E_FOLD = 256
+_COMMON_VALUES = 32
+_COPIES_OF_COMMON_VALUES = 256
 
 
 def value_positions_sql(source: str, groups: Sequence[str], value: str, *, few_values: bool = False) -> str:
@@ -48,11 +53,51 @@ def value_positions_sql(source: str, groups: Sequence[str], value: str, *, few_v
         FROM (SELECT banded.*, below_band, above_band FROM banded JOIN bands ON {same_band})"""
 
 
+def ranks_sql(
+    rows: str, source: str, groups: Sequence[str], value: str, name: str, row_id: str, *, few_values: bool = False
+) -> str:
+    """SQL for ``rows`` with ``rank() OVER (PARTITION BY groups ORDER BY value DESC)`` as the named column.
+
+    ``source`` holds the same rows and is cheaper to read. Each row looks up its value's position there. The
+    rows of the commonest values are spread by ``row_id`` over many copies of their position.
+    """
+    key = [*groups, value]
+    key_hash = f"xxhash64({', '.join(key)})"
+    common = f"""
+        SELECT collect_list(key_hash) FROM (
+            SELECT {key_hash} AS key_hash FROM {source}
+            GROUP BY {", ".join(key)} ORDER BY count(*) DESC, key_hash LIMIT {_COMMON_VALUES}
+        )"""
+    copies = f"if(array_contains(({common}), {key_hash}), {_COPIES_OF_COMMON_VALUES}, 1)"
+    positions = value_positions_sql(source, groups, value, few_values=few_values)
+    return f"""
+        SELECT ranked.* EXCEPT (copy), above + 1 AS {name}
+        FROM (SELECT *, pmod(hash({row_id}), {copies}) AS copy FROM {rows}) AS ranked
+        LEFT JOIN (SELECT *, explode(sequence(0, copies - 1)) AS copy
+                   FROM (SELECT *, {copies} AS copies FROM ({positions}))) AS positions
+        ON {" AND ".join(f"ranked.{column} <=> positions.{column}" for column in [*key, "copy"])}"""
+
+
 def value_positions(rows: DataFrame, groups: Sequence[str], value: str, *, few_values: bool = False) -> DataFrame:
     """`value_positions_sql` over a DataFrame."""
     return rows.sparkSession.sql(value_positions_sql("{rows}", groups, value, few_values=few_values), rows=rows)
 
 
+def with_position(
+    rows: DataFrame,
+    source: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    *,
+    few_values: bool = False,
+    **columns: Column,
+) -> DataFrame:
+    """Add columns computed from ``below``, ``ties`` and ``above``: where each row's value stands in ``source``."""
+    key = [*groups, value]
+    positions = value_positions(source, groups, value, few_values=few_values).withColumns(columns)
+    return balanced_join(rows, with_known_size(positions.select(*key, *columns)), key, "left", nulls_match=True)
+
+
 def order_statistics(rows: DataFrame, groups: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
     """Per group, the two values between which each percentile of its non-null values lies.
 

@@ -17,20 +17,20 @@ _MAX_BOUNDARIES = sum(_SEARCH_STEPS)
 
 def key_ranges_sql(source: str, sort_key: str) -> str:
     """SQL for the source's rows with their ``sort_key`` and the number of its range, ``key_range``."""
+    # Spark inlines the boundaries, rather than copy them into every row, because they are used once and
+    # this generator leaves them alone in their projection.
+    keyed = f"SELECT *, explode(array({sort_key})) AS sort_key FROM {source}"
     boundaries = f"""
         SELECT struct(sort_array(collect_list(sort_key)) AS keys,
                       filter(array{_SEARCH_STEPS}, step -> step <= count(*)) AS steps)
         FROM (
-            SELECT sort_key FROM (SELECT {sort_key} AS sort_key FROM {source})
+            SELECT sort_key FROM ({keyed})
             WHERE abs(xxhash64(sort_key) / pow(2, 63)) * (SELECT sqrt(count(*)) FROM {source}) < 1
             ORDER BY xxhash64(sort_key), sort_key LIMIT {_MAX_BOUNDARIES}
         )"""
     binary_search = """
         transform(array(boundaries), search -> aggregate(search.steps, 0, (passed, step) ->
             if(get(search.keys, passed + step - 1) <= sort_key, passed + step, passed)))[0]"""
-    # Spark inlines the boundaries, rather than copy them into every row, because they are used once and
-    # the generator leaves them alone in their projection.
-    keyed = f"SELECT *, explode(array({sort_key})) AS sort_key FROM {source}"
     return f"""
         SELECT * EXCEPT (boundaries), {binary_search} AS key_range
         FROM (SELECT *, ({boundaries}) AS boundaries FROM ({keyed}))"""

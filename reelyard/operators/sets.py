@@ -5,7 +5,7 @@ with the number of distinct combinations rather than with the number of members.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelyard.operators.sizing import shuffle_partitions
@@ -29,7 +29,8 @@ def count_combinations(members: DataFrame, **sums: Column) -> DataFrame:
 
 def set_sizes(combinations: DataFrame) -> DataFrame:
     """Each set's ``name`` and ``size``."""
-    return combinations.select(F.explode("sets").alias("name"), "members").groupBy("name").agg(F.sum("members").alias("size"))
+    memberships = combinations.select(F.explode("sets").alias("name"), "members")
+    return memberships.groupBy("name").agg(F.sum("members").alias("size"))
 
 
 def intersections(combinations: DataFrame) -> DataFrame:
@@ -63,22 +64,32 @@ def greedy_cover(combinations: DataFrame, candidates_per_pass: int = CANDIDATES_
     uncovered = combinations
     while leaders := set_sizes(uncovered).orderBy(F.desc("size"), "name").take(candidates_per_pass + 1):
         names = sorted(row.name for row in leaders[:candidates_per_pass])
-        left_out = [(-row.size, row.name) for row in leaders[candidates_per_pass:]]
-        mask = F.expr("aggregate(sets, 0L, (bits, name) -> bits | shiftleft(1L, int(array_position(names, name))) div 2)")
-        counts = uncovered.withColumn("names", F.lit(names)).groupBy(mask).agg(F.sum("members")).toArrow()
-        masks, members = (column.to_numpy() for column in counts.columns)
-
-        picked = []
-        while True:
-            gains = [int(members[masks & (1 << bit) != 0].sum()) for bit in range(len(names))]
-            best = gains.index(max(gains))
-            if gains[best] == 0 or any(rival < (-gains[best], names[best]) for rival in left_out):
-                break
-            picked.append((names[best], gains[best]))
-            still_open = masks & (1 << best) == 0
-            masks, members = masks[still_open], members[still_open]
+        rival = leaders[candidates_per_pass] if len(leaders) > candidates_per_pass else None
+        picked = _pick_while_ahead(names, *_members_by_holders(uncovered, names), rival)
         steps += picked
-        if not left_out:
+        if rival is None:
             break
         uncovered = uncovered.where(~F.arrays_overlap("sets", F.lit([name for name, _ in picked])))
     return steps
+
+
+def _members_by_holders(combinations: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The bit masks that occur, where bit i means that ``names[i]`` holds a member, and the members of each."""
+    bits = [F.when(F.array_contains("sets", name), 1 << bit).otherwise(0) for bit, name in enumerate(names)]
+    masks, members = combinations.groupBy(sum(bits)).agg(F.sum("members")).toArrow().columns
+    return masks.to_numpy(), members.to_numpy()
+
+
+def _pick_while_ahead(
+    names: list[str], masks: np.ndarray, members: np.ndarray, rival: Row | None
+) -> list[tuple[str, int]]:
+    """Greedy steps among the sorted names, for as long as the rival's size could not win a step."""
+    picked = []
+    while True:
+        gains = [int(members[masks & (1 << bit) != 0].sum()) for bit in range(len(names))]
+        best = gains.index(max(gains))
+        if gains[best] == 0 or (rival is not None and (-rival.size, rival.name) < (-gains[best], names[best])):
+            return picked
+        picked.append((names[best], gains[best]))
+        still_open = masks & (1 << best) == 0
+        masks, members = masks[still_open], members[still_open]

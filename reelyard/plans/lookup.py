@@ -59,7 +59,9 @@ def collect_offers(raw_titles: DataFrame, responses: Responses | None, workspace
     return result
 
 
-def collect_offers_from_files(spark: SparkSession, responses: Responses | None, workspace: Workspace) -> OfferCollection:
+def collect_offers_from_files(
+    spark: SparkSession, responses: Responses | None, workspace: Workspace
+) -> OfferCollection:
     """`collect_offers` for the workspace's raw movie and show files."""
     raw_titles = read_raw_titles(spark, workspace)
     if raw_titles is None:

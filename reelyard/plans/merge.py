@@ -74,14 +74,9 @@ def merge_feed_files(
         write_csv(merged, workspace.cleaned_titles)
 
     rows_added = append_rows(catalog, stored, additions)
-    result = Merge(unrecognized_files, counts["usable"] - counts["unknown"], rows_added, counts["earlier"] + counts["new"])
-    log.info(
-        "Dropped %d feed titles as known and added %d; the catalog now has %d",
-        result.dropped_as_known,
-        rows_added["titles"],
-        result.total_titles,
-    )
-    return result
+    known, total = counts["usable"] - counts["unknown"], counts["earlier"] + counts["new"]
+    log.info("Dropped %d feed titles as known and added %d; the catalog now has %d", known, counts["new"], total)
+    return Merge(unrecognized_files, known, rows_added, total)
 
 
 def report_unrecognized(files: DataFrame, workspace: Workspace) -> int:

@@ -62,6 +62,6 @@ def rebuild_genre_map(catalog: Catalog, raw_titles: DataFrame, rules: GenreRules
     """The part of the repair that concerns genre_map alone. Returns the new table."""
     stored = catalog.snapshot()
     titles = genres.repair_titles(stored.table("titles"), raw_titles, rules).where("repaired")
-    repaired = materialize(titles.select("imdb_id", "title", "imdb_rating", "year", "content_type", "genres", "repaired"))
-    rebuilt = genres.rebuild_genre_map(stored.table("genre_map"), repaired)
+    needed = titles.select("imdb_id", "title", "imdb_rating", "year", "content_type", "genres", "repaired")
+    rebuilt = genres.rebuild_genre_map(stored.table("genre_map"), materialize(needed))
     return catalog.commit(stored, replace={"genre_map": rebuilt})["genre_map"]

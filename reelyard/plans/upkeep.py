@@ -27,6 +27,5 @@ def upsert_ratings(catalog: Catalog, raw_titles: DataFrame) -> DataFrame:
     Returns the side table title_ratings, replaced in the same commit, which tells what happened to each id.
     """
     stored = catalog.create()
-    titles, scrapes = stored.table("titles"), materialize(upkeep.latest_scrapes(raw_titles))
-    merged = {"titles": upkeep.upsert_titles(titles, scrapes), "title_ratings": upkeep.merge_ratings(titles, scrapes)}
-    return catalog.commit(stored, replace=merged)["title_ratings"]
+    merged = upkeep.apply_scrapes(stored.table("titles"), materialize(upkeep.latest_scrapes(raw_titles)))
+    return catalog.commit(stored, replace={"titles": merged, "title_ratings": merged})["title_ratings"]

@@ -62,7 +62,8 @@ def feed_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = read_table(spark, data_dir, "titles")
     adapted = feeds.adapt(_records(spark, data_dir), genre_rules(spark, data_dir))
     new = feeds.drop_known_titles(adapted, titles).select("feed", "src_seq", "title", "content_type", "year")
-    return matching.near_matches(new, titles).select("feed", "src_seq", "title", "stored_id", "stored_title", "distance")
+    matches = matching.near_matches(new, titles)
+    return matches.select("feed", "src_seq", "title", "stored_id", "stored_title", "distance")
 
 
 def feed_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,13 +150,16 @@ def rating_drivers(titles: DataFrame) -> DataFrame:
     )
 
 
-def approx_vote_cuts(titles: DataFrame, percents: Sequence[int] = (MEDIUM_TIER_PERCENT, HIGH_TIER_PERCENT, 99)) -> DataFrame:
+def approx_vote_cuts(
+    titles: DataFrame, percents: Sequence[int] = (MEDIUM_TIER_PERCENT, HIGH_TIER_PERCENT, 99)
+) -> DataFrame:
     """Estimated vote percentiles per content type and, with a null type, overall: one pass of fixed-size sketches."""
     cuts = F.percentile_approx("votes", [share / 100 for share in percents], _SKETCH_ACCURACY)
+    cut_per_percent = F.arrays_zip(F.lit(list(percents)).alias("percent"), "votes_cut")
     return (
         titles.where(F.isnotnull("votes"))
         .rollup("content_type")
         .agg(F.count("*").alias("title_count"), cuts.alias("votes_cut"))
-        .select("content_type", "title_count", F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "votes_cut")))
+        .select("content_type", "title_count", F.inline(cut_per_percent))
         .select("content_type", "percent", "title_count", "votes_cut")
     )

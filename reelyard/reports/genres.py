@@ -98,12 +98,12 @@ def genre_pairs(genre_map: DataFrame, titles: DataFrame) -> DataFrame:
     """Which genres and tags stored titles combine, how much more often than chance, and how those titles rate."""
     tagged = sets_per_member(genre_map.where(is_known("genre")), "imdb_id", "genre").join(titles, "imdb_id")
     combinations = count_combinations(tagged, rating_sum=exact_sum("imdb_rating"), ratings=F.count("imdb_rating"))
-    tagged_titles = combinations.agg(F.sum("members")).scalar()
+    shared_by_chance = F.col("size_a") / combinations.agg(F.sum("members")).scalar() * F.col("size_b")
     return intersections(combinations).select(
         F.col("name_a").alias("genre_a"),
         F.col("name_b").alias("genre_b"),
         F.col("members").alias("title_count"),
-        (F.col("members").cast("double") * tagged_titles / (F.col("size_a").cast("double") * F.col("size_b"))).alias("lift"),
+        (F.col("members") / shared_by_chance).alias("lift"),
         ratio("rating_sum", "ratings").alias("avg_rating"),
     )
 

@@ -120,7 +120,8 @@ def platform_bundle(platforms: DataFrame) -> DataFrame:
 
 def approx_platform_reach(raw_offers: DataFrame) -> DataFrame:
     """Estimated distinct titles per platform and UTC month. The period "all" merges the months' sketches."""
-    offers = raw_offers.withColumn("platform", strip("platform")).where(names_platform("platform") & is_present("imdb_id"))
+    stripped = raw_offers.withColumn("platform", strip("platform"))
+    offers = stripped.where(names_platform("platform") & is_present("imdb_id"))
     monthly = offers.groupBy("platform", F.trunc(utc_day("fetched_at"), "month").alias("month")).agg(
         F.count("*").alias("offer_rows"), F.hll_sketch_agg("imdb_id", _SKETCH_BITS).alias("sketch")
     )
@@ -138,7 +139,7 @@ def regional_availability(provider_responses: DataFrame) -> DataFrame:
     """Titles per region, provider and terms, and how many of them no other region offers at all."""
     regions = F.map_entries(F.try_variant_get("document", "$.results", f"map<string, {REGION_TYPE}>"))
 
-    def with_offers(region):
+    def with_offers(region: Column) -> Column:
         identified = F.filter(region_offers(region["value"]), lambda offer: offer["provider_id"].isNotNull())
         offers = F.array_distinct(F.transform(identified, lambda offer: offer.dropFields("provider_name")))
         return F.struct(region["key"].alias("region"), offers.alias("offers"))

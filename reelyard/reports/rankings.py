@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.measures import percent
 from reelyard.functions.text import is_known
-from reelyard.operators.distribution import value_positions
+from reelyard.operators.distribution import with_position
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.ordering import with_sliding_windows
 from reelyard.operators.sizing import with_known_size
-from reelyard.reports.views import RATING_DESCENDING_KEY, ranked_titles_sql
+from reelyard.reports.views import RATING_DESCENDING_KEY, rating_quartiles_sql
 
 # Fixed-width text that sorts like the stored year.
 _YEAR_KEY = "string(year + 50000)"
@@ -24,19 +24,18 @@ _YEAR_KEY = "string(year + 50000)"
 def title_ranks(titles: DataFrame) -> DataFrame:
     """Every title's rank by weighted score, overall and within its type, and its rating quartile."""
     columns = ["imdb_id", "title", "content_type", "year", "imdb_rating", "votes", "vote_weighted_score"]
-    ranked = ranked_titles_sql("{rows}", columns, ["overall_rank", "rank_in_type"])
-    return titles.sparkSession.sql(ranked, rows=titles).orderBy("overall_rank", "imdb_id")
+    rows = titles.sparkSession.sql(rating_quartiles_sql("{rows}"), rows=titles.select(*columns))
+    rows = with_position(rows, titles, [], "vote_weighted_score", overall_rank=F.col("above") + 1)
+    rows = with_position(rows, titles, ["content_type"], "vote_weighted_score", rank_in_type=F.col("above") + 1)
+    return rows.select(*columns, "overall_rank", "rank_in_type", "rating_quartile").orderBy("overall_rank", "imdb_id")
 
 
 def rank_in_genre(titles: DataFrame) -> DataFrame:
     """Every title's rank by rating within its known primary genre."""
     columns = ["imdb_id", "genre", "title", "content_type", "year", "imdb_rating", "vote_weighted_score"]
-    rows = _with_known_genre(titles)
-    return (
-        _with_rating_position(rows, rows, "genre")
-        .select(*columns, (F.col("above") + 1).alias("rank_in_genre"))
-        .orderBy("genre", "rank_in_genre", "imdb_id")
-    )
+    rows = _with_known_genre(titles).select(*columns)
+    ranked = with_position(rows, rows, ["genre"], "imdb_rating", few_values=True, rank_in_genre=F.col("above") + 1)
+    return ranked.orderBy("genre", "rank_in_genre", "imdb_id")
 
 
 def top_title_per_genre(titles: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def rating_percentile(titles: DataFrame) -> DataFrame:
     before the title and is rated the same or higher, and ``next_higher_title`` comes just after it.
     """
     columns = ["imdb_id", "title", "content_type", "year", "genre_primary", "imdb_rating", "votes"]
-    with_neighbors = with_sliding_windows(
+    listed = with_sliding_windows(
         titles.select(*columns),
         f"concat({RATING_DESCENDING_KEY}, imdb_id)",
         lambda window: {
@@ -69,8 +68,8 @@ def rating_percentile(titles: DataFrame) -> DataFrame:
     )
     share_below = F.coalesce(percent("below", "below + ties + above - 1", 1), F.lit(0.0))
     return (
-        _with_rating_position(with_neighbors, titles, "content_type")
-        .select(*columns, share_below.alias("rating_percentile"), "next_lower_title", "next_higher_title")
+        with_position(listed, titles, ["content_type"], "imdb_rating", few_values=True, rating_percentile=share_below)
+        .select(*columns, "rating_percentile", "next_lower_title", "next_higher_title")
         .orderBy("content_type", F.desc("imdb_rating"), "imdb_id")
     )
 
@@ -105,7 +104,10 @@ def previous_title_delta(titles: DataFrame) -> DataFrame:
     compared = with_sliding_windows(
         titles.where(F.isnotnull("year")).select("imdb_id", "year", "title", "imdb_rating"),
         f"concat({_YEAR_KEY}, {RATING_DESCENDING_KEY}, imdb_id)",
-        lambda window: {"prev_title": F.lag("title").over(window()), "prev_rating": F.lag("imdb_rating").over(window())},
+        lambda window: {
+            "prev_title": F.lag("title").over(window()),
+            "prev_rating": F.lag("imdb_rating").over(window()),
+        },
         before=1,
     )
     difference = (F.col("imdb_rating") - F.col("prev_rating")).cast("double")
@@ -114,19 +116,11 @@ def previous_title_delta(titles: DataFrame) -> DataFrame:
 
 def hidden_gems(titles: DataFrame, min_rating: Decimal = Decimal("8.5"), count: int = 10) -> DataFrame:
     """The least-voted of the highly rated titles."""
-    return (
-        titles.where(F.col("imdb_rating") >= min_rating)
-        .select("imdb_id", "title", "year", "genre_primary", "imdb_rating", "votes", "vote_weighted_score", "content_type")
-        .orderBy("votes", "imdb_id")
-        .limit(count)
+    gems = titles.where(F.col("imdb_rating") >= min_rating).orderBy("votes", "imdb_id").limit(count)
+    return gems.select(
+        "imdb_id", "title", "year", "genre_primary", "imdb_rating", "votes", "vote_weighted_score", "content_type"
     )
 
 
 def _with_known_genre(titles: DataFrame) -> DataFrame:
     return titles.where(is_known("genre_primary")).withColumnRenamed("genre_primary", "genre")
-
-
-def _with_rating_position(rows: DataFrame, titles: DataFrame, group: str) -> DataFrame:
-    """Add how many titles of the row's group are rated ``below`` it, the same (``ties``) and ``above`` it."""
-    positions = with_known_size(value_positions(titles, [group], "imdb_rating", few_values=True))
-    return balanced_join(rows, positions, [group, "imdb_rating"], "left", nulls_match=True)

@@ -4,29 +4,15 @@ They are SQL text because only a view defined by text is resolved anew at each u
 changes of its tables. Reports that show the same figures are built on the same text.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 
 from reelyard.functions.measures import exact_sum_sql, mean_sql, percent_sql, ratio_sql
-from reelyard.operators.distribution import value_positions_sql
+from reelyard.operators.distribution import ranks_sql
 from reelyard.operators.ordering import tiles_sql
 
 # Fixed-width text that sorts stored ratings from the highest down, nulls last.
 RATING_DESCENDING_KEY = "coalesce(string(2000 - int(rint(double(imdb_rating) * 10))), '9999')"
 
-# Each rank: the columns it is taken within, and the figure it ranks.
-RANKS = {
-    "overall_rank": ([], "vote_weighted_score"),
-    "rank_in_type": (["content_type"], "vote_weighted_score"),
-    "rank_in_genre": (["genre_primary"], "imdb_rating"),
-}
-
-ENRICHED_COLUMNS = [
-    "imdb_id", "title", "content_type", "year", "era", "decade", "is_recent", "imdb_rating", "votes",
-    "vote_weighted_score", "popularity_tier", "runtime_min", "runtime_category", "genre_primary", "certificate",
-]
-
 # Genre rows are summed up per title first, which gives all three distinct counts in a single shuffle.
 PER_TITLE_FIGURES = f"""
     {exact_sum_sql("imdb_rating")} AS rating_sum, count(imdb_rating) AS ratings,
@@ -66,28 +52,27 @@ def platform_kpis_sql(platforms: str) -> str:
         )"""
 
 
-def ranked_titles_sql(titles: str, columns: Sequence[str] = ENRICHED_COLUMNS, ranks: Sequence[str] = tuple(RANKS)) -> str:
-    """Every title with the given columns, the chosen `RANKS` and its rating quartile.
+def rating_quartiles_sql(titles: str) -> str:
+    """The titles with their ``rating_quartile``, from 1 for the best rated quarter."""
+    return tiles_sql(titles, f"concat({RATING_DESCENDING_KEY}, imdb_id)", 4, "rating_quartile")
+
 
-    A rank is looked up in a table with one row per distinct figure. Adaptive execution broadcasts that table
-    once it has seen its size, and otherwise splits the partitions of very common figures.
-    """
-    lookups = []
-    for rank in ranks:
-        groups, figure = RANKS[rank]
-        positions = value_positions_sql(titles, groups, figure, few_values=figure == "imdb_rating")
-        same = " AND ".join(f"tiled.{name} <=> {rank}s.{name}" for name in [*groups, figure])
-        lookups.append(f"LEFT JOIN ({positions}) AS {rank}s ON {same}")
-    rows = f"(SELECT {', '.join(columns)} FROM {titles})"
-    tiled = tiles_sql(rows, f"concat({RATING_DESCENDING_KEY}, imdb_id)", 4, "rating_quartile")
-    selected = [*[f"tiled.{name}" for name in columns], *[f"{rank}s.above + 1 AS {rank}" for rank in ranks]]
-    return f"SELECT {', '.join(selected)}, rating_quartile FROM ({tiled}) AS tiled {' '.join(lookups)}"
+def titles_enriched_sql(titles: str) -> str:
+    """Every title with its rank by score overall and in its type, by rating in its genre, and its quartile."""
+    columns = """
+        imdb_id, title, content_type, year, era, decade, is_recent, imdb_rating, votes, vote_weighted_score,
+        popularity_tier, runtime_min, runtime_category, genre_primary, certificate"""
+    rows = rating_quartiles_sql(f"(SELECT {columns} FROM {titles})")
+    rows = ranks_sql(f"({rows})", titles, [], "vote_weighted_score", "overall_rank", "imdb_id")
+    rows = ranks_sql(f"({rows})", titles, ["content_type"], "vote_weighted_score", "rank_in_type", "imdb_id")
+    rows = ranks_sql(f"({rows})", titles, ["genre_primary"], "imdb_rating", "rank_in_genre", "imdb_id", few_values=True)
+    return f"SELECT {columns}, overall_rank, rank_in_type, rank_in_genre, rating_quartile FROM ({rows})"
 
 
 # Each view: its definition, and the stored table that it reads.
 VIEWS = {
     "vw_genre_performance": (genre_performance_sql, "genre_map"),
-    "vw_titles_enriched": (ranked_titles_sql, "titles"),
+    "vw_titles_enriched": (titles_enriched_sql, "titles"),
     "vw_platform_kpis": (platform_kpis_sql, "platforms"),
 }
 

@@ -62,7 +62,11 @@ class FeedIntake(IncrementalJob):
         arrived = scratch.table(
             feed_files.dispatch(deliveries)
             .groupBy(*_FILE_KEY, "platform", "format")
-            .agg(F.min("file_id").alias("file_id"), F.count("*").alias("deliveries"), F.min("sent_at").alias("first_sent_at"))
+            .agg(
+                F.min("file_id").alias("file_id"),
+                F.count("*").alias("deliveries"),
+                F.min("sent_at").alias("first_sent_at"),
+            )
         )
         before = state.table("ledger", arrived.select(*_FILE_KEY))
         first_deliveries = balanced_join(arrived, before, _FILE_KEY, "anti", nulls_match=True)

@@ -102,7 +102,8 @@ class DailyOffers(IncrementalJob):
             new_titles.select(*cell, F.lit(1).alias("title_count")),
         ]
         totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("offers", "title_count", "repeats")]
-        figures = union_all([*increments, state.table("daily_offers", arrived.select(*cell))]).groupBy(*cell).agg(*totals)
+        before = state.table("daily_offers", arrived.select(*cell))
+        figures = union_all([*increments, before]).groupBy(*cell).agg(*totals)
         return {"daily_offers": figures, "observations": new_observations}
 
     def result(self) -> DataFrame:

@@ -112,9 +112,8 @@ def _lookups_within_a_day(scrapes: DataFrame, lookups: DataFrame) -> DataFrame:
         scrapes.select("imdb_id", "at", "day")
         .distinct()
         .withColumn("days_later", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumns(
-            {"day": F.col("day") + F.col("days_later"), "micros": F.unix_micros("at") + F.col("days_later") * MICROS_PER_DAY}
-        )
+        .withColumn("day", F.col("day") + F.col("days_later"))
+        .withColumn("micros", F.unix_micros("at") + F.col("days_later") * MICROS_PER_DAY)
     )
     timeline = union_all(
         [markers, lookups.select("imdb_id", "day", F.unix_micros("at").alias("micros"), F.col("at").alias("lookup_at"))]

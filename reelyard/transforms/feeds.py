@@ -115,7 +115,8 @@ def enrich(feed_titles: DataFrame, file_key: Sequence[str]) -> DataFrame:
     cuts = order_statistics(feed_titles, file_key, "votes", [MEDIUM_TIER_PERCENT, HIGH_TIER_PERCENT])
     return (
         balanced_join(feed_titles, materialize(cuts.select(*file_key, medium, high)), file_key, "left")
-        .withColumns({**derived_columns(F.col(medium), F.col(high)), "plot": F.lit(""), "rank": F.lit(None).cast("int")})
+        .withColumns(derived_columns(F.col(medium), F.col(high)))
+        .withColumns({"plot": F.lit(""), "rank": F.lit(None).cast("int")})
         .drop(medium, high)
     )
 

@@ -53,8 +53,9 @@ def deduplicate(raw_titles: DataFrame) -> DataFrame:
 def batch_statistics(titles: DataFrame) -> BatchStatistics:
     """Measure deduplicated titles. Ratings, votes and runtimes are stacked so that one pass serves all three."""
     stacked = titles.selectExpr(
-        """stack(3, 'rating', NULL, double(imdb_rating), 'votes', NULL, double(votes), 'runtime', content_type, runtime_min)
-           AS (measure, content_type, value)"""
+        """stack(3, 'rating', NULL, double(imdb_rating),
+                    'votes', NULL, double(votes),
+                    'runtime', content_type, runtime_min) AS (measure, content_type, value)"""
     )
     percents = [MEDIUM_TIER_PERCENT, 50, HIGH_TIER_PERCENT]
     statistics = materialize(

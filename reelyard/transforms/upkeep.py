@@ -1,18 +1,19 @@
 """Bringing stored rows up to date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.functions.features import vote_weighted_score
 from reelyard.operators.grouping import last_per_key
 from reelyard.operators.joins import balanced_join
-from reelyard.operators.shaping import conform
-from reelyard.schemas import RATING, SCORE, TITLES
+from reelyard.schemas import RATING
 from reelyard.transforms.loading import valid_titles
 from reelyard.transforms.titles import add_features, batch_statistics, parse_numbers, tidy_text
 
 OFFER_KEY = ["imdb_id", "platform", "platform_group", "monetization", "presentation"]
-COPIED_FROM_TITLE = ["title", "content_type", "imdb_rating", "year", "genre_primary", "vote_weighted_score", "is_recent"]
+COPIED_FROM_TITLE = [
+    "title", "content_type", "imdb_rating", "year", "genre_primary", "vote_weighted_score", "is_recent",
+]
+REFRESHED_BY_SCRAPE = ["imdb_rating", "votes", "vote_weighted_score"]
 
 
 def compact_offers(platforms: DataFrame, titles: DataFrame) -> DataFrame:
@@ -35,33 +36,24 @@ def latest_scrapes(raw_titles: DataFrame) -> DataFrame:
     return tidy_text(latest).withColumn("imdb_rating", F.col("imdb_rating").cast(RATING))
 
 
-def merge_ratings(titles: DataFrame, scrapes: DataFrame) -> DataFrame:
-    """The current rating and votes of every stored or scraped id, and the ``action`` that this means."""
-    stored, scraped = titles.alias("stored"), scrapes.alias("scraped")
-    same = F.equal_null("stored.imdb_rating", "scraped.imdb_rating") & F.equal_null("stored.votes", "scraped.votes")
-    action = (
-        F.when(F.isnull("stored.imdb_id"), "inserted")
-        .when(F.isnull("scraped.imdb_id") | same, "unchanged")
-        .otherwise("updated")
-    )
-    return stored.join(scraped, F.col("stored.imdb_id") == F.col("scraped.imdb_id"), "full").select(
-        *[F.coalesce(f"stored.{name}", f"scraped.{name}").alias(name) for name in ("imdb_id", "title", "content_type")],
-        *[F.coalesce(f"scraped.{name}", f"stored.{name}").alias(name) for name in ("imdb_rating", "votes")],
-        action.alias("action"),
-    )
+def apply_scrapes(titles: DataFrame, scrapes: DataFrame) -> DataFrame:
+    """Every stored or scraped title, and the ``action`` that its `latest_scrapes` row means for it.
 
-
-def upsert_titles(titles: DataFrame, scrapes: DataFrame) -> DataFrame:
-    """The titles table with the scrapes applied. The weighted score follows a changed rating or vote count."""
-    fresh = scrapes.select("imdb_id", F.col("imdb_rating").alias("new_rating"), F.col("votes").alias("new_votes"))
-    changed = F.isnotnull("new_rating") & ~(F.equal_null("imdb_rating", "new_rating") & F.equal_null("votes", "new_votes"))
-    new_values = {
-        "imdb_rating": F.col("new_rating"),
-        "votes": F.col("new_votes"),
-        "vote_weighted_score": vote_weighted_score(F.col("new_rating"), F.col("new_votes")).cast(SCORE),
-    }
-    updated = titles.join(fresh, "imdb_id", "left").withColumns(
-        {name: F.when(changed, value).otherwise(F.col(name)) for name, value in new_values.items()}
+    A new title takes all its columns from the scrape. A stored one takes a changed rating and vote count, with
+    the weighted score that follows from them.
+    """
+    scraped = add_features(scrapes, batch_statistics(scrapes)).withColumn("created_at", F.current_timestamp())
+    same = F.equal_null("stored.imdb_rating", "scraped.imdb_rating") & F.equal_null("stored.votes", "scraped.votes")
+    inserted = F.isnull("stored.imdb_id")
+    unchanged = F.isnull("scraped.imdb_id") | same
+
+    def merged(name: str) -> Column:
+        from_scrape = ~unchanged if name in REFRESHED_BY_SCRAPE else inserted
+        return F.when(from_scrape, F.col(f"scraped.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
+
+    action = F.when(inserted, "inserted").when(unchanged, "unchanged").otherwise("updated")
+    return (
+        titles.alias("stored")
+        .join(scraped.alias("scraped"), F.col("stored.imdb_id") == F.col("scraped.imdb_id"), "full")
+        .select(*map(merged, titles.columns), action.alias("action"))
     )
-    inserted = add_features(scrapes, batch_statistics(scrapes)).join(titles, "imdb_id", "anti")
-    return conform(updated, TITLES).unionByName(conform(inserted, TITLES, {"created_at": F.current_timestamp()}))

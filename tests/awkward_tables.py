@@ -24,7 +24,8 @@ JUNK = [None, "", " ", "N/A", "NaN", "inf", "-Infinity", "7d", "1,234", "0x10",
 PLATFORMS = ["Netflix"] * 3 + ["Hotstar", "Apple TV+", "MUBI", "ZEE5", "netflix", f"Netflix{WIDE_SPACE}"]
 PLATFORMS += ["Not Available", " ", "", None]
 GROUPS = ["Netflix", "Netflix", "Hotstar", "Hulu", "hulu", "Other", "OTHER", "Not Available", "", None]
-GENRES = ["Drama"] * 4 + ["Crime", "Comedy", "Sport", "Epic", "Heist", "drama", "Twisty", "Unknown", "UNKNOWN", "", None]
+GENRES = ["Drama"] * 4 + ["Crime", "Comedy", "Sport", "Epic", "Heist", "drama", "Twisty"]
+GENRES += ["Unknown", "UNKNOWN", "", None]
 GENRE_LISTS = ["Drama", "Epic|Gangster|Twisty|Crime|Drama", " Crime | Crime|", "|Heist", "|", " ", "", None]
 GENRE_LISTS += ["Drama,Crime", "drama|Shōnen", "Sports Documentary|Comedy", f"Comedy{NO_BREAK}|Unknown"]
 FEED_GENRES = [*GENRE_LISTS, "['Drama', 'Crime']", "['epic']", "[]", "['Sports Documentary', 'Heist', 'Epic']"]
@@ -130,10 +131,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         scored[0] | {"title": title["title"] + extra, "type": "MOVIE", "release_year": title["year"], "imdb_score": 8.0}
         for title, extra in zip(titles, ["x", "😀é", "xyz"] * 10)
     ]
+    up_to_date_offer, feed_offer = titles[3] | {"platform": "MUBI"}, {"imdb_id": "KGL_hot", "platform": "Netflix"}
     response = dict(kind=["movie", "movie", "tv"], fetched_at=time, status=STATUSES)
     return {
         "titles": titles,
-        "platforms": with_repeats(platforms) + [titles[3] | {"platform": "MUBI"}, {"imdb_id": "KGL_hot", "platform": "Netflix"}],
+        "platforms": with_repeats(platforms) + [up_to_date_offer, feed_offer],
         "genre_map": with_repeats(rows(200, genre=GENRES, **copied)) + [{"imdb_id": "KGL_hot", "genre": "Drama"}],
         "raw_titles": with_repeats(raw_titles),
         "raw_offers": with_repeats(raw_offers),
@@ -143,7 +145,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "search_responses": with_repeats(
             rows(400, title=TITLES, year=[None, 1994, 2020], body=lambda: _search_body(draw), **response)
         ),
-        "provider_responses": with_repeats(rows(70, tmdb_id=range(1, 16), body=lambda: _provider_body(draw), **response)),
+        "provider_responses": with_repeats(
+            rows(70, tmdb_id=range(1, 16), body=lambda: _provider_body(draw), **response)
+        ),
         "site_pages": with_repeats([row | _page(draw) for row in rows(160, fetched_at=time, status=STATUSES)]),
         "genre_terms": _genre_terms(),
     }
@@ -185,7 +189,8 @@ def _provider_body(draw: random.Random) -> str | None:
         lists = draw.sample(["buy", "rent", "ads", "free", "flatrate", "cinema"], draw.randrange(4))
         return {"link": "/watch"} | {name: [entry() for _ in range(draw.randrange(4))] for name in lists}
 
-    return json.dumps({"results": {name: region() for name in draw.sample(["IN", "US", "in", "DE"], draw.randint(1, 4))}})
+    names = draw.sample(["IN", "US", "in", "DE"], draw.randint(1, 4))
+    return json.dumps({"results": {name: region() for name in names}})
 
 
 def _feed_file(draw: random.Random) -> str | None:
@@ -246,6 +251,8 @@ def _page(draw: random.Random) -> dict:
         items = ["2h 22m", "45m", "1h", "2 h<!-- -->5 m", "Watch from home", "99999999999m", "pg", " PG ", "U/A"]
         listed = [f'<li class="ipc-inline-list__item">{text}</li>' for text in items]
         chips = [f'<span class="ipc-chip__text">{text}</span>' for text in [*"abcdef", "", "comedy"]]
+        certificates = ["Rated <span> TV-14 </span>", "<span></span>x", "G"]
+        contents = ['content=" A &amp; B "', 'content=""', "", 'content=" "']
         plots = [
             '<span data-testid="plot-xl">Add a plot</span>',
             '<span role="presentation">A plot &lt;shown&gt; on the <i>page</i> itself</span>',
@@ -257,11 +264,11 @@ def _page(draw: random.Random) -> dict:
             draw.choice(['<script type="application/ld+json">{"genre": "Sport"}</script>', "", ""]),
             f'<a href="/search/title/?genres=x">{draw.choice(["sport", "Twisty"])}</a>',
             f'<div data-testid="genres">{some(*chips)}</div>',
-            f'<div data-testid="certificate">{draw.choice(["Rated <span> TV-14 </span>", "<span></span>x", "G"])}</div>',
+            f'<div data-testid="certificate">{draw.choice(certificates)}</div>',
             f'<ul class="ipc-inline-list">{some(*listed)}</ul>',
             f"<ol>{draw.choice(listed)}</ol>{chips[-1]}",
             f'<section data-testid="plot">{some(*plots)}</section>',
-            f"""<meta property="og:description" {draw.choice(['content=" A &amp; B "', 'content=""', "", 'content=" "'])}>""",
+            f'<meta property="og:description" {draw.choice(contents)}>',
             '<meta name="description" content="Plain description">',
         )
     html = f"<!DOCTYPE html><html><body>{decoys}{body}" + draw.choice(["</body></html>", ""])

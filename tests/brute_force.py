@@ -159,13 +159,15 @@ def page_details(page, page_genres):
     boxes = root.all(testid="certificate")
     certificates = [node.text() for node in inside(boxes, "span") + boxes]
     certificates += filter(None, [strings.get("contentRating")])
-    certificates += [item.text() for item in root.all("li", "ipc-inline-list__item") if item.text() in PAGE_CERTIFICATES]
+    loose_items = [item.text() for item in root.all("li", "ipc-inline-list__item")]
+    certificates += [text for text in loose_items if text in PAGE_CERTIFICATES]
 
     boxes = root.all(testid="plot")
     spans = inside(boxes, "span", testid="plot-xl") + inside(boxes, "span", role="presentation")
     shown = first_text(spans + inside(inside(boxes, "p"), "span") + boxes)
     plots = [text for text in (shown, strings.get("description")) if len(text or "") > 20]
-    meta = first_attribute(root.all("meta", property="og:description") + root.all("meta", name="description"), "content")
+    descriptions = root.all("meta", property="og:description") + root.all("meta", name="description")
+    meta = first_attribute(descriptions, "content")
     plots += [meta.strip()] if meta else []
 
     items = [item.text() for item in inside(root.all("ul", "ipc-inline-list"), "li", "ipc-inline-list__item")]
@@ -194,7 +196,8 @@ def extracted_titles(data_dir):
     for url, chart in {page["url"]: page for page in good}.items():
         for title in chart_titles(chart):
             del title["page_id"]
-            rows.append(title | {"chart_url": url} | page_details(details.get(title["imdb_id"], {"html": ""}), accepted))
+            detail_page = details.get(title["imdb_id"], {"html": ""})
+            rows.append(title | {"chart_url": url} | page_details(detail_page, accepted))
     return sorted(rows, key=lambda row: (row["content_type"], row["chart_url"], row["rank"]))
 
 
@@ -216,7 +219,8 @@ def feed_file(file):
     for record_no, fields in enumerate(lines if layout in sources else [], 1):
         padded = fields + [""] * len(header)
         values = {name: padded[header.index(name)] for name in header}
-        present = {out: values[name] for out, name in zip(outputs, sources[layout]) if values.get(name, "") not in MISSING_TOKENS}
+        found = {output: values.get(name) for output, name in zip(outputs, sources[layout])}
+        present = {output: value for output, value in found.items() if value not in MISSING_TOKENS}
         about = {"file_id": file["file_id"], "record_no": record_no, "format": layout}
         records.append(about | dict.fromkeys(outputs) | present)
     return {"platform": platform, "format": layout, "header": header, "records": records}

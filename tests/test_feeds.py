@@ -71,7 +71,8 @@ def test_merging_files_equals_merging_their_records(spark, data_dir):
     split = {"scored": [], "listed": []}
     for file in deliveries(data_dir):
         for record in file["records"]:
-            numbers = {name: brute_force.number(record[name]) for name in ("release_year", "runtime", "imdb_score", "imdb_votes")}
+            numeric = ("release_year", "runtime", "imdb_score", "imdb_votes")
+            numbers = {name: brute_force.number(record[name]) for name in numeric}
             feed_id = record["feed_id"] or f"{file['file_id']}_{record['record_no']}"
             split[file["format"]].append(
                 record
@@ -98,12 +99,12 @@ def test_near_matches_equal_comparing_everything(spark, data_dir):
     stored = defaultdict(list)
     for title in read_rows(data_dir, "titles"):
         if title["year"] is not None and title["title"].strip():
-            stored[title["content_type"], title["year"]].append(title)
+            stored[title["content_type"], title["year"]].append((title["imdb_id"], title["title"]))
     expected = []
     for row in rows_of(run_sql(feeds_sql.FEED_NEW_TITLES, data_dir)):
         options = [
-            (brute_force.edit_distance(row["title"].lower(), title["title"].strip().lower()), title["imdb_id"], title["title"])
-            for title in stored[row["content_type"], row["year"]]
+            (brute_force.edit_distance(row["title"].lower(), title.strip().lower()), imdb_id, title)
+            for imdb_id, title in stored[row["content_type"], row["year"]]
         ]
         if row["title"] and options and min(options)[0] <= 2:
             nearest = dict(zip(["distance", "stored_id", "stored_title"], min(options)))
@@ -166,7 +167,9 @@ def test_files_on_disk_are_merged_once(spark, catalog, rules, workspace, tmp_pat
     assert first.rows_added == {"titles": 2, "platforms": 1, "genre_map": 2}
     assert (again.rows_added, again.total_titles) == ({"titles": 0, "platforms": 0, "genre_map": 0}, 3)
     offers = catalog.snapshot().table("platforms")
-    assert tuples(offers, "imdb_id", "platform_group", "monetization", "presentation") == [("KGL_2", "Netflix", "flatrate", None)]
+    assert tuples(offers, "imdb_id", "platform_group", "monetization", "presentation") == [
+        ("KGL_2", "Netflix", "flatrate", None)
+    ]
     assert tuples(scan_csv(spark, [workspace.cleaned_titles]), "title", "imdb_rating", "platform", "source") == [
         ("Alpha", None, None, None),
         ("Beta", "6.7", "Netflix", "kaggle"),

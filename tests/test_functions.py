@@ -19,7 +19,7 @@ EXAMPLES = {
     "int": (numbers.to_int, {"48.0": 48, "-12.9": -12, "2147483647.5": 2147483647, "2147483648": None, "1,234": None}),
     "bigint": (
         numbers.to_bigint,
-        {"9223372036854775807": 2**63 - 1, "9223372036854775808": None, "9007199254740993": 2**53 + 1, "1e-999999999": 0},
+        {str(2**63 - 1): 2**63 - 1, str(2**63): None, str(2**53 + 1): 2**53 + 1, "1e-999999999": 0},
     ),
     "stored rating": (
         lambda value: numbers.convert(value, DOUBLE, RATING),
@@ -33,7 +33,10 @@ EXAMPLES = {
         {1989: "Pre-1990", 1990: "1990s", 2009: "2000s", 2014: "2010–2014", 2015: "2015–2019", 2020: "2020s"},
     ),
     "recent": (features.is_recent, {2017: 0, 2018: 1, None: 0}),
-    "weighted score": (lambda votes: features.vote_weighted_score(F.lit(8.9), votes), {9: 8.9, 8: 8.493, 0: 0.0, -1: None}),
+    "weighted score": (
+        lambda votes: features.vote_weighted_score(F.lit(8.9), votes),
+        {9: 8.9, 8: 8.493, 0: 0.0, -1: None},
+    ),
     "runtime category": (
         lambda minutes: F.substring_index(features.runtime_category(minutes), " ", 1),
         {59.0: "Short", 60.0: "Standard", 90.0: "Standard", 90.5: "Long", 120.0: "Long", 121.0: "Epic"},

@@ -154,7 +154,8 @@ def test_lookup_needs_a_raw_title_file_and_reports_what_it_found(spark, workspac
 
     assert collected.titles_with_offers == 1
     assert list(collected.top_platforms.items()) == [("Not Available", 2), ("Netflix", 1)]
-    assert ("Netflix", "flatrate", "US") in tuples(scan_csv(spark, [workspace.raw_offers]), "platform", "monetization", "region")
+    saved = tuples(scan_csv(spark, [workspace.raw_offers]), "platform", "monetization", "region")
+    assert ("Netflix", "flatrate", "US") in saved
 
     lookup.collect_offers_from_files(spark, None, workspace)
 
@@ -162,14 +163,16 @@ def test_lookup_needs_a_raw_title_file_and_reports_what_it_found(spark, workspac
 
 
 def test_repair_reaches_all_three_tables_and_the_cleaned_file(spark, catalog, rules, workspace):
-    raw = table(spark, "raw_titles", [raw_title("tt1", "x", genres="Satire"), raw_title("tt1", "x", genres="Heist|Epic")])
+    raw = table(spark, "raw_titles", [raw_title("tt1", "x", genres=tags) for tags in ("Satire", "Heist|Epic")])
 
     repaired = repair.repair_genres(catalog, raw, rules, workspace)
 
     stored = catalog.snapshot()
     assert (repaired.updated_titles, repaired.primary_genres) == (1, {"Crime": 1})
-    assert tuples(stored.table("titles"), "title", "genres", "plot") == [("Alpha", "Crime|Drama", "Kept"), ("Beta", "Epic", None)]
-    assert set(tuples(stored.table("platforms"), "imdb_id", "genre_primary")) == {("tt1", "Crime"), ("tt2", "Epic"), (None, "Epic")}
+    titles = tuples(stored.table("titles"), "title", "genres", "plot")
+    assert titles == [("Alpha", "Crime|Drama", "Kept"), ("Beta", "Epic", None)]
+    offers = tuples(stored.table("platforms"), "imdb_id", "genre_primary")
+    assert offers == [(None, "Epic"), ("tt1", "Crime"), ("tt1", "Crime"), ("tt2", "Epic")]
     assert tuples(stored.table("genre_map"), "genre") == [("Crime",), ("Drama",)]
     assert tuples(scan_csv(spark, [workspace.cleaned_titles]), "genres") == [("Crime|Drama",), ("Epic",)]
 
@@ -184,7 +187,7 @@ def test_repair_without_raw_titles_writes_nothing(spark, catalog, rules, workspa
 
 
 @pytest.mark.parametrize("job", ["repair", "merge", "compact", "upsert"])
-def test_a_stopped_job_leaves_no_trace_and_running_it_twice_equals_once(spark, catalog, rules, workspace, monkeypatch, job):
+def test_a_stopped_job_leaves_no_trace_and_two_runs_equal_one(spark, catalog, rules, workspace, monkeypatch, job):
     raw = table(spark, "raw_titles", [raw_title("tt1", "Alpha", genres="Heist"), raw_title("tt3", "New")])
     files = table(spark, "feed_files", [{"file_name": "hulu.csv", "content": "title,listed_in\nFed,Drama"}])
     last_table, run = {
@@ -218,7 +221,8 @@ def test_compaction_accounts_for_every_offer(spark, awkward_dir, workspace):
 
 
 def test_upsert_updates_the_titles_table_itself(spark, catalog):
-    raw = table(spark, "raw_titles", [raw_title("tt1", "Renamed", imdb_rating="6.65"), raw_title("tt3", " New ", year="2019")])
+    scrapes = [raw_title("tt1", "Renamed", imdb_rating="6.65"), raw_title("tt3", " New ", year="2019")]
+    raw = table(spark, "raw_titles", scrapes)
 
     upkeep.upsert_ratings(catalog, raw)
 

@@ -112,7 +112,8 @@ def test_nothing_is_predicted_without_labels(spark, rules):
 def test_segments_are_compact_and_do_not_depend_on_partitioning(spark, sample_dir):
     titles = read_table(spark, sample_dir, "titles")
     rows = rows_of(segments.title_segments(titles))
-    points = np.array([[float(r["imdb_rating"]), math.log10(r["votes"] + 1), r["year"], r["runtime_min"]] for r in rows])
+    points = np.array([[row["imdb_rating"], row["votes"], row["year"], row["runtime_min"]] for row in rows], float)
+    points[:, 1] = np.log10(points[:, 1] + 1)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segment = np.array([row["segment"] for row in rows])
 
@@ -139,7 +140,8 @@ def checked_suggestions(spark, data_dir):
     carried = defaultdict(set)
     for pair in rows_of(run_sql(CARRIED_TITLES, data_dir)):
         carried[pair["imdb_id"]].add(pair["platform"])
-    result = platforms.suggest_platforms(read_table(spark, data_dir, "platforms"), read_table(spark, data_dir, "titles"))
+    offers, titles = read_table(spark, data_dir, "platforms"), read_table(spark, data_dir, "titles")
+    result = platforms.suggest_platforms(offers, titles)
     rows = rows_of(result.predictions)
     sizes = Counter(name for row in rows for name in carried[row["imdb_id"]] - {row["withheld"]})
     largest_first = sorted(sizes, key=lambda name: (-sizes[name], name))

@@ -97,7 +97,8 @@ def test_tiles_equal_ntile(spark, size):
 def test_key_ranges_stay_small_when_most_keys_share_a_prefix(spark):
     rows = spark.range(40_000).select(F.concat(F.when(F.col("id") % 9 > 0, "hot").otherwise("cold"), "id").alias("key"))
 
-    sizes = [size for _, size in tuples(spark.sql(key_ranges_sql("{rows}", "key"), rows=rows).groupBy("key_range").count())]
+    ranged = spark.sql(key_ranges_sql("{rows}", "key"), rows=rows)
+    sizes = [size for _, size in tuples(ranged.groupBy("key_range").count())]
 
     assert 100 < len(sizes) < 400
     assert max(sizes) < 2_000

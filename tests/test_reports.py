@@ -69,7 +69,8 @@ def test_means_round_half_up_from_their_exact_value(spark):
 
 
 def test_the_sample_title_ignores_case_and_accents(spark):
-    titles = table(spark, "titles", [{"era": "2000s", "title": title} for title in ("von", "Été", "Zebra", "Zébra", "ZEBRA")])
+    names = ["von", "Été", "Zebra", "Zébra", "ZEBRA"]
+    titles = table(spark, "titles", [{"era": "2000s", "title": name} for name in names])
 
     assert tuples(catalog.era_summary(titles), "sample_title") == [("Zébra",)]
 
@@ -80,7 +81,8 @@ def test_eras_can_be_compared_in_time_order(spark):
 
     changes = rows_of(genres.genre_era_change(table(spark, "titles", rows), chronological=True))
 
-    assert [(row["era"], row["era_rating_change"]) for row in changes] == [("Pre-1990", None), ("1990s", -0.5), ("2020s", -1.5)]
+    assert [row["era"] for row in changes] == ["Pre-1990", "1990s", "2020s"]
+    assert [row["era_rating_change"] for row in changes] == [None, -0.5, -1.5]
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query not in STATEMENTS])

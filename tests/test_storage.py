@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelyard.plans.export import export_catalog
@@ -18,7 +19,8 @@ NUMBERED = struct_of(n=BIGINT, text=STRING)
 
 
 def test_csv_keeps_every_value_and_writing_twice_leaves_one_copy(spark, tmp_path):
-    texts = [None, "", " padded ", "NA", "a,b", '"', '""x"', "\\", 'x\\"', "a\rb", "a\r\nb", "\n", "#", "夜😀", "y" * 100_000]
+    texts = [None, "", " padded ", "NA", "a,b", '"', '""x"', "\\", 'x\\"']
+    texts += ["a\rb", "a\r\nb", "\n", "#", "夜😀", "y" * 100_000]
     rows = frame(spark, text=texts, n=[str(n) for n in range(len(texts))], again=texts)
 
     write_csv(rows, str(tmp_path / "out.csv"))
@@ -35,7 +37,8 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
 
 
 def test_missing_and_empty_csv_files_have_no_rows(spark, tmp_path):
-    paths = [str(tmp_path / "absent.csv"), write_text(tmp_path / "empty.csv", ""), write_text(tmp_path / "blank.csv", "\n")]
+    empty, blank = write_text(tmp_path / "empty.csv", ""), write_text(tmp_path / "blank.csv", "\n")
+    paths = [str(tmp_path / "absent.csv"), empty, blank]
 
     rows = read_csv(spark, paths, NUMBERED)
 
@@ -117,15 +120,16 @@ def test_export_is_an_exact_copy_and_repeating_it_adds_only_new_rows(spark, awkw
 
 
 def test_rows_that_a_retried_task_wrote_twice_do_not_reach_the_database(spark, monkeypatch):
-    database, write, retries = Database.in_process(spark), Database._write, [True]
-    database.create_table("numbered", NUMBERED)
+    url = Database.in_process(spark).url
+    database = Database(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    write, retries = DataFrameWriter.jdbc, [True]
 
-    def write_with_one_retry(self, rows, name, mode):
-        write(self, rows, name, mode)
-        if mode == "append" and retries and retries.pop():
-            write(self, rows.limit(1), name, mode)
+    def write_with_one_retry(self, url, name, properties):
+        write(self, url, name, properties=properties)
+        if retries and retries.pop():
+            write(self, url, name, "append", properties)
 
-    monkeypatch.setattr(Database, "_write", write_with_one_retry)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_one_retry)
     database.append({"numbered": frame(spark, n=[1, 2], text=["a", None])})
 
     assert not retries

@@ -89,7 +89,8 @@ def test_offers_go_with_an_empty_lookup_and_only_a_newer_one_brings_them_back(sp
     job = CurrentOffers(spark, str(tmp_path))
 
     def after(day, *platforms):
-        apply(spark, job, "raw_offers", [{"imdb_id": "tt1", "platform": name, "fetched_at": at(days=day)} for name in platforms])
+        lookup = [{"imdb_id": "tt1", "platform": name, "fetched_at": at(days=day)} for name in platforms]
+        apply(spark, job, "raw_offers", lookup)
         return [name for (name,) in tuples(job.result(), "platform")]
 
     assert after(1, "MUBI") == ["MUBI"]
