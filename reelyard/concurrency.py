@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,8 @@ _MAX_ACTIONS_AT_ONCE = 6
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
     """Run the actions and return their results by name. If any fails, raise once all have ended."""
     with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
     return {name: future.result() for name, future in running.items()}

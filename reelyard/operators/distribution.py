@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.joins import balanced_join
-from reelyard.operators.sizing import with_known_size
+from reelyard.operators.sizing import fits_broadcast, with_known_size
 
 # Neighboring bands differ by 0.4%, so all doubles together fall into fewer than 400,000 bands.
 _BANDS_PER_E_FOLD = 256
@@ -19,7 +19,7 @@ def value_positions_sql(source: str, groups: Sequence[str], value: str, *, few_v
 
     ``ties`` counts the rows that hold it, ``below`` and ``above`` those with a lower and a higher one.
     Null is the lowest value. The running count is taken within bands of similar magnitude and then across
-    the bands. Pass ``few_values`` to skip the bands when the column's type allows few distinct values.
+    the bands. Pass ``few_values`` to skip the bands when there cannot be many distinct values.
     """
 
     def columns(*names: str) -> str:
@@ -110,4 +110,5 @@ def order_statistics(rows: DataFrame, groups: Sequence[str], value: str, percent
         for percent in percents
         for side, carry in (("lower", 0), ("upper", 99))
     ]
-    return value_positions(rows.where(F.col(value).isNotNull()), groups, value).groupBy(*groups).agg(*bounds)
+    values = rows.select(*groups, value).where(F.isnotnull(value))
+    return value_positions(values, groups, value, few_values=fits_broadcast(values)).groupBy(*groups).agg(*bounds)

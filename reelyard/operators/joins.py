@@ -1,12 +1,15 @@
 """An equi-join that no single key can pile onto one task."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.sizing import find_hot_keys, fits_broadcast, shuffle_partitions
 
+Skew = Literal["left", "both", "neither"]
+
 _SALTS_PER_PARTITION = 4
 _MAX_SALTS = 8_192
 
@@ -18,15 +21,15 @@ def balanced_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    many_right: bool = False,
+    skewed: Skew = "left",
 ) -> DataFrame:
     """Join on equally named keys. ``how`` is inner, left, semi or anti; the left columns come first.
 
     * A right side that is known to be small is broadcast.
     * Else a left side that is known to be small filters the right one first, so that a small batch
       never shuffles a large stored table.
-    * Else both sides are shuffled, with the rows of the left side's hot keys dealt out over many tasks
-      and their partners copied to each. Pass ``many_right`` if the right side can have hot keys too.
+    * Else both sides are shuffled, with the rows of hot keys dealt out over many tasks and their partners
+      copied to each. ``skewed`` names the sides on which keys can repeat; only those are sampled for them.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unsupported join type: {how}")
@@ -39,19 +42,19 @@ def balanced_join(
 
     if fits_broadcast(right):
         return _join(left, F.broadcast(partners(right)), keys, how, nulls_match)
-    if fits_broadcast(left) and not many_right:
+    if skewed != "both" and fits_broadcast(left):
         wanted = _join(right, F.broadcast(left.select(*keys).distinct()), keys, "semi", nulls_match)
         return _join(left, partners(wanted), keys, how, nulls_match)
-    return _salted_join(left, partners(right), keys, how, nulls_match, many_right)
+    return _salted_join(left, partners(right), keys, how, nulls_match, skewed)
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, many_right: bool
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, skewed: Skew
 ) -> DataFrame:
     if not nulls_match:
         right = right.dropna(subset=list(keys))
-    hot_on_left = find_hot_keys(left, keys)
-    hot_on_right = find_hot_keys(right, keys) if many_right else None
+    hot_on_left = find_hot_keys(left, keys) if skewed != "neither" else None
+    hot_on_right = find_hot_keys(right, keys) if skewed == "both" else None
     salts = []
     if hot_on_left is not None:
         left, right = _deal_and_copy(left, right, hot_on_left, "_left_salt")

@@ -15,7 +15,7 @@ from reelyard.plans.lookup import Responses, collect_offers
 from reelyard.plans.workspace import Workspace
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.genre_rules import GenreRules
-from reelyard.sources.scratch import materialize
+from reelyard.sources.scratch import materialize, scratch_scope
 from reelyard.vocabulary import TV_SHOW
 
 log = logging.getLogger(__name__)
@@ -61,14 +61,15 @@ def build_catalog(
     Each stage replaces its files, and the load is a single commit that skips stored rows. So after a stop at
     any point, running the build again completes it.
     """
-    raw = _collect(source, workspace) if isinstance(source, Landed) else source
-    with _stage("clean"):
-        cleaning = clean_and_save(raw or RawBatch.from_files(spark, workspace), workspace)
-    if skip_load:
-        return Build(cleaning.report, None, {})
-    with _stage("load"):
-        catalog = Catalog(spark, workspace.catalog)
-        return Build(cleaning.report, catalog, load_batch(catalog, cleaning.batch, database))
+    with scratch_scope(spark):
+        raw = _collect(source, workspace) if isinstance(source, Landed) else source
+        with _stage("clean"):
+            cleaning = clean_and_save(raw or RawBatch.from_files(spark, workspace), workspace)
+        if skip_load:
+            return Build(cleaning.report, None, {})
+        with _stage("load"):
+            catalog = Catalog(spark, workspace.catalog)
+            return Build(cleaning.report, catalog, load_batch(catalog, cleaning.batch, database))
 
 
 def _collect(landed: Landed, workspace: Workspace) -> RawBatch:

@@ -15,8 +15,9 @@ from reelyard.sources.catalog import Catalog
 from reelyard.sources.csv_files import write_csv
 from reelyard.sources.files import SharedPath
 from reelyard.sources.genre_rules import GenreRules
-from reelyard.sources.scratch import materialize
+from reelyard.sources.scratch import materialize, scratch_scope
 from reelyard.sources.table_set import Snapshot
+from reelyard.sources.tables import save_table
 from reelyard.transforms import feed_files, feeds
 from reelyard.transforms.loading import unstored_rows, unstored_titles
 
@@ -59,21 +60,23 @@ def merge_feed_files(
     titles file is written before the commit, so a rerun after a stop in between still produces both.
     """
     unrecognized_files = report_unrecognized(files, workspace)
-    records = feeds.file_records(feed_files.scan_records(files))
-    if sample_sizes:
-        records = feeds.sample(materialize(records), ["file_id"], ["record_no"], sample_sizes)
-    adapted = materialize(feeds.adapt(records, rules))
-
     stored = catalog.create()
     earlier = stored.table("titles")
-    unknown = materialize(feeds.drop_known_titles(feeds.enrich(adapted, ["file_id"]), earlier))
-    additions = _additions(stored, unknown, ["file_id", "record_no"])
-    counts = count_rows({"usable": adapted, "unknown": unknown, "earlier": earlier, "new": additions["titles"]})
-    if counts["new"] or not SharedPath(catalog.spark, workspace.cleaned_titles).exists():
-        merged = union_all(conform(rows, _MERGED_TITLES) for rows in (earlier, additions["titles"]))
-        write_csv(merged, workspace.cleaned_titles)
-
-    rows_added = append_rows(catalog, stored, additions)
+    with scratch_scope(catalog.spark):
+        records = feeds.file_records(feed_files.scan_records(files))
+        if sample_sizes:
+            records = feeds.sample(materialize(records), ["file_id"], ["record_no"], sample_sizes)
+        adapted = materialize(feeds.adapt(records, rules))
+        unknown = materialize(feeds.drop_known_titles(feeds.enrich(adapted, ["file_id"]), earlier))
+        additions = _additions(stored, unknown, ["file_id", "record_no"])
+        new_titles = additions["titles"] = materialize(additions["titles"])
+
+        counts = count_rows({"usable": adapted, "unknown": unknown, "earlier": earlier, "new": new_titles})
+        if counts["new"] or not SharedPath(catalog.spark, workspace.cleaned_titles).exists():
+            merged = union_all(conform(rows, _MERGED_TITLES) for rows in (earlier, new_titles))
+            write_csv(merged, workspace.cleaned_titles)
+        rows_added = append_rows(catalog, stored, additions)
+
     known, total = counts["usable"] - counts["unknown"], counts["earlier"] + counts["new"]
     log.info("Dropped %d feed titles as known and added %d; the catalog now has %d", known, counts["new"], total)
     return Merge(unrecognized_files, known, rows_added, total)
@@ -82,9 +85,7 @@ def merge_feed_files(
 def report_unrecognized(files: DataFrame, workspace: Workspace) -> int:
     """Save the names and headers of the files that are in neither layout, and return their number."""
     path = workspace.report("unrecognized_feed_files")
-    unrecognized = feed_files.unrecognized(files).select("file_id", "file_name", "header")
-    unrecognized.write.parquet(path, mode="overwrite")
-    count = files.sparkSession.read.schema(unrecognized.schema).parquet(path).count()
+    count = save_table(feed_files.unrecognized(files).select("file_id", "file_name", "header"), path).count()
     if count:
         log.warning("%d feed files have an unknown format and are skipped; see %s", count, path)
     return count

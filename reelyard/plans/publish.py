@@ -1,6 +1,7 @@
 """Job: publish the dashboard views and save every standing report."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from reelyard.reports.views import VIEWS, create_view
 from reelyard.schemas import CATALOG_TABLES
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.table_set import Snapshot
+from reelyard.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
@@ -70,10 +72,8 @@ def publish_analysis(catalog: Catalog, workspace: Workspace) -> DataFrame:
             create_view(spark, name, stored.notes["database"])
         return spark.table(name).count()
 
-    def save(report, source) -> int:
-        rows, path = report(source), workspace.report(report.__name__)
-        rows.write.parquet(path, mode="overwrite")
-        return spark.read.schema(rows.schema).parquet(path).count()
+    def save(report: Callable[..., DataFrame], source: object) -> int:
+        return save_table(report(source), workspace.report(report.__name__)).count()
 
     reports = [(report, tables[name]) for name, group in REPORTS.items() for report in group]
     actions = {name: partial(publish_view, name) for name in VIEWS}

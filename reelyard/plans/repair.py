@@ -12,7 +12,7 @@ from reelyard.schemas import TITLE_COLUMNS
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.csv_files import write_csv
 from reelyard.sources.genre_rules import GenreRules
-from reelyard.sources.scratch import materialize
+from reelyard.sources.scratch import materialize, scratch_scope
 from reelyard.transforms import genres
 
 log = logging.getLogger(__name__)
@@ -63,5 +63,6 @@ def rebuild_genre_map(catalog: Catalog, raw_titles: DataFrame, rules: GenreRules
     stored = catalog.snapshot()
     titles = genres.repair_titles(stored.table("titles"), raw_titles, rules).where("repaired")
     needed = titles.select("imdb_id", "title", "imdb_rating", "year", "content_type", "genres", "repaired")
-    rebuilt = genres.rebuild_genre_map(stored.table("genre_map"), materialize(needed))
-    return catalog.commit(stored, replace={"genre_map": rebuilt})["genre_map"]
+    with scratch_scope(catalog.spark):
+        rebuilt = genres.rebuild_genre_map(stored.table("genre_map"), materialize(needed))
+        return catalog.commit(stored, replace={"genre_map": rebuilt})["genre_map"]

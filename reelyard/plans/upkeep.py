@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelyard.sources.catalog import Catalog
-from reelyard.sources.scratch import materialize
+from reelyard.sources.scratch import materialize, scratch_scope
 from reelyard.transforms import upkeep
 
 
@@ -27,5 +27,6 @@ def upsert_ratings(catalog: Catalog, raw_titles: DataFrame) -> DataFrame:
     Returns the side table title_ratings, replaced in the same commit, which tells what happened to each id.
     """
     stored = catalog.create()
-    merged = upkeep.apply_scrapes(stored.table("titles"), materialize(upkeep.latest_scrapes(raw_titles)))
-    return catalog.commit(stored, replace={"titles": merged, "title_ratings": merged})["title_ratings"]
+    with scratch_scope(catalog.spark):
+        merged = upkeep.apply_scrapes(stored.table("titles"), materialize(upkeep.latest_scrapes(raw_titles)))
+        return catalog.commit(stored, replace={"titles": merged, "title_ratings": merged})["title_ratings"]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from reelyard.sources.scratch import Scratch
+from reelyard.sources.scratch import temporary_folder
 
 
 class Workspace:
@@ -22,7 +22,7 @@ class Workspace:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Workspace":
         """A new workspace in the shared checkpoint folder, which lasts as long as the application."""
-        return cls(Scratch(spark).path)
+        return cls(temporary_folder(spark).path)
 
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"

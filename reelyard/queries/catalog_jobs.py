@@ -11,6 +11,7 @@ from reelyard.queries import cleaning
 from reelyard.queries.inputs import catalog_copy, genre_rules, landed, raw_batch, stored_tables, workspace_at
 from reelyard.reports.platforms import platform_kpis
 from reelyard.sources.database import Database
+from reelyard.sources.scratch import scratch_scope
 from reelyard.sources.tables import read_table
 
 
@@ -34,14 +35,16 @@ def load_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Load the cleaned raw tables into all three stored tables, and return the titles table afterwards."""
     catalog = catalog_copy(spark, data_dir, output_dir)
     database = catalog.snapshot().notes.get("database", f"catalog_{uuid.uuid4().hex[:12]}")
-    load.load_batch(catalog, clean_batch(raw_batch(spark, data_dir)), database)
+    with scratch_scope(spark):
+        load.load_batch(catalog, clean_batch(raw_batch(spark, data_dir)), database)
     return catalog.snapshot().table("titles").drop("created_at")
 
 
 def load_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the cleaned offers that are not stored yet, and return the platforms table afterwards."""
     catalog = catalog_copy(spark, data_dir, output_dir)
-    load.load_offers(catalog, cleaning.clean_offers(spark, data_dir))
+    with scratch_scope(spark):
+        load.load_offers(catalog, cleaning.clean_offers(spark, data_dir))
     return catalog.snapshot().table("platforms").drop("created_at")
 
 

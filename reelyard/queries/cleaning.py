@@ -9,7 +9,7 @@ from reelyard.plans.raw_zone import TITLE_FILE, write_raw_titles
 from reelyard.queries.inputs import genre_rules, raw_batch, workspace_at
 from reelyard.reports import quality
 from reelyard.sources.csv_files import read_csv
-from reelyard.sources.scratch import materialize
+from reelyard.sources.scratch import materialize, scratch_scope
 from reelyard.sources.tables import read_table
 from reelyard.transforms import genres, matching, offers, titles
 
@@ -83,7 +83,8 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the three cleaned files and return the data quality report."""
-    return clean_and_save(raw_batch(spark, data_dir), workspace_at(spark, output_dir)).report
+    with scratch_scope(spark):
+        return clean_and_save(raw_batch(spark, data_dir), workspace_at(spark, output_dir)).report
 
 
 def title_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,47 +6,45 @@ that Spark knows when it chooses a join.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.concurrency import run_together
-from reelyard.sources.files import SharedPath
+from reelyard.sources.files import SharedPath, TemporaryFolder
 
+_scope: ContextVar[tuple[SparkSession, TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
-def _checkpoint_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return f"file://{tempfile.gettempdir()}"
-
-
-class Scratch:
-    """A new folder for intermediate tables. It lasts until its ``with`` block, or else the application, ends."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = SharedPath(spark, _checkpoint_root(spark)).make_temporary_folder("reelyard")
-        self.path = self._folder.path
-
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and return them as a stored table."""
-        path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder that all executors can reach, which lasts as long as the application."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return SharedPath(spark, root or f"file://{tempfile.gettempdir()}").make_temporary_folder("reelyard")
 
-    def __enter__(self) -> "Scratch":
-        return self
 
-    def __exit__(self, *exception) -> None:
-        self._folder.remove()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Tables materialized in the block belong to this session and are removed when the block ends."""
+    folder = temporary_folder(spark)
+    token = _scope.set((spark, folder))
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them for the rest of the application."""
-    return Scratch(rows.sparkSession).table(rows)
+    """Compute the rows once and keep them until the `scratch_scope`, or else the application, ends."""
+    spark, folder = _scope.get() or (rows.sparkSession, temporary_folder(rows.sparkSession))
+    path = f"{folder.path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

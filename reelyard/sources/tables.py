@@ -19,6 +19,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet output at the path with the rows, and return them as saved."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table's present and future files as a stream with the declared schema."""
     path = table_path(data_dir, name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.shaping import union_all
 from reelyard.schemas import BIGINT, DOUBLE, FEED_FILES, INT, STRING, TIMESTAMP, struct_of
-from reelyard.sources.scratch import Scratch
+from reelyard.sources.scratch import materialize
 from reelyard.streaming.incremental import IncrementalJob, State, Table
 from reelyard.transforms import feed_files, feeds
 
@@ -57,9 +57,9 @@ class FeedIntake(IncrementalJob):
         "unrecognized_files": Table(FEED_FILES),
     }
 
-    def changes(self, batch: DataFrame, state: State, scratch: Scratch) -> Mapping[str, DataFrame]:
+    def changes(self, batch: DataFrame, state: State) -> Mapping[str, DataFrame]:
         deliveries = batch.withColumn("digest", F.sha2("content", 256))
-        arrived = scratch.table(
+        arrived = materialize(
             feed_files.dispatch(deliveries)
             .groupBy(*_FILE_KEY, "platform", "format")
             .agg(
@@ -69,9 +69,9 @@ class FeedIntake(IncrementalJob):
             )
         )
         before = state.table("ledger", arrived.select(*_FILE_KEY))
-        first_deliveries = balanced_join(arrived, before, _FILE_KEY, "anti", nulls_match=True)
-        new_files = balanced_join(deliveries, first_deliveries, ["file_id"], "semi")
-        records = scratch.table(feeds.file_records(feed_files.scan_records(new_files)))
+        first_deliveries = balanced_join(arrived, before, _FILE_KEY, "anti", nulls_match=True, skewed="neither")
+        new_files = balanced_join(deliveries, first_deliveries, ["file_id"], "semi", skewed="neither")
+        records = materialize(feeds.file_records(feed_files.scan_records(new_files)))
 
         record_counts = records.groupBy(*_FILE_KEY).agg(
             F.count("*").alias("records"), F.count_if(feeds.is_usable()).alias("usable_records")

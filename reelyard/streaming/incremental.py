@@ -18,7 +18,7 @@ from reelyard.operators.grouping import last_per_key
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.shaping import conform, no_rows
 from reelyard.schemas import BIGINT, BOOLEAN, struct_of
-from reelyard.sources.scratch import Scratch
+from reelyard.sources.scratch import scratch_scope
 from reelyard.sources.table_set import Snapshot, TableSet
 
 DELETED = "_deleted"
@@ -69,7 +69,7 @@ class IncrementalJob(ABC):
         self._compact_every = compact_every
 
     @abstractmethod
-    def changes(self, batch: DataFrame, state: State, scratch: Scratch) -> Mapping[str, DataFrame]:
+    def changes(self, batch: DataFrame, state: State) -> Mapping[str, DataFrame]:
         """The rows that a batch adds to, replaces in or removes from each table."""
 
     @abstractmethod
@@ -95,9 +95,9 @@ class IncrementalJob(ABC):
         state = self.state()
         if batch_id <= state.snapshot.notes.get("batch_id", -1):
             return
-        with Scratch(self.spark) as scratch:
+        with scratch_scope(self.spark):
             append, replace = {}, {}
-            for name, changed in self.changes(batch, state, scratch).items():
+            for name, changed in self.changes(batch, state).items():
                 table = self.TABLES[name]
                 rows = conform(changed, table.stored_schema, {_BATCH: batch_id, DELETED: False})
                 if len(state.snapshot.folders.get(name, [])) < self._compact_every:

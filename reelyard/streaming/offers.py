@@ -13,7 +13,7 @@ from reelyard.operators.grouping import last_per_key
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.shaping import union_all
 from reelyard.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, TOTAL, struct_of
-from reelyard.sources.scratch import Scratch
+from reelyard.sources.scratch import materialize
 from reelyard.streaming.incremental import DELETED, IncrementalJob, State, Table
 from reelyard.transforms.offers import group_platforms
 
@@ -47,15 +47,15 @@ class CurrentOffers(IncrementalJob):
         "newest_lookups": Table(struct_of(imdb_id=STRING, newest_at=TIMESTAMP), key=("imdb_id",)),
     }
 
-    def changes(self, batch: DataFrame, state: State, scratch: Scratch) -> Mapping[str, DataFrame]:
+    def changes(self, batch: DataFrame, state: State) -> Mapping[str, DataFrame]:
         key, order = ["imdb_id", "platform"], ["fetched_at", "src_seq"]
         rows = batch.where(is_present("imdb_id")).withColumn("platform", strip("platform")).select(*_OFFER.names)
-        arrived = scratch.table(last_per_key(rows, key, order))
+        arrived = materialize(last_per_key(rows, key, order))
         touched = arrived.select("imdb_id")
 
         times = arrived.select("imdb_id", F.col("fetched_at").alias("newest_at"))
         times = times.unionByName(state.table("newest_lookups", touched))
-        newest = scratch.table(times.groupBy("imdb_id").agg(F.max("newest_at").alias("newest_at")))
+        newest = materialize(times.groupBy("imdb_id").agg(F.max("newest_at").alias("newest_at")))
 
         stored = state.table("current_offers", touched).withColumn("is_stored", F.lit(True))
         contenders = union_all([arrived.where(names_platform("platform")), stored])
@@ -84,16 +84,16 @@ class DailyOffers(IncrementalJob):
         ),
     }
 
-    def changes(self, batch: DataFrame, state: State, scratch: Scratch) -> Mapping[str, DataFrame]:
+    def changes(self, batch: DataFrame, state: State) -> Mapping[str, DataFrame]:
         cell = ["day", "platform_group"]
         title, observation = [*cell, "imdb_id"], [*cell, "imdb_id", "platform", "fetched_at"]
         rows = group_platforms(batch.where(is_present("imdb_id"))).withColumn("day", utc_day("fetched_at"))
-        arrived = scratch.table(rows.groupBy(*observation).agg(F.count("*").alias("rows")))
+        arrived = materialize(rows.groupBy(*observation).agg(F.count("*").alias("rows")))
 
         # The date filter reaches the files, so days before the batch's first are not read.
         known = state.table("observations").where(F.col("day") >= arrived.agg(F.min("day")).first()[0])
-        new_observations = balanced_join(arrived, known, observation, "anti")
-        new_titles = balanced_join(arrived.select(*title).distinct(), known, title, "anti")
+        new_observations = balanced_join(arrived, known, observation, "anti", skewed="neither")
+        new_titles = balanced_join(arrived.select(*title).distinct(), known, title, "anti", skewed="neither")
 
         # Every row counts as a repeat, less the first of each new observation.
         increments = [
@@ -122,12 +122,12 @@ class PlatformKpis(IncrementalJob):
         super().__init__(spark, root, **options)
         self._titles = stored_titles.select("imdb_id", "is_recent", "imdb_rating", "vote_weighted_score")
 
-    def changes(self, batch: DataFrame, state: State, scratch: Scratch) -> Mapping[str, DataFrame]:
+    def changes(self, batch: DataFrame, state: State) -> Mapping[str, DataFrame]:
         pair = ["platform", "imdb_id"]
         rows = batch.withColumn("platform", strip("platform")).where(names_platform("platform"))
         pairs = rows.groupBy(*pair).agg(F.max("fetched_at").alias("last_seen"))
-        arrived = scratch.table(pairs.join(self._titles, "imdb_id"))
-        new_pairs = balanced_join(arrived, state.table("carried_titles"), pair, "anti")
+        arrived = materialize(pairs.join(self._titles, "imdb_id"))
+        new_pairs = balanced_join(arrived, state.table("carried_titles"), pair, "anti", skewed="neither")
 
         increments = new_pairs.groupBy("platform").agg(
             F.count("*").alias("total_titles"),

@@ -12,7 +12,7 @@ from reelyard.operators.grouping import first_per_key
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.shaping import union_all
 from reelyard.schemas import BIGINT, DOUBLE, INT, RAW_TITLES, STRING, TIMESTAMP, struct_of
-from reelyard.sources.scratch import Scratch
+from reelyard.sources.scratch import materialize
 from reelyard.streaming.incremental import IncrementalJob, State, Table
 from reelyard.transforms.loading import title_defect, unstored_titles, valid_titles
 from reelyard.transforms.titles import parse_numbers
@@ -51,9 +51,9 @@ class NewTitles(IncrementalJob):
         super().__init__(spark, root, **options)
         self._stored_titles = stored_titles
 
-    def changes(self, batch: DataFrame, state: State, scratch: Scratch) -> Mapping[str, DataFrame]:
+    def changes(self, batch: DataFrame, state: State) -> Mapping[str, DataFrame]:
         valid = parse_numbers(valid_titles(batch)).withColumn("title", strip("title")).select(*_NEW_TITLE.names)
-        arrived = scratch.table(unstored_titles(valid, self._stored_titles))
+        arrived = materialize(unstored_titles(valid, self._stored_titles))
         contenders = arrived.unionByName(state.table("new_titles", arrived.select("imdb_id")))
         return {
             "new_titles": first_per_key(contenders, ["imdb_id"], ["src_seq"]),
@@ -83,18 +83,18 @@ class LookupDelays(IncrementalJob):
         lookups = raw_offers.select("imdb_id", F.col("fetched_at").alias("at"))
         return union_all([scrapes, lookups]).where(is_present("imdb_id"))
 
-    def changes(self, batch: DataFrame, state: State, scratch: Scratch) -> Mapping[str, DataFrame]:
-        events = scratch.table(batch.distinct().withColumn("day", period_number("at", MICROS_PER_DAY)))
+    def changes(self, batch: DataFrame, state: State) -> Mapping[str, DataFrame]:
+        events = materialize(batch.distinct().withColumn("day", period_number("at", MICROS_PER_DAY)))
         seen = events.where(F.isnull("src_seq")).drop("src_seq")
-        new_lookups = balanced_join(seen, state.table("lookups"), ["imdb_id", "at"], "anti")
+        new_lookups = balanced_join(seen, state.table("lookups"), ["imdb_id", "at"], "anti", skewed="neither")
 
         def days(rows: DataFrame, shift: int) -> DataFrame:
             return rows.select("imdb_id", F.explode(F.array("day", F.col("day") + shift)).alias("day"))
 
         earlier = state.table("delays", days(seen, -1)).withColumnRenamed("scraped_at", "at").select(*events.columns)
-        scrapes = scratch.table(events.where(F.isnotnull("src_seq")).unionByName(earlier))
+        scrapes = materialize(events.where(F.isnotnull("src_seq")).unionByName(earlier))
         lookups = new_lookups.unionByName(state.table("lookups", days(scrapes, 1)))
-        answers = scratch.table(_lookups_within_a_day(scrapes, lookups))
+        answers = materialize(_lookups_within_a_day(scrapes, lookups))
         delays = balanced_join(scrapes, answers, ["imdb_id", "at"]).withColumnRenamed("at", "scraped_at")
         return {"delays": delays, "lookups": new_lookups}
 

@@ -17,8 +17,8 @@ from reelyard.functions.platforms import file_platform
 from reelyard.functions.text import match_key, strip
 from reelyard.operators.distribution import order_statistics
 from reelyard.operators.joins import balanced_join
+from reelyard.operators.sizing import with_known_size
 from reelyard.sources.genre_rules import GenreRules
-from reelyard.sources.scratch import materialize
 from reelyard.transforms.feed_files import LISTED, SCORED
 from reelyard.transforms.genres import explode_genres
 from reelyard.vocabulary import (
@@ -114,7 +114,7 @@ def enrich(feed_titles: DataFrame, file_key: Sequence[str]) -> DataFrame:
     medium, high = f"upper_{MEDIUM_TIER_PERCENT}", f"upper_{HIGH_TIER_PERCENT}"
     cuts = order_statistics(feed_titles, file_key, "votes", [MEDIUM_TIER_PERCENT, HIGH_TIER_PERCENT])
     return (
-        balanced_join(feed_titles, materialize(cuts.select(*file_key, medium, high)), file_key, "left")
+        balanced_join(feed_titles, with_known_size(cuts.select(*file_key, medium, high)), file_key, "left")
         .withColumns(derived_columns(F.col(medium), F.col(high)))
         .withColumns({"plot": F.lit(""), "rank": F.lit(None).cast("int")})
         .drop(medium, high)

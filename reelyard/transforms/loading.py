@@ -36,8 +36,8 @@ def unstored_rows(batch: DataFrame, stored: DataFrame, table: str) -> DataFrame:
 
 
 def unstored_titles(batch: DataFrame, stored: DataFrame, order: Sequence[str] = ("src_seq",)) -> DataFrame:
-    """The batch's first row for each id that is not stored."""
-    return unstored_rows(first_per_key(batch, IDENTITY["titles"], order), stored, "titles")
+    """The first row for each id that is not stored, of a batch without null ids."""
+    return balanced_join(first_per_key(batch, ["imdb_id"], order), stored, ["imdb_id"], "anti", skewed="neither")
 
 
 def rejected_titles(cleaned_titles: DataFrame, stored: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
+            "spark.default.parallelism": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

@@ -41,11 +41,11 @@ def test_balanced_join_equals_a_plain_join(spark, as_on_a_cluster, how, nulls_ma
     left = frame(spark, key=left_keys, x=[n % 2 for n in range(len(left_keys))])
     right = frame(spark, key=right_keys, y=range(len(right_keys)))
     threshold = {"right": 10**9, "left": estimated_bytes(left), "neither": -1}[small_side]
-    many_right = small_side == "neither"
+    skewed = "both" if small_side == "neither" else "left"
     plain = left.join(right, left.key.eqNullSafe(right.key) if nulls_match else left.key == right.key, how)
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
-        balanced = balanced_join(left, right, ["key"], how, nulls_match=nulls_match, many_right=many_right)
+        balanced = balanced_join(left, right, ["key"], how, nulls_match=nulls_match, skewed=skewed)
         assert_same_rows(balanced, plain.drop(right.key))
 
 

@@ -11,7 +11,7 @@ from reelyard.queries.inputs import stored_tables
 from reelyard.schemas import BIGINT, STRING, struct_of
 from reelyard.sources.csv_files import read_csv, scan_csv, write_csv
 from reelyard.sources.database import Database
-from reelyard.sources.scratch import Scratch, materialize
+from reelyard.sources.scratch import materialize, materialize_all, scratch_scope
 from reelyard.sources.table_set import ConcurrentCommit, TableSet
 from tests.support import assert_same_rows, frame, settings, table, tuples, write_text
 
@@ -96,15 +96,15 @@ def test_a_commit_on_a_stale_snapshot_is_refused(spark, tables):
     assert tuples(tables.snapshot().table("a"), "n") == [(1,)]
 
 
-def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
+def test_intermediate_tables_go_to_the_checkpoint_folder_and_end_with_their_scope(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     kept = materialize(spark.range(3))
 
-    with Scratch(spark) as scratch:
-        scratch.table(spark.range(3))
+    with scratch_scope(spark):
+        scoped = [file for rows in materialize_all(spark.range(3), spark.range(4)) for file in rows.inputFiles()]
 
-    assert all(shared in file for file in kept.inputFiles())
-    assert not Path(scratch.path.removeprefix("file:")).exists()
+    assert scoped and all(shared in file for file in [*kept.inputFiles(), *scoped])
+    assert not any(Path(file.removeprefix("file:")).exists() for file in scoped)
     assert kept.count() == 3
 
 
