@@ -18,7 +18,7 @@ from reelyard.schemas import CATALOG_TABLES
 from reelyard.session import build_session
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.database import Database
-from reelyard.sources.deliveries import read_feed_files
+from reelyard.sources.deliveries import read_deliveries
 from reelyard.sources.tables import read_table
 from reelyard.transforms.feeds import SAMPLE_SIZES
 
@@ -79,9 +79,9 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the titles of third-party CSV files that the catalog lacks."""
-    catalog, files = Catalog(spark, args.workspace.catalog), read_feed_files(spark, args.files)
-    sample_sizes = SAMPLE_SIZES if args.sample else None
-    merge.merge_feed_files(catalog, files, inputs.genre_rules(spark, args.data), args.workspace, sample_sizes)
+    catalog, rules = Catalog(spark, args.workspace.catalog), inputs.genre_rules(spark, args.data)
+    deliveries = read_deliveries(spark, args.files, multi_line=not args.single_line)
+    merge.merge_feed_files(catalog, deliveries, rules, args.workspace, SAMPLE_SIZES if args.sample else None)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     merging = job(_merge, data="optional")
     merging.add_argument("files", nargs="+", help="feed files, or folders of them")
     merging.add_argument("--sample", action="store_true", help="merge a fixed-size sample of each file")
+    merging.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files")
     job(_compact)
     job(_upsert, data="required")
     job(_publish)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 def parse_document(text: Column | str) -> Column:
     """The text as a VARIANT, or null unless all of it is one valid JSON value.
 
-    Spark stops reading after the first value. Nesting the text in an object makes trailing text an error.
+    Spark ignores whatever follows the first value. So the text is nested in the middle of a list, where trailing
+    text is either an error or ends the list early.
     """
-    nested = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit("}")))
-    return F.try_variant_get(nested, "$.document", "variant")
+    nested = F.try_parse_json(F.concat(F.lit('[0, {"document":'), text, F.lit("}, 0]")))
+    last_but_one = F.try_element_at(nested.try_cast("array<variant>"), F.lit(-2))
+    return F.try_variant_get(last_but_one, "$.document", "variant")
 
 
 def typed_field(document: Column, path: str, sql_type: str) -> Column:

@@ -9,6 +9,8 @@ from reelyard.models.evaluation import SEED
 
 SEGMENTS = 8
 _TRAITS = ["imdb_rating", "votes", "year", "runtime_min"]
+_POINTS_PER_PARTITION = 1_000_000
+_MIN_PARTITIONS = 8
 
 
 def title_segments(titles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -17,19 +19,16 @@ def title_segments(titles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     axes = [F.log10(F.col(name) + 1.0) if name == "votes" else F.col(name).cast("double") for name in _TRAITS]
     # Rounding hides the order in which partial sums were added, and turns a constant's spread into exactly 0.
     moments = [F.struct(F.round(F.avg(axis), 8), F.round(F.stddev_pop(axis), 8)) for axis in axes]
-    distinct_points, *scales = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*_TRAITS))), *moments).first()
+    variety = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*_TRAITS)))
+    count, distinct_points, *scales = rows.agg(F.count("*"), variety, *moments).first()
     if not any(spread for _, spread in scales):
         return rows.withColumn("segment", F.lit(0))
 
     coordinates = [(axis - center) / spread if spread else F.lit(0.0) for axis, (center, spread) in zip(axes, scales)]
     features = array_to_vector(F.array(*coordinates))
-    # Seeding samples by position, so the points are put in an order that does not depend on the input's.
-    points = (
-        rows.groupBy(*_TRAITS)
-        .count()
-        .repartition(titles.sparkSession.sparkContext.defaultParallelism, *_TRAITS)
-        .sortWithinPartitions(*_TRAITS)
-    )
+    # Seeding samples by position, so the points are laid out in a way that depends on nothing but themselves.
+    partitions = max(_MIN_PARTITIONS, count // _POINTS_PER_PARTITION)
+    points = rows.groupBy(*_TRAITS).count().repartition(partitions, *_TRAITS).sortWithinPartitions(*_TRAITS)
     k_means = KMeans(k=min(segments, distinct_points), seed=SEED, weightCol="count", predictionCol="segment")
     model = k_means.fit(points.withColumn("features", features))
     return model.transform(rows.withColumn("features", features)).drop("features")

@@ -13,6 +13,7 @@ from reelyard.reports.quality import count_rows
 from reelyard.schemas import STRING, TITLE_COLUMNS, TITLES, struct_of
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.csv_files import write_csv
+from reelyard.sources.deliveries import Deliveries
 from reelyard.sources.files import SharedPath
 from reelyard.sources.genre_rules import GenreRules
 from reelyard.sources.scratch import materialize, scratch_scope
@@ -49,7 +50,7 @@ def load_feed_titles(catalog: Catalog, feed_titles: DataFrame, order: Sequence[s
 
 def merge_feed_files(
     catalog: Catalog,
-    files: DataFrame,
+    deliveries: Deliveries,
     rules: GenreRules,
     workspace: Workspace,
     sample_sizes: Mapping[str, int] | None = None,
@@ -59,11 +60,11 @@ def merge_feed_files(
     All records are merged unless ``sample_sizes`` limits how many each layout's files contribute. The merged
     titles file is written before the commit, so a rerun after a stop in between still produces both.
     """
-    unrecognized_files = report_unrecognized(files, workspace)
+    unrecognized_files = report_unrecognized(deliveries, workspace)
     stored = catalog.create()
     earlier = stored.table("titles")
     with scratch_scope(catalog.spark):
-        records = feeds.file_records(feed_files.scan_records(files))
+        records = feeds.file_records(feed_files.scan_deliveries(deliveries))
         if sample_sizes:
             records = feeds.sample(materialize(records), ["file_id"], ["record_no"], sample_sizes)
         adapted = materialize(feeds.adapt(records, rules))
@@ -82,10 +83,10 @@ def merge_feed_files(
     return Merge(unrecognized_files, known, rows_added, total)
 
 
-def report_unrecognized(files: DataFrame, workspace: Workspace) -> int:
+def report_unrecognized(deliveries: Deliveries, workspace: Workspace) -> int:
     """Save the names and headers of the files that are in neither layout, and return their number."""
     path = workspace.report("unrecognized_feed_files")
-    count = save_table(feed_files.unrecognized(files).select("file_id", "file_name", "header"), path).count()
+    count = save_table(feed_files.unrecognized_deliveries(deliveries), path).count()
     if count:
         log.warning("%d feed files have an unknown format and are skipped; see %s", count, path)
     return count

@@ -7,6 +7,7 @@ from reelyard.operators.shaping import union_all
 from reelyard.plans import merge
 from reelyard.queries.inputs import catalog_copy, genre_rules, workspace_at
 from reelyard.reports import genres
+from reelyard.sources.deliveries import Deliveries
 from reelyard.sources.tables import read_table
 from reelyard.transforms import feed_files, feeds, matching
 
@@ -27,7 +28,7 @@ def feed_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all delivered files as one table of text fields. Files of unknown format are reported."""
     files = read_table(spark, data_dir, "feed_files")
-    merge.report_unrecognized(files, workspace_at(spark, output_dir))
+    merge.report_unrecognized(Deliveries(files), workspace_at(spark, output_dir))
     return feed_files.scan_records(files).select("file_id", "record_no", "format", *feed_files.FIELD_NAMES)
 
 
@@ -93,7 +94,8 @@ def merge_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Merge all delivered feed files into the stored catalog, and return the titles table afterwards."""
     workspace = workspace_at(spark, output_dir)
     catalog = catalog_copy(spark, data_dir, workspace.root)
-    merge.merge_feed_files(catalog, read_table(spark, data_dir, "feed_files"), genre_rules(spark, data_dir), workspace)
+    deliveries = Deliveries(read_table(spark, data_dir, "feed_files"))
+    merge.merge_feed_files(catalog, deliveries, genre_rules(spark, data_dir), workspace)
     return catalog.snapshot().table("titles").drop("created_at")
 
 

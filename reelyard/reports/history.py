@@ -9,7 +9,7 @@ from reelyard.functions.text import is_present, strip
 from reelyard.operators.grouping import last_per_key
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.ordering import with_sliding_windows
-from reelyard.operators.sizing import find_hot_keys
+from reelyard.operators.sizing import find_hot_keys, with_known_size
 from reelyard.sources.scratch import materialize
 from reelyard.transforms.pages import chart_titles, detail_fetches, is_good_fetch
 
@@ -66,7 +66,7 @@ def chart_movement(pages: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return (
-        ranks.join(comparisons, "listed_on")
+        balanced_join(ranks, with_known_size(comparisons), ["listed_on"])
         .groupBy("page_id", "imdb_id", "url", "fetched_at")
         .agg(F.min(F.when(is_later, rank)).alias("rank"), F.min(F.when(~is_later, rank)).alias("prev_rank"))
         .withColumn("movement", movement)

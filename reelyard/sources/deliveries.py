@@ -1,31 +1,73 @@
-"""Feed files on disk, read into the shape of the feed_files table."""
+"""Feed files on disk."""
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.functions.text import match_key
 from reelyard.operators.shaping import no_rows
 from reelyard.schemas import FEED_FILES
+from reelyard.sources.csv_files import place_in_file
 from reelyard.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
 
+MAX_WHOLE_FILE_BYTES = 128 * 2**20
 
-def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per file in the given files and folders. A missing path is reported and skipped.
 
-    ``file_id`` is a hash of the file's path, so a file keeps its id whatever is delivered along with it.
+@dataclass(frozen=True)
+class Deliveries:
+    """Delivered files, with one row each in the shape of the feed_files table.
+
+    A file too large for a row is a table of its own instead: file_id, file_name, header, record_no and fields.
+    """
+
+    files: DataFrame
+    large_files: Sequence[DataFrame] = ()
+
+
+def read_deliveries(
+    spark: SparkSession,
+    paths: Sequence[str],
+    *,
+    multi_line: bool = True,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+) -> Deliveries:
+    """The given files and the files of the given folders. A missing path is reported and skipped.
+
+    ``file_id`` is a hash of the file's path, so a file keeps its id whatever is delivered along with it. Turn off
+    ``multi_line`` if no field holds a line break; a large file is then split among tasks.
     """
     found = [path for path in paths if SharedPath(spark, path).exists()]
     for path in sorted(set(paths) - set(found)):
         log.warning("Feed %s does not exist; nothing is loaded from it", path)
     if not found:
-        return no_rows(spark, FEED_FILES)
-    return spark.read.format("binaryFile").load(found).select(
-        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
-        F.col("path").alias("file_name"),
+        return Deliveries(no_rows(spark, FEED_FILES))
+
+    listed = spark.read.format("binaryFile").load(found)
+    about = [F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"), F.col("path").alias("file_name")]
+    is_large = F.col("length") > max_whole_file_bytes
+    whole = listed.where(~is_large).select(
+        *about,
         F.col("modificationTime").alias("sent_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
+    large = listed.where(is_large).select(*about).collect()
+    return Deliveries(whole, [_scan_large_file(spark, file, multi_line) for file in large])
+
+
+def _scan_large_file(spark: SparkSession, file: Row, multi_line: bool) -> DataFrame:
+    # The header is read as data, because Spark would rename columns whose names repeat.
+    dialect = {"escape": '"', "multiLine": multi_line}
+    with_header = spark.read.csv(file.file_name, **dialect)
+    rows = spark.read.csv(file.file_name, with_header.schema, header=True, **dialect)
+    return rows.select(
+        F.lit(file.file_id).alias("file_id"),
+        F.lit(file.file_name).alias("file_name"),
+        F.array(*[match_key(F.lit(name or "")) for name in with_header.first()]).alias("header"),
+        place_in_file().alias("record_no"),
+        F.array(*rows.columns).alias("fields"),
+    )

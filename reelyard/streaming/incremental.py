@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -47,12 +47,17 @@ class State:
     tables: Mapping[str, Table]
     snapshot: Snapshot
 
-    def table(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with a row of ``matching`` in all of its columns."""
+    def table(self, name: str, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The table's rows, or only those that agree with a row of ``matching`` in all of its columns.
+
+        ``where`` reaches the files, so that old ones can be skipped. Neither may use columns that a key changes.
+        """
         table, folders = self.tables[name], self.snapshot.folders.get(name, [])
         if not folders:
             return no_rows(self.snapshot.tables.spark, table.schema)
         rows = self.snapshot.table(name)
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = balanced_join(rows, matching, matching.columns, "semi", nulls_match=True)
         return (table.live_rows(rows) if len(folders) > 1 else rows).drop(_BATCH, DELETED)

@@ -90,8 +90,7 @@ class DailyOffers(IncrementalJob):
         rows = group_platforms(batch.where(is_present("imdb_id"))).withColumn("day", utc_day("fetched_at"))
         arrived = materialize(rows.groupBy(*observation).agg(F.count("*").alias("rows")))
 
-        # The date filter reaches the files, so days before the batch's first are not read.
-        known = state.table("observations").where(F.col("day") >= arrived.agg(F.min("day")).first()[0])
+        known = state.table("observations", where=F.col("day") >= arrived.agg(F.min("day")).first()[0])
         new_observations = balanced_join(arrived, known, observation, "anti", skewed="neither")
         new_titles = balanced_join(arrived.select(*title).distinct(), known, title, "anti", skewed="neither")
 

@@ -86,14 +86,16 @@ class LookupDelays(IncrementalJob):
     def changes(self, batch: DataFrame, state: State) -> Mapping[str, DataFrame]:
         events = materialize(batch.distinct().withColumn("day", period_number("at", MICROS_PER_DAY)))
         seen = events.where(F.isnull("src_seq")).drop("src_seq")
-        new_lookups = balanced_join(seen, state.table("lookups"), ["imdb_id", "at"], "anti", skewed="neither")
+        recent = F.col("day") >= events.agg(F.min("day") - 1).first()[0]
+        known = state.table("lookups", where=recent)
+        new_lookups = balanced_join(seen, known, ["imdb_id", "at"], "anti", skewed="neither")
 
         def days(rows: DataFrame, shift: int) -> DataFrame:
             return rows.select("imdb_id", F.explode(F.array("day", F.col("day") + shift)).alias("day"))
 
-        earlier = state.table("delays", days(seen, -1)).withColumnRenamed("scraped_at", "at").select(*events.columns)
-        scrapes = materialize(events.where(F.isnotnull("src_seq")).unionByName(earlier))
-        lookups = new_lookups.unionByName(state.table("lookups", days(scrapes, 1)))
+        earlier = state.table("delays", days(seen, -1), recent).withColumnRenamed("scraped_at", "at")
+        scrapes = materialize(events.where(F.isnotnull("src_seq")).union(earlier.select(*events.columns)))
+        lookups = new_lookups.unionByName(state.table("lookups", days(scrapes, 1), recent))
         answers = materialize(_lookups_within_a_day(scrapes, lookups))
         delays = balanced_join(scrapes, answers, ["imdb_id", "at"]).withColumnRenamed("at", "scraped_at")
         return {"delays": delays, "lookups": new_lookups}

@@ -7,7 +7,9 @@ from reelyard.functions.columns import evaluated_once
 from reelyard.functions.csv_text import first_record, split_fields, split_records, unquote
 from reelyard.functions.platforms import file_platform
 from reelyard.functions.text import match_key, missing_to_null
+from reelyard.operators.shaping import union_all
 from reelyard.operators.sizing import fill_cores
+from reelyard.sources.deliveries import Deliveries
 
 SCORED = "scored"
 LISTED = "listed"
@@ -30,14 +32,7 @@ FIELD_NAMES = {
 def dispatch(files: DataFrame) -> DataFrame:
     """Add each file's ``platform``, told from its name, and its ``header`` and the ``format`` that implies."""
     names = F.transform(split_fields(first_record("content")), lambda name: match_key(unquote(name)))
-    layout = (
-        F.when(F.array_contains("header", "imdb_score"), SCORED)
-        .when(F.array_contains("header", "listed_in"), LISTED)
-        .otherwise(UNRECOGNIZED)
-    )
-    return files.withColumns(
-        {"platform": file_platform("file_name"), "header": F.coalesce(names, F.array())}
-    ).withColumn("format", layout)
+    return _describe(files.withColumn("header", F.coalesce(names, F.array())))
 
 
 def unrecognized(files: DataFrame) -> DataFrame:
@@ -47,24 +42,64 @@ def unrecognized(files: DataFrame) -> DataFrame:
 
 def scan_records(files: DataFrame) -> DataFrame:
     """One row of text fields per record of each recognized file, beside the file's other columns."""
-
-    def place(scored_name: str, listed_name: str | None) -> Column:
-        name = F.when(F.col("format") == SCORED, scored_name).otherwise(F.lit(listed_name))
-        return (F.array_position("header", name) - 1).cast("int")
-
     about_file = [*(name for name in files.columns if name != "content"), "platform", "format"]
     records = F.when(F.col("format") != UNRECOGNIZED, split_records("content"))
     lines = (
         dispatch(files)
-        .withColumn("places", F.array(*[place(*names) for names in FIELD_NAMES.values()]))
+        .withColumn("places", _field_places())
         .select(*about_file, "places", F.posexplode(records).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
     )
-    values = F.transform("places", lambda index: unquote(F.get("fields", index)))
-    named = [missing_to_null(F.col("values")[index]).alias(name) for index, name in enumerate(FIELD_NAMES)]
     return (
         fill_cores(lines)
         .withColumn("fields", evaluated_once(split_fields("record")))
-        .withColumn("values", evaluated_once(values))
-        .select(*about_file, "record_no", *named)
+        .withColumn("values", evaluated_once(F.transform(_placed_fields(), unquote)))
+        .select(*about_file, "record_no", *_named_values())
+    )
+
+
+def scan_deliveries(deliveries: Deliveries) -> DataFrame:
+    """`scan_records` for files of any size. In a large file ``record_no`` rises with gaps."""
+    large = [
+        _describe(rows)
+        .where(F.col("format") != UNRECOGNIZED)
+        .withColumn("places", _field_places())
+        .withColumn("values", evaluated_once(_placed_fields()))
+        .select("file_id", "file_name", "platform", "format", "record_no", *_named_values())
+        for rows in deliveries.large_files
+    ]
+    return union_all([scan_records(deliveries.files), *large])
+
+
+def unrecognized_deliveries(deliveries: Deliveries) -> DataFrame:
+    """The id, name and header of each file that is in neither layout."""
+    large = [_describe(rows.limit(1)) for rows in deliveries.large_files]
+    described = union_all([dispatch(deliveries.files), *large])
+    return described.where(F.col("format") == UNRECOGNIZED).select("file_id", "file_name", "header")
+
+
+def _describe(files: DataFrame) -> DataFrame:
+    layout = (
+        F.when(F.array_contains("header", "imdb_score"), SCORED)
+        .when(F.array_contains("header", "listed_in"), LISTED)
+        .otherwise(UNRECOGNIZED)
     )
+    return files.withColumns({"platform": file_platform("file_name"), "format": layout})
+
+
+def _field_places() -> Column:
+    """For each of the `FIELD_NAMES`, its index in the file's header, or a negative or null one if it is absent."""
+
+    def place(scored_name: str, listed_name: str | None) -> Column:
+        name = F.when(F.col("format") == SCORED, scored_name).otherwise(F.lit(listed_name))
+        return (F.array_position("header", name) - 1).cast("int")
+
+    return F.array(*[place(*names) for names in FIELD_NAMES.values()])
+
+
+def _placed_fields() -> Column:
+    return F.transform("places", lambda index: F.get("fields", index))
+
+
+def _named_values() -> list[Column]:
+    return [missing_to_null(F.col("values")[index]).alias(name) for index, name in enumerate(FIELD_NAMES)]

@@ -71,8 +71,9 @@ def provider_offers(provider_responses: DataFrame) -> DataFrame:
         lambda name, region: F.struct(name.alias("region"), named_offers(region).alias("offers")),
     )
     first_with_offers = F.slice(F.filter(per_region, lambda region: F.size(region["offers"]) > 0), 1, 1)
-    first_per_platform = F.filter(
-        "offers", lambda offer, index: F.array_position("offers.platform", offer["platform"]) == index + 1
+    first_per_platform = F.transform(
+        F.array_distinct("offers.platform"),
+        lambda platform: F.element_at("offers", F.array_position("offers.platform", platform).cast("int")),
     )
     return (
         current_provider_documents(provider_responses)

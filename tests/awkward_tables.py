@@ -32,7 +32,8 @@ FEED_GENRES = [*GENRE_LISTS, "['Drama', 'Crime']", "['epic']", "[]", "['Sports D
 CERTIFICATES = [None, "", " ", " u/a ", "Not Rated", "nr", "PG-13", "Approved", "unknown", "nan"]
 FILE_NAMES = ["in/Netflix.csv"] * 3 + ["in/hulu_vs_prime.csv", "netflix/other.csv", "pineapple.csv"]
 STATUSES = [200] * 7 + [404, 503, None]
-BROKEN_BODIES = [None, "", "{}", "null", "[]", "<html>Wait</html>", '{"results":[{"id":1}', '{"results":[{"id":1}]} x']
+BROKEN_BODIES = [None, "", "{}", "null", "[]", "<html>Wait</html>", '{"results":[{"id":1}']
+BROKEN_BODIES += ['{"results":[{"id":1}]}' + trailing for trailing in (" x", "}", "}]", ",{}")]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:

@@ -11,7 +11,7 @@ from reelyard.queries import feeds_sql, streams
 from reelyard.queries.sql_terms import STORED_TITLE
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.csv_files import scan_csv
-from reelyard.sources.deliveries import read_feed_files
+from reelyard.sources.deliveries import Deliveries, read_deliveries
 from reelyard.transforms import feeds
 from tests import brute_force
 from tests.support import (
@@ -152,12 +152,18 @@ def catalog(spark, tmp_path, workspace):
     return Catalog.copy_of(spark, write_tables(tmp_path / "stored", titles=stored), workspace.catalog)
 
 
-def test_files_on_disk_are_merged_once(spark, catalog, rules, workspace, tmp_path, caplog):
-    scored = "ID,Title,IMDB_Score,genres\n1, ALPHA ,9,\n2,Beta,6.65,\"['Epic', 'Crime']\"\n3,Dull,4,\n"
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"max_whole_file_bytes": 0}, {"max_whole_file_bytes": 70, "multi_line": False}],
+    ids=["whole", "large", "mixed"],
+)
+def test_files_on_disk_are_merged_once(spark, catalog, rules, workspace, tmp_path, caplog, options):
+    scored = "\N{ZERO WIDTH NO-BREAK SPACE}ID,Title, IMDB_Score ,genres,title\n"
+    scored += "1, ALPHA ,9,\n2,Beta,6.65,\"['Epic', 'Crime']\"\n3,Dull,4,\n"
     write_text(tmp_path / "feeds/my netflix.csv", scored)
     write_text(tmp_path / "feeds/partner.csv", "show_id,title,type,listed_in\r\ns1,Gämma,TV Show,Reality\r\n")
     write_text(tmp_path / "feeds/prices.csv", "name,price\nTea,3\n")
-    files = read_feed_files(spark, [str(tmp_path / "feeds"), str(tmp_path / "absent.csv")])
+    files = read_deliveries(spark, [str(tmp_path / "feeds"), str(tmp_path / "absent.csv")], **options)
 
     first = merge_feed_files(catalog, files, rules, workspace)
     again = merge_feed_files(catalog, files, rules, workspace)
@@ -181,7 +187,7 @@ def test_a_merge_can_be_limited_to_a_sample_of_each_file(spark, catalog, rules,
     content = "title,listed_in\n" + "".join(f"Title {number},Drama\n" for number in range(30))
     files = table(spark, "feed_files", [{"file_name": "hulu.csv", "content": content}])
 
-    merged = merge_feed_files(catalog, files, rules, workspace, sample_sizes={"listed": 4})
+    merged = merge_feed_files(catalog, Deliveries(files), rules, workspace, sample_sizes={"listed": 4})
 
     assert merged.rows_added == {"titles": 4, "platforms": 4, "genre_map": 4}
 

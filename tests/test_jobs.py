@@ -11,6 +11,7 @@ from reelyard.reports.views import VIEWS
 from reelyard.schemas import CATALOG_TABLES
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.csv_files import scan_csv
+from reelyard.sources.deliveries import Deliveries
 from reelyard.sources.table_set import TableSet
 from reelyard.sources.tables import read_table
 from tests import brute_force
@@ -192,7 +193,7 @@ def test_a_stopped_job_leaves_no_trace_and_two_runs_equal_one(spark, catalog, ru
     files = table(spark, "feed_files", [{"file_name": "hulu.csv", "content": "title,listed_in\nFed,Drama"}])
     last_table, run = {
         "repair": ("genre_map", lambda: repair.repair_genres(catalog, raw, rules, workspace)),
-        "merge": ("genre_map", lambda: merge.merge_feed_files(catalog, files, rules, workspace)),
+        "merge": ("genre_map", lambda: merge.merge_feed_files(catalog, Deliveries(files), rules, workspace)),
         "compact": ("orphan_offers", lambda: upkeep.compact_platforms(catalog)),
         "upsert": ("title_ratings", lambda: upkeep.upsert_ratings(catalog, raw)),
     }[job]
