@@ -71,18 +71,19 @@ def integrity_audit(titles: DataFrame, platforms: DataFrame, genre_map: DataFram
 
 def _audit(name: str, rows: DataFrame, titles: DataFrame) -> DataFrame:
     copies = F.struct(*_AUDITED_COPIES[name])
-    versions = rows.groupBy(*IDENTITY[name], *_AUDITED_COPIES[name]).agg(F.count("*").alias("n"))
-    compared = balanced_join(versions, titles.select("imdb_id", copies.alias("current")), ["imdb_id"], "left")
-    flagged = compared.withColumn("has_id", is_present("imdb_id")).withColumns(
-        {"is_stored": F.col("has_id") & F.isnotnull("current"), "differs": ~copies.eqNullSafe(F.col("current"))}
+    compared = balanced_join(rows, titles.select("imdb_id", copies.alias("current")), ["imdb_id"], "left")
+    per_id = compared.groupBy("imdb_id").agg(
+        F.count("*").alias("n"),
+        F.count("current").alias("with_title"),
+        F.count_if(F.isnotnull("current") & ~copies.eqNullSafe(F.col("current"))).alias("differing"),
+        F.count_distinct(F.struct(IDENTITY[name][-1])).alias("entries"),
     )
-    checks = flagged.selectExpr(
+    checks = per_id.withColumn("has_id", is_present("imdb_id")).selectExpr(
         "zeroifnull(sum(n) FILTER (WHERE NOT has_id)) AS missing_id",
-        "zeroifnull(sum(n) FILTER (WHERE has_id AND NOT is_stored)) AS orphan",
-        f"""zeroifnull(sum(n) FILTER (WHERE has_id))
-            - count(DISTINCT struct({", ".join(IDENTITY[name])})) FILTER (WHERE has_id) AS repeated""",
-        "zeroifnull(sum(n) FILTER (WHERE is_stored AND differs)) AS stale",
-        "count(DISTINCT imdb_id) FILTER (WHERE is_stored) AS covered_titles",
+        "zeroifnull(sum(n - with_title) FILTER (WHERE has_id)) AS orphan",
+        "zeroifnull(sum(n - entries) FILTER (WHERE has_id)) AS repeated",
+        "zeroifnull(sum(differing) FILTER (WHERE has_id)) AS stale",
+        "count_if(has_id AND with_title > 0) AS covered_titles",
     )
     uncovered = titles.agg(F.count("*")).scalar() - F.col("covered_titles")
     return (

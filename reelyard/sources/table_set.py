@@ -8,6 +8,7 @@ list in force; an append costs only the new rows; and no folder is ever changed
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -45,10 +46,12 @@ class TableSet:
 
     def snapshot(self) -> Snapshot:
         """The latest committed state. Later commits do not affect it."""
-        names = [name for name in SharedPath(self.spark, f"{self.root}/_commits").child_names() if name[0].isdigit()]
-        if not names:
-            return Snapshot(self)
-        return Snapshot(self, **json.loads(SharedPath(self.spark, f"{self.root}/_commits/{max(names)}").read_text()))
+        # Versions have no gaps, so the latest is found without listing what may be years of commits.
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, key=lambda number: not self._commit_file(number).exists())
+        return Snapshot(self, **json.loads(self._commit_file(version).read_text())) if version else Snapshot(self)
 
     def commit(
         self,
@@ -84,6 +87,9 @@ class TableSet:
         ]
         return sorted(self.locate(folder) for folder in present if folder not in in_use)
 
+    def _commit_file(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json")
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
         conform(rows, self.schemas[name]).write.parquet(self.locate(folder))
@@ -92,7 +98,7 @@ class TableSet:
     def _publish(self, base: Snapshot, folders: Mapping[str, list[str]], notes: Mapping[str, object]) -> Snapshot:
         state = {"version": base.version + 1, "folders": {**base.folders, **folders}, "notes": {**base.notes, **notes}}
         try:
-            SharedPath(self.spark, f"{self.root}/_commits/{state['version']:010d}.json").publish_text(json.dumps(state))
+            self._commit_file(state["version"]).publish_text(json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentCommit(f"{self.root} has changed since version {base.version}") from error
         return Snapshot(self, **state)

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.schemas import TABLES
 from reelyard.sources.files import SharedPath
 
+# A large backlog is taken in several batches, so that a stop does not lose all of the progress.
+_BYTES_PER_BATCH = 2**40
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -31,7 +34,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(path)

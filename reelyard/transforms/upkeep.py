@@ -19,7 +19,7 @@ REFRESHED_BY_SCRAPE = ["imdb_rating", "votes", "vote_weighted_score"]
 def compact_offers(platforms: DataFrame, titles: DataFrame) -> DataFrame:
     """Each offer of a stored title once, with the title's current attributes and its number of ``copies``."""
     offers = platforms.groupBy(*OFFER_KEY).agg(F.min("created_at").alias("created_at"), F.count("*").alias("copies"))
-    return balanced_join(offers, titles.select("imdb_id", *COPIED_FROM_TITLE), ["imdb_id"]).select(
+    return balanced_join(offers, titles.select("imdb_id", *COPIED_FROM_TITLE), ["imdb_id"], skewed="neither").select(
         *OFFER_KEY, *COPIED_FROM_TITLE, "created_at", "copies"
     )
 

@@ -2,13 +2,12 @@ import os
 
 import pytest
 
-from reelyard.operators.sizing import HOT_KEY_ROWS_SETTING
 from reelyard.plans.workspace import Workspace
 from reelyard.schemas import TABLES
 from reelyard.session import build_session
 from reelyard.sources.genre_rules import GenreRules
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import AS_ON_A_CLUSTER, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,13 +50,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Small tables take the paths of huge ones: nothing is broadcast, and a few rows make a key hot."""
-    cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "Asia/Kolkata",
-        HOT_KEY_ROWS_SETTING: "5",
-    }
-    with settings(spark, cluster):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

@@ -11,10 +11,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from reelyard.operators.sizing import HOT_KEY_ROWS_SETTING
 from reelyard.schemas import TABLES
 
 START = datetime(2026, 1, 30, tzinfo=UTC)
 
+# Small tables take the paths of huge ones: nothing is broadcast, and a few rows make a key hot.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Asia/Kolkata",
+    HOT_KEY_ROWS_SETTING: "5",
+}
+
 
 def at(**offset) -> datetime:
     return START + timedelta(**offset)

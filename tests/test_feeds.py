@@ -105,6 +105,7 @@ def test_near_matches_equal_comparing_everything(spark, data_dir):
         options = [
             (brute_force.edit_distance(row["title"].lower(), title.strip().lower()), imdb_id, title)
             for imdb_id, title in stored[row["content_type"], row["year"]]
+            if abs(len(title.strip().lower()) - len(row["title"].lower())) <= 2
         ]
         if row["title"] and options and min(options)[0] <= 2:
             nearest = dict(zip(["distance", "stored_id", "stored_title"], min(options)))

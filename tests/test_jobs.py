@@ -105,6 +105,14 @@ def test_offer_files_without_ids_are_matched_by_title(spark, workspace):
     assert saved == [("Cold", None), ("Heat", "tt1"), ("Heat", "tt2")]
 
 
+def test_offers_of_an_earlier_batch_do_not_outlive_a_batch_without_any(spark, workspace):
+    write_text(workspace.cleaned_offers, "title,platform\nHeat,Netflix\n")
+
+    clean.clean_and_save(clean.RawBatch.from_files(spark, workspace), workspace)
+
+    assert load.read_cleaned_files(spark, workspace).offers.isEmpty()
+
+
 def test_loading_the_cleaned_files_equals_loading_the_batch(spark, awkward_dir, workspace, tmp_path):
     cleaning = clean.clean_and_save(inputs.raw_batch(spark, awkward_dir), workspace)
     direct, through_files = (Catalog.copy_of(spark, awkward_dir, str(tmp_path / name)) for name in "ab")

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns, types and rows as its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelyard.queries import (
@@ -16,7 +18,7 @@ from reelyard.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, run_sql, settings
 
 STATEMENTS = {
     lookups.search_first_hit: lookups_sql.SEARCH_FIRST_HIT,
@@ -116,24 +118,35 @@ SORT_ORDERS = {
     reports.hidden_gems: ["votes", "imdb_id"],
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected cases' folders and future results. They run side by side, each in a session of its own."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def run(query, tables):
+        session = spark.newSession()
+        with settings(session, AS_ON_A_CLUSTER if tables == "awkward" else {}):
+            return query(session, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["tables"]): (folders[case["tables"]], pool.submit(run, **case)) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@each_query
-def test_query_matches_its_statement(spark, data_dir, query):
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(STATEMENTS[query], data_dir)
 
-    assert expected.num_rows > 0
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(results, query, tables):
+    data_dir, future = results[query, tables]
+    actual, expected = future.result(), run_sql(STATEMENTS[query], data_dir)
+
+    assert expected.num_rows > 0 or tables == "empty"
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
     assert_sorted(actual.to_pylist(), SORT_ORDERS.get(query, []))
 
 
-@each_query
-def test_query_matches_its_statement_without_rows(spark, empty_dir, query):
-    assert_same_rows(query(spark, empty_dir), run_sql(STATEMENTS[query], empty_dir))
-
-
 def assert_sorted(rows, order):
     resorted = list(rows)
     for term in reversed(order):
