@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 
 def parse_document(text: Column | str) -> Column:
-    """The text as a VARIANT, or null unless all of it is one valid JSON value.
+    """The text parsed for `json_field`.
 
-    Spark ignores whatever follows the first value. So the text is nested in the middle of a list, where trailing
-    text is either an error or ends the list early.
+    Spark ignores whatever follows the first JSON value. So a marker is put after the text, and the parser
+    gets that far only if all of the text is valid.
     """
-    nested = F.try_parse_json(F.concat(F.lit('[0, {"document":'), text, F.lit("}, 0]")))
-    last_but_one = F.try_element_at(nested.try_cast("array<variant>"), F.lit(-2))
-    return F.try_variant_get(last_but_one, "$.document", "variant")
+    return F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(', "complete": true}')))
 
 
-def typed_field(document: Column, path: str, sql_type: str) -> Column:
-    """The value at the path if the JSON gives it that very type, so ``"7"`` is no number and ``7`` no text."""
-    value = F.try_variant_get(document, path, "variant")
+def json_field(document: Column | str, path: str, sql_type: str) -> Column:
+    """The value at a path like ``results[0].id``, cast to the type. Null if it is absent or the text was invalid."""
+    is_valid = F.try_variant_get(document, "$.complete", "boolean")
+    return F.when(is_valid, F.try_variant_get(document, f"$.document.{path}", sql_type))
+
+
+def strict_json_field(document: Column | str, path: str, sql_type: str) -> Column:
+    """Like `json_field` without casting, so that ``"7"`` is no number and ``7`` is no text."""
+    value = json_field(document, path, "variant")
     return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))

@@ -84,14 +84,18 @@ def offer_history(raw_offers: DataFrame) -> DataFrame:
     sightings = identified.select("imdb_id", "fetched_at", F.when(names_platform(platform), platform).alias("platform"))
     is_hot = find_hot_keys(identified, ["imdb_id"])
     if is_hot is None:
-        return _periods_within_hours(sightings.withColumn("hour", F.lit(0))).drop("hour", "opens_hour")
+        return _periods(sightings)
 
-    in_hours = sightings.where(is_hot).distinct().withColumn("hour", period_number("fetched_at", MICROS_PER_HOUR))
-    ordinary = _periods_within_hours(sightings.where(~is_hot).withColumn("hour", F.lit(0)))
-    return ordinary.drop("hour", "opens_hour").unionByName(_join_up(_periods_within_hours(in_hours), in_hours))
+    in_hours = sightings.where(is_hot).withColumn("hour", period_number("fetched_at", MICROS_PER_HOUR))
+    return _periods(sightings.where(~is_hot)).unionByName(_join_up(_runs_within_hours(in_hours.distinct()), in_hours))
 
 
-def _periods_within_hours(sightings: DataFrame) -> DataFrame:
+def _periods(sightings: DataFrame) -> DataFrame:
+    """The runs of titles whose whole timeline fits one task."""
+    return _runs_within_hours(sightings.withColumn("hour", F.lit(0))).drop("hour", "opens_hour")
+
+
+def _runs_within_hours(sightings: DataFrame) -> DataFrame:
     """Runs per title, hour and platform. A null platform marks a lookup and is part of no run."""
     latest_first = Window.partitionBy("imdb_id", "hour").orderBy(F.unix_micros("fetched_at").desc())
     on_platform = Window.partitionBy("imdb_id", "hour", "platform").orderBy("lookup")

@@ -3,10 +3,9 @@
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.functions.columns import evaluated_once
 from reelyard.functions.instants import utc_day
 from reelyard.functions.measures import exact_sum, mean, percent, ratio
 from reelyard.functions.platforms import names_platform
@@ -14,7 +13,7 @@ from reelyard.functions.text import is_present, strip
 from reelyard.operators.sets import count_combinations, greedy_cover, intersections, sets_per_member
 from reelyard.reports.views import platform_kpis_sql
 from reelyard.sources.genre_rules import GenreRules
-from reelyard.transforms.lookups import REGION_TYPE, current_provider_documents, region_offers
+from reelyard.transforms.lookups import PROVIDER_KEY, provider_entries
 from reelyard.vocabulary import SUBSCRIPTION
 
 # 2^15 registers give a standard error of about 0.6%.
@@ -137,19 +136,14 @@ def approx_platform_reach(raw_offers: DataFrame) -> DataFrame:
 
 def regional_availability(provider_responses: DataFrame) -> DataFrame:
     """Titles per region, provider and terms, and how many of them no other region offers at all."""
-    regions = F.map_entries(F.try_variant_get("document", "$.results", f"map<string, {REGION_TYPE}>"))
-
-    def with_offers(region: Column) -> Column:
-        identified = F.filter(region_offers(region["value"]), lambda offer: offer["provider_id"].isNotNull())
-        offers = F.array_distinct(F.transform(identified, lambda offer: offer.dropFields("provider_name")))
-        return F.struct(region["key"].alias("region"), offers.alias("offers"))
-
-    offering = F.filter(F.transform(regions, with_offers), lambda region: F.size(region["offers"]) > 0)
+    offer = ["region", "provider_id", "monetization"]
+    title = Window.partitionBy(*PROVIDER_KEY)
     return (
-        current_provider_documents(provider_responses)
-        .select(evaluated_once(offering).alias("regions"))
-        .select((F.size("regions") == 1).alias("is_only_region"), F.inline("regions"))
-        .select("is_only_region", "region", F.inline("offers"))
-        .groupBy("region", "provider_id", "monetization")
+        provider_entries(provider_responses)
+        .where(F.isnotnull("provider_id"))
+        .select(*PROVIDER_KEY, *offer)
+        .distinct()
+        .withColumn("is_only_region", F.min("region").over(title) == F.max("region").over(title))
+        .groupBy(*offer)
         .agg(F.count("*").alias("title_count"), F.count_if("is_only_region").alias("only_here"))
     )

@@ -1,20 +1,22 @@
 """From landed search and where-to-watch responses to raw offers."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.functions.json_text import parse_document, typed_field
+from reelyard.functions.json_text import json_field, parse_document, strict_json_field
 from reelyard.functions.numbers import to_int
 from reelyard.functions.platforms import provider_platform
-from reelyard.operators.grouping import last_per_key
+from reelyard.operators.grouping import first_per_key, last_per_key
 from reelyard.operators.joins import balanced_join
 from reelyard.vocabulary import HTTP_OK, MONETIZATIONS, NOT_AVAILABLE, REGIONS, TV_SHOW
 
 _OFFER_LIST = "array<struct<provider_id: int, provider_name: string>>"
-REGION_TYPE = f"struct<{', '.join(f'{name}: {_OFFER_LIST}' for name in MONETIZATIONS)}>"
+_REGION = f"struct<{', '.join(f'{name}: {_OFFER_LIST}' for name in MONETIZATIONS)}>"
 
+PROVIDER_KEY = ["tmdb_id", "kind"]
 _SEARCH_KEY = ["title", "year", "kind"]
-_PROVIDER_KEY = ["tmdb_id", "kind"]
 _TITLE_COLUMNS = ["src_seq", "title", "imdb_id", "content_type"]
 
 
@@ -25,61 +27,48 @@ def search_first_hits(search_responses: DataFrame) -> DataFrame:
         *_SEARCH_KEY,
         F.when(succeeded, F.struct("fetched_at", "response_id")).alias("recency"),
         F.when(succeeded, parse_document("body")).alias("document"),
-    ).withColumn("first_id", typed_field(F.col("document"), "$.results[0].id", "bigint"))
+    ).withColumn("first_id", strict_json_field("document", "results[0].id", "bigint"))
     return answers.groupBy(*_SEARCH_KEY).agg(
         F.max_by("first_id", "recency").alias("tmdb_id"), F.count("*").alias("attempts")
     )
 
 
-def current_provider_documents(provider_responses: DataFrame) -> DataFrame:
-    """Per title, the parsed ``document`` of its latest successful answer; null if that is not valid JSON."""
-    answered = provider_responses.where(F.col("status") == HTTP_OK)
-    latest = last_per_key(answered, _PROVIDER_KEY, ["fetched_at", "response_id"])
-    return latest.select(*_PROVIDER_KEY, parse_document("body").alias("document"))
-
-
-def region_offers(region: Column) -> Column:
-    """The entries of a region's offer lists as one array, best terms first."""
-
-    def labelled(monetization: str) -> Column:
-        return F.transform(
-            region[monetization],
-            lambda entry: F.struct(
-                entry["provider_id"].alias("provider_id"),
-                entry["provider_name"].alias("provider_name"),
-                F.lit(monetization).alias("monetization"),
-            ),
-        )
+def provider_entries(provider_responses: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
+    """Every entry of the offer lists in each title's latest successful answer, for the given regions or all.
 
-    return F.flatten(F.array_compact(F.array(*map(labelled, MONETIZATIONS))))
+    ``terms`` ranks the entry's list, best first, and ``place`` is its position in that list. The rows stay
+    partitioned by title, so grouping them by title or finer needs no further shuffle.
+    """
+    answered = provider_responses.where(F.col("status") == HTTP_OK)
+    latest = last_per_key(answered, PROVIDER_KEY, ["fetched_at", "response_id"])
+    if regions is None:
+        by_region = json_field("document", "results", f"map<string, {_REGION}>")
+    else:
+        chosen = [json_field("document", f"results.{name}", _REGION) for name in regions]
+        by_region = F.map_from_arrays(F.lit(list(regions)), F.array(*chosen))
+    offer_lists = F.array(*[f"lists.{name}" for name in MONETIZATIONS])
+    return (
+        latest.select(*PROVIDER_KEY, parse_document("body").alias("document"))
+        .select(*PROVIDER_KEY, F.explode(by_region).alias("region", "lists"))
+        .select(*PROVIDER_KEY, "region", F.posexplode(offer_lists).alias("terms", "entries"))
+        .select(*PROVIDER_KEY, "region", "terms", F.posexplode("entries").alias("place", "entry"))
+        .select(*PROVIDER_KEY, "region", "terms", "place", "entry.*")
+        .withColumn("monetization", F.lit(list(MONETIZATIONS))[F.col("terms")])
+    )
 
 
 def provider_offers(provider_responses: DataFrame) -> DataFrame:
     """Per title and platform, its best offer in the first of the preferred regions that has any."""
-
-    def named_offers(region: Column) -> Column:
-        offers = F.transform(
-            region_offers(region),
-            lambda offer: offer.withField("platform", provider_platform(offer["provider_id"], offer["provider_name"])),
-        )
-        return F.filter(offers, lambda offer: offer["platform"].isNotNull())
-
-    regions = F.array(*[F.try_variant_get("document", f"$.results.{name}", REGION_TYPE) for name in REGIONS])
-    per_region = F.zip_with(
-        F.lit(list(REGIONS)),
-        regions,
-        lambda name, region: F.struct(name.alias("region"), named_offers(region).alias("offers")),
+    preference = F.array_position(F.lit(list(REGIONS)), F.col("region"))
+    offers = (
+        provider_entries(provider_responses, REGIONS)
+        .withColumn("platform", provider_platform(F.col("provider_id"), F.col("provider_name")))
+        .where(F.isnotnull("platform"))
+        .withColumn("region_rank", F.rank().over(Window.partitionBy(*PROVIDER_KEY).orderBy(preference)))
+        .where(F.col("region_rank") == 1)
     )
-    first_with_offers = F.slice(F.filter(per_region, lambda region: F.size(region["offers"]) > 0), 1, 1)
-    first_per_platform = F.transform(
-        F.array_distinct("offers.platform"),
-        lambda platform: F.element_at("offers", F.array_position("offers.platform", platform).cast("int")),
-    )
-    return (
-        current_provider_documents(provider_responses)
-        .select(*_PROVIDER_KEY, F.inline(first_with_offers))
-        .select(*_PROVIDER_KEY, "region", F.inline(first_per_platform))
-        .select(*_PROVIDER_KEY, "platform", "provider_id", "monetization", F.lit("hd").alias("presentation"), "region")
+    return first_per_key(offers, [*PROVIDER_KEY, "platform"], ["terms", "place"]).select(
+        *PROVIDER_KEY, "platform", "provider_id", "monetization", F.lit("hd").alias("presentation"), "region"
     )
 
 
@@ -93,7 +82,7 @@ def title_offers(raw_titles: DataFrame, hits: DataFrame, offers: DataFrame) -> D
     resolved = hits.dropna(subset=["title", "tmdb_id"]).select(*_SEARCH_KEY, "tmdb_id")
     identified = balanced_join(requests, resolved, _SEARCH_KEY, "left", nulls_match=True)
     platform = F.coalesce("platform", F.lit(NOT_AVAILABLE))
-    return balanced_join(identified, offers, _PROVIDER_KEY, "left").select(
+    return balanced_join(identified, offers, PROVIDER_KEY, "left").select(
         *_TITLE_COLUMNS,
         platform.alias("platform"),
         platform.alias("platform_group"),
