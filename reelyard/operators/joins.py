@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.shaping import union_all
 from reelyard.operators.sizing import find_hot_keys, fits_broadcast, shuffle_partitions
 
 Skew = Literal["left", "both", "neither"]
@@ -23,7 +24,7 @@ def balanced_join(
     nulls_match: bool = False,
     skewed: Skew = "left",
 ) -> DataFrame:
-    """Join on equally named keys. ``how`` is inner, left, semi or anti; the left columns come first.
+    """Join on keys of equal name and type. ``how`` is inner, left, semi or anti; the left columns come first.
 
     * A right side that is known to be small is broadcast.
     * Else a left side that is known to be small filters the right one first, so that a small batch
@@ -33,6 +34,8 @@ def balanced_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unsupported join type: {how}")
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
     keys_only = how in ("semi", "anti")
     if keys_only:
         right = right.select(*keys)
@@ -54,19 +57,22 @@ def _salted_join(
     if not nulls_match:
         right = right.dropna(subset=list(keys))
     hot_on_left = find_hot_keys(left, keys) if skewed != "neither" else None
-    hot_on_right = find_hot_keys(right, keys) if skewed == "both" else None
-    salts = []
+    hot_on_right = find_hot_keys(right, keys) if skewed == "both" and how in ("inner", "left") else None
+    salted_left, salted_right, salts = left, right, []
     if hot_on_left is not None:
-        left, right = _deal_and_copy(left, right, hot_on_left, "_left_salt")
         salts.append("_left_salt")
-    if hot_on_right is None:
-        return _join(left, right, [*keys, *salts], how, nulls_match).drop(*salts)
-
-    right, left = _deal_and_copy(right.withColumn("_matched", F.lit(True)), left, hot_on_right, "_right_salt")
-    salts.append("_right_salt")
-    # A key that is hot on the right has partners, so a copy that met none is not an unmatched row.
-    joined = _join(left, right, [*keys, *salts], how, nulls_match)
-    return joined.where(F.col("_matched") | ~hot_on_right).drop("_matched", *salts)
+        salted_left, salted_right = _deal_and_copy(salted_left, salted_right, hot_on_left, salts[-1])
+    if hot_on_right is not None:
+        salts.append("_right_salt")
+        salted_right, salted_left = _deal_and_copy(salted_right, salted_left, hot_on_right, salts[-1])
+
+    def joined(kind: str) -> DataFrame:
+        return _join(salted_left, salted_right, [*keys, *salts], kind, nulls_match).drop(*salts)
+
+    if hot_on_right is None or how == "inner":
+        return joined(how)
+    # A copied left row may meet no partner under some of its salts, so unmatched rows are found apart.
+    return union_all([joined("inner"), balanced_join(left, right, keys, "anti", nulls_match=nulls_match)])
 
 
 def _deal_and_copy(dealt: DataFrame, copied: DataFrame, is_hot: Column, salt: str) -> tuple[DataFrame, DataFrame]:

@@ -52,7 +52,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
+    key_hash = F.xxhash64(*keys)
     heaviest = (
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)

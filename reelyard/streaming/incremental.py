@@ -50,7 +50,8 @@ class State:
     def table(self, name: str, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The table's rows, or only those that agree with a row of ``matching`` in all of its columns.
 
-        ``where`` reaches the files, so that old ones can be skipped. Neither may use columns that a key changes.
+        ``where`` reaches the files, so that old ones can be skipped. Both may use only columns that stay the
+        same for a key.
         """
         table, folders = self.tables[name], self.snapshot.folders.get(name, [])
         if not folders:
@@ -60,7 +61,9 @@ class State:
             rows = rows.where(where)
         if matching is not None:
             rows = balanced_join(rows, matching, matching.columns, "semi", nulls_match=True)
-        return (table.live_rows(rows) if len(folders) > 1 else rows).drop(_BATCH, DELETED)
+        # A single folder holds each key once, which saves the shuffle that picks the last version.
+        live = table.live_rows(rows) if len(folders) > 1 else rows.where(~F.col(DELETED))
+        return live.drop(_BATCH, DELETED)
 
 
 class IncrementalJob(ABC):

@@ -108,7 +108,8 @@ def _lookups_within_a_day(scrapes: DataFrame, lookups: DataFrame) -> DataFrame:
     """For each distinct id and scrape time, the number and the earliest of the lookups in the next 24 hours.
 
     That span is the rest of the scrape's day plus the start of the next. So a marker is placed among the
-    lookups of each of the two days, and running counts answer it without pairing scrapes with lookups.
+    lookups of each of the two days, and running counts answer it without pairing scrapes with lookups. A
+    window holds only the distinct instants of one title on one day.
     """
     markers = (
         scrapes.select("imdb_id", "at", "day")

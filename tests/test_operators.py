@@ -49,6 +49,11 @@ def test_balanced_join_equals_a_plain_join(spark, as_on_a_cluster, how, nulls_ma
         assert_same_rows(balanced, plain.drop(right.key))
 
 
+def test_keys_of_different_types_are_refused_before_they_can_be_salted_differently(spark):
+    with pytest.raises(TypeError):
+        balanced_join(frame(spark, key=[7]), frame(spark, key=[7.0]), ["key"])
+
+
 def test_a_hot_key_is_joined_in_many_tasks(spark, as_on_a_cluster):
     left = spark.range(0, 9_000, 1, 32).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
     right = spark.range(9_000).withColumnRenamed("id", "key")
