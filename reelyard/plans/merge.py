@@ -6,11 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelyard.operators.shaping import conform, union_all
 from reelyard.plans.load import append_rows
 from reelyard.plans.workspace import Workspace
 from reelyard.reports.quality import count_rows
-from reelyard.schemas import STRING, TITLE_COLUMNS, TITLES, struct_of
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.csv_files import write_csv
 from reelyard.sources.deliveries import Deliveries
@@ -24,8 +22,6 @@ from reelyard.transforms.loading import unstored_rows, unstored_titles
 
 log = logging.getLogger(__name__)
 
-_MERGED_TITLES = struct_of(**{name: TITLES[name].dataType for name in TITLE_COLUMNS}, platform=STRING, source=STRING)
-
 
 @dataclass(frozen=True)
 class FeedLoad:
@@ -74,8 +70,7 @@ def merge_feed_files(
 
         counts = count_rows({"usable": adapted, "unknown": unknown, "earlier": earlier, "new": new_titles})
         if counts["new"] or not SharedPath(catalog.spark, workspace.cleaned_titles).exists():
-            merged = union_all(conform(rows, _MERGED_TITLES) for rows in (earlier, new_titles))
-            write_csv(merged, workspace.cleaned_titles)
+            write_csv(feeds.merged_titles(earlier, new_titles), workspace.cleaned_titles)
         rows_added = append_rows(catalog, stored, additions)
 
     known, total = counts["usable"] - counts["unknown"], counts["earlier"] + counts["new"]

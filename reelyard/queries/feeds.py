@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.operators.shaping import union_all
+from reelyard.operators.shaping import conform, union_all
 from reelyard.plans import merge
 from reelyard.queries.inputs import catalog_copy, genre_rules, workspace_at
 from reelyard.reports import genres
+from reelyard.schemas import GENRE_MAP, PLATFORMS
 from reelyard.sources.deliveries import Deliveries
 from reelyard.sources.tables import read_table
 from reelyard.transforms import feed_files, feeds, matching
@@ -58,6 +59,21 @@ def feed_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscription offers that the new feed titles imply, as platforms rows."""
+    return conform(feeds.feed_offers(_new_titles(spark, data_dir)), PLATFORMS).drop("created_at")
+
+
+def genre_explode_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genres of the new feed titles, as genre_map rows."""
+    return conform(feeds.feed_genre_rows(_new_titles(spark, data_dir)), GENRE_MAP)
+
+
+def union_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored titles together with the new feed titles, to preview a merge without changing the catalog."""
+    return feeds.merged_titles(read_table(spark, data_dir, "titles"), _new_titles(spark, data_dir))
+
+
 def feed_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed titles that pass as new but are probably misspellings of stored ones."""
     titles = read_table(spark, data_dir, "titles")

@@ -1,6 +1,6 @@
 """The results of the queries over the split feed tables, in DuckDB SQL."""
 
-from reelyard.queries.sql_terms import features, standard_genres, strip, tags
+from reelyard.queries.sql_terms import STORED_TITLE, features, standard_genres, strip, tags
 
 _PLATFORM = """
     CASE WHEN base_name LIKE '%netflix%' THEN 'Netflix'
@@ -43,9 +43,23 @@ FEED_ENRICH = f"""
     FROM (SELECT 'scored' AS feed, * FROM ({FEED_SCORED_TITLES})
           UNION ALL SELECT 'listed', * FROM ({FEED_LISTED_TITLES}))"""
 
+_NEW = f"SELECT * FROM ({FEED_ENRICH}) f ANTI JOIN titles t ON lower(f.title) = lower({strip('t.title')})"
+_NEW_AS_STORED = f"SELECT {STORED_TITLE}, platform, source FROM ({_NEW})"
+
 FEED_NEW_TITLES = f"""
     SELECT feed, src_seq, imdb_id, title, content_type, year, imdb_rating, votes, popularity_tier, genres, platform
-    FROM ({FEED_ENRICH}) f ANTI JOIN titles t ON lower(f.title) = lower({strip("t.title")})"""
+    FROM ({_NEW})"""
+
+FEED_OFFERS = f"""
+    SELECT imdb_id, title, content_type, platform, platform AS platform_group, 'flatrate' AS monetization,
+           NULL::VARCHAR AS presentation, imdb_rating, year, genre_primary, vote_weighted_score, is_recent
+    FROM ({_NEW_AS_STORED}) WHERE platform <> 'Unknown'"""
+
+FEED_GENRE_ROWS = f"""
+    SELECT imdb_id, title, unnest(string_split(genres, '|')) AS genre, imdb_rating, year, content_type
+    FROM ({_NEW_AS_STORED}) WHERE genres <> 'Unknown'"""
+
+TITLES_WITH_FEED = f"SELECT * EXCLUDE (created_at) FROM titles UNION ALL BY NAME {_NEW_AS_STORED}"
 
 FEED_ROWS_ADDED = f"""
     WITH new AS ({FEED_NEW_TITLES})

@@ -17,7 +17,9 @@ from reelyard.functions.platforms import file_platform
 from reelyard.functions.text import match_key, strip
 from reelyard.operators.distribution import order_statistics
 from reelyard.operators.joins import balanced_join
+from reelyard.operators.shaping import conform, union_all
 from reelyard.operators.sizing import with_known_size
+from reelyard.schemas import STRING, TITLE_COLUMNS, TITLES, struct_of
 from reelyard.sources.genre_rules import GenreRules
 from reelyard.transforms.feed_files import LISTED, SCORED
 from reelyard.transforms.genres import explode_genres
@@ -37,6 +39,8 @@ SAMPLE_SIZES = {SCORED: 500, LISTED: 300}
 SAMPLE_SEED = 42
 _SAMPLE_LANES = 256
 
+_MERGED_TITLES = struct_of(**{name: TITLES[name].dataType for name in TITLE_COLUMNS}, platform=STRING, source=STRING)
+
 
 def scored_records(feed_scored: DataFrame) -> DataFrame:
     return _from_table(feed_scored, SCORED, {"id": "feed_id", "age_certification": "certificate"}).withColumns(
@@ -128,6 +132,11 @@ def drop_known_titles(feed_titles: DataFrame, stored_titles: DataFrame) -> DataF
     return balanced_join(keyed, known, ["title_key"], "anti").drop("title_key")
 
 
+def merged_titles(stored_titles: DataFrame, feed_titles: DataFrame) -> DataFrame:
+    """Both kinds of title in the stored types. ``platform`` and ``source`` are null for the stored ones."""
+    return union_all(conform(rows, _MERGED_TITLES) for rows in (stored_titles, feed_titles))
+
+
 def feed_offers(feed_titles: DataFrame) -> DataFrame:
     """One subscription offer per title whose file names a platform."""
     return feed_titles.where(F.col("platform") != UNKNOWN).withColumns(

@@ -53,6 +53,9 @@ STATEMENTS = {
     feeds.feed_listed_titles: feeds_sql.FEED_LISTED_TITLES,
     feeds.feed_enrich: feeds_sql.FEED_ENRICH,
     feeds.feed_new_titles: feeds_sql.FEED_NEW_TITLES,
+    feeds.feed_offers: feeds_sql.FEED_OFFERS,
+    feeds.genre_explode_feed: feeds_sql.FEED_GENRE_ROWS,
+    feeds.union_feed: feeds_sql.TITLES_WITH_FEED,
     feeds.unmapped_genre_tags: feeds_sql.UNMAPPED_GENRE_TAGS,
     feeds.feed_fanout_load: feeds_sql.FEED_ROWS_ADDED,
     reports.table_counts: reports_sql.TABLE_COUNTS,
