@@ -123,16 +123,16 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made queries over a folder of tables."""
     query = QUERIES[args.name]
     keeps_output = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data, args.output_dir) if keeps_output else query(spark, args.data)
-    return result.write.parquet(args.save) if args.save else result
+    return query(spark, args.data, args.output_dir) if keeps_output else query(spark, args.data)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelyard", description=__doc__)
+    parser.set_defaults(save=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     data_help = "folder of Parquet input tables"
 
@@ -167,14 +167,16 @@ def _parser() -> argparse.ArgumentParser:
     exporting.add_argument("--url", help="JDBC url; without it, a trial run against an in-process database")
     exporting.add_argument("--properties", type=Path, help="JSON file of JDBC options, such as user and password")
     job(_tables)
-    job(_sql).add_argument("statement")
+    sql = job(_sql)
+    sql.add_argument("statement")
 
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
     query.set_defaults(run=_query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help=data_help)
     query.add_argument("--output-dir", help="workspace to keep, for queries that run a job or a stream")
-    query.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
+    for asking in (sql, query):
+        asking.add_argument("--save", help="write all rows to this new Parquet folder instead of showing the first")
     return parser
 
 
@@ -187,6 +189,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except build.StageFailed as failure:
         log.exception("%s", failure)
         return 1
-    if result is not None:
+    if args.save:
+        result.write.parquet(args.save)
+    elif result is not None:
         result.show(_ROWS_SHOWN, truncate=60)
     return 0

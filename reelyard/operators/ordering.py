@@ -1,4 +1,4 @@
-"""Row numbers and sliding windows over a whole table's order, without sorting it in one task.
+"""Tiles and sliding windows over a whole table's order, without sorting it in one task.
 
 The order is given as one unique text key per row. Sampled keys cut it into about sqrt(n) consecutive
 ranges of about sqrt(n) rows, so both a range and the list of all ranges stay small, however many rows
@@ -6,11 +6,13 @@ share a year or a rating. The sample depends on the keys alone, so every attempt
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelyard.operators.shaping import union_all
+
+# The steps of a binary search. They bound the number of ranges, and so the size of everything that is broadcast.
 _SEARCH_STEPS = tuple(2**power for power in reversed(range(17)))
 _MAX_BOUNDARIES = sum(_SEARCH_STEPS)
 
@@ -86,7 +88,7 @@ def with_sliding_windows(
     ]
     padded = ranged.withColumn("is_copy", F.lit(False))
     if borrowed:
-        copies = reduce(DataFrame.unionByName, borrowed).distinct()
+        copies = union_all(borrowed).distinct()
         padded = padded.unionByName(copies.withColumn("is_copy", F.lit(True)))
     return padded.withColumns(added).where(~F.col("is_copy")).drop("sort_key", "key_range", "is_copy")
 
