@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from reelyard.plans import build, clean, load, lookup, merge, publish, repair, upkeep
+from reelyard.plans import build, clean, load, lookup, merge, publish, raw_zone, repair, upkeep
 from reelyard.queries import catalog_jobs, catalog_jobs_sql, cleaning_sql, inputs, lookups_sql
 from reelyard.reports.views import VIEWS
 from reelyard.schemas import CATALOG_TABLES
@@ -94,6 +94,17 @@ def test_a_build_from_raw_files_puts_movies_first_and_can_skip_the_load(spark, w
     assert not Path(workspace.catalog).exists()
 
 
+def test_staged_titles_keep_their_arrival_order_within_movies_and_shows(spark, workspace):
+    arrivals = {"late movie": 9, "show": 1, "early movie": 5}
+    rows = [raw_title("tt1", title, src_seq=src_seq) for title, src_seq in arrivals.items()]
+    rows[1]["content_type"] = "tv_show"
+
+    raw_zone.write_raw_titles(table(spark, "raw_titles", rows), workspace)
+
+    staged = tuples(raw_zone.read_raw_titles(spark, workspace), "src_seq", "title")
+    assert [title for _, title in staged] == ["early movie", "late movie", "show"]
+
+
 def test_offer_files_without_ids_are_matched_by_title(spark, workspace):
     write_text(workspace.raw_movies, "imdb_id,title,year\ntt1,Heat,1986\ntt2,Heat,1995\n")
     write_text(workspace.raw_offers, "title,platform\nHeat, Netflix\nCold,MUBI\n")
