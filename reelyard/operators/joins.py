@@ -78,12 +78,12 @@ def _salted_join(
 def _deal_and_copy(dealt: DataFrame, copied: DataFrame, is_hot: Column, salt: str) -> tuple[DataFrame, DataFrame]:
     """Give each hot row of one side one salt, and repeat the other side's hot rows for every salt.
 
-    The salt is the row's input partition. That splits identical rows too and, unlike a random number,
-    comes out the same when a lost task is run again.
+    The salt is a hash of the row and of its input partition, which splits identical rows too. Unlike a random
+    number or a row count, it comes out the same when a lost task is run again.
     """
     salt_count = F.when(is_hot, min(_SALTS_PER_PARTITION * shuffle_partitions(dealt), _MAX_SALTS)).otherwise(1)
     return (
-        dealt.withColumn(salt, F.spark_partition_id() % salt_count),
+        dealt.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), salt_count)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1))),
     )
 

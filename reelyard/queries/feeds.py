@@ -78,7 +78,7 @@ def feed_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed titles that pass as new but are probably misspellings of stored ones."""
     titles = read_table(spark, data_dir, "titles")
     adapted = feeds.adapt(_records(spark, data_dir), genre_rules(spark, data_dir))
-    new = feeds.drop_known_titles(adapted, titles).select("feed", "src_seq", "title", "content_type", "year")
+    new = feeds.drop_known_titles(adapted.select("feed", "src_seq", "title", "content_type", "year"), titles)
     matches = matching.near_matches(new, titles)
     return matches.select("feed", "src_seq", "title", "stored_id", "stored_title", "distance")
 

@@ -71,7 +71,8 @@ def integrity_audit(titles: DataFrame, platforms: DataFrame, genre_map: DataFram
 
 def _audit(name: str, rows: DataFrame, titles: DataFrame) -> DataFrame:
     copies = F.struct(*_AUDITED_COPIES[name])
-    compared = balanced_join(rows, titles.select("imdb_id", copies.alias("current")), ["imdb_id"], "left")
+    audited = rows.select(*IDENTITY[name], *_AUDITED_COPIES[name])
+    compared = balanced_join(audited, titles.select("imdb_id", copies.alias("current")), ["imdb_id"], "left")
     per_id = compared.groupBy("imdb_id").agg(
         F.count("*").alias("n"),
         F.count("current").alias("with_title"),

@@ -40,13 +40,10 @@ def rank_in_genre(titles: DataFrame) -> DataFrame:
 
 def top_title_per_genre(titles: DataFrame) -> DataFrame:
     """The titles with the best weighted score of their primary genre, ties included."""
-    rows = _with_known_genre(titles)
+    columns = ["imdb_id", "genre", "title", "year", "imdb_rating", "vote_weighted_score", "content_type"]
+    rows = _with_known_genre(titles).select(*columns)
     best = with_known_size(rows.groupBy("genre").agg(F.max("vote_weighted_score").alias("vote_weighted_score")))
-    return (
-        balanced_join(rows, best, best.columns, nulls_match=True)
-        .select("imdb_id", "genre", "title", "year", "imdb_rating", "vote_weighted_score", "content_type")
-        .orderBy(F.desc("vote_weighted_score"), "imdb_id")
-    )
+    return balanced_join(rows, best, best.columns, nulls_match=True).orderBy(F.desc("vote_weighted_score"), "imdb_id")
 
 
 def rating_percentile(titles: DataFrame) -> DataFrame:

@@ -54,8 +54,10 @@ def test_keys_of_different_types_are_refused_before_they_can_be_salted_different
         balanced_join(frame(spark, key=[7]), frame(spark, key=[7.0]), ["key"])
 
 
-def test_a_hot_key_is_joined_in_many_tasks(spark, as_on_a_cluster):
-    left = spark.range(0, 9_000, 1, 32).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+@pytest.mark.parametrize(("partitions", "columns"), [(32, ["key"]), (1, ["key", "id"])], ids=["copies", "one split"])
+def test_a_hot_key_is_joined_in_many_tasks(spark, as_on_a_cluster, partitions, columns):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    left = spark.range(0, 9_000, 1, partitions).withColumn("key", key).select(*columns)
     right = spark.range(9_000).withColumnRenamed("id", "key")
 
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
