@@ -87,6 +87,10 @@ class IncrementalJob(ABC):
     def state(self) -> State:
         return State(self.TABLES, self._store.snapshot())
 
+    def unused_folders(self) -> list[str]:
+        """Folders left behind by compaction and by stopped batches, for the operator to remove."""
+        return self._store.unused_folders()
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new files at every interval, or without one, read what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

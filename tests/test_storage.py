@@ -1,6 +1,7 @@
 """CSV datasets, table sets, scratch space and the database export."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +12,7 @@ from reelyard.queries.inputs import stored_tables
 from reelyard.schemas import BIGINT, STRING, struct_of
 from reelyard.sources.csv_files import read_csv, scan_csv, write_csv
 from reelyard.sources.database import Database
-from reelyard.sources.scratch import materialize, materialize_all, scratch_scope
+from reelyard.sources.scratch import materialize, materialize_all, scratch_scope, temporary_folder
 from reelyard.sources.table_set import ConcurrentCommit, TableSet
 from tests.support import assert_same_rows, frame, settings, table, tuples, write_text
 
@@ -108,6 +109,16 @@ def test_intermediate_tables_go_to_the_checkpoint_folder_and_end_with_their_scop
     assert kept.count() == 3
 
 
+def test_a_cluster_gets_neither_a_local_folder_nor_an_in_process_database():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster_session = SimpleNamespace(conf={}, sparkContext=context)
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        temporary_folder(cluster_session)
+    with pytest.raises(ValueError, match="connection settings"):
+        Database.in_process(cluster_session)
+
+
 def test_export_is_an_exact_copy_and_repeating_it_adds_only_new_rows(spark, awkward_dir):
     database, stored = Database.in_process(spark), stored_tables(spark, awkward_dir)
     export_catalog(stored, database)

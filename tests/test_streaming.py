@@ -60,6 +60,8 @@ def test_shuffled_batches_a_stop_and_a_replay_change_nothing(spark, awkward_dir,
     job = run()
 
     assert job.state().snapshot.notes["batch_id"] == 3
+    unused = {Path(folder).name for folder in job.unused_folders()}
+    assert unused and unused.isdisjoint(Path(file).parent.name for file in job.result().inputFiles())
     if statement:
         assert_same_rows(job.result(), run_sql(statement, awkward_dir))
     else:
