@@ -6,7 +6,7 @@ that Spark knows when it chooses a join.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.concurrency import run_together
 from reelyard.sources.files import SharedPath, TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[tuple[SparkSession, TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -28,20 +30,31 @@ def temporary_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Tables materialized in the block belong to this session and are removed when the block ends."""
-    folder = temporary_folder(spark)
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Tables materialized in the block belong to this session and are removed when the block ends.
+
+    The block gets a function like `materialize` for a result that must outlast it. Meanwhile each query's shuffle
+    files are dropped as soon as it ends, so that a job of many steps does not pile them up.
+    """
+    outer, folder = _scope.get(), temporary_folder(spark)
     token = _scope.set((spark, folder))
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield
+        yield partial(_store, scope=outer)
     finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
         _scope.reset(token)
         folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them until the `scratch_scope`, or else the application, ends."""
-    spark, folder = _scope.get() or (rows.sparkSession, temporary_folder(rows.sparkSession))
+    return _store(rows, _scope.get())
+
+
+def _store(rows: DataFrame, scope: tuple[SparkSession, TemporaryFolder] | None) -> DataFrame:
+    spark, folder = scope or (rows.sparkSession, temporary_folder(rows.sparkSession))
     path = f"{folder.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
