@@ -1,0 +1,47 @@
+"""Corpus-wide names for strings that are put together from two named strings.
+
+A key is ``(left, joint, right)``: two names, and a number that says how they are joined. Equal keys meet in one part,
+which sorts its keys and names each by its rank. So equal keys get equal names, and different keys never do.
+A part asks once per distinct key, which keeps a very common key from crowding the part that names it.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+
+from reelyard.llm.arrays import mix
+from reelyard.llm.packets import Enquiry, Records, Service, distinct_rows, route
+
+# A name holds, from its top: a zero sign bit, the level, the part and the rank. Names of different levels differ.
+_LEVEL_SHIFT, _PART_SHIFT = 57, 31
+
+
+def _rank_keys(keys: Records, part: int) -> Records:
+    _, ranks = distinct_rows([keys.left, keys.joint, keys.right])
+    return Records(rank=ranks, is_shared=(np.bincount(ranks, keys.count) > 1)[ranks])
+
+
+NAMING = Service(
+    questions={"left": np.int64, "joint": np.int64, "right": np.int64, "count": np.uint8},
+    answers={"rank": np.int32, "is_shared": np.bool_},
+    answer=_rank_keys,
+)
+
+
+def ask_for_names(
+    keys: Records, level: int, parts: int, resume: Callable[[np.ndarray, np.ndarray], pa.Table]
+) -> Enquiry:
+    """An enquiry of `NAMING` about keys that occur ``count`` times each.
+
+    ``resume`` gets each key's name, and whether the key occurs more than once in the corpus.
+    """
+    examples, ranks = distinct_rows([keys.left, keys.joint, keys.right])
+    questions = keys[examples].replace(count=np.minimum(np.bincount(ranks, keys.count), 2))
+    to = route(mix(questions.left, questions.joint, questions.right), parts)
+
+    def with_names(answers: Records) -> pa.Table:
+        names = (level << _LEVEL_SHIFT) | (to.astype(np.int64) << _PART_SHIFT) | answers.rank
+        return resume(names[ranks], answers.is_shared[ranks])
+
+    return Enquiry(questions, to, with_names)

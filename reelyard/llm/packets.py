@@ -1,0 +1,139 @@
+"""Shuffling many tiny records in few Spark rows.
+
+The deduplication operators make a record per word or per few dozen bytes, and a Spark row for each would cost several
+times the text itself. So a task packs all its records for one destination, a *part*, into one row, and Spark shuffles
+those rows. The caller chooses the number of parts from the size of its input, so that each fits in a task.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from types import SimpleNamespace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+
+from reelyard.llm.arrays import as_binary, bounds_of, bytes_of, changes, mix
+
+PACKETS = "part int, sender int, size int, fields array<binary>"
+
+# The NumPy type of each field of a record.
+Layout = Mapping[str, type]
+
+
+class Records(SimpleNamespace):
+    """Named NumPy columns of one length, which are indexed together."""
+
+    def __len__(self) -> int:
+        return len(next(iter(vars(self).values())))
+
+    def __getitem__(self, rows) -> "Records":
+        return Records(**{name: column[rows] for name, column in vars(self).items()})
+
+    def replace(self, **columns) -> "Records":
+        """A copy with some columns added or replaced. A single value stands for a column full of it."""
+        filled = {name: value if np.ndim(value) else np.full(len(self), value) for name, value in columns.items()}
+        return Records(**vars(self) | filled)
+
+    def followed_by(self, other: "Records") -> "Records":
+        return Records(**{name: np.concatenate([column, vars(other)[name]]) for name, column in vars(self).items()})
+
+
+def route(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each 64-bit hash. Larger hashes go to later parts."""
+    return ((hashes >> 32) * np.uint64(parts) >> 32).astype(np.min_scalar_type(parts))
+
+
+def pack(records: Records, layout: Layout, to: np.ndarray | int, sender: int = 0) -> pa.RecordBatch:
+    """One row of `PACKETS` for each part that some records go to."""
+    if np.ndim(to):
+        order = np.argsort(to, kind="stable")
+        records, to = records[order], to[order]
+    else:
+        to = np.full(len(records), to)
+    firsts = np.flatnonzero(changes(to))
+    return _packets(records, layout, np.append(firsts, len(to)), to[firsts], sender)
+
+
+def _packets(records: Records, layout: Layout, bounds: np.ndarray, parts: np.ndarray, sender: int) -> pa.RecordBatch:
+    by_field = [as_binary(vars(records)[name].astype(kind, copy=False), bounds) for name, kind in layout.items()]
+    by_packet = np.arange(len(layout) * len(parts)).reshape(len(layout), len(parts)).T.ravel()
+    offsets = pa.array(np.arange(len(parts) + 1) * len(layout), pa.int32())
+    return pa.record_batch(
+        {
+            "part": pa.array(parts, pa.int32()),
+            "sender": pa.array(np.full(len(parts), sender), pa.int32()),
+            "size": pa.array(np.diff(bounds), pa.int32()),
+            "fields": pa.ListArray.from_arrays(offsets, pa.concat_arrays(by_field).take(by_packet)),
+        }
+    )
+
+
+def unpack(packets: pa.Table, layout: Layout) -> Records:
+    """The records of all the packets."""
+    fields = (bytes_of(pc.list_element(packets["fields"], index)).values for index in range(len(layout)))
+    return Records(**{name: field.view(kind) for (name, kind), field in zip(layout.items(), fields)})
+
+
+def part_of(rows: pa.Table) -> int:
+    return rows["part"][0].as_py()
+
+
+def by_part(rows: DataFrame, parts: int) -> GroupedData:
+    """The rows grouped by their column ``part``, with exactly one part to a task."""
+    return rows.repartitionById(parts, "part").groupBy("part")
+
+
+class Enquiry(NamedTuple):
+    """What one part asks of the others, whom it asks, and how it goes on once it has an answer per question."""
+
+    questions: Records
+    to: np.ndarray
+    resume: Callable[[Records], pa.Table]
+
+
+class Service(NamedTuple):
+    """How a part answers all the questions that it gets: with one record for each, in their order."""
+
+    questions: Layout
+    answers: Layout
+    answer: Callable[[Records, int], Records]
+
+
+def consult(
+    rows: DataFrame, parts: int, enquire: Callable[[pa.Table], Enquiry], service: Service, schema: str
+) -> DataFrame:
+    """Let each part of the rows learn corpus-wide facts about its keys, and return what the parts make of them.
+
+    Answers travel back without their keys, in the order of the questions. ``enquire`` runs once to ask and once to
+    resume, so its questions must not depend on the order of the rows; then any task can also be run again.
+    """
+
+    def ask(own: pa.Table) -> pa.Table:
+        enquiry = enquire(own)
+        return pa.table(pack(enquiry.questions, service.questions, enquiry.to, part_of(own)))
+
+    def reply(asked: pa.Table) -> pa.Table:
+        answers = service.answer(unpack(asked, service.questions), part_of(asked))
+        bounds = bounds_of(asked["size"].to_numpy())
+        return pa.table(_packets(answers, service.answers, bounds, asked["sender"].to_numpy(), part_of(asked)))
+
+    def resume(own: pa.Table, replies: pa.Table) -> pa.Table:
+        enquiry = enquire(own)
+        place = np.empty(len(enquiry.to), np.int64)
+        place[np.argsort(enquiry.to, kind="stable")] = np.arange(len(place))
+        return enquiry.resume(unpack(replies.sort_by("sender"), service.answers)[place])
+
+    questions = by_part(rows, parts).applyInArrow(ask, PACKETS)
+    replies = by_part(questions, parts).applyInArrow(reply, PACKETS)
+    return by_part(rows, parts).cogroup(by_part(replies, parts)).applyInArrow(resume, schema)
+
+
+def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sort rows by the columns: one row number per distinct value in that order, and each row's rank among them."""
+    order = np.lexsort(columns[::-1])
+    is_new = changes(*[column[order] for column in columns])
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(is_new) - 1
+    return order[is_new], ranks
