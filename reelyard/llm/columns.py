@@ -34,4 +34,6 @@ def wrap(rows: DataFrame, **working: Column) -> DataFrame:
 def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     """The columns that `wrap` put aside, with the results added or in the place of their namesakes."""
     kept = {name.lower(): F.col("row")[name].alias(name) for name in wrapped.schema["row"].dataType.names}
-    return wrapped.select(*(kept | {name: column.alias(name) for name, column in results.items()}).values())
+    # In one projection, a result could mistake an unwrapped column for the working column of the same name.
+    computed = wrapped.select("row", *[column.alias(name) for name, column in results.items()])
+    return computed.select(*(kept | {name: F.col(name) for name in results}).values())
