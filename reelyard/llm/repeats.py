@@ -115,11 +115,12 @@ def _gather(packets: DataFrame, parts: int) -> DataFrame:
 
 def _cut_excerpts(stretches: DataFrame, texts: DataFrame, symbols_of: Callable[[pa.Array], Ragged]) -> DataFrame:
     """The stretches with their ``symbols``. Each text is read once, however many stretches it has."""
-    wanted = stretches.groupBy(*ADDRESS).agg(F.collect_list(F.struct(*stretches.columns)).alias("stretches"))
+    names = stretches.columns
+    wanted = stretches.groupBy(*ADDRESS).agg(F.collect_list(F.struct(*names)).alias("stretches"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 2**21):
-            symbols, rows = symbols_of(batch["text"]), pa.record_batch(batch["stretches"].flatten())
+            symbols, rows = symbols_of(batch["text"]), pa.record_batch(batch["stretches"].flatten().flatten(), names)
             text_starts = np.repeat(symbols.bounds[:-1], batch["stretches"].value_lengths().to_numpy())
             starts, lengths = text_starts + rows["start"].to_numpy(), rows["length"].to_numpy()
             for some in np.array_split(np.arange(len(rows)), 1 + lengths.sum() // SYMBOLS_PER_TASK):
