@@ -49,14 +49,22 @@ def deal(stretches: Records, keys: Sequence[str], parts: int) -> pa.RecordBatch:
     Of the stretches that share a key here, only one goes to the key's part. The others are known to be repeated
     already and are spread evenly, so a key with a third of all records crowds no part.
     """
-    stretches = flag_repeats(stretches, keys)
-    by_key = mix(*[vars(stretches)[key] for key in keys])
-    return pack(stretches, STRETCH, route(np.where(stretches.is_spare, _place_hashes(stretches), by_key), parts))
+    return _deal_flagged(flag_repeats(stretches, keys), keys, parts)
 
 
 def deal_by_identity(stretches: Records, parts: int) -> pa.RecordBatch:
-    """Packets for `repeated_spans`."""
-    return deal(stretches, _IDENTITY, parts)
+    """Packets for `repeated_spans`. Spare stretches that follow on each other travel as one."""
+    stretches = flag_repeats(stretches, _IDENTITY)
+    spare = stretches[stretches.is_spare]
+    ends, opens = spare.start + spare.length, changes(spare.doc, spare.tag)
+    opens[1:] |= (spare.start[1:] < spare.start[:-1]) | (spare.start[1:] > ends[:-1])
+    joined = spare[opens].replace(length=np.maximum.reduceat(ends, np.flatnonzero(opens)) - spare.start[opens])
+    return _deal_flagged(stretches[~stretches.is_spare].followed_by(joined), _IDENTITY, parts)
+
+
+def _deal_flagged(stretches: Records, keys: Sequence[str], parts: int) -> pa.RecordBatch:
+    by_key = mix(*[vars(stretches)[key] for key in keys])
+    return pack(stretches, STRETCH, route(np.where(stretches.is_spare, _place_hashes(stretches), by_key), parts))
 
 
 def flag_repeats(stretches: Records, keys: Sequence[str]) -> Records:
