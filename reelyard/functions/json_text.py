@@ -2,24 +2,64 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from reelyard.functions.columns import as_column, bind
 
-def parse_document(text: Column | str) -> Column:
-    """The text parsed for `json_field`.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    Spark ignores whatever follows the first JSON value. So a marker is put after the text, and the parser
-    gets that far only if all of the text is valid.
+
+def parse_document(text: Column | str, shape: str) -> Column:
+    """The text's value as a variant; null unless all of the text is valid JSON. Of a repeated key the last counts.
+
+    Spark ignores whatever follows the first JSON value. So the text is put in a list before its own hash, which
+    it cannot hold itself, and is valid only if the parser finds that hash in second place.
+
+    The variant parser refuses repeated keys unless the session allows them. Such a document is read level by level
+    instead, as far as ``shape`` goes: a struct type of the fields that will be asked for, with variants as leaves.
     """
-    return F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(', "complete": true}')))
+    text, seal = as_column(text), F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+
+    def unsealed(items: Column) -> Column:
+        return F.when(F.try_variant_get(items, "$[1]", "string") == seal, F.try_variant_get(items, "$[0]", "variant"))
+
+    is_valid = F.get(F.from_json(sealed, "array<string>", _STRICT), 1) == seal
+    level_by_level = F.to_variant_object(_read_levels(text, T.DataType.fromDDL(shape)))
+    return F.coalesce(bind(F.try_parse_json(sealed), unsealed), F.when(is_valid, level_by_level))
+
+
+def _read_levels(text: Column, shape: T.DataType) -> Column:
+    """One parse per level, so that a value of the wrong kind spoils none of its neighbors."""
+    if isinstance(shape, T.ArrayType):
+        return F.transform(F.from_json(text, "array<string>"), lambda item: _read_levels(item, shape.elementType))
+    if isinstance(shape, T.MapType):
+        members = F.map_entries(F.from_json(text, "map<string, string>"))
+
+        def last_members(entries: Column) -> Column:
+            last = F.filter(entries, lambda entry, at: F.array_position(entries["key"], entry["key"]) == at + 1)
+            return F.transform_values(F.map_from_entries(last), lambda _, value: _read_levels(value, shape.valueType))
+
+        return bind(F.reverse(members), last_members)
+
+    def member(name: str, kind: T.DataType) -> Column:
+        is_leaf = isinstance(kind, T.VariantType)
+        value = F.from_json(text, f"`{name}` {'variant' if is_leaf else 'string'}")[name]
+        return (value if is_leaf else _read_levels(value, kind)).alias(name)
+
+    return F.struct(*[member(field.name, field.dataType) for field in shape])
 
 
 def json_field(document: Column | str, path: str, sql_type: str) -> Column:
     """The value at a path like ``results[0].id``, cast to the type. Null if it is absent or the text was invalid."""
-    is_valid = F.try_variant_get(document, "$.complete", "boolean")
-    return F.when(is_valid, F.try_variant_get(document, f"$.document.{path}", sql_type))
+    return F.try_variant_get(document, f"$.{path}", sql_type)
 
 
 def strict_json_field(document: Column | str, path: str, sql_type: str) -> Column:
-    """Like `json_field` without casting, so that ``"7"`` is no number and ``7`` is no text."""
-    value = json_field(document, path, "variant")
+    """Like `json_field` without casting, so that ``"7"`` and ``7.5`` are no integers and ``7`` is no text."""
+    return if_of_type(json_field(document, path, "variant"), sql_type)
+
+
+def if_of_type(value: Column, sql_type: str) -> Column:
+    """A variant's value if it has just that type, else null."""
     return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))

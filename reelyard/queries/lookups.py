@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.plans.lookup import collect_offers
 from reelyard.queries.inputs import responses, workspace_at
-from reelyard.reports import history, platforms
+from reelyard.reports import crawl, history, platforms
 from reelyard.sources.tables import read_table
 from reelyard.transforms import lookups
 
 
 def search_first_hit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of the first search result for each searched title."""
-    return lookups.search_first_hits(read_table(spark, data_dir, "search_responses"))
+    return lookups.search_first_hits(read_table(spark, data_dir, "search_responses")).drop("is_readable")
 
 
 def provider_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,20 @@ def offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_platform_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different titles each platform offered per month and overall."""
     return platforms.approx_platform_reach(read_table(spark, data_dir, "raw_offers"))
+
+
+def offer_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tells scraped titles that really have no offer from those whose lookup failed or never ran."""
+    tables = [read_table(spark, data_dir, name) for name in ("raw_titles", "search_responses", "provider_responses")]
+    return lookups.lookup_outcomes(*tables)
+
+
+def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, retries and lasting failures per day and source, to notice a degraded crawl before a build."""
+    tables = [read_table(spark, data_dir, name) for name in ("site_pages", "search_responses", "provider_responses")]
+    return crawl.fetch_health(*tables)
+
+
+def platform_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names grouped as "Other" that are spellings of a major platform, so that the groups can be extended."""
+    return platforms.platform_name_variants(*[read_table(spark, data_dir, name) for name in ("raw_offers", "platforms")])

@@ -1,6 +1,6 @@
 """The results of the queries about where titles can be watched, in DuckDB SQL."""
 
-from reelyard.queries.sql_terms import strip, whole
+from reelyard.queries.sql_terms import platform_group, strip, whole
 
 SEARCH_FIRST_HIT = """
     SELECT title, year, kind,
@@ -22,7 +22,9 @@ _PROVIDER_ENTRIES = """
         FROM (SELECT *, unnest(['flatrate', 'free', 'ads', 'rent', 'buy']) AS monetization, unnest(range(5)) AS terms
               FROM regions))
     SELECT tmdb_id, kind, region, monetization, terms, place,
-           TRY_CAST(entry ->> 'provider_id' AS INTEGER) AS provider_id, entry ->> 'provider_name' AS provider_name
+           CASE WHEN json_type(entry, '$.provider_id') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(entry ->> 'provider_id' AS INTEGER) END AS provider_id,
+           entry ->> 'provider_name' AS provider_name
     FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM lists)"""
 
 PROVIDER_OFFERS = f"""
@@ -70,3 +72,60 @@ OFFER_HISTORY = f"""
     SELECT imdb_id, platform, min(fetched_at) AS valid_from, max(fetched_at) AS last_seen,
            last(next_at ORDER BY lookup) AS valid_to, count(*) AS lookups
     FROM sightings GROUP BY imdb_id, platform, run"""
+
+
+def _readable(responses: str, key: str) -> str:
+    return f"""
+        SELECT {key}, coalesce(last(json_valid(body) ORDER BY fetched_at, response_id) FILTER (status = 200), false) AS ok
+        FROM {responses} GROUP BY {key}"""
+
+
+LOOKUP_OUTCOMES = f"""
+    SELECT src_seq, imdb_id, t.title, h.tmdb_id, coalesce(o.offers, 0) AS offers,
+           CASE WHEN h.attempts IS NULL THEN 'not_searched' WHEN NOT s.ok THEN 'search_failed'
+                WHEN h.tmdb_id IS NULL THEN 'no_hit' WHEN p.ok IS NULL THEN 'provider_not_asked'
+                WHEN NOT p.ok THEN 'provider_failed' WHEN o.offers IS NULL THEN 'no_offers' ELSE 'offered' END AS outcome
+    FROM raw_titles t
+    LEFT JOIN ({SEARCH_FIRST_HIT}) h ON h.title = t.title AND h.year IS NOT DISTINCT FROM {whole("t.year")}
+        AND h.kind = CASE WHEN content_type = 'tv_show' THEN 'tv' ELSE 'movie' END
+    LEFT JOIN ({_readable("search_responses", "title, year, kind")}) s
+        ON s.title = h.title AND s.year IS NOT DISTINCT FROM h.year AND s.kind = h.kind
+    LEFT JOIN ({_readable("provider_responses", "tmdb_id, kind")}) p ON p.tmdb_id = h.tmdb_id AND p.kind = h.kind
+    LEFT JOIN (SELECT tmdb_id, kind, count(*) AS offers FROM ({PROVIDER_OFFERS}) GROUP BY ALL) o
+        ON o.tmdb_id = h.tmdb_id AND o.kind = h.kind"""
+
+FETCH_HEALTH = """
+    WITH attempts AS (
+        SELECT source, target, fetched_at, coalesce(status = 200, false) AS ok, min(id) AS id
+        FROM (SELECT 'site' AS source, [url] AS target, fetched_at, status, page_id AS id FROM site_pages
+              UNION ALL SELECT 'search', [title, year::VARCHAR, kind], fetched_at, status, response_id FROM search_responses
+              UNION ALL SELECT 'provider', [tmdb_id::VARCHAR, kind], fetched_at, status, response_id FROM provider_responses)
+        GROUP BY source, target, fetched_at, status),
+    streaks AS (
+        SELECT *, sum(ok::INTEGER) OVER (PARTITION BY source, target ORDER BY fetched_at, id) - ok::INTEGER AS streak
+        FROM attempts),
+    requests AS (
+        SELECT source, make_timestamp(epoch_us(min(fetched_at)))::DATE AS day, count(*) AS tries, bool_or(ok) AS ok
+        FROM (SELECT *, (row_number() OVER (PARTITION BY source, target, streak ORDER BY fetched_at, id) - 1) // 3 AS n
+              FROM streaks)
+        GROUP BY source, target, streak, n)
+    SELECT day, source, count(*) AS requests, sum(tries - 1)::BIGINT AS retries,
+           count(*) FILTER (NOT ok) AS lasting_failures, 100 * lasting_failures / count(*) AS failure_pct
+    FROM requests GROUP BY day, source"""
+
+PLATFORM_NAME_VARIANTS = rf"""
+    WITH names AS (
+        SELECT platform, regexp_replace(lower(platform), '[^\pL\p{{Nd}}]', '', 'g') AS form,
+               count(*) FILTER (is_raw) AS raw_rows, count(*) FILTER (NOT is_raw) AS stored_rows
+        FROM (SELECT {strip("platform")} AS platform, true AS is_raw FROM raw_offers
+              WHERE {platform_group(strip("platform"))} = 'Other'
+              UNION ALL SELECT {strip("platform")}, false FROM platforms WHERE lower(platform_group) = 'other')
+        GROUP BY platform),
+    majors AS (
+        SELECT major, place, regexp_replace(lower(major), '[^a-z]', '', 'g') AS major_form
+        FROM unnest(['Netflix', 'Amazon Prime Video', 'Disney+ Hotstar', 'Apple TV+', 'Hotstar', 'Hulu', 'HBO Max',
+                     'Peacock', 'Paramount+']) WITH ORDINALITY AS listed(major, place))
+    SELECT platform, major AS suggested_group, CASE WHEN form = major_form THEN 'same' ELSE 'contains' END AS match_kind,
+           raw_rows, stored_rows
+    FROM names JOIN majors ON contains(form, major_form)
+    QUALIFY row_number() OVER (PARTITION BY platform ORDER BY place) = 1"""

@@ -3,7 +3,7 @@
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.functions.instants import utc_day
@@ -13,8 +13,9 @@ from reelyard.functions.text import is_present, strip
 from reelyard.operators.sets import count_combinations, greedy_cover, intersections, sets_per_member
 from reelyard.reports.views import platform_kpis_sql
 from reelyard.sources.genre_rules import GenreRules
-from reelyard.transforms.lookups import PROVIDER_KEY, provider_entries
-from reelyard.vocabulary import SUBSCRIPTION
+from reelyard.transforms.lookups import PROVIDER_KEY, provider_answers, provider_entries, successful
+from reelyard.transforms.offers import group_platforms
+from reelyard.vocabulary import FILE_NAME_PLATFORMS, NOT_AVAILABLE, OTHER, PLATFORM_GROUPS, SUBSCRIPTION
 
 # 2^15 registers give a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -139,7 +140,7 @@ def regional_availability(provider_responses: DataFrame) -> DataFrame:
     offer = ["region", "provider_id", "monetization"]
     title = Window.partitionBy(*PROVIDER_KEY)
     return (
-        provider_entries(provider_responses)
+        provider_entries(provider_answers(successful(provider_responses)))
         .where(F.isnotnull("provider_id"))
         .select(*PROVIDER_KEY, *offer)
         .distinct()
@@ -147,3 +148,28 @@ def regional_availability(provider_responses: DataFrame) -> DataFrame:
         .groupBy(*offer)
         .agg(F.count("*").alias("title_count"), F.count_if("is_only_region").alias("only_here"))
     )
+
+
+def platform_name_variants(raw_offers: DataFrame, platforms: DataFrame) -> DataFrame:
+    """The names grouped as "Other" that spell or contain a major platform, ignoring case, spacing and punctuation."""
+
+    def form(name: Column) -> Column:
+        return F.regexp_replace(F.lower(name), r"[^\p{L}\p{Nd}]+", "")
+
+    def others(offers: DataFrame, is_raw: bool) -> DataFrame:
+        grouped_as_other = offers.where(F.lower("platform_group") == OTHER.lower())
+        return grouped_as_other.select(strip("platform").alias("platform"), F.lit(is_raw).alias("is_raw"))
+
+    majors = [name for name in dict.fromkeys([*PLATFORM_GROUPS, *FILE_NAME_PLATFORMS.values()]) if name != NOT_AVAILABLE]
+    own_form, suggested = form(F.col("platform")), F.col("suggested_group")
+    return (
+        others(group_platforms(raw_offers), is_raw=True)
+        .union(others(platforms, is_raw=False))
+        .groupBy("platform")
+        .agg(F.count_if("is_raw").alias("raw_rows"), F.count_if(~F.col("is_raw")).alias("stored_rows"))
+        .withColumn("matches", F.filter(F.lit(majors), lambda major: own_form.contains(form(major))))
+        .withColumn("suggested_group", F.explode_outer(F.slice("matches", 1, 1)))
+        .where(suggested.isNotNull())
+        .withColumn("match_kind", F.when(own_form == form(suggested), "same").otherwise("contains"))
+        .select("platform", "suggested_group", "match_kind", "raw_rows", "stored_rows")
+    )

@@ -2,66 +2,94 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.functions.json_text import json_field, parse_document, strict_json_field
+from reelyard.functions.json_text import if_of_type, json_field, parse_document, strict_json_field
 from reelyard.functions.numbers import to_int
 from reelyard.functions.platforms import provider_platform
-from reelyard.operators.grouping import first_per_key, last_per_key
+from reelyard.operators.grouping import first_per_key
 from reelyard.operators.joins import balanced_join
+from reelyard.sources.scratch import materialize, materialize_all
 from reelyard.vocabulary import HTTP_OK, MONETIZATIONS, NOT_AVAILABLE, REGIONS, TV_SHOW
 
-_OFFER_LIST = "array<struct<provider_id: int, provider_name: string>>"
+_SEARCH_BODY = "struct<results: array<struct<id: variant>>>"
+_OFFER_LIST = "array<struct<provider_id: variant, provider_name: variant>>"
 _REGION = f"struct<{', '.join(f'{name}: {_OFFER_LIST}' for name in MONETIZATIONS)}>"
+_PROVIDER_BODY = f"struct<results: map<string, {_REGION}>>"
 
 PROVIDER_KEY = ["tmdb_id", "kind"]
-_SEARCH_KEY = ["title", "year", "kind"]
+SEARCH_KEY = ["title", "year", "kind"]
 _TITLE_COLUMNS = ["src_seq", "title", "imdb_id", "content_type"]
 
 
-def search_first_hits(search_responses: DataFrame) -> DataFrame:
-    """Per request, the id of the first result in its latest successful answer, and how often it was tried."""
+def successful(responses: DataFrame) -> DataFrame:
+    return responses.where(F.col("status") == HTTP_OK)
+
+
+def _latest_answers(responses: DataFrame, key: Sequence[str], shape: str, **extracts: Column) -> DataFrame:
+    """Per request: its ``attempts``, whether its latest successful answer ``is_readable``, and extracts of it.
+
+    The extracts are expressions over the parsed body, ``document``. They are taken in the scan, so no body is shuffled.
+    """
     succeeded = F.col("status") == HTTP_OK
-    answers = search_responses.select(
-        *_SEARCH_KEY,
+    extracts |= {"is_readable": F.isnotnull("document")}
+    answers = responses.select(
+        *key,
         F.when(succeeded, F.struct("fetched_at", "response_id")).alias("recency"),
-        F.when(succeeded, parse_document("body")).alias("document"),
-    ).withColumn("first_id", strict_json_field("document", "results[0].id", "bigint"))
-    return answers.groupBy(*_SEARCH_KEY).agg(
-        F.max_by("first_id", "recency").alias("tmdb_id"), F.count("*").alias("attempts")
-    )
+        F.when(succeeded, parse_document("body", shape)).alias("document"),
+    ).withColumns(extracts)
+    latest = [F.max_by(name, "recency").alias(name) for name in extracts]
+    return answers.groupBy(*key).agg(*latest, F.count("*").alias("attempts")).fillna(False, ["is_readable"])
 
 
-def provider_entries(provider_responses: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
-    """Every entry of the offer lists in each title's latest successful answer, for the given regions or all.
+def search_first_hits(search_responses: DataFrame) -> DataFrame:
+    """The `_latest_answers` of the search service, with the id of their first result as ``tmdb_id``."""
+    first_id = strict_json_field("document", "results[0].id", "bigint")
+    return _latest_answers(search_responses, SEARCH_KEY, _SEARCH_BODY, tmdb_id=first_id)
 
-    ``terms`` ranks the entry's list, best first, and ``place`` is its position in that list. The rows stay
-    partitioned by title, so grouping them by title or finer needs no further shuffle.
-    """
-    answered = provider_responses.where(F.col("status") == HTTP_OK)
-    latest = last_per_key(answered, PROVIDER_KEY, ["fetched_at", "response_id"])
+
+def provider_answers(provider_responses: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
+    """The `_latest_answers` of the provider service, with the offer lists of the given regions or all ``by_region``."""
     if regions is None:
         by_region = json_field("document", "results", f"map<string, {_REGION}>")
     else:
         chosen = [json_field("document", f"results.{name}", _REGION) for name in regions]
         by_region = F.map_from_arrays(F.lit(list(regions)), F.array(*chosen))
+    return _latest_answers(provider_responses, PROVIDER_KEY, _PROVIDER_BODY, by_region=by_region)
+
+
+def provider_entries(answers: DataFrame) -> DataFrame:
+    """Every entry of the offer lists in the `provider_answers`. An id that is no JSON integer counts as missing.
+
+    ``terms`` ranks the entry's list, best first, and ``place`` is its position in that list. The rows stay
+    partitioned by title, so grouping them by title or finer needs no further shuffle.
+    """
     offer_lists = F.array(*[f"lists.{name}" for name in MONETIZATIONS])
     return (
-        latest.select(*PROVIDER_KEY, parse_document("body").alias("document"))
-        .select(*PROVIDER_KEY, F.explode(by_region).alias("region", "lists"))
+        answers.select(*PROVIDER_KEY, F.explode("by_region").alias("region", "lists"))
         .select(*PROVIDER_KEY, "region", F.posexplode(offer_lists).alias("terms", "entries"))
         .select(*PROVIDER_KEY, "region", "terms", F.posexplode("entries").alias("place", "entry"))
-        .select(*PROVIDER_KEY, "region", "terms", "place", "entry.*")
-        .withColumn("monetization", F.lit(list(MONETIZATIONS))[F.col("terms")])
+        .withColumns(
+            {
+                "provider_id": if_of_type(F.col("entry.provider_id"), "bigint").try_cast("int"),
+                "provider_name": F.col("entry.provider_name").try_cast("string"),
+                "monetization": F.lit(list(MONETIZATIONS))[F.col("terms")],
+            }
+        )
+        .drop("entry")
     )
 
 
 def provider_offers(provider_responses: DataFrame) -> DataFrame:
     """Per title and platform, its best offer in the first of the preferred regions that has any."""
+    return _best_offers(provider_answers(successful(provider_responses), REGIONS))
+
+
+def _best_offers(answers: DataFrame) -> DataFrame:
     preference = F.array_position(F.lit(list(REGIONS)), F.col("region"))
     offers = (
-        provider_entries(provider_responses, REGIONS)
+        provider_entries(answers)
         .withColumn("platform", provider_platform(F.col("provider_id"), F.col("provider_name")))
         .where(F.isnotnull("platform"))
         .withColumn("region_rank", F.rank().over(Window.partitionBy(*PROVIDER_KEY).orderBy(preference)))
@@ -72,15 +100,19 @@ def provider_offers(provider_responses: DataFrame) -> DataFrame:
     )
 
 
-def title_offers(raw_titles: DataFrame, hits: DataFrame, offers: DataFrame) -> DataFrame:
-    """One raw offer per raw title and platform, or a single "Not Available" row for a title without any."""
+def _with_searches(raw_titles: DataFrame, hits: DataFrame) -> DataFrame:
+    """Every raw title with the row of ``hits`` that answers it. A null title was never searched."""
     requests = raw_titles.select(
         *_TITLE_COLUMNS,
         to_int(F.col("year").cast("string")).alias("year"),
         F.when(F.col("content_type") == TV_SHOW, "tv").otherwise("movie").alias("kind"),
     )
-    resolved = hits.dropna(subset=["title", "tmdb_id"]).select(*_SEARCH_KEY, "tmdb_id")
-    identified = balanced_join(requests, resolved, _SEARCH_KEY, "left", nulls_match=True)
+    return balanced_join(requests, hits.dropna(subset="title"), SEARCH_KEY, "left", nulls_match=True)
+
+
+def title_offers(raw_titles: DataFrame, hits: DataFrame, offers: DataFrame) -> DataFrame:
+    """One raw offer per raw title and platform, or a single "Not Available" row for a title without any."""
+    identified = _with_searches(raw_titles, hits.dropna(subset="tmdb_id").select(*SEARCH_KEY, "tmdb_id"))
     platform = F.coalesce("platform", F.lit(NOT_AVAILABLE))
     return balanced_join(identified, offers, PROVIDER_KEY, "left").select(
         *_TITLE_COLUMNS,
@@ -90,6 +122,25 @@ def title_offers(raw_titles: DataFrame, hits: DataFrame, offers: DataFrame) -> D
     )
 
 
+def lookup_outcomes(raw_titles: DataFrame, search_responses: DataFrame, provider_responses: DataFrame) -> DataFrame:
+    """Per raw title, its number of ``offers`` and, as ``outcome``, the step at which its lookup ended."""
+    hits, answers = materialize_all(search_first_hits(search_responses), provider_answers(provider_responses, REGIONS))
+    counts = _best_offers(answers).groupBy(*PROVIDER_KEY).agg(F.count("*").alias("offers"))
+    asked = answers.select(*PROVIDER_KEY, F.col("is_readable").alias("is_answered")).join(counts, PROVIDER_KEY, "left")
+    outcome = (
+        F.when(F.isnull("is_readable"), "not_searched")
+        .when(~F.col("is_readable"), "search_failed")
+        .when(F.isnull("tmdb_id"), "no_hit")
+        .when(F.isnull("is_answered"), "provider_not_asked")
+        .when(~F.col("is_answered"), "provider_failed")
+        .when(F.isnull("offers"), "no_offers")
+        .otherwise("offered")
+    )
+    return balanced_join(_with_searches(raw_titles, hits), materialize(asked), PROVIDER_KEY, "left").select(
+        "src_seq", "imdb_id", "title", "tmdb_id", F.zeroifnull("offers").alias("offers"), outcome.alias("outcome")
+    )
+
+
 def placeholder_offers(raw_titles: DataFrame) -> DataFrame:
     """One "Not Available" offer per raw title, for when there is no provider source."""
     return raw_titles.select(

@@ -9,6 +9,11 @@ from reelyard.sources.genre_rules import GenreRules
 from tests.awkward_tables import awkward_tables
 from tests.support import AS_ON_A_CLUSTER, settings, write_tables
 
+# The tests run many tiny jobs, on which the optimizing compiler would never earn back its time.
+_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.default.parallelism": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
