@@ -1,11 +1,12 @@
 """Linear models of ratings."""
 
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.measures import exact_sum, mean, ratio
+from reelyard.models.effects import ridge_effects
 from reelyard.models.evaluation import Evaluated, evaluate, is_held_out
 from reelyard.sources.scratch import materialize
 from reelyard.vocabulary import PLACEHOLDER_RATING, PLACEHOLDER_VOTES, UNKNOWN
@@ -15,7 +16,6 @@ FACTORS = {"genre": "genre_primary", "era": "era", "type": "content_type"}
 
 # Few enough features for the normal equations, which take a single pass over the titles.
 _HASHED_FEATURES = 1_024
-_ALL_LEVELS = 2**31 - 1
 
 
 def predict_rating(titles: DataFrame) -> Evaluated:
@@ -64,43 +64,29 @@ def adjusted_ratings(titles: DataFrame, penalty: float = EFFECT_PENALTY) -> Data
     """The mean rating of each genre, era and type, both plain and with the other two factors held equal.
 
     Ratings are modelled as the overall mean plus one effect per factor, fitted by ridge regression. Titles
-    that agree in all three factors enter as one weighted row. The penalty enters as one more row per level,
-    which pulls that level's effect toward 0, and whose prediction is the effect itself.
+    that agree in all three factors enter as one weighted row.
     """
     levels_of_title = _named_levels(**{factor: F.col(column) for factor, column in FACTORS.items()})
     cells = materialize(
         titles.where(F.col("imdb_rating") > 0)
-        .groupBy(*FACTORS.values())
-        .agg(F.count("*").alias("title_count"), exact_sum("imdb_rating").alias("rating_sum"))
-        .withColumn("levels", levels_of_title)
+        .groupBy(*[levels_of_title[number].alias(factor) for number, factor in enumerate(FACTORS)])
+        .agg(F.count("*").alias("weight"), exact_sum("imdb_rating").alias("rating_sum"))
     )
-    mean_of_cells = ratio("double(sum(rating_sum))", "sum(title_count)")
+    mean_of_cells = ratio("double(sum(rating_sum))", "sum(weight)")
+    overall = cells.agg(mean_of_cells).first()[0] or 0.0
+    deviations = cells.withColumn("total", F.col("rating_sum").cast("double") - F.col("weight") * overall)
     levels = (
-        cells.withColumn("name", F.explode("levels"))
-        .groupBy("name")
-        .agg(F.sum("title_count").alias("title_count"), mean_of_cells.alias("avg_rating"))
-        .withColumn("levels", F.array("name"))
+        cells.withColumn("level", F.explode(F.array(*FACTORS)))
+        .groupBy("level")
+        .agg(F.sum("weight").alias("title_count"), mean_of_cells.alias("avg_rating"))
     )
-
-    overall = cells.agg(mean_of_cells).first()[0]
-    if overall is None:
-        fitted = levels.withColumn("prediction", F.lit(0.0))
-    else:
-        deviation = ratio("rating_sum", "title_count") - overall
-        observed = cells.select("levels", deviation.alias("label"), F.col("title_count").alias("weight"))
-        penalties = levels.select("levels", F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
-        encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_ALL_LEVELS).fit(cells)
-        regression = LinearRegression(weightCol="weight", fitIntercept=False, tol=1e-15, maxIter=1_000)
-        model = regression.fit(encoder.transform(observed.unionByName(penalties)))
-        fitted = model.transform(encoder.transform(levels))
-
-    factor_and_level = F.split("name", "=", 2)
-    return fitted.select(
+    factor_and_level = F.split("level", "=", 2)
+    return levels.join(ridge_effects(deviations, list(FACTORS), penalty), "level").select(
         factor_and_level[0].alias("factor"),
         factor_and_level[1].alias("level"),
         "title_count",
         "avg_rating",
-        (F.col("prediction") + F.lit(overall)).alias("adjusted_rating"),
+        (F.col("effect") + overall).alias("adjusted_rating"),
     )
 
 

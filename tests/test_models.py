@@ -42,6 +42,15 @@ def test_adjusted_ratings_solve_the_penalized_least_squares_problem(spark, data_
     assert_same_rows(queries.adjusted_ratings(spark, data_dir), ridge_solution(read_rows(data_dir, "titles")))
 
 
+def test_adjusted_ratings_stay_exact_with_thousands_of_levels(spark):
+    titles = [
+        {"content_type": "ab"[n % 2], "genre_primary": f"g{n % 4_200}", "era": f"e{n % 11}", "imdb_rating": Decimal(1 + n % 9)}
+        for n in range(4_500)
+    ]
+
+    assert_same_rows(ratings.adjusted_ratings(table(spark, "titles", titles)), ridge_solution(titles))
+
+
 @pytest.mark.parametrize("given", [["7"], ["7", "7", "7"], ["2", "9", "8"]])
 def test_adjusted_ratings_with_constant_factors(spark, given):
     titles = [
