@@ -48,31 +48,38 @@ def balanced_join(
     if skewed != "both" and fits_broadcast(left):
         wanted = _join(right, F.broadcast(left.select(*keys).distinct()), keys, "semi", nulls_match)
         return _join(left, partners(wanted), keys, how, nulls_match)
-    return _salted_join(left, partners(right), keys, how, nulls_match, skewed)
+    return salted_join(left, partners(right), keys, how, nulls_match=nulls_match, skewed=skewed)
 
 
-def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, skewed: Skew
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    skewed: Skew = "left",
 ) -> DataFrame:
+    """The last resort of `balanced_join` alone, for sides whose size estimates cannot be trusted."""
     if not nulls_match:
         right = right.dropna(subset=list(keys))
     hot_on_left = find_hot_keys(left, keys) if skewed != "neither" else None
     hot_on_right = find_hot_keys(right, keys) if skewed == "both" and how in ("inner", "left") else None
-    salted_left, salted_right, salts = left, right, []
-    if hot_on_left is not None:
-        salts.append("_left_salt")
-        salted_left, salted_right = _deal_and_copy(salted_left, salted_right, hot_on_left, salts[-1])
-    if hot_on_right is not None:
-        salts.append("_right_salt")
-        salted_right, salted_left = _deal_and_copy(salted_right, salted_left, hot_on_right, salts[-1])
 
-    def joined(kind: str) -> DataFrame:
-        return _join(salted_left, salted_right, [*keys, *salts], kind, nulls_match).drop(*salts)
+    def joined(partners: DataFrame, kind: str, hot_partners: Column | None = None) -> DataFrame:
+        rows, salts = left, []
+        if hot_on_left is not None:
+            salts.append("_left_salt")
+            rows, partners = _deal_and_copy(rows, partners, hot_on_left, salts[-1])
+        if hot_partners is not None:
+            salts.append("_right_salt")
+            partners, rows = _deal_and_copy(partners, rows, hot_partners, salts[-1])
+        return _join(rows, partners, [*keys, *salts], kind, nulls_match).drop(*salts)
 
     if hot_on_right is None or how == "inner":
-        return joined(how)
+        return joined(right, how, hot_on_right)
     # A copied left row may meet no partner under some of its salts, so unmatched rows are found apart.
-    return union_all([joined("inner"), balanced_join(left, right, keys, "anti", nulls_match=nulls_match)])
+    return union_all([joined(right, "inner", hot_on_right), joined(right.select(*keys).distinct(), "anti")])
 
 
 def _deal_and_copy(dealt: DataFrame, copied: DataFrame, is_hot: Column, salt: str) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,7 @@ from reelyard.operators.grouping import first_per_key
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.ordering import key_ranges_sql, tiles_sql, with_sliding_windows
 from reelyard.operators.sets import count_combinations, greedy_cover, intersections, sets_per_member
-from reelyard.operators.similarity import similar_texts
+from reelyard.operators.similarity import candidate_pairs, nearest_texts
 from reelyard.operators.sizing import estimated_bytes
 from tests import brute_force
 from tests.support import assert_same_rows, frame, settings, tuples
@@ -142,22 +142,36 @@ def test_components_follow_long_chains_and_large_stars(spark, draw, max_edges_in
 
 
 @pytest.mark.parametrize("max_texts_per_signature", [3, 10_000])
-def test_similar_texts_miss_no_pair(spark, draw, max_texts_per_signature):
+def test_nearest_texts_equal_comparing_everything(spark, draw, max_texts_per_signature):
     def texts():
         short = {"".join(draw.choices("ab夜😀", k=draw.randint(1, 7))) for _ in range(90)}
-        return sorted(short | {f"part {draw.randrange(3_000)}" for _ in range(60)})
+        tiny = {"".join(draw.choices("abcdefghijklmnop", k=draw.randint(1, 4))) for _ in range(150)}
+        return sorted(short | tiny | {f"part {draw.randrange(3_000)}" for _ in range(60)})
 
     probes, known = texts(), texts()
-    expected = [(a, b, distance) for a in probes for b in known if (distance := brute_force.edit_distance(a, b)) <= 2]
+    draw.shuffle(known)
+    nearest = [(a, *min((brute_force.edit_distance(a, b), n, b) for n, b in enumerate(known))) for a in probes]
 
-    pairs = similar_texts(
+    found = nearest_texts(
         frame(spark, year=[1] * len(probes), text=probes),
-        frame(spark, year=[1] * len(known) + [2] * len(probes), text=known + probes),
+        frame(spark, year=[1] * len(known) + [2] * len(probes), text=known + probes, n=range(len(known + probes))),
         ["year"],
+        ["n"],
         max_texts_per_signature,
     )
 
-    assert tuples(pairs.select("text", "known_text", "distance").distinct()) == expected
+    assert tuples(found, "text", "distance", "n", "known_text") == [match for match in nearest if match[1] <= 2]
+
+
+@pytest.mark.parametrize(
+    "spell", [lambda n: chr(0x4E00 + n % 97) + chr(0x4E00 + n // 97), "p{:04}".format], ids=["two characters", "numbered"]
+)
+def test_candidate_pairs_do_not_grow_with_the_square_of_a_crowd(spark, draw, spell):
+    def pairs(size):
+        probes, known = (frame(spark, year=[1] * size, text=[*map(spell, draw.sample(range(9_000), size))]) for _ in "ab")
+        return candidate_pairs(probes, known, ["year"], ["known_text"]).count()
+
+    assert pairs(4_000) < 2 * 8 * pairs(500)
 
 
 def random_sets(draw, sets, members):
