@@ -12,7 +12,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 # Text is worked on in slices of this size, so a task's memory does not depend on how long the rows are.
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 class Ragged(NamedTuple):
@@ -69,15 +69,17 @@ def mix(*columns: np.ndarray | int) -> np.ndarray:
     return state
 
 
-def slice_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each ``symbols[start:end]``, in constant time per slice."""
+class SliceHashes:
+    """Gives a polynomial hash of each ``symbols[start:end]``, in constant time per slice."""
 
-    def powers(base: int) -> np.ndarray:
-        return np.cumprod(np.full(len(symbols), base, np.uint64))
+    def __init__(self, symbols: np.ndarray):
+        powers, self._inverse_powers = (
+            np.cumprod(np.full(len(symbols), base, np.uint64)) for base in (GOLDEN, pow(int(GOLDEN), -1, 2**64))
+        )
+        self._sums = np.cumulative_sum(powers * symbols, include_initial=True)
 
-    sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(powers(GOLDEN) * symbols.astype(np.uint64, copy=False), out=sums[1:])
-    return (sums[ends] - sums[starts]) * powers(pow(int(GOLDEN), -1, 2**64))[starts]
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts]
 
 
 def row_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

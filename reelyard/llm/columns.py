@@ -1,7 +1,5 @@
 """Column expressions over texts, and a way to keep a caller's columns apart from an operator's own."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +19,6 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text_or_empty(text), F.lit(f"{NOT_SPACE}+"), 0)
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once per row, even where the body reads it inside a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """The given working columns, beside all of the input's columns in one struct called ``row``."""
     return rows.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in working.items()])

@@ -1,27 +1,26 @@
-"""Telling documents apart, and cutting a corpus into parts of a bounded size."""
+"""Telling texts apart, and cutting a corpus into parts of a bounded size."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelyard.llm.columns import wrap
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.sizing import find_hot_keys, shuffle_partitions
 
-# Together these columns are a 96-bit digest of a row's id and text. Only rows that agree in both share an address.
+# Together these columns are a 96-bit digest, which stands for a text or a row in everything that is shuffled.
 ADDRESS = ["doc", "tag"]
 
 
-def address_columns() -> dict[str, Column]:
-    return {"doc": F.xxhash64("doc_id", "text"), "tag": F.hash("text", "doc_id")}
+def address_of(*columns: str) -> dict[str, Column]:
+    return dict(zip(ADDRESS, (F.xxhash64(*columns), F.hash(*columns))))
 
 
-def addressed_texts(docs: DataFrame) -> DataFrame:
-    """``doc, tag, doc_id, text``. A row that is there very many times is there twice, which still makes it a copy."""
-    texts = with_few_copies(docs.select("doc_id", "text"), "doc_id", enough=2)
-    return texts.withColumns(address_columns()).select(*ADDRESS, "doc_id", "text")
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every document, wrapped, with the one row of findings for the address of its text or else nulls."""
+    return balanced_join(wrap(docs, **address_of("text")), findings, ADDRESS, "left")
 
 
 def with_few_copies(rows: DataFrame, id_column: str, enough: int) -> DataFrame:
@@ -37,12 +36,6 @@ def with_few_copies(rows: DataFrame, id_column: str, enough: int) -> DataFrame:
     return rows.where(~is_common).unionByName(folded)
 
 
-def join_by_address(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Every document, wrapped, with the one row of findings for its address or else nulls."""
-    skew = "neither" if find_hot_keys(docs, ["doc_id"]) is None else "left"
-    return balanced_join(wrap(docs, **address_columns()), findings, ADDRESS, "left", skewed=skew)
-
-
 def text_size(docs: DataFrame, bytes_per_row: int = 64) -> int:
     """Bytes of all texts, with an allowance per row so that a corpus of empty texts has a size too."""
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + bytes_per_row)).first()[0] or 0
@@ -53,5 +46,10 @@ def part_count(rows: DataFrame, total: int, per_part: int) -> int:
     return max(shuffle_partitions(rows), math.ceil(total / per_part))
 
 
-def part_by(keys: Sequence[str], parts: int) -> Column:
+def part_by(keys: Sequence[Column | str], parts: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+
+
+def by_part(rows: DataFrame, part: str = "part") -> GroupedData:
+    """The rows grouped by a part number, with the parts dealt evenly to the shuffle partitions."""
+    return rows.repartitionById(shuffle_partitions(rows), part).groupBy(part)

@@ -3,8 +3,8 @@
 If two sets are similar enough, then under any order of the tokens their short prefixes share a token. Requiring that
 under several orders at once leaves few pairs to verify (Rong and others, 2013).
 
-1. The first order puts rare shingles first, by their frequency in the whole corpus. A document whose prefix holds only
-   shingles that no other has is done, which is the usual case.
+1. The first order puts rare shingles first, by their frequency in the whole corpus (`shingle_profiles`). A document
+   whose prefix holds only shingles that no other has is done, which is the usual case.
 2. Documents with equal sets become one *node*, so copies are never paired.
 3. Each prefix token picks one of its nodes as *hub*, and all tokens with the same hub form one *neighborhood*.
 4. A neighborhood is cut into blocks of bounded size. A task takes two blocks, intersects the filters of all orders,
@@ -17,38 +17,28 @@ after that are compared with all the others, so a huge family of near copies tak
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.arrays import Ragged, as_binary, bounds_of, changes, mix, ranges, word_hashes
-from reelyard.llm.columns import unwrap
-from reelyard.llm.corpus import ADDRESS, address_columns, addressed_texts, join_by_address, part_by, part_count
-from reelyard.llm.corpus import text_size
-from reelyard.llm.jaccard_tiles import LINKS, link_tiles, prefix_lengths
-from reelyard.llm.packets import Enquiry, Records, Service, consult, route
+from reelyard.llm.columns import unwrap, wrap
+from reelyard.llm.corpus import ADDRESS, address_of
+from reelyard.llm.jaccard_tiles import LINKS, link_tiles
+from reelyard.llm.shingle_profiles import SET_DIGEST, shingle_profiles
 from reelyard.operators.components import connected_components
 from reelyard.operators.joins import balanced_join
+from reelyard.operators.sizing import find_hot_keys
 from reelyard.sources.scratch import materialize, scratch_scope
 
+ORDERS = 3
 SHINGLES_PER_BLOCK = 250_000
 _NODES_PER_BLOCK = 500
-_TEXT_PER_PART = 8 * 2**20
-
-# A 128-bit digest of a document's set of shingles.
-_SET = ["set_high", "set_low"]
-# ``private`` counts the shingles that no other document has. ``prefix`` holds the rest of the prefix, in order.
-_PROFILE = """doc bigint, tag int, doc_id bigint, size bigint, set_high bigint, set_low bigint,
-    private bigint, prefix array<bigint>, shingles binary"""
 
 
 def jaccard_components(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    orders: int = 3,
+    orders: int = ORDERS,
     count_links: bool = False,
     shingles_per_block: int = SHINGLES_PER_BLOCK,
 ) -> DataFrame:
@@ -64,117 +54,83 @@ def jaccard_components(
     * ``n_links``, if ``count_links``: how many other rows it links to. This verifies every candidate pair, which in a
       family of different near copies is quadratic work, though spread over many tasks.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1 or orders < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and shingle_words and orders at least 1")
-    with scratch_scope(docs.sparkSession) as keep:
-        join = _Join(Fraction(threshold).limit_denominator(10**6), orders, count_links, shingles_per_block)
-        profiles = materialize(_profiles(docs, shingle_words, join.threshold))
-        profiles = _with_row_counts(profiles, docs) if count_links else profiles.withColumn("copies", F.lit(1))
-        verdicts = keep(join.verdicts(profiles))
-    results = {
-        "n_shingles": F.col("size"),
-        "component_id": F.col("leader.doc_id"),
-        "is_representative": (F.col("leader.doc") == F.col("doc")) & (F.col("leader.tag") == F.col("tag")),
-    }
-    return unwrap(join_by_address(docs, verdicts), **results, **({"n_links": F.col("links")} if count_links else {}))
+    verdicts = _Join(shingle_words, threshold, orders, count_links, shingles_per_block).verdicts(docs)
+    results = ["n_shingles", "component_id", "is_representative", *(["n_links"] if count_links else [])]
+    return unwrap(_join_by_address(docs, verdicts, "left"), **{name: F.col(name) for name in results})
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row of each component of `jaccard_components`: the one with the smallest id. Rows without words all stay."""
-    judged = jaccard_components(docs.select("doc_id", "text", F.struct("*").alias("row")), shingle_words, threshold)
-    repeat = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.xxhash64(F.to_json("row"))))
-    representatives = judged.where("is_representative")
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return unwrap(representatives)
-    worded = representatives.where("n_shingles > 0").withColumn("repeat", repeat).where("repeat = 1")
-    return unwrap(worded).unionByName(unwrap(representatives.where("n_shingles = 0")))
-
-
-def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    parts = part_count(docs, text_size(docs), _TEXT_PER_PART)
-    texts = addressed_texts(docs).withColumns({"doc_id": F.col("doc_id").cast("bigint"), "part": part_by(["doc"], parts)})
-    return consult(texts, parts, partial(_ask_frequencies, shingle_words, threshold, parts), _FREQUENCIES, _PROFILE)
-
-
-def _with_row_counts(profiles: DataFrame, docs: DataFrame) -> DataFrame:
-    addresses = docs.select(*[column.alias(name) for name, column in address_columns().items()])
-    return profiles.dropDuplicates(ADDRESS).join(addresses.groupBy(*ADDRESS).agg(F.count("*").alias("copies")), ADDRESS)
-
-
-def _frequency_classes(tokens: Records, _part: int) -> Records:
-    _, token = np.unique(tokens.key, return_inverse=True)
-    return Records(frequency=np.ceil(4 * np.log2(np.bincount(token, tokens.count)))[token])
-
+    """One row of each component of `jaccard_components`: the one with the smallest id. Rows without words all stay.
 
-# Tells in how many documents a shingle is, on a logarithmic scale on which 0 means just one. Shingles are known here by
-# their part and 32 more bits. If two are confused, both seem more common to everyone, which is still a global order.
-_FREQUENCIES = Service({"key": np.uint32, "count": np.uint8}, {"frequency": np.uint8}, _frequency_classes)
-
-
-def _shingles(texts: pa.ChunkedArray, shingle_words: int) -> Records:
-    """Each text's distinct shingles, as ``row`` and ``token``, sorted by token."""
-    words = word_hashes(pc.ascii_lower(texts))
-    counts = np.where(words.lengths > 0, np.maximum(words.lengths - shingle_words + 1, 1), 0)
-    # Zeros after each text keep its shingles from the next text's words, and fill the shingle of a short one.
-    spaced = np.insert(words.values, np.repeat(words.bounds[1:], shingle_words - 1), 0)
-    tokens = mix(*[spaced[offset : len(spaced) - shingle_words + 1 + offset] for offset in range(shingle_words)])
-    rows = np.arange(len(counts), dtype=np.int32)
-    tokens = tokens[ranges(words.bounds[:-1] + rows * (shingle_words - 1), counts)]
-    shingles = Records(row=np.repeat(rows, counts), token=tokens)[np.argsort(tokens, kind="stable")]
-    return shingles[changes(shingles.token, shingles.row)]
-
-
-def _ask_frequencies(shingle_words: int, threshold: Fraction, parts: int, texts: pa.Table) -> Enquiry:
-    shingles = _shingles(texts["text"], shingle_words)
-    is_first = changes(shingles.token)
-    distinct, counts = shingles.token[is_first], np.diff(np.flatnonzero(is_first), append=len(shingles))
-
-    def profile(answers: Records) -> pa.Table:
-        known = shingles.replace(frequency=np.repeat(answers.frequency, counts))
-        sizes = np.bincount(known.row, minlength=len(texts))
-        private = np.bincount(known.row[known.frequency == 0], minlength=len(texts))
-        digests = np.zeros((2, len(texts)), np.uint64)
-        np.add.at(digests[0], known.row, known.token)
-        np.add.at(digests[1], known.row, mix(known.token))
+    Ties between equal ids go by a hash of the row.
+    """
+    verdicts = _Join(shingle_words, threshold).verdicts(docs)
+    is_repeated = (F.col("n_rows") > 1) & (F.col("n_shingles") > 0)
+    kept = unwrap(_join_by_address(docs, verdicts.where(~F.col("is_representative") | is_repeated), "anti"))
+    repeated = verdicts.where(F.col("is_representative") & is_repeated)
+    if repeated.isEmpty():
+        return kept
+    first_row = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    return kept.union(unwrap(_join_by_address(docs, repeated, "semi").groupBy(*ADDRESS).agg(first_row)))
 
-        shared_prefix = np.maximum(prefix_lengths(sizes, threshold) - private, 0)
-        known = known[shared_prefix[known.row] > 0]
-        tokens = known.token[np.lexsort([known.frequency, known.row])].view(np.int64)
-        bounds = bounds_of(np.where(shared_prefix > 0, sizes, 0))
-        prefixes = Ragged(tokens[ranges(bounds[:-1] + private, shared_prefix)], bounds_of(shared_prefix))
-        columns = {name: texts[name] for name in (*ADDRESS, "doc_id")} | dict(zip(_SET, digests.view(np.int64)))
-        columns |= {"size": sizes, "private": private, "prefix": prefixes.to_arrow()}
-        return pa.table(columns | {"shingles": as_binary(tokens, bounds)})
 
-    questions = Records(key=distinct.astype(np.uint32), count=np.minimum(counts, 255).astype(np.uint8))
-    return Enquiry(questions, route(distinct, parts), profile)
+def _join_by_address(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """Only a common id can make an address hot, and ids are far cheaper to sample than texts."""
+    skew = "neither" if find_hot_keys(docs, ["doc_id"]) is None else "left"
+    return balanced_join(wrap(docs, **address_of("doc_id", "text")), verdicts, ADDRESS, how, skewed=skew)
 
 
 class _Join:
-    """The steps from the profiles of documents to their components."""
-
-    def __init__(self, threshold: Fraction, orders: int, count_links: bool, shingles_per_block: int):
-        self.threshold, self._orders, self._count_links = threshold, orders, count_links
-        self._block_size = shingles_per_block
-
-    def verdicts(self, profiles: DataFrame) -> DataFrame:
-        """Per address: the ``size`` of its set, its component's ``leader`` and its number of ``links``."""
-        own = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", *ADDRESS)
-        nodes = profiles.where(F.size("prefix") > 0).groupBy(*_SET)
-        content = [F.first(name).alias(name) for name in ("size", "private", "prefix", "shingles")]
-        nodes = nodes.agg(F.min(own).alias("leader"), F.sum("copies").alias("copies"), *content)
-        nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-
-        links, components = self._link(nodes)
-        labelled = _with_components(nodes.select(*_SET, "node", "leader", "copies"), components)
-        leaders = materialize(labelled.groupBy("component").agg(F.min("leader").alias("leader")))
-        sets = balanced_join(labelled.drop("leader"), leaders, ["component"])
-        sets = sets.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        sets = sets.select(*_SET, "leader", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-
-        judged = balanced_join(profiles.select(*ADDRESS, "doc_id", "size", *_SET), materialize(sets), _SET, "left")
-        judged = judged.withColumns({"leader": F.coalesce("leader", own), "links": F.coalesce("links", F.lit(0))})
-        return judged.select(*ADDRESS, "size", "leader", "links").dropDuplicates(ADDRESS)
+    """The steps from documents to their components."""
+
+    def __init__(
+        self,
+        shingle_words: int,
+        threshold: float,
+        orders: int = ORDERS,
+        count_links: bool = False,
+        shingles_per_block: int = SHINGLES_PER_BLOCK,
+    ):
+        if not 0 < threshold <= 1 or shingle_words < 1 or orders < 1:
+            raise ValueError("The threshold must be above 0 and at most 1, and shingle_words and orders at least 1")
+        self._shingle_words, self._threshold = shingle_words, Fraction(threshold).limit_denominator(10**6)
+        self._orders, self._count_links, self._block_size = orders, count_links, shingles_per_block
+
+    def verdicts(self, docs: DataFrame) -> DataFrame:
+        """Per address of an id and a text: the columns that `jaccard_components` adds, and ``n_rows``, up to two."""
+        with scratch_scope(docs.sparkSession) as keep:
+            rows, nodes = self._rows_and_nodes(docs)
+            links, components = self._link(nodes)
+            labelled = materialize(_with_components(nodes.select(*SET_DIGEST, "node", "leader", "copies"), components))
+            leaders = materialize(labelled.groupBy("component").agg(F.min("leader").alias("leader")))
+            sets = balanced_join(labelled.drop("leader"), leaders, ["component"]).withColumn("links", F.col("copies") - 1)
+            if self._count_links:
+                sets = sets.join(links.groupBy("node").agg(F.sum("links").alias("further")), "node", "left")
+                sets = sets.withColumn("links", F.col("links") + F.zeroifnull("further"))
+
+            judged = balanced_join(rows, materialize(sets.select(*SET_DIGEST, "leader", "links")), SET_DIGEST, "left")
+            leader = F.coalesce("leader", _rank_of_row())
+            verdict = {
+                "n_shingles": F.col("size"),
+                "component_id": leader["doc_id"],
+                "is_representative": (leader["doc"] == F.col("doc")) & (leader["tag"] == F.col("tag")),
+                "n_links": F.zeroifnull("links"),
+            }
+            return keep(judged.withColumns(verdict).groupBy(*ADDRESS, *verdict).agg(F.count("*").alias("n_rows")))
+
+    def _rows_and_nodes(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every row with the digest of its set, and one node per distinct set that can be similar to another."""
+        with scratch_scope(docs.sparkSession) as keep:
+            profiles = materialize(shingle_profiles(docs, self._shingle_words, self._threshold))
+            candidates = profiles.where(F.size("prefix") > 0).withColumn("copies", F.lit(1))
+            if self._count_links:
+                copies = wrap(docs, **address_of("doc_id", "text")).groupBy(*ADDRESS).agg(F.count("*").alias("copies"))
+                candidates = candidates.drop("copies").dropDuplicates(ADDRESS).join(copies, ADDRESS)
+            content = [F.first(name).alias(name) for name in ("size", "private", "prefix", "shingles")]
+            leader, copies = F.min(_rank_of_row()).alias("leader"), F.sum("copies").alias("copies")
+            nodes = candidates.groupBy(*SET_DIGEST).agg(leader, copies, *content)
+            rows = profiles.select(*ADDRESS, "doc_id", "size", *SET_DIGEST)
+            return keep(rows), keep(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     def _link(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The forest edges that the tiles find, and the components of the nodes that have any."""
@@ -203,7 +159,7 @@ class _Join:
         postings = balanced_join(postings, materialize(tokens.where("nodes > 1").drop("nodes")), ["token"])
 
         # If this is the first token that a pair shares, the tokens from here on must suffice for its overlap.
-        above, below = self.threshold.numerator, self.threshold.denominator
+        above, below = self._threshold.numerator, self._threshold.denominator
         remaining = F.col("size") - F.col("private") - F.col("rank")
         postings = postings.where(remaining * (above + below) >= above * (F.col("size") + F.col("smallest")))
         members = postings.groupBy("node", "size").agg(F.collect_list(F.struct("hub", "token")).alias("tokens"))
@@ -244,7 +200,11 @@ class _Join:
             .repartition("hub", "left", "right")
             .sortWithinPartitions("hub", "left", "right", "node")
         )
-        return materialize(tiles.mapInArrow(partial(link_tiles, self.threshold, self._orders), LINKS))
+        return materialize(tiles.mapInArrow(partial(link_tiles, self._threshold, self._orders), LINKS))
+
+
+def _rank_of_row() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", *ADDRESS)
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelyard.llm.arrays import Ragged, bounds_of, bytes_of, changes, mix
+from reelyard.llm.shingle_profiles import prefix_lengths
 
 # A node that has links in a tile, the first node that they connect it to, and the number of rows that it links to.
 LINKS = "node bigint, root bigint, links bigint"
@@ -30,11 +31,6 @@ class Member(NamedTuple):
     shingles: np.ndarray
 
 
-def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """How many leading tokens of a set must include one of any set that is similar enough."""
-    return np.minimum(sizes, sizes + (-sizes * threshold.numerator // threshold.denominator) + 1)
-
-
 def link_tiles(threshold: Fraction, orders: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """`LINKS` for members that arrive sorted by tile."""
     found = []

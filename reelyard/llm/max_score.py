@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelyard.functions.columns import bind
 from reelyard.llm.arrays import ranges
-from reelyard.llm.columns import bind
 from reelyard.llm.corpus import with_few_copies
 
 COMPONENTS_PER_BLOCK = 2_000_000

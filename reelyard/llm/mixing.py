@@ -18,8 +18,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.functions.columns import as_column, constant, evaluated_once
-from reelyard.llm.columns import bind, text_or_empty, unwrap, words_of, wrap
+from reelyard.functions.columns import as_column, bind, constant, evaluated_once
+from reelyard.llm.columns import text_or_empty, unwrap, words_of, wrap
 from reelyard.operators.joins import balanced_join
 from reelyard.sources.scratch import materialize, scratch_scope
 

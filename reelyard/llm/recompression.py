@@ -1,49 +1,51 @@
 """Removing long repeated word sequences by recompression (Jeż, 2015).
 
-Each phase replaces every run of one symbol by a new symbol, splits the alphabet into a left and a right half by a
-hash, and replaces every left symbol that a right one follows, together with it, by a new symbol. A phase is one Spark
-job, which names the new symbols across the whole corpus and tells which of them occur only once.
+Words are the symbols of level 0. For the next level the alphabet is split into a left and a right half by a hash.
+Every run of one symbol becomes a new symbol, and so does every left run together with a right one that follows it.
+A new symbol is named by a fingerprint of its parts, so all executors give it the same name without a dictionary.
 
 Every symbol knows its *context*: the words that decided where it begins and ends. A symbol is *interior* to a window
-that holds its context, and equal windows have equal interior symbols at equal offsets. So a window with an interior
-symbol that occurs once is unique, and text that holds only such windows takes no part in later phases. The windows
-that remain are grouped by their longest interior symbol of the highest level, and `repeats` verifies each group.
+that holds its context, and equal windows have equal interior symbols. So each window picks one of its highest
+interior symbols as its anchor, and it is unique if that anchor occurs nowhere else.
+
+Each Spark round goes one level up, counts the anchors over the whole corpus and keeps only the text around shared
+ones. The lowest levels share the first round, as their symbols are too short to be rare. After the last round the
+windows are grouped by anchor, and `repeats` verifies each group.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.arrays import bounds_of, changes, covered, mix, ranges, slice_hashes, word_hashes
-from reelyard.llm.columns import NOT_SPACE, SPACE, bind, text_or_empty, unwrap
-from reelyard.llm.corpus import addressed_texts, join_by_address, part_by, part_count, text_size
-from reelyard.llm.naming import NAMING, ask_for_names
-from reelyard.llm.packets import PACKETS, Enquiry, Records, consult, pack, part_of, unpack
-from reelyard.llm.repeats import SYMBOLS_PER_TASK, between_spans, deal_by_identity, repeated_spans, spans_or_none
-from reelyard.operators.shaping import union_all
+from reelyard.functions.columns import bind
+from reelyard.llm.arrays import Ragged, SliceHashes, changes, covered, mix, ranges, small_batches, word_hashes
+from reelyard.llm.columns import NOT_SPACE, SPACE, text_or_empty, unwrap
+from reelyard.llm.corpus import ADDRESS, with_findings
+from reelyard.llm.repeats import (
+    PLACE,
+    PLACE_TYPES,
+    SYMBOLS_PER_TASK,
+    Texts,
+    between_spans,
+    folded,
+    merged,
+    repeated_spans,
+    sharing,
+    spans_or_none,
+)
 from reelyard.sources.scratch import materialize, scratch_scope
 
-_TEXT_PER_PART = 4 * 2**20
-_WORD_MARK = np.uint64(2**63)
-
-# A symbol stands for ``length`` words from word ``start`` of its document. Its context reaches ``back`` words before
-# it and ``ahead`` words after it. A word's name is its hash made negative, which no name from `naming` is.
-_SYMBOL = {
-    "doc": np.int64,
-    "tag": np.int32,
-    "start": np.int32,
-    "length": np.int32,
-    "back": np.int32,
-    "ahead": np.int32,
-    "name": np.int64,
-}
+_STRETCHES = f"{PLACE_TYPES}, copies bigint, group bigint, variant bigint"
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 35, symbols_per_task: int = SYMBOLS_PER_TASK) -> DataFrame:
+def remove_repeated_words(
+    docs: DataFrame, window: int = 35, symbols_per_task: int = SYMBOLS_PER_TASK, rounds: int = 2
+) -> DataFrame:
     """Cut every word that lies in a sequence of ``window`` words which also starts somewhere else.
 
     Words are separated by ASCII white space and compared as they are, by a 64-bit hash. Sequences never cross
@@ -53,156 +55,118 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, symbols_per_task: i
     * ``removed_spans``: the maximal removed runs as word offsets ``(start, end)``, in order;
     * ``kept_text``: the text without those words and the white space after each of them.
 
-    A null text counts as empty. Rows that are repeated are copies of each other like any others.
+    A null text counts as empty, and a text shorter than the window stays whole. Rows that are repeated are copies of
+    each other like any others. An empty table gives no rows. More ``rounds`` leave less to verify, and do not change
+    the result.
     """
-    if window < 1:
-        raise ValueError("The window must hold at least one word")
+    if window < 1 or rounds < 1:
+        raise ValueError("The window must hold at least one word, and there must be a round")
+    texts = Texts(docs, word_hashes)
     with scratch_scope(docs.sparkSession) as keep:
-        texts = addressed_texts(docs).drop("doc_id")
-        parts = part_count(docs, text_size(docs), _TEXT_PER_PART)
-        candidates = _recompress(texts, window, parts)
-        spans = keep(repeated_spans(candidates, parts, texts, word_hashes, window, symbols_per_task))
+        stretches = _anchored_stretches(texts, window, _first_level(window) + rounds - 1)
+        spans = keep(repeated_spans(stretches, texts, window, symbols_per_task))
 
-    def without_spans(words):
+    def without_spans(words: Column) -> Column:
         return F.array_join(F.flatten(between_spans(F.col("spans"), F.size(words), partial(F.slice, words))), "")
 
     text = text_or_empty("row.text")
     spaced_words = F.regexp_extract_all(text, F.lit(f"{NOT_SPACE}+{SPACE}*"), 0)
     shortened = F.concat(F.regexp_extract(text, f"^{SPACE}*", 0), bind(spaced_words, without_spans))
     kept_text = F.when(F.col("spans").isNull(), text).otherwise(shortened)
-    return unwrap(join_by_address(docs, spans), removed_spans=spans_or_none(), kept_text=kept_text)
-
-
-def phase_count(window: int) -> int:
-    """As many phases as leave a typical context, of 9 * (4/3)^phases - 8 words, within half a window."""
-    return max(1, int(np.log((window / 2 + 8) / 9) / np.log(4 / 3)))
-
-
-def _recompress(texts: DataFrame, window: int, parts: int) -> DataFrame:
-    """Run the phases, and return the stretches of windows that none of them shows to be unique."""
-    state, load, stretches = texts.withColumn("part", part_by(["doc"], parts)), partial(_words, window), []
-    for phase in range(1, phase_count(window) + 1):
-        enquire = partial(_phase, load, window, phase, parts)
-        outcome = materialize(consult(state, parts, enquire, NAMING, f"{PACKETS}, is_state boolean"))
-        stretches.append(outcome.where(~F.col("is_state")))
-        state, load = outcome.where("is_state"), partial(unpack, layout=_SYMBOL)
-    return union_all(stretches)
-
-
-def _words(window: int, texts: pa.Table) -> Records:
-    """The symbols before the first phase: the words of every text that has a window."""
-    texts = texts.sort_by("doc")
-    words = word_hashes(texts["text"])
-    counts = np.where(words.lengths >= window, words.lengths, 0)
-    symbols = Records(
-        doc=np.repeat(texts["doc"].to_numpy(), counts),
-        tag=np.repeat(texts["tag"].to_numpy(), counts),
-        start=ranges(np.zeros_like(counts), counts).astype(np.int32),
-        name=(words.values[ranges(words.bounds[:-1], counts)] | _WORD_MARK).view(np.int64),
-    )
-    return symbols.replace(length=np.int32(1), back=np.int32(0), ahead=np.int32(0))
-
-
-class _Line:
-    """The symbols of a part laid end to end, and measured in words. A *segment* is an unbroken piece of a document."""
+    return unwrap(with_findings(docs, spans), removed_spans=spans_or_none(), kept_text=kept_text)
 
-    def __init__(self, symbols: Records):
-        self.symbols = symbols
-        self.bounds = bounds_of(symbols.length)
-        self.size = int(self.bounds[-1])
-        self.opens = changes(symbols.doc, symbols.tag, symbols.start - self.bounds[:-1])
-        edges = np.append(np.flatnonzero(self.opens), len(symbols))
-        self.segments = self.bounds[edges]
-        # A context that leaves its segment ends one word outside it. That keeps both of its ends in ascending order.
-        self.low = np.maximum(self.bounds[:-1] - symbols.back, np.repeat(self.segments[:-1] - 1, np.diff(edges)))
-        self.high = np.minimum(self.bounds[1:] + symbols.ahead, np.repeat(self.segments[1:] + 1, np.diff(edges)))
 
-    def windows(self, window: int) -> np.ndarray:
-        """Per position, whether a window that starts there lies within a segment."""
-        starts, ends = self.segments[:-1], self.segments[1:]
-        return covered(starts, np.maximum(starts, ends - window + 1), self.size)
+def _first_level(window: int) -> int:
+    """The highest level whose typical context, of 7 * (4/3)^level - 6 words, is within a third of a window."""
+    return max(0, int(np.log((window / 3 + 6) / 7) / np.log(4 / 3)))
 
-    def around(self, symbols: np.ndarray | slice, window: int) -> np.ndarray:
-        """Per position, whether one of the symbols is interior to a window that starts there."""
-        starts, ends = np.maximum(self.high[symbols] - window, 0), self.low[symbols] + 1
-        return covered(starts[starts < ends], ends[starts < ends], self.size)
 
+def _anchored_stretches(texts: Texts, window: int, level: int) -> DataFrame:
+    """The round of one level: stretches of all the windows that the rounds before it did not show to be unique."""
+    anchor = partial(_anchor_windows, window, level)
 
-def _phase(load: Callable[[pa.Table], Records], window: int, phase: int, parts: int, own: pa.Table) -> Enquiry:
-    old = _Line(load(own))
-    merged, keys = _merge_runs_and_pairs(old, phase)
-    is_new = keys.joint != 1 << 32
+    def from_whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (anchor(batch, word_hashes(batch["text"])) for batch in small_batches(batches))
 
-    def go_on(names: np.ndarray, is_shared: np.ndarray) -> pa.Table:
-        merged.name[is_new] = names
-        new, everything = _Line(merged), slice(None)
-        is_open = old.windows(window) & ~new.around(np.flatnonzero(is_new)[~is_shared], window)
-        rises = is_open & new.around(everything, window)
-        stretches = _stretches(old, np.flatnonzero(is_open & ~rises), window)
-        if phase == phase_count(window):
-            stretches, state = stretches.followed_by(_stretches(new, np.flatnonzero(rises), window)), merged[:0]
-        else:
-            passed = bounds_of(rises)
-            state = merged[passed[new.bounds[1:]] > passed[np.maximum(new.bounds[:-1] - window + 1, 0)]]
-        packets = {True: pack(state, _SYMBOL, part_of(own)), False: deal_by_identity(stretches, parts)}
-        return pa.Table.from_batches(_marked(packets))
+    if level == _first_level(window):
+        whole = texts.addressed().withColumns({"start": F.lit(0), "copies": F.lit(1).cast("bigint")})
+        return whole.mapInArrow(from_whole_texts, _STRETCHES)
+    with scratch_scope(texts.docs.sparkSession) as keep:
+        earlier = materialize(_anchored_stretches(texts, window, level - 1).drop("variant"))
+        passages = keep(merged(folded(sharing(earlier, "group").select(*PLACE, "copies")), carried=["copies"]))
+    return texts.map_excerpts(passages, anchor, _STRETCHES)
 
-    return ask_for_names(keys[is_new], phase, parts, go_on)
 
+class Level(NamedTuple):
+    """The symbols of some passages laid end to end, and the boundaries around them, of which there is one more.
 
-def _marked(packets: dict[bool, pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.append_column("is_state", pa.repeat(mark, len(batch))) for mark, batch in packets.items())
+    That there is a boundary follows from the words in ``[low, high)``, unless it ``is_edge`` of a passage.
+    """
 
+    names: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    is_edge: np.ndarray
+
+    @classmethod
+    def of_words(cls, words: Ragged) -> "Level":
+        places, is_edge = np.arange(len(words.values) + 1), np.zeros(len(words.values) + 1, bool)
+        is_edge[words.bounds] = True
+        return cls(words.values, places, places, is_edge)
+
+    def recompressed(self) -> "Level":
+        """The next level. A boundary's fate depends on the two symbols beside it, so its context grows by theirs."""
+        names, is_left = self.names, self.names >> 63 == 1
+        stays = self.is_edge.copy()
+        stays[1:-1] |= (names[:-1] != names[1:]) & (is_left[:-1] <= is_left[1:])
+        kept = np.flatnonzero(stays)
+        new_names = mix(names[kept[:-1]], np.diff(np.cumulative_sum(names, include_initial=True)[kept]))
+        low, high = np.append(-1, self.low)[kept], np.append(self.high, self.high[-1] + 1)[kept + 1]
+        return Level(new_names, low, high, self.is_edge[kept])
+
+    def interior(self, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the windows at these words, the range of their interior symbols."""
+        return np.searchsorted(self.low[:-1], starts), np.searchsorted(self.high[1:], starts + window, "right")
+
+
+def _anchor_windows(window: int, top_level: int, passages: pa.RecordBatch, words: Ragged) -> pa.RecordBatch:
+    """Each run of windows with one anchor as a stretch. An anchor is known by its name and the words of its context."""
+    levels, fingerprints = [Level.of_words(words)], SliceHashes(words.values)
+    for _ in range(top_level):
+        levels.append(levels[-1].recompressed())
+
+    counts = np.maximum(words.lengths - window + 1, 0)
+    starts, owner = ranges(words.bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+    anchors, numbers = np.zeros((2, len(starts)), np.uint64)
+    waiting = np.arange(len(starts))
+    while len(waiting):
+        level = levels.pop()
+        first, stop = level.interior(starts[waiting], window)
+        found, spans = waiting[first < stop], np.column_stack([first, stop])[first < stop]
+        anchors[found], numbers[found] = _least_symbols(level, spans, fingerprints)
+        waiting = waiting[first >= stop]
+
+    firsts = np.flatnonzero(changes(anchors, numbers))
+    begins, lengths, rows = starts[firsts], np.diff(firsts, append=len(starts)) + window - 1, owner[firsts]
+    return pa.record_batch(
+        {name: passages[name].take(rows) for name in ADDRESS}
+        | {
+            "start": passages["start"].to_numpy()[rows] + begins - words.bounds[rows],
+            "length": lengths,
+            "copies": passages["copies"].take(rows),
+            "group": anchors[firsts].view(np.int64),
+            "variant": fingerprints(begins, begins + lengths).view(np.int64),
+        }
+    )
 
-def _merge_runs_and_pairs(line: _Line, phase: int) -> tuple[Records, Records]:
-    """The symbols of the next level, still under their first part's name, and the key to name each by.
 
-    A key holds the symbols of one or two runs, and in its joint how long each of the runs is.
-    """
-    names, opens = line.symbols.name, line.opens
-    runs = np.append(np.flatnonzero(opens | changes(names)), len(names))
-    run_names, run_sizes = names[runs[:-1]], np.diff(runs)
-    is_left = mix(run_names + run_sizes + (phase << 32)) >= _WORD_MARK
-    is_second = np.zeros(len(runs), bool)
-    is_second[1:-1] = is_left[:-1] & ~is_left[1:] & ~opens[runs[1:-1]]
-    first = np.flatnonzero(~is_second[:-1])
-    is_pair = is_second[first + 1]
-    last = first + is_pair
-
-    # A run that stays single depends on the run that it might have paired with. Any run depends on the symbols that
-    # end it on either side. Contexts are padded so that one beyond the line falls outside every window.
-    leftmost, rightmost = first - ~is_left[first], last + is_left[last]
-    padded_runs = np.pad(runs, 1, mode="edge")
-    low = np.append(-1, line.low)[padded_runs[leftmost + 1]]
-    high = np.append(line.high, line.size + 1)[padded_runs[rightmost + 2]]
-    begins, ends = line.bounds[runs[first]], line.bounds[runs[last + 1]]
-
-    merged = line.symbols[runs[first]].replace(length=ends - begins, back=begins - low, ahead=high - ends)
-    joint = run_sizes[first] << 32 | run_sizes[last] * is_pair
-    return merged, Records(left=run_names[first], joint=joint, right=run_names[last]).replace(count=np.uint8(1))
-
-
-def _stretches(line: _Line, starts: np.ndarray, window: int) -> Records:
-    """The windows at these positions that have interior symbols, as stretches grouped by the longest such symbol."""
-    symbols = line.symbols
-    first, stop = np.searchsorted(line.low, starts), np.searchsorted(line.high, starts + window, "right")
-    starts, spans = starts[first < stop], np.column_stack([first, stop])[first < stop]
-
-    # Ties go to a hash of the name and then to the leftmost, so that equal windows choose alike.
-    merit = np.minimum(symbols.length, 255).astype(np.uint64) << 56 | mix(symbols.name) >> 40 << 32
-    merit |= ~np.arange(len(symbols), dtype=np.uint32)
-    best = ~np.maximum.reduceat(np.append(merit, np.uint64(0)), spans.ravel())[::2].astype(np.uint32)
-
-    openers = np.flatnonzero(changes(best, starts - np.arange(len(starts))))
-    begins, lengths = starts[openers], np.diff(openers, append=len(starts)) + window - 1
-    under, beyond = np.searchsorted(line.bounds, begins, "right") - 1, np.searchsorted(line.bounds, begins + lengths)
-    indent = begins - line.bounds[under]
-    spelling = slice_hashes(mix(symbols.name), under, beyond)
-    return Records(doc=symbols.doc[under], tag=symbols.tag[under]).replace(
-        group=symbols.name[best[openers]],
-        variant=mix(spelling, indent, lengths).view(np.int64),
-        start=symbols.start[under] + indent,
-        length=lengths,
-        is_repeated=False,
-        is_spare=False,
-    )
+def _least_symbols(level: Level, spans: np.ndarray, fingerprints: SliceHashes) -> tuple[np.ndarray, np.ndarray]:
+    """The key and number of the least symbol in each range, or the leftmost of several. Runs of one range are done once."""
+    is_new = changes(*spans.T)
+    first, stop = spans[is_new].T
+    wanted = np.flatnonzero(covered(first, stop, len(level.names)))
+    keys = np.zeros(len(level.names) + 1, np.uint64)
+    keys[wanted] = mix(level.names[wanted] + fingerprints(level.low[wanted], level.high[wanted + 1]))
+    numbered = keys >> 32 << 32 | np.arange(len(keys), dtype=np.uint32)
+    least = np.minimum.reduceat(numbered, spans[is_new].ravel())[::2].astype(np.uint32)[np.cumsum(is_new) - 1]
+    return keys[least], least

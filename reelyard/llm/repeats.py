@@ -1,9 +1,10 @@
 """From candidates for repeated windows to the exact spans that repeated windows cover.
 
-A *window* is a fixed number of consecutive symbols (bytes or words) of one document, and a *stretch* is a run of
-consecutive windows. A search hands over stretches with two promises:
+A *window* is a fixed number of consecutive symbols (bytes or words) of one text, and a *stretch* is a run of
+consecutive windows, given by its `PLACE`. A search hands over stretches, each with the number of ``copies`` of its
+text, and makes two promises:
 
-* every window that occurs twice is in exactly one stretch, and equal windows are in stretches of one ``group``;
+* a window that occurs twice is in exactly one stretch, and equal windows are in different stretches of one ``group``;
 * stretches with the same ``group`` and ``variant`` hold the same symbols.
 
 Most repeats are settled by the second promise. Where a group has several variants, which is near the ends of a
@@ -11,6 +12,7 @@ repeat, one stretch per variant is cut from its text and their windows are compa
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,179 +20,157 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.llm.arrays import Ragged, as_binary, bounds_of, bytes_of, changes, mix, ranges, slice_hashes
-from reelyard.llm.arrays import small_batches
-from reelyard.llm.corpus import ADDRESS, part_by, part_count
-from reelyard.llm.packets import PACKETS, Records, by_part, pack, route, unpack
+from reelyard.llm.arrays import Ragged, SliceHashes, as_binary, bounds_of, bytes_of, changes, mix, ranges, small_batches
+from reelyard.llm.corpus import ADDRESS, address_of, by_part, part_by, part_count
 from reelyard.operators.joins import balanced_join
+from reelyard.operators.shaping import union_all
 from reelyard.sources.scratch import materialize
 
-# ``is_repeated``: all its windows are known to occur again. ``is_spare``: another record stands for it from here on.
-STRETCH = {
-    "group": np.int64,
-    "variant": np.int64,
-    "doc": np.int64,
-    "tag": np.int32,
-    "start": np.int32,
-    "length": np.int32,
-    "is_repeated": np.bool_,
-    "is_spare": np.bool_,
-}
-_PLACE = "group bigint, doc bigint, tag int, start int, length int, is_repeated boolean"
-_IDENTITY = ("group", "variant")
-
-# A group with more symbols than this is compared in several tasks, whose windows then meet by fingerprint.
-SYMBOLS_PER_TASK = 2_000_000
-
-
-def deal(stretches: Records, keys: Sequence[str], parts: int) -> pa.RecordBatch:
-    """Packets that bring stretches with equal keys together.
-
-    Of the stretches that share a key here, only one goes to the key's part. The others are known to be repeated
-    already and are spread evenly, so a key with a third of all records crowds no part.
-    """
-    return _deal_flagged(flag_repeats(stretches, keys), keys, parts)
+PLACE = [*ADDRESS, "start", "length"]
+PLACE_TYPES = "doc bigint, tag int, start bigint, length bigint"
+_IDENTITY = ["group", "variant"]
 
+# About this many symbols are compared at once. A larger group is split, and its windows then meet by fingerprint.
+SYMBOLS_PER_TASK = 1_000_000
 
-def deal_by_identity(stretches: Records, parts: int) -> pa.RecordBatch:
-    """Packets for `repeated_spans`. Spare stretches that follow on each other travel as one."""
-    stretches = flag_repeats(stretches, _IDENTITY)
-    spare = stretches[stretches.is_spare]
-    ends, opens = spare.start + spare.length, changes(spare.doc, spare.tag)
-    opens[1:] |= (spare.start[1:] < spare.start[:-1]) | (spare.start[1:] > ends[:-1])
-    joined = spare[opens].replace(length=np.maximum.reduceat(ends, np.flatnonzero(opens)) - spare.start[opens])
-    return _deal_flagged(stretches[~stretches.is_spare].followed_by(joined), _IDENTITY, parts)
 
+@dataclass(frozen=True)
+class Texts:
+    """The documents in which repeats are sought, and how a column of their texts is read as symbols."""
 
-def _deal_flagged(stretches: Records, keys: Sequence[str], parts: int) -> pa.RecordBatch:
-    by_key = mix(*[vars(stretches)[key] for key in keys])
-    return pack(stretches, STRETCH, route(np.where(stretches.is_spare, _place_hashes(stretches), by_key), parts))
+    docs: DataFrame
+    symbols_of: Callable[[pa.Array], Ragged]
 
+    def addressed(self) -> DataFrame:
+        return self.docs.select("text").dropna().withColumns(address_of("text"))
 
-def flag_repeats(stretches: Records, keys: Sequence[str]) -> Records:
-    """Flag stretches that share their keys as repeated, and all but one, whatever the row order, as spare."""
-    rows = np.flatnonzero(~stretches.is_spare)
-    columns = [vars(stretches)[key] for key in keys]
-    rows = rows[np.lexsort([column[rows] for column in [_place_hashes(stretches), *columns]])]
-    later = np.flatnonzero(~changes(*[column[rows] for column in columns]))
-    is_repeated, is_spare = stretches.is_repeated.copy(), stretches.is_spare.copy()
-    is_repeated[rows[later]] = is_repeated[rows[later - 1]] = is_spare[rows[later]] = True
-    return stretches.replace(is_repeated=is_repeated, is_spare=is_spare)
+    def map_excerpts(
+        self, stretches: DataFrame, use: Callable[[pa.RecordBatch, Ragged], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """What ``use`` makes of batches of the stretches and their symbols. Each distinct text is read once."""
+        names, symbols_of = stretches.columns, self.symbols_of
 
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                symbols, wanted = symbols_of(batch["text"]), batch["stretches"]
+                rows = pa.record_batch(wanted.flatten().flatten(), names)
+                starts = np.repeat(symbols.bounds[:-1], wanted.value_lengths().to_numpy()) + rows["start"].to_numpy()
+                lengths = rows["length"].to_numpy()
+                cuts = 1 + np.flatnonzero(np.diff(np.cumsum(lengths) // SYMBOLS_PER_TASK))
+                for some in np.split(np.arange(len(rows)), cuts):
+                    excerpts = symbols.values[ranges(starts[some], lengths[some])]
+                    yield use(rows.take(some), Ragged(excerpts, bounds_of(lengths[some])))
 
-def _place_hashes(stretches: Records) -> np.ndarray:
-    return mix(stretches.doc, stretches.start)
+        by_text = stretches.groupBy(*ADDRESS).agg(F.collect_list(F.struct(*names)).alias("stretches"))
+        joined = self.addressed().dropDuplicates(ADDRESS).join(by_text.hint("merge"), ADDRESS)
+        return joined.select("text", "stretches").mapInArrow(cut, schema)
 
 
-def repeated_spans(
-    packets: DataFrame,
-    parts: int,
-    texts: DataFrame,
-    symbols_of: Callable[[pa.Array], Ragged],
-    window: int,
-    symbols_per_task: int = SYMBOLS_PER_TASK,
-) -> DataFrame:
-    """Per address with a repeated window, the maximal ``spans`` of ``(start, end)`` that such windows cover."""
-    stretches = materialize(_gather(packets, parts))
-    variants = stretches.where(~F.col("is_spare")).drop("is_spare")
-    mixed = variants.groupBy("group").agg(F.sum("length").alias("symbols"), F.count("*").alias("variants"))
-    mixed = materialize(mixed.where("variants > 1").drop("variants"))
-    comparing_parts = part_count(mixed, mixed.agg(F.sum("symbols")).first()[0] or 0, symbols_per_task)
+def sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs again, in another row or in another of their ``copies``.
 
-    salts = F.ceil(F.col("symbols") / max(symbols_per_task // 4, 1))
-    doubtful = balanced_join(variants, mixed, ["group"]).withColumns(
-        {"is_split": salts > 1, "salt": F.pmod(F.xxhash64("doc", "start"), salts)}
-    )
-    doubtful = doubtful.withColumn("part", part_by(["group", "salt"], comparing_parts)).drop("salt", "symbols")
-    symbol_type = symbols_of(pa.array([""])).values.dtype
+    Counts are summed before they shuffle, and the join spreads hot keys.
+    """
+    shared = rows.groupBy(key).agg(F.sum("copies").alias("copies")).where("copies > 1").select(key)
+    return balanced_join(rows, materialize(shared), [key])
+
+
+def folded(rows: DataFrame) -> DataFrame:
+    """Equal rows, which come from copies of one text, as one with the sum of their ``copies``."""
+    return rows.groupBy(*rows.drop("copies").columns).agg(F.sum("copies").alias("copies"))
 
-    def compare(excerpts: pa.Table) -> pa.Table:
-        return pa.table(deal_by_identity(_compare_windows(excerpts, symbol_type, window), comparing_parts))
 
-    compared = by_part(_cut_excerpts(doubtful, texts, symbols_of), comparing_parts).applyInArrow(compare, PACKETS)
-    return _merge_spans(stretches.unionByName(_gather(compared, comparing_parts)).where("is_repeated"))
+def repeated_spans(stretches: DataFrame, texts: Texts, window: int, symbols_per_task: int) -> DataFrame:
+    """Per address with a repeated window, the maximal ``spans`` of ``(start, end)`` that such windows cover."""
+    stretches = materialize(stretches)
+    example = [F.first(name).alias(name) for name in PLACE]
+    variants = materialize(stretches.groupBy(*_IDENTITY).agg((F.sum("copies") > 1).alias("is_repeated"), *example))
+    whole = balanced_join(stretches, variants.where("is_repeated").select(*_IDENTITY), _IDENTITY)
+    found = [whole, *_repeats_between_variants(variants.drop("variant"), texts, window, symbols_per_task)]
 
+    spans = merged(union_all(rows.select(*PLACE) for rows in found))
+    span = F.struct("start", (F.col("start") + F.col("length")).alias("end")).cast("struct<start: int, end: int>")
+    return spans.groupBy(*ADDRESS).agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
-def _gather(packets: DataFrame, parts: int) -> DataFrame:
-    """One row per variant, plus spare rows that cover whatever else is repeated."""
 
-    def settle(arrived: pa.Table) -> pa.Table:
-        stretches = flag_repeats(unpack(arrived, STRETCH), _IDENTITY)
-        return pa.table(vars(stretches)).drop_columns("variant")
+def merged(stretches: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The stretches of each text, with those that touch or overlap made one."""
+    end, in_order = F.col("start") + F.col("length"), Window.partitionBy(*ADDRESS).orderBy("start")
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("opens", F.when(reach >= F.col("start"), 0).otherwise(1))
+        .withColumn("span", F.sum("opens").over(in_order))
+        .groupBy(*ADDRESS, *carried, "span")
+        .agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("length"))
+        .select(*PLACE, *carried)
+    )
 
-    return by_part(packets, parts).applyInArrow(settle, f"{_PLACE}, is_spare boolean")
 
+def _repeats_between_variants(variants: DataFrame, texts: Texts, window: int, symbols_per_task: int) -> list[DataFrame]:
+    mixed = variants.groupBy("group").agg(F.sum("length").alias("symbols"), F.count("*").alias("variants"))
+    mixed = materialize(mixed.where("variants > 1").drop("variants"))
+    parts = part_count(mixed, mixed.agg(F.sum("symbols")).first()[0] or 0, symbols_per_task)
+    salts = F.ceil(F.col("symbols") / max(symbols_per_task // 4, 1))
+    part = part_by(["group", F.pmod(F.xxhash64("doc", "start"), salts)], parts)
+    doubtful = balanced_join(variants, mixed, ["group"]).withColumns({"is_split": salts > 1, "part": part})
+    doubtful, symbol_type = doubtful.drop("symbols"), texts.symbols_of(pa.array([""])).values.dtype
 
-def _cut_excerpts(stretches: DataFrame, texts: DataFrame, symbols_of: Callable[[pa.Array], Ragged]) -> DataFrame:
-    """The stretches with their ``symbols``. Each text is read once, however many stretches it has."""
-    names = stretches.columns
-    wanted = stretches.groupBy(*ADDRESS).agg(F.collect_list(F.struct(*names)).alias("stretches"))
+    def compare(some: pa.Table) -> pa.Table:
+        return _compare_windows(symbol_type, window, some)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2**21):
-            symbols, rows = symbols_of(batch["text"]), pa.record_batch(batch["stretches"].flatten().flatten(), names)
-            text_starts = np.repeat(symbols.bounds[:-1], batch["stretches"].value_lengths().to_numpy())
-            starts, lengths = text_starts + rows["start"].to_numpy(), rows["length"].to_numpy()
-            for some in np.array_split(np.arange(len(rows)), 1 + lengths.sum() // SYMBOLS_PER_TASK):
-                excerpts = as_binary(symbols.values[ranges(starts[some], lengths[some])], bounds_of(lengths[some]))
-                yield rows.take(some).append_column("symbols", excerpts)
+    def with_symbols(rows: pa.RecordBatch, symbols: Ragged) -> pa.RecordBatch:
+        return rows.append_column("symbols", as_binary(*symbols))
 
-    with_text = balanced_join(texts, wanted, ADDRESS, skewed="neither").select("text", "stretches")
-    return with_text.mapInArrow(cut, ", ".join([*map(" ".join, stretches.dtypes), "symbols binary"]))
+    excerpts = texts.map_excerpts(doubtful, with_symbols, ", ".join([*map(" ".join, doubtful.dtypes), "symbols binary"]))
+    compared = materialize(by_part(excerpts).applyInArrow(compare, f"{PLACE_TYPES}, fingerprint bigint"))
+    unsettled = compared.dropna(subset="fingerprint").withColumn("copies", F.lit(1))
+    return [compared.where(F.isnull("fingerprint")), sharing(unsettled, "fingerprint")]
 
 
-def _compare_windows(excerpts: pa.Table, symbol_type: np.dtype, window: int) -> Records:
-    """Spare stretches for the windows that occur twice among the excerpts, and one stretch for each distinct window
-    of a split group, since that may have its equal in another task."""
-    excerpts = excerpts.sort_by([("doc", "ascending"), ("start", "ascending")])
+def _compare_windows(symbol_type: np.dtype, window: int, excerpts: pa.Table) -> pa.Table:
+    """The places of the windows that occur twice among the excerpts, unless that is known already. Each distinct
+    window of a split group is added with its fingerprint, since it may have its equal in another task."""
     symbols = bytes_of(excerpts["symbols"]).values.view(symbol_type)
-    stretches = Records(**{name: excerpts[name].to_numpy() for name in excerpts.drop_columns("symbols").column_names})
-    counts, origins = stretches.length - window + 1, bounds_of(stretches.length)[:-1]
-    owner, at = np.repeat(np.arange(len(stretches)), counts), ranges(origins, counts)
+    lengths, groups, is_known, is_split = (
+        excerpts[name].to_numpy() for name in ("length", "group", "is_repeated", "is_split")
+    )
+    counts, origins = lengths - window + 1, bounds_of(lengths)[:-1]
+    owner, at = np.repeat(np.arange(len(excerpts)), counts), ranges(origins, counts)
 
-    fingerprints = mix(slice_hashes(symbols, at, at + window), stretches.group[owner])
-    order = np.argsort(fingerprints, kind="stable")
+    fingerprints = mix(SliceHashes(symbols)(at, at + window), groups[owner]).view(np.int64)
+    order = np.argsort(fingerprints)
     alike = np.flatnonzero(~changes(fingerprints[order]))
     equal = alike[_windows_equal(symbols, window, at[order[alike]], at[order[alike - 1]])]
     is_repeated, is_later = np.zeros(len(at), bool), np.zeros(len(at), bool)
     is_repeated[order[equal]] = is_repeated[order[equal - 1]] = is_later[order[equal]] = True
 
-    def from_windows(firsts: np.ndarray, **columns) -> Records:
-        picked = stretches[owner[firsts]]
-        start = picked.start + at[firsts] - origins[owner[firsts]]
-        return picked.replace(start=start, variant=fingerprints[firsts].view(np.int64), **columns)
-
-    news = is_repeated & ~stretches.is_repeated[owner]
-    runs = np.flatnonzero(changes(news, owner))
-    lengths = np.diff(runs, append=len(at)) + window - 1
-    settled = from_windows(runs, length=lengths, is_repeated=True, is_spare=True)[news[runs]]
-    open_windows = np.flatnonzero(stretches.is_split[owner] & ~is_later)
-    return settled.followed_by(from_windows(open_windows, length=window, is_repeated=False, is_spare=False))
+    def places(firsts: np.ndarray, windows: np.ndarray, fingerprint: pa.Array) -> pa.Table:
+        picked = excerpts.select(PLACE).take(owner[firsts])
+        start = picked["start"].to_numpy() + at[firsts] - origins[owner[firsts]]
+        columns = [picked["doc"], picked["tag"], start, windows + window - 1, fingerprint]
+        return pa.table(columns, [*PLACE, "fingerprint"])
+
+    is_news = is_repeated & ~is_known[owner]
+    runs = np.flatnonzero(changes(is_news, owner))
+    runs, sizes = runs[is_news[runs]], np.diff(runs, append=len(at))[is_news[runs]]
+    unsettled = np.flatnonzero(is_split[owner] & ~is_later)
+    return pa.concat_tables(
+        [
+            places(runs, sizes, pa.nulls(len(runs), pa.int64())),
+            places(unsettled, np.ones_like(unsettled), pa.array(fingerprints[unsettled])),
+        ]
+    )
 
 
 def _windows_equal(symbols: np.ndarray, window: int, these: np.ndarray, those: np.ndarray) -> np.ndarray:
     windows, equal = sliding_window_view(symbols, window), np.empty(len(these), bool)
-    step = 1 + SYMBOLS_PER_TASK // window
+    step = 1 + SYMBOLS_PER_TASK // (4 * window)
     for start in range(0, len(these), step):
         some = slice(start, start + step)
         equal[some] = (windows[these[some]] == windows[those[some]]).all(axis=1)
     return equal
 
 
-def _merge_spans(stretches: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*ADDRESS).orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stretches.select(*ADDRESS, "start", (F.col("start") + F.col("length")).alias("end"))
-        .withColumn("opens", F.when(reach >= F.col("start"), 0).otherwise(1))
-        .withColumn("span", F.sum("opens").over(in_order))
-        .groupBy(*ADDRESS, "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy(*ADDRESS)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    )
-
-
 def spans_or_none(spans: str = "spans") -> Column:
     return F.coalesce(spans, F.array().cast("array<struct<start: int, end: int>>"))
 

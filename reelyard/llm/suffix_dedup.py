@@ -2,50 +2,38 @@
 
 Bucket-pointer refinement (Schürmann and Stoye, 2007) puts suffixes into buckets by their first q bytes. It then sorts
 each bucket by the bucket of the suffix at a later offset. Every pass reads the buckets that the pass before it wrote,
-so the sorted depth about doubles, and a suffix that is alone in its bucket is finished.
+so the sorted depth about doubles, and a suffix that is alone in its bucket is finished. Sorting stops at the depth
+that tells windows apart.
 
 Only a sample of the suffixes is sorted, since all of them would take many times the space of the text. A suffix is
 sampled if the least 8-byte hash within its q-gram is the first or the last one (closed syncmers; Edgar, 2021). That
-depends on the q-gram alone, and consecutive sampled q-grams always overlap. So equal windows hold sampled suffixes at
-equal offsets, and the buckets of two of them identify a window up to its two ends, which `repeats` then settles.
+depends on the q-gram alone, and consecutive sampled q-grams always overlap, so no repeat is missed: equal windows have
+their first sampled suffix at the same offset and in the same bucket.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.arrays import GOLDEN, bytes_of, changes, covered, eight_bytes_at, mix, ranges, small_batches
-from reelyard.llm.columns import bind, text_or_empty, unwrap
-from reelyard.llm.corpus import ADDRESS, addressed_texts, join_by_address, part_count, text_size
-from reelyard.llm.naming import NAMING, ask_for_names
-from reelyard.llm.packets import PACKETS, Enquiry, Records, by_part, consult, distinct_rows, pack, part_of, route
-from reelyard.llm.packets import unpack
-from reelyard.llm.repeats import STRETCH, SYMBOLS_PER_TASK, between_spans, deal, deal_by_identity, flag_repeats
-from reelyard.llm.repeats import repeated_spans, spans_or_none
-from reelyard.operators.shaping import union_all
+from reelyard.functions.columns import bind
+from reelyard.llm.arrays import GOLDEN, bytes_of, eight_bytes_at, mix, small_batches
+from reelyard.llm.columns import text_or_empty, unwrap
+from reelyard.llm.corpus import ADDRESS, with_findings
+from reelyard.llm.repeats import SYMBOLS_PER_TASK, Texts, between_spans, folded, repeated_spans, sharing, spans_or_none
+from reelyard.operators.joins import balanced_join
 from reelyard.sources.scratch import materialize, scratch_scope
 
 MIN_WINDOW = 24
-_TEXT_PER_PART = 32 * 2**20
-_ALONE = -1
-
-# A sampled suffix: its q-gram's hash, its present bucket, and how far the sampled suffixes before and after it are.
-# ``is_twin``: the row that it belongs to is in the table more than once.
-_SUFFIX = {
-    "doc": np.int64,
-    "tag": np.int32,
-    "start": np.int32,
-    "before": np.int32,
-    "after": np.int32,
-    "gram": np.int64,
-    "bucket": np.int64,
-    "is_twin": np.bool_,
-}
+_CHUNK = 8
+
+# A sampled suffix lies ``gap`` bytes after the one before it, and is the first one of so many ``windows``. ``later``
+# is the offset of the suffix that it is sorted by next, and ``closing`` that of the first whose final bucket reaches
+# to the end of those windows.
+_SUFFIXES = "doc bigint, tag int, start int, gap int, windows int, later int, closing int, bucket bigint"
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 400, symbols_per_task: int = SYMBOLS_PER_TASK) -> DataFrame:
@@ -57,78 +45,113 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, symbols_per_task:
     * ``removed_spans``: the maximal removed runs as byte offsets ``(start, end)``, in order;
     * ``kept_bytes``: the remaining bytes, and ``kept_text``: the same with U+FFFD for a character that was cut in two.
 
-    A null text counts as empty. Rows that are repeated are copies of each other like any others.
+    A null text counts as empty, and a text shorter than the window stays whole. Rows that are repeated are copies of
+    each other like any others. An empty table gives no rows.
     """
     if window < MIN_WINDOW:
         raise ValueError(f"The window must be at least {MIN_WINDOW} bytes")
+    texts = Texts(docs, bytes_of)
     with scratch_scope(docs.sparkSession) as keep:
-        texts = addressed_texts(docs).drop("doc_id")
-        parts = part_count(docs, text_size(docs), _TEXT_PER_PART)
-        candidates = _refine_buckets(_initial_buckets(texts, window, parts), window, parts)
-        spans = keep(repeated_spans(candidates, parts, texts, bytes_of, window, symbols_per_task))
+        once = refine_buckets(initial_buckets(texts, window))
+        spans = keep(repeated_spans(_stretches(once, refine_buckets(once), window), texts, window, symbols_per_task))
 
-    def without_spans(data):
-        pieces = between_spans(spans_or_none(), F.length(data), lambda first, size: data.substr(first, size))
+    def without_spans(data: Column) -> Column:
+        pieces = between_spans(spans_or_none(), F.length(data), data.substr)
         return F.array_join(pieces.cast("array<string>"), "")
 
-    cut = join_by_address(docs, spans).withColumn("kept", bind(text_or_empty("row.text").cast("binary"), without_spans))
+    cut = with_findings(docs, spans).withColumn("kept", bind(text_or_empty("row.text").cast("binary"), without_spans))
     kept = F.col("kept")
     return unwrap(cut, removed_spans=spans_or_none(), kept_bytes=kept.cast("binary"), kept_text=F.make_valid_utf8(kept))
 
 
-def _gram_length(window: int) -> int:
-    return max(window // 3, MIN_WINDOW // 2)
+def initial_buckets(texts: Texts, window: int) -> DataFrame:
+    """The sampled suffixes that share their q-gram with another. Its hash is their ``bucket``, and q their ``depth``."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(partial(_sample_suffixes, window), small_batches(batches))
 
+    with scratch_scope(texts.docs.sparkSession) as keep:
+        suffixes = materialize(texts.addressed().where(F.octet_length("text") >= window).mapInArrow(sample, _SUFFIXES))
+        shared = keep(folded(sharing(suffixes.withColumn("copies", F.lit(1)), "bucket")))
+    return shared.withColumn("depth", F.lit(_gram_length(window)))
 
-def _initial_buckets(texts: DataFrame, window: int, parts: int) -> DataFrame:
-    """Packets, one per part of the documents, of the sampled suffixes that share their q-gram with another."""
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (deal(_sample_suffixes(batch, window), ["group"], parts) for batch in small_batches(batches))
+def refine_buckets(suffixes: DataFrame) -> DataFrame:
+    """Sort each bucket by the buckets of its suffixes' ``later`` ones, and drop the suffixes that end up alone.
 
-    def drop_lone(arrived: pa.Table) -> pa.Table:
-        grams = flag_repeats(unpack(arrived, STRETCH), ["group"])
-        grams = grams[grams.is_repeated]
-        return pa.table(pack(grams, STRETCH, route(mix(grams.doc), parts)))
+    Only the distinct keys are sorted, so a crowded bucket costs no task more than others. Their ranks are the new
+    buckets, in which suffixes agree in their first ``depth`` bytes.
+    """
+    key = ["bucket", "later", "next_bucket"]
+    paired = materialize(_with_suffix_at(suffixes, F.col("later"), suffixes, "next", "inner"))
+    shared = paired.groupBy(*key).agg(F.sum("copies").alias("size")).where("size > 1").select(*key)
+    ranks = materialize(shared.orderBy(*key).withColumn("rank", F.monotonically_increasing_id()))
+    deeper = {name: F.col("later") + F.col(f"next_{name}") for name in ("depth", "later")}
+    refined = balanced_join(paired, ranks, key).withColumns({"bucket": F.col("rank"), **deeper})
+    return materialize(refined.select(*suffixes.columns))
 
-    def line_up(arrived: pa.Table) -> pa.Table:
-        grams = unpack(arrived, STRETCH)
-        examples, ranks = distinct_rows([grams.doc, grams.tag, grams.start])
-        grams = grams[examples].replace(is_twin=np.bincount(ranks) > 1)
-        suffixes = grams.replace(before=grams.variant, after=grams.length, gram=grams.group, bucket=grams.group)
-        return pa.table(pack(_still_needed(suffixes, window, level=0), _SUFFIX, part_of(arrived)))
 
-    # Sorted rows make a task that is run again fill its packets in the same way.
-    long_enough = texts.where(F.octet_length("text") >= window).sortWithinPartitions(*ADDRESS)
-    shared = by_part(long_enough.mapInArrow(sample, PACKETS), parts).applyInArrow(drop_lone, PACKETS)
-    return materialize(by_part(shared, parts).applyInArrow(line_up, PACKETS))
+def _with_suffix_at(rows: DataFrame, offset: Column, suffixes: DataFrame, label: str, how: str) -> DataFrame:
+    """Follow a pointer: add the bucket, depth and later offset of the suffix at an offset from each row's start."""
+    facts = [F.col(name).alias(f"{label}_{name}") for name in ("start", "bucket", "depth", "later")]
+    pointing = rows.withColumn(f"{label}_start", F.col("start") + offset)
+    return pointing.join(suffixes.select(*ADDRESS, *facts), [*ADDRESS, f"{label}_start"], how)
 
 
-def _sample_suffixes(batch: pa.RecordBatch, window: int) -> Records:
-    """The sampled q-grams as stretches: grouped by hash, with the gap before as variant and the gap after as length.
+def _stretches(once: DataFrame, twice: DataFrame, window: int) -> DataFrame:
+    """Each suffix's windows as a stretch.
 
-    Each text's first and last q-gram come along as end marks, placed one byte outside it. They never lie in a window,
-    but tell what its first and last windows begin and end with.
+    The suffix's bucket after one pass depends only on bytes that all those windows hold, so it is their group. After
+    two passes, the buckets of the suffix before it and of the closing one cover the stretch, and give its variant.
+    Where they do not, the stretch is a variant of its own.
     """
+    stretches = _with_suffix_at(once.where("windows > 0"), -F.col("gap"), twice, "head", "left")
+    stretches = _with_suffix_at(stretches, F.col("closing"), twice, "tail", "left")
+    start, length = F.col("head_start") + 1, F.col("windows") + window - 1
+    head_end, tail_end = (F.col(f"{end}_start") + F.col(f"{end}_depth") for end in ("head", "tail"))
+    by_buckets = F.xxhash64("head_bucket", "gap", "closing", "tail_bucket", "windows")
+    variant = F.when((F.col("tail_start") <= head_end) & (start + length <= tail_end), by_buckets)
+    return stretches.select(
+        *ADDRESS,
+        start.cast("bigint").alias("start"),
+        length.cast("bigint").alias("length"),
+        "copies",
+        F.col("bucket").alias("group"),
+        variant.otherwise(F.xxhash64(*ADDRESS, "head_start")).alias("variant"),
+    )
+
+
+def _gram_length(window: int) -> int:
+    """Short enough that a window holds its first sampled q-gram and all that decides which is the later one."""
+    return max(window // 3, MIN_WINDOW // 2)
+
+
+def _sample_suffixes(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     q, text = _gram_length(window), bytes_of(batch["text"])
-    chunks = eight_bytes_at(text.values)
-    sampled = _closed_syncmers(chunks, q - 7)
-    row = np.searchsorted(text.bounds, sampled, "right") - 1
-    inside = sampled + q <= text.bounds[row + 1]
-    every_row, last_start = np.arange(len(batch)), text.lengths - q
-
-    start = np.concatenate([np.full(len(batch), -1), (sampled - text.bounds[row])[inside], last_start + 1])
-    row = np.concatenate([every_row, row[inside], every_row])
-    order = np.argsort(row, kind="stable")
-    start, row = start[order], row[order]
-
-    at, hashes = text.bounds[row] + np.clip(start, 0, last_start[row]), np.zeros(len(row), np.uint64)
-    for offset in [*range(0, q - 8, 8), q - 8]:
-        hashes = mix(hashes ^ chunks[at + offset])
-    gaps = np.maximum(np.diff(start, prepend=0, append=0), 0)
-    grams = Records(doc=batch["doc"].to_numpy()[row], tag=batch["tag"].to_numpy()[row], start=start)
-    group = (hashes >> 1).view(np.int64)
-    return grams.replace(group=group, variant=gaps[:-1], length=gaps[1:], is_repeated=False, is_spare=False)
+    chunks, span = eight_bytes_at(text.values), q - _CHUNK + 1
+    at = _closed_syncmers(chunks, span)
+    row = np.searchsorted(text.bounds, at, "right") - 1
+    is_inside = at + q <= text.bounds[row + 1]
+    at, row = at[is_inside], row[is_inside]
+
+    grams = np.zeros(len(at), np.uint64)
+    for offset in [*range(0, q - _CHUNK, _CHUNK), q - _CHUNK]:
+        grams = mix(grams ^ chunks[at + offset])
+
+    # The later suffix is the farthest whose q-gram still overlaps, so a pass gains as much where samples are dense.
+    later = np.searchsorted(at, at + span, "right") - 1
+    before = np.maximum(np.append(-1, at)[:-1], text.bounds[row] - 1)
+    last_window = np.minimum(at, text.bounds[row + 1] - window)
+    closing = np.minimum(np.searchsorted(at[later[later[later]]] + q, last_window + window), len(at) - 1)
+    offsets = {
+        "start": at - text.bounds[row],
+        "gap": at - before,
+        "windows": np.maximum(last_window - before, 0),
+        "later": at[later] - at,
+        "closing": np.where(row[closing] == row, at[closing] - at, 0),
+    }
+    columns = {name: batch[name].take(row) for name in ADDRESS} | {name: np.int32(v) for name, v in offsets.items()}
+    return pa.record_batch(columns | {"bucket": grams.view(np.int64)})
 
 
 def _closed_syncmers(chunks: np.ndarray, span: int, block: int = 2**16) -> np.ndarray:
@@ -142,102 +165,3 @@ def _closed_syncmers(chunks: np.ndarray, span: int, block: int = 2**16) -> np.nd
             least, width = np.minimum(least[:-step], least[step:]), width + step
         found.append(origin + np.flatnonzero((least == hashes[: len(least)]) | (least == hashes[span - 1 :])))
     return np.concatenate(found)
-
-
-def _refine_buckets(suffixes: DataFrame, window: int, parts: int) -> DataFrame:
-    """Refine until every window is identified, and return the stretches that are identified along the way.
-
-    At level r a suffix's bucket stands for the bytes up to the end of the 2^r-th sampled q-gram from its start.
-    """
-    stretches = []
-    for level in count():
-        stretches.append(suffixes.mapInArrow(partial(_identified_stretches, window, level, parts), PACKETS))
-        refine = partial(_sort_by_later_bucket, window, level, parts)
-        suffixes = materialize(consult(suffixes, parts, refine, NAMING, PACKETS))
-        if suffixes.isEmpty():
-            return union_all(stretches)
-
-
-def _sort_by_later_bucket(window: int, level: int, parts: int, own: pa.Table) -> Enquiry:
-    suffixes = _still_needed(unpack(own, _SUFFIX), window, level + 1)
-    _, chain = _chains(suffixes, window)
-    here = np.arange(max(len(suffixes) - 2**level, 0))
-    later = here + 2**level
-    shared = (chain[here] == chain[later]) & (suffixes.bucket[here] != _ALONE) & (suffixes.bucket[later] != _ALONE)
-    here, later = here[shared], later[shared]
-    offsets, weights = suffixes.start[later] - suffixes.start[here], 1 + suffixes.is_twin[here]
-    keys = Records(left=suffixes.bucket[here], joint=offsets, right=suffixes.bucket[later], count=weights)
-
-    def update(names: np.ndarray, is_shared: np.ndarray) -> pa.Table:
-        bucket = np.full(len(suffixes), _ALONE)
-        bucket[here[is_shared]] = names[is_shared]
-        return pa.table(pack(_still_needed(suffixes.replace(bucket=bucket), window, level + 1), _SUFFIX, part_of(own)))
-
-    return ask_for_names(keys, level + 1, parts, update)
-
-
-def _chains(suffixes: Records, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lay the suffixes on one line, with more than a window between chains of consecutive ones: place and chain."""
-    opens = changes(suffixes.doc, suffixes.tag) | (np.diff(suffixes.start, prepend=0) != suffixes.before)
-    return np.cumsum(np.where(opens, 3 * window, suffixes.before), dtype=np.int64), np.cumsum(opens)
-
-
-def _window_runs(suffixes: Records, window: int) -> Records:
-    """The runs of windows that hold the same sampled q-grams, all of which are among the suffixes.
-
-    A run has its ``first`` and ``last`` suffix, and the ``lowest`` and ``highest`` start of a window relative to the
-    first. At its ``level``, the buckets of the first and of the ``closing`` suffix together cover all of the q-grams.
-    """
-    q = _gram_length(window)
-    place, chain = _chains(suffixes, window)
-    earliest = place - suffixes.before + 1
-    nearest = np.maximum(np.searchsorted(place, earliest + window - q, "right") - 1, np.arange(len(place)))
-    options = np.maximum(np.searchsorted(place, place + window - q, "right") - nearest, 0)
-    first, last = np.repeat(np.arange(len(place)), options), ranges(nearest, options)
-    lowest = np.maximum(earliest[first], place[last] + q - window) - place[first]
-    highest = np.minimum(place[first], place[last] + suffixes.after[last] - 1 + q - window) - place[first]
-    runs = Records(first=first, last=last, lowest=lowest, highest=highest)[lowest <= highest].replace(level=0)
-
-    apart = np.arange(len(runs))
-    while len(apart):
-        reach = 2 ** runs.level[apart] - 1
-        apart = apart[place[runs.first[apart] + reach] + q < place[runs.last[apart] - reach]]
-        runs.level[apart] += 1
-    padded = np.pad(chain, 1)
-    return runs.replace(
-        closing=runs.last - 2**runs.level + 1,
-        has_neighbors=(padded[runs.first] == chain[runs.first]) & (padded[runs.last + 2] == chain[runs.first]),
-    )
-
-
-def _still_needed(suffixes: Records, window: int, level: int) -> Records:
-    """The suffixes in and beside the runs of this level or above, unless a lone suffix shows a run to be unique."""
-    runs = _window_runs(suffixes, window)
-    runs = runs[(runs.level >= level) & (suffixes.bucket[runs.first] != _ALONE)]
-    runs = runs[suffixes.bucket[runs.closing] != _ALONE]
-    return suffixes[covered(runs.first - runs.has_neighbors, runs.last + 1 + runs.has_neighbors, len(suffixes))]
-
-
-def _identified_stretches(
-    window: int, level: int, parts: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The runs of one level as stretches. The q-grams on either side cover a run's ends, and so give its variant."""
-    for packet in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        suffixes = unpack(packet, _SUFFIX)
-        runs = _window_runs(suffixes, window)
-        is_shared = (suffixes.bucket[runs.first] != _ALONE) & (suffixes.bucket[runs.closing] != _ALONE)
-        runs = runs[(runs.level == level) & is_shared]
-        first, closing, last = suffixes[runs.first], suffixes[runs.closing], suffixes[runs.last]
-        core = first.bucket, closing.start - first.start, closing.bucket, level
-        sides = suffixes.gram[runs.first - runs.has_neighbors], suffixes.gram[runs.last + runs.has_neighbors]
-        start = first.start + runs.lowest
-        variant = np.where(runs.has_neighbors, mix(*sides, first.before, last.after, *core), mix(first.doc, start))
-        stretches = first.replace(
-            group=mix(*core).view(np.int64),
-            variant=variant.view(np.int64),
-            start=start,
-            length=runs.highest - runs.lowest + window,
-            is_repeated=first.is_twin,
-            is_spare=False,
-        )
-        yield deal_by_identity(stretches, parts)

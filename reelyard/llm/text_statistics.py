@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelyard.llm.columns import NOT_SPACE, bind, text_or_empty, words_of
+from reelyard.functions.columns import bind
+from reelyard.llm.columns import NOT_SPACE, text_or_empty, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
