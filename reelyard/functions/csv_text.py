@@ -1,4 +1,4 @@
-"""CSV files that arrive as the text of a column, where Spark's file reader cannot reach them.
+"""The CSV grammar of feed files, whether they arrive as the text of a column or line by line from disk.
 
 All repetition in the patterns is possessive, so matching takes linear time and constant stack on any text.
 """
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_UNCLOSED = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
 
 
 def split_records(content: Column | str) -> Column:
@@ -22,6 +23,12 @@ def first_record(content: Column | str) -> Column:
     return F.nullif(F.regexp_extract(content, _RECORD, 1), F.lit(""))
 
 
+def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
+    """Whether the line feed after this line lies inside a quoted field, and so does not end the record."""
+    from_field_start = F.concat(F.lit('"'), line) if begins_in_quotes else line
+    return F.when(line.contains('"'), from_field_start.rlike(_UNCLOSED)).otherwise(begins_in_quotes)
+
+
 def split_fields(record: Column | str) -> Column:
     """The fields of one record, still quoted."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",({_FIELD})"), 1)

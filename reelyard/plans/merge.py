@@ -1,6 +1,7 @@
 """Job: third-party feeds into the stored catalog."""
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from reelyard.plans.load import append_rows
 from reelyard.plans.workspace import Workspace
 from reelyard.reports.quality import count_rows
+from reelyard.schemas import OFFER_COLUMNS
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.csv_files import write_csv
 from reelyard.sources.deliveries import Deliveries
@@ -17,7 +19,7 @@ from reelyard.sources.genre_rules import GenreRules
 from reelyard.sources.scratch import materialize, scratch_scope
 from reelyard.sources.table_set import Snapshot
 from reelyard.sources.tables import save_table
-from reelyard.transforms import feed_files, feeds
+from reelyard.transforms import feed_files, feeds, matching
 from reelyard.transforms.loading import unstored_rows, unstored_titles
 
 log = logging.getLogger(__name__)
@@ -54,13 +56,14 @@ def merge_feed_files(
     """Add the titles of the feed files that the catalog lacks, with their offers and genres.
 
     All records are merged unless ``sample_sizes`` limits how many each layout's files contribute. The merged
-    titles file is written before the commit, so a rerun after a stop in between still produces both.
+    titles file is written before the commit, so a rerun after a stop in between still produces both. It is left
+    alone only if nothing is new and it is the output of a merge that was the last change to the catalog.
     """
     unrecognized_files = report_unrecognized(deliveries, workspace)
     stored = catalog.create()
     earlier = stored.table("titles")
     with scratch_scope(catalog.spark):
-        records = feeds.file_records(feed_files.scan_deliveries(deliveries))
+        records = feeds.file_records(feed_files.scan_records(deliveries.files, deliveries.records))
         if sample_sizes:
             records = feeds.sample(materialize(records), ["file_id"], ["record_no"], sample_sizes)
         adapted = materialize(feeds.adapt(records, rules))
@@ -69,19 +72,40 @@ def merge_feed_files(
         new_titles = additions["titles"] = materialize(additions["titles"])
 
         counts = count_rows({"usable": adapted, "unknown": unknown, "earlier": earlier, "new": new_titles})
-        if counts["new"] or not SharedPath(catalog.spark, workspace.cleaned_titles).exists():
+        last = stored.notes.get("merged_titles", {})
+        is_current = last.get("version") == stored.version and _signature(catalog, workspace, last["merge"]).exists()
+        if counts["new"] or not is_current:
+            last = {"merge": uuid.uuid4().hex}
             write_csv(feeds.merged_titles(earlier, new_titles), workspace.cleaned_titles)
-        rows_added = append_rows(catalog, stored, additions)
+            _signature(catalog, workspace, last["merge"]).publish_text("")
+        rows_added = append_rows(catalog, stored, additions, {"merged_titles": last | {"version": stored.version + 1}})
 
     known, total = counts["usable"] - counts["unknown"], counts["earlier"] + counts["new"]
     log.info("Dropped %d feed titles as known and added %d; the catalog now has %d", known, counts["new"], total)
     return Merge(unrecognized_files, known, rows_added, total)
 
 
+def link_feed_offers(catalog: Catalog, feed_titles: DataFrame) -> DataFrame:
+    """Add the offers that feeds give for stored titles, which a merge drops as known, and return the new ones."""
+    stored = catalog.create()
+    with scratch_scope(catalog.spark) as keep:
+        linked = feeds.feed_offers(matching.linked_platforms(feed_titles, stored.table("titles")))
+        offers = linked.select(*OFFER_COLUMNS, "feed_rows")
+        new_offers = keep(unstored_rows(materialize(offers), stored.table("platforms"), "platforms"))
+    append_rows(catalog, stored, {"platforms": new_offers})
+    return new_offers
+
+
+def _signature(catalog: Catalog, workspace: Workspace, merge_id: str) -> SharedPath:
+    """A file by which a merge knows its own titles file. Whoever else replaces that removes it."""
+    return SharedPath(catalog.spark, f"{workspace.cleaned_titles}/_merge-{merge_id}")
+
+
 def report_unrecognized(deliveries: Deliveries, workspace: Workspace) -> int:
     """Save the names and headers of the files that are in neither layout, and return their number."""
     path = workspace.report("unrecognized_feed_files")
-    count = save_table(feed_files.unrecognized_deliveries(deliveries), path).count()
+    files = feed_files.unrecognized(deliveries.files).select("file_id", "file_name", "header")
+    count = save_table(files, path).count()
     if count:
         log.warning("%d feed files have an unknown format and are skipped; see %s", count, path)
     return count

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.functions.platforms import file_platform
 from reelyard.operators.shaping import conform, union_all
 from reelyard.plans import merge
 from reelyard.queries.inputs import catalog_copy, genre_rules, workspace_at
 from reelyard.reports import genres
 from reelyard.schemas import GENRE_MAP, PLATFORMS
 from reelyard.sources.deliveries import Deliveries
+from reelyard.sources.scratch import materialize
+from reelyard.sources.table_set import Snapshot
 from reelyard.sources.tables import read_table
 from reelyard.transforms import feed_files, feeds, matching
+from reelyard.transforms.loading import unstored_titles
+from reelyard.vocabulary import UNKNOWN
 
 _ADAPTED = [
     "src_seq", "file_name", "imdb_id", "title", "content_type", "year", "imdb_rating", "votes", "runtime_min",
@@ -18,6 +23,7 @@ _ADAPTED = [
 ]
 _DERIVED = ["decade", "era", "is_recent", "vote_weighted_score", "popularity_tier", "runtime_category", "plot", "rank"]
 _FILE_KEY = ["feed", "file_name"]
+_LOAD_ORDER = ["is_listed", "feed", "src_seq"]
 
 
 def feed_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +76,15 @@ def genre_explode_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored titles together with the new feed titles, to preview a merge without changing the catalog."""
-    return feeds.merged_titles(read_table(spark, data_dir, "titles"), _new_titles(spark, data_dir))
+    """The stored titles together with the new feed rows, to preview a merge without changing the catalog.
+
+    A merge keeps one row per new id, which is flagged ``would_be_added``.
+    """
+    stored, new = read_table(spark, data_dir, "titles"), materialize(_in_load_order(_new_titles(spark, data_dir)))
+    added = unstored_titles(new, stored, _LOAD_ORDER)
+    skipped = new.join(added, ["feed", "src_seq"], "anti")
+    previews = {False: feeds.merged_titles(stored, skipped), True: feeds.merged_titles(added)}
+    return union_all(rows.withColumn("would_be_added", F.lit(flag)) for flag, rows in previews.items())
 
 
 def feed_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +110,8 @@ def unmapped_genre_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_fanout_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the new feed titles to all three stored tables, scored before listed, and list the rows added."""
-    new = _new_titles(spark, data_dir).withColumn("is_listed", F.col("feed") == feed_files.LISTED)
-    loaded = merge.load_feed_titles(catalog_copy(spark, data_dir, output_dir), new, ["is_listed", "feed", "src_seq"])
+    new = _in_load_order(_new_titles(spark, data_dir))
+    loaded = merge.load_feed_titles(catalog_copy(spark, data_dir, output_dir), new, _LOAD_ORDER)
     entries = {"titles": F.lit(None).cast("string"), "platforms": F.col("platform"), "genre_map": F.col("genre")}
     return union_all(
         rows.select(F.lit(name).alias("tbl"), "feed", "src_seq", entries[name].alias("entry"), "imdb_id", "title")
@@ -108,11 +121,34 @@ def feed_fanout_load(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def merge_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all delivered feed files into the stored catalog, and return the titles table afterwards."""
+    merged = _merge(spark, data_dir, output_dir, read_table(spark, data_dir, "feed_files"))
+    return merged.table("titles").drop("created_at")
+
+
+def merge_named_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, platform: str = "Netflix"
+) -> DataFrame:
+    """`merge_feed` with a platform named for the files whose names reveal none. Returns the platforms table."""
+    named = F.when(file_platform("file_name") == UNKNOWN, platform)
+    merged = _merge(spark, data_dir, output_dir, read_table(spark, data_dir, "feed_files").withColumn("platform", named))
+    return merged.table("platforms").drop("created_at")
+
+
+def link_feed_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give stored titles the platforms whose feeds list them, and return the offers that were added."""
+    adapted = feeds.adapt(_records(spark, data_dir), genre_rules(spark, data_dir))
+    return merge.link_feed_offers(catalog_copy(spark, data_dir, output_dir), adapted)
+
+
+def _merge(spark: SparkSession, data_dir: str, output_dir: str | None, files: DataFrame) -> Snapshot:
     workspace = workspace_at(spark, output_dir)
     catalog = catalog_copy(spark, data_dir, workspace.root)
-    deliveries = Deliveries(read_table(spark, data_dir, "feed_files"))
-    merge.merge_feed_files(catalog, deliveries, genre_rules(spark, data_dir), workspace)
-    return catalog.snapshot().table("titles").drop("created_at")
+    merge.merge_feed_files(catalog, Deliveries(files), genre_rules(spark, data_dir), workspace)
+    return catalog.snapshot()
+
+
+def _in_load_order(feed_titles: DataFrame) -> DataFrame:
+    return feed_titles.withColumn("is_listed", F.col("feed") == feed_files.LISTED)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,23 @@ FEED_GENRE_ROWS = f"""
     SELECT imdb_id, title, unnest(string_split(genres, '|')) AS genre, imdb_rating, year, content_type
     FROM ({_NEW_AS_STORED}) WHERE genres <> 'Unknown'"""
 
-TITLES_WITH_FEED = f"SELECT * EXCLUDE (created_at) FROM titles UNION ALL BY NAME {_NEW_AS_STORED}"
+TITLES_WITH_FEED = f"""
+    SELECT * EXCLUDE (created_at), NULL AS platform, NULL AS source, false AS would_be_added FROM titles
+    UNION ALL
+    SELECT {STORED_TITLE}, platform, source,
+           imdb_id NOT IN (SELECT imdb_id FROM titles)
+               AND row_number() OVER (PARTITION BY imdb_id ORDER BY feed DESC, src_seq) = 1
+    FROM ({_NEW})"""
+
+LINKED_FEED_OFFERS = f"""
+    WITH linked AS (
+        SELECT t.imdb_id, f.platform FROM ({FEED_ENRICH}) f JOIN titles t
+            ON f.content_type = t.content_type AND f.year = t.year AND lower(f.title) = lower({strip("t.title")})
+        WHERE f.platform <> 'Unknown' AND f.title <> '' QUALIFY count(*) OVER (PARTITION BY feed, src_seq) = 1)
+    SELECT imdb_id, title, content_type, platform, platform AS platform_group, 'flatrate' AS monetization,
+           NULL::VARCHAR AS presentation, imdb_rating, year, genre_primary, vote_weighted_score, is_recent,
+           count(*) AS feed_rows
+    FROM (FROM linked ANTI JOIN platforms USING (imdb_id, platform)) JOIN titles USING (imdb_id) GROUP BY ALL"""
 
 FEED_ROWS_ADDED = f"""
     WITH new AS ({FEED_NEW_TITLES})

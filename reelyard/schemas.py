@@ -153,5 +153,6 @@ TABLES = {
 }
 
 TITLE_COLUMNS = [name for name in TITLES.names if name != "created_at"]
+OFFER_COLUMNS = [name for name in PLATFORMS.names if name != "created_at"]
 RAW_TITLE_COLUMNS = [name for name in RAW_TITLES.names if name not in ("src_seq", "scraped_at")]
 RAW_OFFER_COLUMNS = [name for name in RAW_OFFERS.names if name not in ("src_seq", "fetched_at")]

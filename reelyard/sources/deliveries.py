@@ -1,73 +1,148 @@
-"""Feed files on disk."""
+"""Feed files on disk, of any size.
+
+A line feed ends a record only outside quotes, and whether a line begins inside quotes depends on all lines before it.
+So every split of a file is worked out for both cases. The splits' outcomes are then chained, which tells each split
+its real case and how many records precede it. No file is ever read by one task or held in one row.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelyard.functions.text import match_key
+from reelyard.functions.csv_text import ends_in_quotes
+from reelyard.operators.joins import balanced_join
 from reelyard.operators.shaping import no_rows
 from reelyard.schemas import FEED_FILES
-from reelyard.sources.csv_files import place_in_file
 from reelyard.sources.files import SharedPath
+from reelyard.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-MAX_WHOLE_FILE_BYTES = 128 * 2**20
+# Columns that hold a value for each case are arrays: first for beginning outside quotes, then for inside.
+_OUTSIDE, _INSIDE = _CASES = 0, 1
+_BYTE_ORDER_MARK_SIZE = 3
 
 
 @dataclass(frozen=True)
 class Deliveries:
     """Delivered files, with one row each in the shape of the feed_files table.
 
-    A file too large for a row is a table of its own instead: file_id, file_name, header, record_no and fields.
+    A non-null value in a further column ``platform`` replaces the platform that the file's name suggests. With
+    ``records`` (file_id, record_no, record), a file's ``content`` is its header alone.
     """
 
     files: DataFrame
-    large_files: Sequence[DataFrame] = ()
+    records: DataFrame | None = None
 
 
-def read_deliveries(
-    spark: SparkSession,
-    paths: Sequence[str],
-    *,
-    multi_line: bool = True,
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
-) -> Deliveries:
+def read_deliveries(spark: SparkSession, paths: Sequence[str], platform: Column | str | None = None) -> Deliveries:
     """The given files and the files of the given folders. A missing path is reported and skipped.
 
-    ``file_id`` is a hash of the file's path, so a file keeps its id whatever is delivered along with it. Turn off
-    ``multi_line`` if no field holds a line break; a large file is then split among tasks.
+    ``file_id`` is a hash of a file's base name and content, so it depends neither on the folder nor on what else is
+    delivered. ``platform`` names the platform of all files, or is an expression over ``file_name`` that does.
     """
-    found = [path for path in paths if SharedPath(spark, path).exists()]
+    found = [path for path in dict.fromkeys(paths) if SharedPath(spark, path).exists()]
     for path in sorted(set(paths) - set(found)):
         log.warning("Feed %s does not exist; nothing is loaded from it", path)
     if not found:
         return Deliveries(no_rows(spark, FEED_FILES))
 
-    listed = spark.read.format("binaryFile").load(found)
-    about = [F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"), F.col("path").alias("file_name")]
-    is_large = F.col("length") > max_whole_file_bytes
-    whole = listed.where(~is_large).select(
-        *about,
-        F.col("modificationTime").alias("sent_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    with scratch_scope(spark) as keep:
+        lines = materialize(_read_lines(spark, found))
+        splits = materialize(_chain_splits(lines))
+        files = materialize(_identify_files(splits))
+        records = keep(_assemble_records(lines, materialize(splits.join(files, "path"))))
+        headers = records.where("record_no = 0").select("file_id", F.col("record").alias("content"))
+        files = keep(files.join(headers, "file_id", "left").select(*FEED_FILES.names))
+    return Deliveries(files.withColumn("platform", F.lit(platform).cast("string")), records.where("record_no > 0"))
+
+
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Per line and case of its split: where it ``begins`` and ``ends``, and how many ``records`` have started by then."""
+    line = F.make_valid_utf8("value")
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.monotonically_increasing_id().alias("place"),
+        (F.octet_length("value") + 1).alias("bytes"),
+        line.alias("line"),
+        F.array(*[ends_in_quotes(line, begins_in_quotes=case == _INSIDE).cast("int") for case in _CASES]).alias("ends"),
+    )
+    in_split = Window.partitionBy("path", "split").orderBy("place")
+    starts = [F.count_if((F.col("begins")[case] == _OUTSIDE) & ~_is_blank()).over(in_split) for case in _CASES]
+    return _follow_quotes(lines, in_split).withColumn("records", F.array(*starts))
+
+
+def _is_blank() -> Column:
+    return F.col("line").isin("", "\r")
+
+
+def _follow_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Given where each piece of text ``ends`` by its own case, tell where it begins and ends by that of the first.
+
+    A piece either ends alike in both cases, or keeps the case, or flips it.
+    """
+    outside, inside = (F.col("ends")[case] for case in _CASES)
+    settled = F.last(F.when(outside == inside, outside + F.col("flips")), ignorenulls=True).over(in_order)
+    return (
+        pieces.withColumn("flips", F.count_if(outside > inside).over(in_order))
+        .withColumn("ends", F.array(*[(F.coalesce(settled, F.lit(case)) + F.col("flips")) % 2 for case in _CASES]))
+        .withColumn("begins", F.coalesce(F.lag("ends").over(in_order), F.lit(list(_CASES))))
+        .drop("flips")
+    )
+
+
+def _chain_splits(lines: DataFrame) -> DataFrame:
+    """Per split: its real ``case``, and the number of records that start before it."""
+    splits = lines.groupBy("path", "split", "size", "modified_at").agg(
+        *[F.array(*[F.max_by(F.col(name)[case], "place") for case in _CASES]).alias(name) for name in ("ends", "records")],
+        F.max("place").alias("last_place"),
+        F.sum("bytes").alias("bytes"),
+        F.bit_xor(F.xxhash64("line")).alias("digest"),
+    )
+    in_file, records = Window.partitionBy("path").orderBy("split"), F.col("records")[F.col("case")]
+    splits = _follow_quotes(splits, in_file).withColumn("case", F.col("begins")[_OUTSIDE])
+    return splits.withColumn("records_before", F.sum(records).over(in_file) - records).drop("begins", "ends", "records")
+
+
+def _identify_files(splits: DataFrame) -> DataFrame:
+    files = splits.groupBy("path", "size", "modified_at").agg(
+        F.sum("bytes").alias("bytes"), F.bit_xor("digest").alias("digest"), F.max("split").alias("last_split")
+    )
+    # Files that agree in all of this are alike, so it does not matter which gets which number.
+    identity = [F.substring_index("path", "/", -1), "size", "digest"]
+    copy_no = F.row_number().over(Window.partitionBy(*identity).orderBy("path"))
+    lacks_line_feed = (F.col("size") + 1 - F.col("bytes")).isin(0, _BYTE_ORDER_MARK_SIZE)
+    return files.select(
+        "path",
+        F.shiftrightunsigned(F.xxhash64(*identity, copy_no), 1).alias("file_id"),
+        F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("modified_at").alias("sent_at"),
+        F.when(lacks_line_feed, F.col("last_split")).alias("unended_split"),
+    )
+
+
+def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """``file_id, record_no, record``, where the header is number 0. Only records of several lines are shuffled."""
+    facts = splits.select("path", "split", "file_id", "case", "records_before", "last_place", "unended_split")
+    begins, ends, records = (F.col(name)[F.col("case")] for name in ("begins", "ends", "records"))
+    is_unended = (F.col("split") == F.col("unended_split")) & (F.col("place") == F.col("last_place"))
+    text = (
+        F.when(is_unended, F.col("line"))
+        .when(ends == _INSIDE, F.concat("line", F.lit("\n")))
+        .otherwise(F.regexp_replace("line", r"\r\z", ""))
     )
-    large = listed.where(is_large).select(*about).collect()
-    return Deliveries(whole, [_scan_large_file(spark, file, multi_line) for file in large])
-
-
-def _scan_large_file(spark: SparkSession, file: Row, multi_line: bool) -> DataFrame:
-    # The header is read as data, because Spark would rename columns whose names repeat.
-    dialect = {"escape": '"', "multiLine": multi_line}
-    with_header = spark.read.csv(file.file_name, **dialect)
-    rows = spark.read.csv(file.file_name, with_header.schema, header=True, **dialect)
-    return rows.select(
-        F.lit(file.file_id).alias("file_id"),
-        F.lit(file.file_name).alias("file_name"),
-        F.array(*[match_key(F.lit(name or "")) for name in with_header.first()]).alias("header"),
-        place_in_file().alias("record_no"),
-        F.array(*rows.columns).alias("fields"),
+    pieces = (
+        balanced_join(lines, facts, ["path", "split"], skewed="neither")
+        .where((begins == _INSIDE) | ~_is_blank())
+        .withColumns({"record_no": F.col("records_before") + records - 1, "record": text})
     )
+    is_whole = (begins == _OUTSIDE) & (ends == _OUTSIDE)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "record")))["record"], "")
+    continued = pieces.where(~is_whole).groupBy("file_id", "record_no").agg(joined.alias("record"))
+    return pieces.where(is_whole).select(*continued.columns).unionByName(continued)

@@ -7,9 +7,7 @@ from reelyard.functions.columns import evaluated_once
 from reelyard.functions.csv_text import first_record, split_fields, split_records, unquote
 from reelyard.functions.platforms import file_platform
 from reelyard.functions.text import match_key, missing_to_null
-from reelyard.operators.shaping import union_all
-from reelyard.operators.sizing import fill_cores
-from reelyard.sources.deliveries import Deliveries
+from reelyard.operators.sizing import fill_cores, with_known_size
 
 SCORED = "scored"
 LISTED = "listed"
@@ -30,9 +28,17 @@ FIELD_NAMES = {
 
 
 def dispatch(files: DataFrame) -> DataFrame:
-    """Add each file's ``platform``, told from its name, and its ``header`` and the ``format`` that implies."""
+    """Add each file's ``header``, the ``format`` that implies, and unless one is named, the ``platform`` in its name."""
     names = F.transform(split_fields(first_record("content")), lambda name: match_key(unquote(name)))
-    return _describe(files.withColumn("header", F.coalesce(names, F.array())))
+    named = ["platform"] if "platform" in files.columns else []
+    layout = (
+        F.when(F.array_contains("header", "imdb_score"), SCORED)
+        .when(F.array_contains("header", "listed_in"), LISTED)
+        .otherwise(UNRECOGNIZED)
+    )
+    return files.withColumn("header", F.coalesce(names, F.array())).withColumns(
+        {"platform": F.coalesce(*named, file_platform("file_name")), "format": layout}
+    )
 
 
 def unrecognized(files: DataFrame) -> DataFrame:
@@ -40,53 +46,26 @@ def unrecognized(files: DataFrame) -> DataFrame:
     return dispatch(files).where(F.col("format") == UNRECOGNIZED)
 
 
-def scan_records(files: DataFrame) -> DataFrame:
-    """One row of text fields per record of each recognized file, beside the file's other columns."""
-    about_file = [*(name for name in files.columns if name != "content"), "platform", "format"]
-    records = F.when(F.col("format") != UNRECOGNIZED, split_records("content"))
-    lines = (
-        dispatch(files)
-        .withColumn("places", _field_places())
-        .select(*about_file, "places", F.posexplode(records).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-    )
+def scan_records(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """One row of text fields per record of each recognized file, beside the file's other columns.
+
+    The records are split from the files' content, unless they are given as in `deliveries.Deliveries`.
+    """
+    about_file = [*(name for name in files.columns if name not in ("content", "platform")), "platform", "format"]
+    described, is_recognized = dispatch(files).withColumn("places", _field_places()), F.col("format") != UNRECOGNIZED
+    if records is None:
+        numbered = F.posexplode(F.when(is_recognized, split_records("content"))).alias("record_no", "record")
+        lines = fill_cores(described.select(*about_file, "places", numbered).where(F.col("record_no") > 0))
+    else:
+        layouts = with_known_size(described.where(is_recognized).select(*about_file, "places"))
+        lines = balanced_join(records, layouts, ["file_id"])
     return (
-        fill_cores(lines)
-        .withColumn("fields", evaluated_once(split_fields("record")))
-        .withColumn("values", evaluated_once(F.transform(_placed_fields(), unquote)))
+        lines.withColumn("fields", evaluated_once(split_fields("record")))
+        .withColumn("values", evaluated_once(F.transform("places", lambda index: unquote(F.get("fields", index)))))
         .select(*about_file, "record_no", *_named_values())
     )
 
 
-def scan_deliveries(deliveries: Deliveries) -> DataFrame:
-    """`scan_records` for files of any size. In a large file ``record_no`` rises with gaps."""
-    large = [
-        _describe(rows)
-        .where(F.col("format") != UNRECOGNIZED)
-        .withColumn("places", _field_places())
-        .withColumn("values", evaluated_once(_placed_fields()))
-        .select("file_id", "file_name", "platform", "format", "record_no", *_named_values())
-        for rows in deliveries.large_files
-    ]
-    return union_all([scan_records(deliveries.files), *large])
-
-
-def unrecognized_deliveries(deliveries: Deliveries) -> DataFrame:
-    """The id, name and header of each file that is in neither layout."""
-    large = [_describe(rows.limit(1)) for rows in deliveries.large_files]
-    described = union_all([dispatch(deliveries.files), *large])
-    return described.where(F.col("format") == UNRECOGNIZED).select("file_id", "file_name", "header")
-
-
-def _describe(files: DataFrame) -> DataFrame:
-    layout = (
-        F.when(F.array_contains("header", "imdb_score"), SCORED)
-        .when(F.array_contains("header", "listed_in"), LISTED)
-        .otherwise(UNRECOGNIZED)
-    )
-    return files.withColumns({"platform": file_platform("file_name"), "format": layout})
-
-
 def _field_places() -> Column:
     """For each of the `FIELD_NAMES`, its index in the file's header, or a negative or null one if it is absent."""
 
@@ -97,9 +76,5 @@ def _field_places() -> Column:
     return F.array(*[place(*names) for names in FIELD_NAMES.values()])
 
 
-def _placed_fields() -> Column:
-    return F.transform("places", lambda index: F.get("fields", index))
-
-
 def _named_values() -> list[Column]:
     return [missing_to_null(F.col("values")[index]).alias(name) for index, name in enumerate(FIELD_NAMES)]

@@ -132,9 +132,9 @@ def drop_known_titles(feed_titles: DataFrame, stored_titles: DataFrame) -> DataF
     return balanced_join(keyed, known, ["title_key"], "anti").drop("title_key")
 
 
-def merged_titles(stored_titles: DataFrame, feed_titles: DataFrame) -> DataFrame:
-    """Both kinds of title in the stored types. ``platform`` and ``source`` are null for the stored ones."""
-    return union_all(conform(rows, _MERGED_TITLES) for rows in (stored_titles, feed_titles))
+def merged_titles(*titles: DataFrame) -> DataFrame:
+    """Stored and feed titles in the stored types. ``platform`` and ``source`` are null for the stored ones."""
+    return union_all(conform(rows, _MERGED_TITLES) for rows in titles)
 
 
 def feed_offers(feed_titles: DataFrame) -> DataFrame:

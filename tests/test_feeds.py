@@ -1,5 +1,6 @@
 """Reading, sampling, matching and merging third-party feeds."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -12,7 +13,7 @@ from reelyard.queries.sql_terms import STORED_TITLE
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.csv_files import scan_csv
 from reelyard.sources.deliveries import Deliveries, read_deliveries
-from reelyard.transforms import feeds
+from reelyard.transforms import feed_files, feeds
 from tests import brute_force
 from tests.support import (
     arrow_table,
@@ -20,6 +21,7 @@ from tests.support import (
     read_rows,
     rows_of,
     run_sql,
+    settings,
     table,
     tuples,
     write_tables,
@@ -94,6 +96,15 @@ def test_merging_files_equals_merging_their_records(spark, data_dir):
     assert expected.num_rows > len(read_rows(data_dir, "titles"))
     assert_same_rows(queries.merge_feed(spark, data_dir), expected)
 
+    unnamed = {str(file["file_id"]) for file in deliveries(data_dir) if file["platform"] == "Unknown"}
+    for record in (*split["scored"], *split["listed"]):
+        record["file_name"] += "netflix" * (record["file_name"].partition("/")[0] in unnamed)
+    tables = {f"feed_{layout}": arrow_table(f"feed_{layout}", rows) for layout, rows in split.items()}
+    offers = f"""
+        SELECT * EXCLUDE (created_at) FROM platforms
+        UNION ALL SELECT * FROM ({feeds_sql.FEED_OFFERS}) ANTI JOIN platforms USING (imdb_id, platform)"""
+    assert_same_rows(queries.merge_named_feed(spark, data_dir), run_sql(offers, data_dir, **tables))
+
 
 def test_near_matches_equal_comparing_everything(spark, data_dir):
     stored = defaultdict(list)
@@ -153,18 +164,13 @@ def catalog(spark, tmp_path, workspace):
     return Catalog.copy_of(spark, write_tables(tmp_path / "stored", titles=stored), workspace.catalog)
 
 
-@pytest.mark.parametrize(
-    "options",
-    [{}, {"max_whole_file_bytes": 0}, {"max_whole_file_bytes": 70, "multi_line": False}],
-    ids=["whole", "large", "mixed"],
-)
-def test_files_on_disk_are_merged_once(spark, catalog, rules, workspace, tmp_path, caplog, options):
+def test_files_on_disk_are_merged_once(spark, catalog, rules, workspace, tmp_path, caplog):
     scored = "\N{ZERO WIDTH NO-BREAK SPACE}ID,Title, IMDB_Score ,genres,title\n"
     scored += "1, ALPHA ,9,\n2,Beta,6.65,\"['Epic', 'Crime']\"\n3,Dull,4,\n"
     write_text(tmp_path / "feeds/my netflix.csv", scored)
     write_text(tmp_path / "feeds/partner.csv", "show_id,title,type,listed_in\r\ns1,Gämma,TV Show,Reality\r\n")
     write_text(tmp_path / "feeds/prices.csv", "name,price\nTea,3\n")
-    files = read_deliveries(spark, [str(tmp_path / "feeds"), str(tmp_path / "absent.csv")], **options)
+    files = read_deliveries(spark, [str(tmp_path / "feeds"), str(tmp_path / "absent.csv")])
 
     first = merge_feed_files(catalog, files, rules, workspace)
     again = merge_feed_files(catalog, files, rules, workspace)
@@ -184,6 +190,45 @@ def test_files_on_disk_are_merged_once(spark, catalog, rules, workspace, tmp_pat
     ]
 
 
+def test_files_on_disk_give_the_same_records_however_they_are_split_and_wherever_they_lie(spark, awkward_dir, tmp_path):
+    # Made-up files with mixed line ends, line breaks in quotes, missing ids, and random runs of CSV punctuation.
+    rng, header = random.Random(0), "show_id,title,listed_in"
+    contents = [file["content"] for file in read_rows(awkward_dir, "feed_files") if file["content"]]
+    contents += [f"{header}\r\ns1,A,Drama\ns2,B,Drama\n,C,Drama\n", 'title,listed_in,show_id\n"A\r\nB",x,s1\r\nC,y,s2\r\n']
+    contents += [f'\ufeff\r\n{header}\n1,"{"long\n\n" * 400}",x\n2,last,"open\n', f"\ufeff{header}\n1,cut,x\r"]
+    contents += [f"{header}\n" + "".join(rng.choices(['"', ",", "\n", "\r\n", "\r", "é"], k=900)) for _ in range(6)]
+    in_rows = table(spark, "feed_files", [{"file_name": f"{n}.csv", "content": text} for n, text in enumerate(contents)])
+    columns = [F.substring_index("file_name", "/", -1), "record_no", "format", *feed_files.FIELD_NAMES]
+    expected, file_ids = tuples(feed_files.scan_records(in_rows), *columns), []
+
+    for folder, split_bytes in (("here", "128m"), ("else where", str(max(sum(map(len, contents)) // 40, 300)))):
+        for number, text in enumerate(contents):
+            write_text(tmp_path / folder / f"{number}.csv", text)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            read = read_deliveries(spark, [str(tmp_path / folder)])
+        assert tuples(feed_files.scan_records(read.files, read.records), *columns) == expected
+        file_ids.append(dict(tuples(read.files, "file_id", columns[0])))
+
+    assert file_ids[0] == file_ids[1] and len(file_ids[0]) == len(contents)
+
+
+def test_the_caller_can_name_the_platform_of_a_file(spark, catalog, rules, workspace, tmp_path):
+    path = write_text(tmp_path / "titles.csv", "show_id,title,listed_in\ns1,Beta,Drama\n")
+
+    merge_feed_files(catalog, read_deliveries(spark, [path], platform="MUBI"), rules, workspace)
+
+    assert tuples(catalog.snapshot().table("platforms"), "imdb_id", "platform") == [("KGL_s1", "MUBI")]
+
+
+def test_a_merge_without_new_titles_replaces_a_titles_file_that_is_not_its_own(spark, catalog, rules, workspace):
+    write_text(workspace.cleaned_titles, "title\nLeft by the cleaning job\n")
+    files = table(spark, "feed_files", [{"file_name": "hulu.csv", "content": "title,listed_in\nAlpha,Drama"}])
+
+    merge_feed_files(catalog, Deliveries(files), rules, workspace)
+
+    assert tuples(scan_csv(spark, [workspace.cleaned_titles]), "title", "platform", "source") == [("Alpha", None, None)]
+
+
 def test_a_merge_can_be_limited_to_a_sample_of_each_file(spark, catalog, rules, workspace):
     content = "title,listed_in\n" + "".join(f"Title {number},Drama\n" for number in range(30))
     files = table(spark, "feed_files", [{"file_name": "hulu.csv", "content": content}])
