@@ -4,18 +4,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from reelyard.schemas import BIGINT, CATALOG_TABLES, PLATFORMS, RATING, STRING, struct_of
+from reelyard.schemas import CATALOG_TABLES, INT, PLATFORMS, RATING, STRING, struct_of
 from reelyard.sources.files import SharedPath
+from reelyard.sources.sql_names import is_within_reach, show_in_database, show_in_session
 from reelyard.sources.table_set import Snapshot, TableSet
 from reelyard.sources.tables import has_table, table_path
+from reelyard.vocabulary import CONTENT_TYPES, PLATFORM_GROUPS
 
 SIDE_TABLES = {
     "orphan_offers": PLATFORMS,
     "title_ratings": struct_of(
-        imdb_id=STRING, title=STRING, content_type=STRING, imdb_rating=RATING, votes=BIGINT, action=STRING
+        imdb_id=STRING, title=STRING, content_type=STRING, imdb_rating=RATING, votes=INT, action=STRING
     ),
 }
 
+# A file holds one content type or one major platform group, so a filter on these skips the others by their footers.
+_BY_TYPE = f"array_position(array{CONTENT_TYPES}, content_type)"
+_PARTITIONS = {
+    "titles": _BY_TYPE,
+    "platforms": f"array_position(array{PLATFORM_GROUPS}, platform_group)",
+    "genre_map": _BY_TYPE,
+}
+
 # Holds the root of the catalog that the session's temporary views show.
 _SESSION_CATALOG_SETTING = "reelyard.sessionCatalog"
 
@@ -24,11 +34,11 @@ class Catalog(TableSet):
     """The catalog stored under ``root``.
 
     SQL reaches its tables through a database, if it was created with one, or through `use_in_session`.
-    Both sets of names move on with every commit.
+    Either set of names moves on with every commit, all three at once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, {**CATALOG_TABLES, **SIDE_TABLES})
+        super().__init__(spark, root, {**CATALOG_TABLES, **SIDE_TABLES}, _PARTITIONS)
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, root: str) -> "Catalog":
@@ -48,10 +58,20 @@ class Catalog(TableSet):
         return catalog
 
     def create(self, database: str | None = None) -> Snapshot:
-        """Create whichever of the three tables are absent, and the database if one is named."""
+        """Create whichever of the three tables are absent, and the database if one is named.
+
+        A database needs all files on one file system, so tables that were adopted from another are copied then.
+        """
         current = self.snapshot()
+        known = current.notes.get("database")
+        if database and known and database != known:
+            raise ValueError(f"The catalog at {self.root} belongs to the database {known}")
+        notes = {"database": database} if database and not known else {}
+        remote = [name for name, folders in current.folders.items() if not all(is_within_reach(self, f) for f in folders)]
+        if notes and remote:
+            self.commit(current, replace={name: current.table(name) for name in remote})
+            current = self.snapshot()
         absent = {name: [] for name in CATALOG_TABLES if name not in current.folders}
-        notes = {"database": database} if database and database != current.notes.get("database") else {}
         return self._publish(current, absent, notes) if absent or notes else self._show(current)
 
     def use_in_session(self, snapshot: Snapshot | None = None) -> None:
@@ -64,22 +84,7 @@ class Catalog(TableSet):
 
     def _show(self, snapshot: Snapshot) -> Snapshot:
         if "database" in snapshot.notes:
-            self._show_in_database(snapshot, snapshot.notes["database"])
+            show_in_database(snapshot, snapshot.notes["database"])
         if self.spark.conf.get(_SESSION_CATALOG_SETTING, None) == self.root:
-            self._show_in_session(snapshot)
+            show_in_session(snapshot)
         return snapshot
-
-    def _show_in_session(self, snapshot: Snapshot) -> None:
-        for name in CATALOG_TABLES:
-            snapshot.table(name).createOrReplaceTempView(name)
-
-    def _show_in_database(self, snapshot: Snapshot, database: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.locate('_database')}'")
-        for name, schema in CATALOG_TABLES.items():
-            typed = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-            scans = [
-                f"SELECT {', '.join(schema.names)} FROM parquet.`{self.locate(folder)}`"
-                for folder in snapshot.folders.get(name, [])
-            ]
-            rows = " UNION ALL ".join(scans or [f"SELECT {typed} LIMIT 0"])
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {rows}")

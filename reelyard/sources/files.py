@@ -44,13 +44,20 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(self.qualified())
+        draft.rename_to(self)
+
+    def rename_to(self, target: "SharedPath") -> None:
+        """Fails if the target exists already."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target.qualified())
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
 
     def make_temporary_folder(self, label: str) -> "TemporaryFolder":
         """Create a uniquely named folder in this one."""
         folder = self._child_of(self._path, f"{label}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(folder._path)
+        folder.make_folder()
         return TemporaryFolder(folder)
 
     def _child_of(self, parent, name: str) -> "SharedPath":

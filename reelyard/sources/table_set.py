@@ -1,30 +1,43 @@
 """Parquet tables that change together or not at all.
 
-Plain Parquet has no transactions. So data is only ever written to new folders, and a small numbered JSON
-file, created last, lists the folders that make up each table. A job that stops earlier leaves the previous
-list in force; an append costs only the new rows; and no folder is ever changed or removed.
+Plain Parquet has no transactions. So data is only ever written to new folders, one per partition that has rows, and
+a small numbered JSON file, created last, lists the folders that make up each table. A job that stops earlier leaves
+the previous list in force; an append costs only the new rows; and no listed folder is ever changed or removed.
 """
 
 import json
 import posixpath
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelyard.concurrency import run_together
 from reelyard.operators.shaping import conform, no_rows
-from reelyard.sources.files import SharedPath
+from reelyard.sources.files import SharedPath, TemporaryFolder
+
+PART = "part"
+# A folder's tier counts the compactions that its rows have been through.
+_OWN_FOLDER = re.compile(rf"\w+/(?P<tier>\d+)-\w+/{PART}=(?P<part>-?\d+)")
 
 
 class ConcurrentCommit(RuntimeError):
     """Another writer changed the tables after the snapshot was taken. Running the job again is safe."""
 
 
+def tier_and_part(folder: str) -> tuple[int, int] | tuple[None, None]:
+    """Both are None for a folder that was adopted from elsewhere."""
+    match = _OWN_FOLDER.fullmatch(folder)
+    return (int(match["tier"]), int(match["part"])) if match else (None, None)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One committed state of a `TableSet`. Version 0 is the state before the first commit."""
@@ -39,18 +52,28 @@ class Snapshot:
 
 
 class TableSet:
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, T.StructType]):
+    """``partitions`` holds, for the tables that have any, the SQL expression that numbers a row's partition.
+
+    With ``gather``, rows are shuffled to their partitions before a write, which avoids many small files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, T.StructType],
+        partitions: Mapping[str, str] | None = None,
+        gather: bool = False,
+    ):
         self.spark = spark
         self.root = SharedPath(spark, root).qualified()
         self.schemas = schemas
+        self.partitions = dict.fromkeys(schemas, "0") | dict(partitions or {})
+        self._gather = gather
 
-    def snapshot(self) -> Snapshot:
-        """The latest committed state. Later commits do not affect it."""
-        # Versions have no gaps, so the latest is found without listing what may be years of commits.
-        beyond = 1
-        while self._commit_file(beyond).exists():
-            beyond *= 2
-        version = bisect_left(range(1, beyond), True, key=lambda number: not self._commit_file(number).exists())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The given committed state, or the latest. Later commits do not affect it."""
+        version = self._latest_version() if version is None else version
         return Snapshot(self, **json.loads(self._commit_file(version).read_text())) if version else Snapshot(self)
 
     def commit(
@@ -65,8 +88,27 @@ class TableSet:
         changes = {**(append or {}), **(replace or {})}
         written = run_together(self.spark, {name: partial(self._write, name, rows) for name, rows in changes.items()})
         kept = {name: base.folders.get(name, []) for name in append or {}}
-        self._publish(base, {name: [*kept.get(name, []), folder] for name, folder in written.items()}, notes or {})
-        return {name: self.read_folders(name, [folder]) for name, folder in written.items()}
+        self._publish(base, {name: kept.get(name, []) + folders for name, folders in written.items()}, notes or {})
+        return {name: self.read_folders(name, folders) for name, folders in written.items()}
+
+    def compact(self, fan_in: int, tidy: Callable[[str, DataFrame, Collection[int]], DataFrame] | None = None) -> None:
+        """Wherever a partition has ``fan_in`` folders of one tier, merge them into one of the next.
+
+        So a row is rewritten only logarithmically often, and never once its partition has stopped growing. ``tidy``
+        gets a table's name, the rows to merge and the partitions that they make up entirely, and may drop rows.
+        """
+        if fan_in < 2:
+            raise ValueError("It takes at least two folders to merge")
+        current = self.snapshot()
+        for name in current.folders:
+            while full := _full_tiers(current.folders[name], fan_in):
+                merged = [folder for folder in current.folders[name] if tier_and_part(folder) in full]
+                kept = [folder for folder in current.folders[name] if tier_and_part(folder) not in full]
+                rows = self.read_folders(name, merged)
+                if tidy:
+                    rows = tidy(name, rows, {part for _, part in full} - {tier_and_part(other)[1] for other in kept})
+                written = self._write(name, rows, tier=min(full)[0] + 1)
+                current = self._publish(current, {name: kept + written}, current.notes)
 
     def read_folders(self, name: str, folders: list[str]) -> DataFrame:
         if not folders:
@@ -80,20 +122,34 @@ class TableSet:
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and stopped jobs, which may be removed once no job is using them."""
         in_use = {folder for folders in self.snapshot().folders.values() for folder in folders}
-        present = [
-            f"{name}/{child}"
-            for name in self.schemas
-            for child in SharedPath(self.spark, self.locate(name)).child_names()
-        ]
-        return sorted(self.locate(folder) for folder in present if folder not in in_use)
+        partly_in_use, unused = set(map(posixpath.dirname, in_use)), []
+        for write in (child for name in self.schemas for child in self._children(name)):
+            unused += set(self._children(write, f"{PART}=")) - in_use if write in partly_in_use else [write]
+        return sorted(map(self.locate, unused))
+
+    def _children(self, folder: str, prefix: str = "") -> list[str]:
+        names = SharedPath(self.spark, self.locate(folder)).child_names()
+        return sorted(f"{folder}/{name}" for name in names if name.startswith(prefix))
+
+    def _latest_version(self) -> int:
+        # Versions have no gaps, so the latest is found without listing what may be years of commits.
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._commit_file(number).exists())
 
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json")
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        conform(rows, self.schemas[name]).write.parquet(self.locate(folder))
-        return folder
+    def _write(self, name: str, rows: DataFrame, tier: int = 0) -> list[str]:
+        folder = f"{name}/{tier}-{uuid.uuid4().hex[-12:]}"
+        rows = conform(rows, self.schemas[name]).withColumn(PART, F.zeroifnull(F.expr(self.partitions[name])))
+        rows = rows.hint("rebalance", PART) if self._gather else rows
+        rows.write.parquet(self.locate(folder), partitionBy=PART)
+        written = self._children(folder, f"{PART}=")
+        if not written:
+            TemporaryFolder(SharedPath(self.spark, self.locate(folder))).remove()
+        return written
 
     def _publish(self, base: Snapshot, folders: Mapping[str, list[str]], notes: Mapping[str, object]) -> Snapshot:
         state = {"version": base.version + 1, "folders": {**base.folders, **folders}, "notes": {**base.notes, **notes}}
@@ -102,3 +158,10 @@ class TableSet:
         except FileExistsError as error:
             raise ConcurrentCommit(f"{self.root} has changed since version {base.version}") from error
         return Snapshot(self, **state)
+
+
+def _full_tiers(folders: list[str], fan_in: int) -> set[tuple[int, int]]:
+    """The lowest tier that is full anywhere, paired with each partition where it is."""
+    sizes = Counter(map(tier_and_part, folders))
+    full = sorted(place for place, size in sizes.items() if size >= fan_in and None not in place)
+    return {(tier, part) for tier, part in full if tier == full[0][0]}

@@ -9,7 +9,7 @@ from reelyard.operators.joins import balanced_join
 from reelyard.operators.shaping import union_all
 from reelyard.schemas import BIGINT, DOUBLE, FEED_FILES, INT, STRING, TIMESTAMP, struct_of
 from reelyard.sources.scratch import materialize
-from reelyard.streaming.incremental import IncrementalJob, State, Table
+from reelyard.streaming.incremental import IncrementalJob, State, Table, hash_bucket
 from reelyard.transforms import feed_files, feeds
 
 # A file is its name and the SHA-256 digest of its content, which is null for null content.
@@ -52,7 +52,7 @@ class FeedIntake(IncrementalJob):
     """
 
     TABLES = {
-        "ledger": Table(_LEDGER, key=tuple(_FILE_KEY)),
+        "ledger": Table(_LEDGER, tuple(_FILE_KEY), hash_bucket(*_FILE_KEY)),
         "staged_records": Table(_STAGED_RECORD),
         "unrecognized_files": Table(FEED_FILES),
     }

@@ -1,15 +1,16 @@
 """What the streaming jobs share: result tables that take each micro-batch exactly once.
 
 No row may be too late for these jobs, so nothing is ever dropped by a watermark. What a job must remember
-lives in its tables rather than in executor memory, and a batch writes only the rows that it changes.
+lives in its tables rather than in executor memory. These are partitioned by day or by a hash of their key: a batch
+writes only the rows that it changes, and reads and compacts only the partitions that it touches.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,25 +20,37 @@ from reelyard.operators.joins import balanced_join
 from reelyard.operators.shaping import conform, no_rows
 from reelyard.schemas import BIGINT, BOOLEAN, struct_of
 from reelyard.sources.scratch import scratch_scope
-from reelyard.sources.table_set import Snapshot, TableSet
+from reelyard.sources.table_set import Snapshot, TableSet, tier_and_part
 
 DELETED = "_deleted"
 _BATCH = "_batch"
+# Bounds the default number of buckets, and with it the list of folders that every commit writes.
+_MAX_DEFAULT_BUCKETS = 1_024
+
+
+def hash_bucket(*columns: str) -> str:
+    """A `Table.partition` that spreads rows over the job's buckets."""
+    return f"pmod(xxhash64({', '.join(columns)}), {{buckets}})"
 
 
 @dataclass(frozen=True)
 class Table:
-    """With a key, a new row replaces the earlier one, or removes it if `DELETED` is true. Without, rows add up."""
+    """With a key, a new row replaces the earlier one, or removes it if `DELETED` is true. Without, rows add up.
+
+    ``partition`` is a SQL expression over columns that stay the same for a key. The default suits a table that
+    batches only add to.
+    """
 
     schema: T.StructType
     key: tuple[str, ...] = ()
+    partition: str = f"{_BATCH} div {{batches_per_partition}}"
 
     @property
     def stored_schema(self) -> T.StructType:
         return T.StructType([*self.schema, *struct_of(**{_BATCH: BIGINT, DELETED: BOOLEAN})])
 
-    def live_rows(self, versions: DataFrame) -> DataFrame:
-        return last_per_key(versions, self.key, [_BATCH]).where(~F.col(DELETED)) if self.key else versions
+    def last_versions(self, versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, self.key, [_BATCH]) if self.key else versions
 
 
 @dataclass(frozen=True)
@@ -47,34 +60,45 @@ class State:
     tables: Mapping[str, Table]
     snapshot: Snapshot
 
-    def table(self, name: str, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with a row of ``matching`` in all of its columns.
+    def table(self, name: str, matching: DataFrame | None = None, *, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only those in the partitions that the rows of ``near`` fall into.
 
-        ``where`` reaches the files, so that old ones can be skipped. Both may use only columns that stay the
-        same for a key.
+        ``matching`` does the same, and also keeps only rows that agree with one of its own in all of its columns.
         """
-        table, folders = self.tables[name], self.snapshot.folders.get(name, [])
+        table, store, folders = self.tables[name], self.snapshot.tables, self.snapshot.folders.get(name, [])
+        near = matching if near is None else near
+        if folders and near is not None:
+            stored_parts = {tier_and_part(folder)[1] for folder in folders}
+            part = F.expr(store.partitions[name])
+            touched = {number for (number,) in near.where(part.isin(stored_parts)).select(part).distinct().collect()}
+            folders = [folder for folder in folders if tier_and_part(folder)[1] in touched]
         if not folders:
-            return no_rows(self.snapshot.tables.spark, table.schema)
-        rows = self.snapshot.table(name)
-        if where is not None:
-            rows = rows.where(where)
+            return no_rows(store.spark, table.schema)
+        rows = store.read_folders(name, folders)
         if matching is not None:
             rows = balanced_join(rows, matching, matching.columns, "semi", nulls_match=True)
         # A single folder holds each key once, which saves the shuffle that picks the last version.
-        live = table.live_rows(rows) if len(folders) > 1 else rows.where(~F.col(DELETED))
-        return live.drop(_BATCH, DELETED)
+        if len(folders) > len({tier_and_part(folder)[1] for folder in folders}):
+            rows = table.last_versions(rows)
+        return rows.where(~F.col(DELETED)).drop(_BATCH, DELETED)
 
 
 class IncrementalJob(ABC):
-    """A streaming job whose tables and checkpoint live under ``root``. Starting it again resumes it."""
+    """A streaming job whose tables and checkpoint live under ``root``. Starting it again resumes it.
+
+    The number of ``buckets`` is fixed by the first batch, by default at the session's shuffle partitions.
+    """
 
     TABLES: ClassVar[Mapping[str, Table]]
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 32):
-        self.spark = spark
-        self._store = TableSet(spark, root, {name: table.stored_schema for name, table in self.TABLES.items()})
-        self._compact_every = compact_every
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 32, buckets: int | None = None):
+        self.spark, self._compact_every = spark, compact_every
+        schemas = {name: table.stored_schema for name, table in self.TABLES.items()}
+        buckets = buckets or min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_DEFAULT_BUCKETS)
+        layout = {"buckets": buckets, "batches_per_partition": compact_every**2}
+        self._layout = TableSet(spark, root, schemas).snapshot().notes.get("layout", layout)
+        partitions = {name: table.partition.format(**self._layout) for name, table in self.TABLES.items()}
+        self._store = TableSet(spark, root, schemas, partitions, gather=True)
 
     @abstractmethod
     def changes(self, batch: DataFrame, state: State) -> Mapping[str, DataFrame]:
@@ -108,12 +132,14 @@ class IncrementalJob(ABC):
         if batch_id <= state.snapshot.notes.get("batch_id", -1):
             return
         with scratch_scope(self.spark):
-            append, replace = {}, {}
-            for name, changed in self.changes(batch, state).items():
-                table = self.TABLES[name]
-                rows = conform(changed, table.stored_schema, {_BATCH: batch_id, DELETED: False})
-                if len(state.snapshot.folders.get(name, [])) < self._compact_every:
-                    append[name] = rows
-                else:
-                    replace[name] = table.live_rows(state.snapshot.table(name).unionByName(rows))
-            self._store.commit(state.snapshot, append=append, replace=replace, notes={"batch_id": batch_id})
+            changes = {
+                name: conform(rows, self.TABLES[name].stored_schema, {_BATCH: batch_id, DELETED: False})
+                for name, rows in self.changes(batch, state).items()
+            }
+            self._store.commit(state.snapshot, append=changes, notes={"batch_id": batch_id, "layout": self._layout})
+        self._store.compact(self._compact_every, self._without_outdated_versions)
+
+    def _without_outdated_versions(self, name: str, versions: DataFrame, whole_parts: Collection[int]) -> DataFrame:
+        """A removal must be remembered for as long as an older folder of its partition may hold the row."""
+        is_whole = F.expr(self._store.partitions[name]).isin(whole_parts)
+        return self.TABLES[name].last_versions(versions).where(~(F.col(DELETED) & is_whole))

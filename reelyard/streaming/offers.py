@@ -14,7 +14,7 @@ from reelyard.operators.joins import balanced_join
 from reelyard.operators.shaping import union_all
 from reelyard.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, TOTAL, struct_of
 from reelyard.sources.scratch import materialize
-from reelyard.streaming.incremental import DELETED, IncrementalJob, State, Table
+from reelyard.streaming.incremental import DELETED, IncrementalJob, State, Table, hash_bucket
 from reelyard.transforms.offers import group_platforms
 
 _OFFER = struct_of(
@@ -43,8 +43,8 @@ class CurrentOffers(IncrementalJob):
     """
 
     TABLES = {
-        "current_offers": Table(_OFFER, key=("imdb_id", "platform")),
-        "newest_lookups": Table(struct_of(imdb_id=STRING, newest_at=TIMESTAMP), key=("imdb_id",)),
+        "current_offers": Table(_OFFER, ("imdb_id", "platform"), hash_bucket("imdb_id")),
+        "newest_lookups": Table(struct_of(imdb_id=STRING, newest_at=TIMESTAMP), ("imdb_id",), hash_bucket("imdb_id")),
     }
 
     def changes(self, batch: DataFrame, state: State) -> Mapping[str, DataFrame]:
@@ -78,9 +78,11 @@ class DailyOffers(IncrementalJob):
         "daily_offers": Table(
             struct_of(day=DATE, platform_group=STRING, offers=BIGINT, title_count=BIGINT, repeats=BIGINT),
             key=("day", "platform_group"),
+            partition="unix_date(day)",
         ),
         "observations": Table(
-            struct_of(day=DATE, platform_group=STRING, imdb_id=STRING, platform=STRING, fetched_at=TIMESTAMP)
+            struct_of(day=DATE, platform_group=STRING, imdb_id=STRING, platform=STRING, fetched_at=TIMESTAMP),
+            partition="unix_date(day)",
         ),
     }
 
@@ -90,7 +92,7 @@ class DailyOffers(IncrementalJob):
         rows = group_platforms(batch.where(is_present("imdb_id"))).withColumn("day", utc_day("fetched_at"))
         arrived = materialize(rows.groupBy(*observation).agg(F.count("*").alias("rows")))
 
-        known = state.table("observations", where=F.col("day") >= arrived.agg(F.min("day")).first()[0])
+        known = state.table("observations", near=arrived)
         new_observations = balanced_join(arrived, known, observation, "anti", skewed="neither")
         new_titles = balanced_join(arrived.select(*title).distinct(), known, title, "anti", skewed="neither")
 
@@ -113,8 +115,8 @@ class PlatformKpis(IncrementalJob):
     """Keeps each platform's size and quality over the distinct stored titles ever seen on it."""
 
     TABLES = {
-        "platform_kpis": Table(_PLATFORM_FIGURES, key=("platform",)),
-        "carried_titles": Table(struct_of(platform=STRING, imdb_id=STRING)),
+        "platform_kpis": Table(_PLATFORM_FIGURES, ("platform",), hash_bucket("platform")),
+        "carried_titles": Table(struct_of(platform=STRING, imdb_id=STRING), partition=hash_bucket("imdb_id")),
     }
 
     def __init__(self, spark: SparkSession, root: str, stored_titles: DataFrame, **options):
@@ -126,7 +128,7 @@ class PlatformKpis(IncrementalJob):
         rows = batch.withColumn("platform", strip("platform")).where(names_platform("platform"))
         pairs = rows.groupBy(*pair).agg(F.max("fetched_at").alias("last_seen"))
         arrived = materialize(pairs.join(self._titles, "imdb_id"))
-        new_pairs = balanced_join(arrived, state.table("carried_titles"), pair, "anti", skewed="neither")
+        new_pairs = balanced_join(arrived, state.table("carried_titles", near=arrived), pair, "anti", skewed="neither")
 
         increments = new_pairs.groupBy("platform").agg(
             F.count("*").alias("total_titles"),

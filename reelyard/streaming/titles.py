@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelyard.functions.instants import MICROS_PER_DAY, MICROS_PER_SECOND, period_number
+from reelyard.functions.instants import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_PER_SECOND, period_number
 from reelyard.functions.text import is_present, strip
 from reelyard.operators.grouping import first_per_key
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.shaping import union_all
 from reelyard.schemas import BIGINT, DOUBLE, INT, RAW_TITLES, STRING, TIMESTAMP, struct_of
 from reelyard.sources.scratch import materialize
-from reelyard.streaming.incremental import IncrementalJob, State, Table
+from reelyard.streaming.incremental import IncrementalJob, State, Table, hash_bucket
 from reelyard.transforms.loading import title_defect, unstored_titles, valid_titles
 from reelyard.transforms.titles import parse_numbers
 
@@ -43,7 +43,7 @@ class NewTitles(IncrementalJob):
     """Registers the titles that the catalog lacks. An id's lowest src_seq wins, even if it arrives last."""
 
     TABLES = {
-        "new_titles": Table(_NEW_TITLE, key=("imdb_id",)),
+        "new_titles": Table(_NEW_TITLE, ("imdb_id",), hash_bucket("imdb_id")),
         "invalid_rows": Table(T.StructType([*RAW_TITLES, T.StructField("reason", STRING)])),
     }
 
@@ -72,8 +72,8 @@ class LookupDelays(IncrementalJob):
     """
 
     TABLES = {
-        "delays": Table(_DELAY, key=("src_seq",)),
-        "lookups": Table(struct_of(imdb_id=STRING, at=TIMESTAMP, day=BIGINT)),
+        "delays": Table(_DELAY, key=("src_seq",), partition="day"),
+        "lookups": Table(struct_of(imdb_id=STRING, at=TIMESTAMP, day=BIGINT), partition="day"),
     }
 
     @staticmethod
@@ -86,16 +86,15 @@ class LookupDelays(IncrementalJob):
     def changes(self, batch: DataFrame, state: State) -> Mapping[str, DataFrame]:
         events = materialize(batch.distinct().withColumn("day", period_number("at", MICROS_PER_DAY)))
         seen = events.where(F.isnull("src_seq")).drop("src_seq")
-        recent = F.col("day") >= events.agg(F.min("day") - 1).first()[0]
-        known = state.table("lookups", where=recent)
+        known = state.table("lookups", near=seen)
         new_lookups = balanced_join(seen, known, ["imdb_id", "at"], "anti", skewed="neither")
 
         def days(rows: DataFrame, shift: int) -> DataFrame:
             return rows.select("imdb_id", F.explode(F.array("day", F.col("day") + shift)).alias("day"))
 
-        earlier = state.table("delays", days(seen, -1), recent).withColumnRenamed("scraped_at", "at")
+        earlier = state.table("delays", days(seen, -1)).withColumnRenamed("scraped_at", "at")
         scrapes = materialize(events.where(F.isnotnull("src_seq")).union(earlier.select(*events.columns)))
-        lookups = new_lookups.unionByName(state.table("lookups", days(scrapes, 1), recent))
+        lookups = new_lookups.unionByName(state.table("lookups", days(scrapes, 1)))
         answers = materialize(_lookups_within_a_day(scrapes, lookups))
         delays = balanced_join(scrapes, answers, ["imdb_id", "at"]).withColumnRenamed("at", "scraped_at")
         return {"delays": delays, "lookups": new_lookups}
@@ -108,8 +107,8 @@ def _lookups_within_a_day(scrapes: DataFrame, lookups: DataFrame) -> DataFrame:
     """For each distinct id and scrape time, the number and the earliest of the lookups in the next 24 hours.
 
     That span is the rest of the scrape's day plus the start of the next. So a marker is placed among the
-    lookups of each of the two days, and running counts answer it without pairing scrapes with lookups. A
-    window holds only the distinct instants of one title on one day.
+    lookups of each of the two days, and running counts answer it without pairing scrapes with lookups. They
+    run within a minute and then over the day's minutes, so a busy title's day does not meet in one task.
     """
     markers = (
         scrapes.select("imdb_id", "at", "day")
@@ -121,17 +120,30 @@ def _lookups_within_a_day(scrapes: DataFrame, lookups: DataFrame) -> DataFrame:
     timeline = union_all(
         [markers, lookups.select("imdb_id", "day", F.unix_micros("at").alias("micros"), F.col("at").alias("lookup_at"))]
     )
-    one_day = Window.partitionBy("imdb_id", "day")
-    until_here, from_here = one_day.orderBy("micros"), one_day.orderBy(F.desc("micros"))
-    in_span = {
-        name: F.when(F.col("days_later") == 0, figure.over(from_here)).otherwise(figure.over(until_here))
-        for name, figure in {"lookups": F.count("lookup_at"), "first_lookup_at": F.min("lookup_at")}.items()
-    }
+    timeline = materialize(timeline.withColumn("minute", F.floor(F.col("micros") / MICROS_PER_MINUTE)))
+
+    one_minute = ["imdb_id", "day", "minute"]
+    minutes = timeline.groupBy(*one_minute).agg(F.count("lookup_at").alias("count"), F.min("lookup_at").alias("first"))
+    for side, order in (("earlier", F.asc), ("later", F.desc)):
+        beyond = Window.partitionBy("imdb_id", "day").orderBy(order("minute")).rowsBetween(Window.unboundedPreceding, -1)
+        figures = F.zeroifnull(F.sum("count").over(beyond)).alias("count"), F.min("first").over(beyond).alias("first")
+        minutes = minutes.withColumn(f"{side}_minutes", F.struct(*figures))
+        within = Window.partitionBy(*one_minute).orderBy(order("micros"))
+        figures = F.count("lookup_at").over(within).alias("count"), F.min("lookup_at").over(within).alias("first")
+        timeline = timeline.withColumn(f"{side}_instants", F.struct(*figures))
+
+    near, far = (
+        F.when(F.col("days_later") == 0, F.col(f"later_{unit}")).otherwise(F.col(f"earlier_{unit}"))
+        for unit in ("instants", "minutes")
+    )
     delay = F.expr(f"(unix_micros(first_lookup_at) - unix_micros(at)) div {MICROS_PER_SECOND}")
     return (
-        timeline.withColumns(in_span)
-        .where(F.isnotnull("days_later"))
+        timeline.where(F.isnotnull("days_later"))
+        .join(minutes, one_minute)
         .groupBy("imdb_id", "at")
-        .agg(F.sum("lookups").alias("lookups"), F.min("first_lookup_at").alias("first_lookup_at"))
+        .agg(
+            F.sum(near["count"] + far["count"]).alias("lookups"),
+            F.min(F.least(near["first"], far["first"])).alias("first_lookup_at"),
+        )
         .withColumn("delay_seconds", delay)
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelyard.queries import streams_sql
-from reelyard.sources.table_set import TableSet
+from reelyard.sources.table_set import TableSet, tier_and_part
 from reelyard.sources.tables import read_table, stream_table
 from reelyard.streaming.feeds import FeedIntake
 from reelyard.streaming.offers import CurrentOffers, DailyOffers, PlatformKpis
@@ -37,7 +37,7 @@ def test_shuffled_batches_a_stop_and_a_replay_change_nothing(spark, awkward_dir,
             add_file(tmp_path / "arriving", name, rows.take(shuffled[part::4]))
 
     def run():
-        job = job_type(spark, str(tmp_path / "job"), *arguments, compact_every=2)
+        job = job_type(spark, str(tmp_path / "job"), *arguments, compact_every=2, buckets=3)
         streams = [stream_table(spark, str(tmp_path / "arriving"), name, files_per_batch=1) for name in inputs]
         job.catch_up(job.events(*streams) if job_type is LookupDelays else streams[0])
         return job
@@ -60,8 +60,8 @@ def test_shuffled_batches_a_stop_and_a_replay_change_nothing(spark, awkward_dir,
     job = run()
 
     assert job.state().snapshot.notes["batch_id"] == 3
-    unused = {Path(folder).name for folder in job.unused_folders()}
-    assert unused and unused.isdisjoint(Path(file).parent.name for file in job.result().inputFiles())
+    unused = {Path(folder.removeprefix("file:")) for folder in job.unused_folders()}
+    assert unused and all(unused.isdisjoint(Path(file.removeprefix("file://")).parents) for file in job.result().inputFiles())
     if statement:
         assert_same_rows(job.result(), run_sql(statement, awkward_dir))
     else:
@@ -75,6 +75,26 @@ def apply(spark, job, name, *batches):
         job.apply_batch(table(spark, name, rows), job.state().snapshot.version)
 
 
+@pytest.mark.parametrize("job_type", [CurrentOffers, DailyOffers], ids=lambda job_type: job_type.__name__)
+def test_small_batches_neither_read_nor_rewrite_the_partitions_that_they_do_not_touch(spark, tmp_path, monkeypatch, job_type):
+    job = job_type(spark, str(tmp_path), compact_every=2, buckets=8)
+    history = [{"imdb_id": f"tt{n}", "platform": "Netflix", "fetched_at": at(days=n % 8)} for n in range(200)]
+    later = [[{"imdb_id": "tt7", "platform": f"P{n % 2}", "fetched_at": at(days=7, minutes=n)}] for n in range(1, 6)]
+    apply(spark, job, "raw_offers", history)
+    before, read_folders, read = job.state().snapshot.folders, TableSet.read_folders, set()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableSet, "read_folders", lambda *call: read.update(call[-1]) or read_folders(*call))
+        apply(spark, job, "raw_offers", *later)
+
+    (touched,) = {tier_and_part(folder)[1] for folder in read}
+    for name, folders in job.state().snapshot.folders.items():
+        assert {tier_and_part(folder)[1] for folder in set(folders) ^ set(before[name])} == {touched}
+        assert len(before[name]) == 8 and len(folders) == 9
+    everything = arrow_table("raw_offers", [*history, *(row for (row,) in later)])
+    assert_same_rows(job.result(), run_sql(JOBS[job_type][-1], str(tmp_path), raw_offers=everything))
+
+
 def test_a_lower_sequence_number_wins_late_and_invalid_rows_are_kept_aside(spark, tmp_path):
     job = NewTitles(spark, str(tmp_path), table(spark, "titles", [{"imdb_id": "stored"}]))
     movie = {"imdb_id": "tt1", "content_type": "movie"}
