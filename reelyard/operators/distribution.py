@@ -10,8 +10,6 @@ from reelyard.operators.sizing import fits_broadcast, with_known_size
 
 # Neighboring bands differ by 0.4%, so all doubles together fall into fewer than 400,000 bands.
 _BANDS_PER_E_FOLD = 256
-_COMMON_VALUES = 32
-_COPIES_OF_COMMON_VALUES = 256
 
 
 def value_positions_sql(source: str, groups: Sequence[str], value: str, *, few_values: bool = False) -> str:
@@ -53,29 +51,17 @@ def value_positions_sql(source: str, groups: Sequence[str], value: str, *, few_v
         FROM (SELECT banded.*, below_band, above_band FROM banded JOIN bands ON {same_band})"""
 
 
-def ranks_sql(
-    rows: str, source: str, groups: Sequence[str], value: str, name: str, row_id: str, *, few_values: bool = False
-) -> str:
-    """SQL for ``rows`` with ``rank() OVER (PARTITION BY groups ORDER BY value DESC)`` as the named column.
+def ranks_sql(source: str, value: str, **groups_by_name: Sequence[str]) -> str:
+    """SQL for one row per distinct value and group, with ``rank() OVER (PARTITION BY groups ORDER BY value DESC)``
+    under each of the given names. It suits numbers with few digits, whose distinct values one task can sort."""
+    key = ", ".join([*dict.fromkeys(name for groups in groups_by_name.values() for name in groups), value])
 
-    ``source`` holds the same rows and is cheaper to read. Each row looks up its value's position there. The
-    rows of the commonest values are spread by ``row_id`` over many copies of their position.
-    """
-    key = [*groups, value]
-    key_hash = f"xxhash64({', '.join(key)})"
-    common = f"""
-        SELECT collect_list(key_hash) FROM (
-            SELECT {key_hash} AS key_hash FROM {source}
-            GROUP BY {", ".join(key)} ORDER BY count(*) DESC, key_hash LIMIT {_COMMON_VALUES}
-        )"""
-    copies = f"if(array_contains(({common}), {key_hash}), {_COPIES_OF_COMMON_VALUES}, 1)"
-    positions = value_positions_sql(source, groups, value, few_values=few_values)
-    return f"""
-        SELECT ranked.* EXCEPT (copy), above + 1 AS {name}
-        FROM (SELECT *, pmod(hash({row_id}), {copies}) AS copy FROM {rows}) AS ranked
-        LEFT JOIN (SELECT *, explode(sequence(0, copies - 1)) AS copy
-                   FROM (SELECT *, {copies} AS copies FROM ({positions}))) AS positions
-        ON {" AND ".join(f"ranked.{column} <=> positions.{column}" for column in [*key, "copy"])}"""
+    def rank(groups: Sequence[str]) -> str:
+        window = f"{'PARTITION BY' if groups else ''} {', '.join(groups)} ORDER BY {value} DESC"
+        return f"sum(count(*)) OVER ({window}) - sum(count(*)) OVER ({window} RANGE CURRENT ROW) + 1"
+
+    ranks = ", ".join(f"{rank(groups)} AS {name}" for name, groups in groups_by_name.items())
+    return f"SELECT {key}, {ranks} FROM {source} GROUP BY {key}"
 
 
 def value_positions(rows: DataFrame, groups: Sequence[str], value: str, *, few_values: bool = False) -> DataFrame:

@@ -70,7 +70,8 @@ def publish_analysis(catalog: Catalog, workspace: Workspace) -> DataFrame:
     def publish_view(name: str) -> int:
         if "database" in stored.notes:
             create_view(spark, name, stored.notes["database"])
-        return spark.table(name).count()
+        # That view has a row per title, which can be counted without ranking them.
+        return (tables["titles"] if name == "vw_titles_enriched" else spark.table(name)).count()
 
     def save(report: Callable[..., DataFrame], source: object) -> int:
         return save_table(report(source), workspace.report(report.__name__)).count()

@@ -72,11 +72,13 @@ def standardize_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of platform groups, of standardized primary genres and of the most frequent platforms."""
+    raw_offers = read_table(spark, data_dir, "raw_offers")
+    counts = offers.cleaned_offer_counts(raw_offers, dedupe_titles(spark, data_dir))
     return union_all(
         [
-            quality.value_counts(clean_offers(spark, data_dir), "platform_group"),
+            quality.value_counts(counts, "platform_group", weight=counts.offers),
             quality.value_counts(standardize_genres(spark, data_dir), "genre_primary"),
-            quality.value_counts(read_table(spark, data_dir, "raw_offers"), "platform", TOP_PLATFORMS),
+            quality.value_counts(raw_offers, "platform", TOP_PLATFORMS),
         ]
     )
 

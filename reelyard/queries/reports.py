@@ -190,6 +190,5 @@ def vw_platform_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     _, table = views.VIEWS[name]
-    read_table(spark, data_dir, table).createOrReplaceTempView(table)
-    views.create_view(spark, name)
+    views.create_view_over(read_table(spark, data_dir, table), name)
     return spark.table(name)

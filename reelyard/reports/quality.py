@@ -1,8 +1,9 @@
 """Checks on cleaned batches and on the stored tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelyard.functions.text import is_present
@@ -28,10 +29,10 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return dict(table_counts(tables).collect())
 
 
-def value_counts(rows: DataFrame, field: str, top: int | None = None) -> DataFrame:
+def value_counts(rows: DataFrame, field: str, top: int | None = None, weight: Column | int = 1) -> DataFrame:
     """The non-null values of a column by falling frequency: all of them, or only the ``top`` ones."""
     order = [F.desc("cnt"), F.asc("value")]
-    counts = rows.where(F.isnotnull(field)).groupBy(F.col(field).alias("value")).agg(F.count("*").alias("cnt"))
+    counts = rows.where(F.isnotnull(field)).groupBy(F.col(field).alias("value")).agg(F.sum(F.lit(weight)).alias("cnt"))
     shown = counts if top is None else counts.orderBy(*order).limit(top)
     return shown.select(F.lit(field).alias("field"), "*", F.row_number().over(Window.orderBy(*order)).alias("position"))
 
@@ -64,6 +65,36 @@ def quality_report(raw_titles: DataFrame, titles: DataFrame, offers: DataFrame,
     return figures.select("total_titles", removed, *figures.drop("raw_rows", "total_titles").columns)
 
 
+def describe_tables(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
+    """Per table and column: its kind and type as the database lists them, and its rows, nulls and distinct values.
+
+    The distinct values of ``created_at`` only tell the number of loads, and are left out.
+    """
+    listed, counts = [], []
+    for name in names:
+        table = f"`{database}`.{name}"
+        kind = "view" if spark.catalog.getTable(table).tableType == "VIEW" else "table"
+        types = dict(spark.table(table).dtypes)
+        listed += [{"tbl": name, "column_name": c, "object_kind": kind, "data_type": types[c]} for c in types]
+        texts = spark.table(table).select(*[F.col(column).cast("string") for column in types])
+        counts.append(texts.unpivot([], None, "column_name", "value").withColumn("tbl", F.lit(name)))
+
+    key = ["tbl", "column_name"]
+    figures = (
+        union_all(counts)
+        .groupBy(*key, "value")
+        .count()
+        .groupBy(*key)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
+    )
+    profile = spark.createDataFrame(pa.Table.from_pylist(listed)).join(figures, key, "left").fillna(0)
+    return profile.withColumn("distinct_count", F.when(F.col("column_name") != "created_at", F.col("distinct_count")))
+
+
 def integrity_audit(titles: DataFrame, platforms: DataFrame, genre_map: DataFrame) -> DataFrame:
     """Missing ids, orphans, repeats, stale copies and uncovered titles in the two tables that refer to titles."""
     return _audit("platforms", platforms, titles).unionByName(_audit("genre_map", genre_map, titles))

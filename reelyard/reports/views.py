@@ -4,7 +4,7 @@ They are SQL text because only a view defined by text is resolved anew at each u
 changes of its tables. Reports that show the same figures are built on the same text.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.functions.measures import exact_sum_sql, mean_sql, percent_sql, ratio_sql
 from reelyard.operators.distribution import ranks_sql
@@ -13,6 +13,11 @@ from reelyard.operators.ordering import tiles_sql
 # Fixed-width text that sorts stored ratings from the highest down, nulls last.
 RATING_DESCENDING_KEY = "coalesce(string(2000 - int(rint(double(imdb_rating) * 10))), '9999')"
 
+ENRICHED_COLUMNS = [
+    "imdb_id", "title", "content_type", "year", "era", "decade", "is_recent", "imdb_rating", "votes",
+    "vote_weighted_score", "popularity_tier", "runtime_min", "runtime_category", "genre_primary", "certificate",
+]
+
 # Genre rows are summed up per title first, which gives all three distinct counts in a single shuffle.
 PER_TITLE_FIGURES = f"""
     {exact_sum_sql("imdb_rating")} AS rating_sum, count(imdb_rating) AS ratings,
@@ -58,15 +63,19 @@ def rating_quartiles_sql(titles: str) -> str:
 
 
 def titles_enriched_sql(titles: str) -> str:
-    """Every title with its rank by score overall and in its type, by rating in its genre, and its quartile."""
-    columns = """
-        imdb_id, title, content_type, year, era, decade, is_recent, imdb_rating, votes, vote_weighted_score,
-        popularity_tier, runtime_min, runtime_category, genre_primary, certificate"""
-    rows = rating_quartiles_sql(f"(SELECT {columns} FROM {titles})")
-    rows = ranks_sql(f"({rows})", titles, [], "vote_weighted_score", "overall_rank", "imdb_id")
-    rows = ranks_sql(f"({rows})", titles, ["content_type"], "vote_weighted_score", "rank_in_type", "imdb_id")
-    rows = ranks_sql(f"({rows})", titles, ["genre_primary"], "imdb_rating", "rank_in_genre", "imdb_id", few_values=True)
-    return f"SELECT {columns}, overall_rank, rank_in_type, rank_in_genre, rating_quartile FROM ({rows})"
+    """Every title with its rank by score overall and in its type, by rating in its genre, and its quartile.
+
+    Only the quartile shuffles the titles. The ranks come from two tables of counts, which Spark broadcasts once it
+    has seen their size.
+    """
+    rows = rating_quartiles_sql(f"(SELECT {', '.join(ENRICHED_COLUMNS)} FROM {titles})")
+    by_score = ranks_sql(titles, "vote_weighted_score", overall_rank=[], rank_in_type=["content_type"])
+    by_rating = ranks_sql(titles, "imdb_rating", rank_in_genre=["genre_primary"])
+    return f"""
+        SELECT t.* EXCEPT (rating_quartile), overall_rank, rank_in_type, rank_in_genre, rating_quartile
+        FROM ({rows}) t
+        LEFT JOIN ({by_score}) s ON t.content_type <=> s.content_type AND t.vote_weighted_score <=> s.vote_weighted_score
+        LEFT JOIN ({by_rating}) r ON t.genre_primary <=> r.genre_primary AND t.imdb_rating <=> r.imdb_rating"""
 
 
 # Each view: its definition, and the stored table that it reads.
@@ -84,3 +93,10 @@ def create_view(spark: SparkSession, name: str, database: str | None = None) ->
         spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {definition(f'`{database}`.{table}')}")
     else:
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition(table)}")
+
+
+def create_view_over(rows: DataFrame, name: str) -> None:
+    """Create or replace one of the `VIEWS` in the session over the given rows, leaving the session's tables alone."""
+    definition, _ = VIEWS[name]
+    rows.createOrReplaceTempView(f"{name}_source")
+    rows.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition(f'{name}_source')}")

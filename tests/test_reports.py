@@ -1,5 +1,6 @@
 """Reports that SQL cannot state, their options, and the shape of their plans."""
 
+import random
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -8,11 +9,13 @@ from decimal import Decimal
 import pytest
 
 from reelyard.cli import QUERIES
-from reelyard.queries import lookups
+from reelyard.queries import cleaning_sql, lookups, lookups_sql
 from reelyard.queries import reports as queries
-from reelyard.reports import catalog, genres
+from reelyard.reports import catalog, crawl, genres
+from reelyard.sources.tables import read_table
+from reelyard.transforms import matching, pages
 from tests import brute_force
-from tests.support import physical_plan, read_rows, rows_of, table, tuples
+from tests.support import arrow_table, assert_same_rows, at, physical_plan, read_rows, rows_of, run_sql, table, tuples
 from tests.test_queries_match_sql import STATEMENTS
 
 
@@ -105,3 +108,43 @@ def test_filters_and_column_choices_reach_the_files(spark, sample_dir):
     assert "GreaterThanOrEqual(imdb_rating,8.5)" in physical_plan(queries.hidden_gems(spark, sample_dir))
     assert "EqualTo(status,200)" in physical_plan(lookups.provider_offers(spark, sample_dir))
     assert "plot#" not in physical_plan(QUERIES["title_features"](spark, sample_dir))
+
+
+def test_no_page_or_response_body_is_sorted_or_shuffled_by_key(spark, sample_dir, rules, as_on_a_cluster):
+    site_pages = read_table(spark, sample_dir, "site_pages")
+    results = [pages.current_chart_items(site_pages), pages.current_details(site_pages, rules)]
+    results += [query(spark, sample_dir) for query in (lookups.provider_offers, lookups.search_first_hit)]
+
+    for rows in results:
+        moved = [node for node in plan_nodes(rows) if re.match("Sort|Exchange.*hashpartitioning", node, re.DOTALL)]
+        assert moved and not any(re.search(r"\b(html|body|document)#", node) for node in moved)
+
+
+def test_the_enriched_view_scans_few_times_and_shuffles_its_titles_once(spark, sample_dir):
+    nodes = plan_nodes(queries.vw_titles_enriched(spark, sample_dir))
+
+    assert sum(node.startswith("Scan parquet") for node in nodes) <= 8
+    assert sum(node.startswith("Exchange") and "certificate#" in node for node in nodes) == 1
+
+
+def plan_nodes(rows) -> list[str]:
+    described = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [node.split("\n\n")[0] for node in re.split(r"\n\(\d+\) ", described)[1:]]
+
+
+def test_identity_clusters_are_the_same_when_the_graph_is_contracted_by_joins(spark, sample_dir):
+    clusters = matching.identity_clusters(read_table(spark, sample_dir, "raw_titles"), max_edges_in_a_task=0)
+
+    assert_same_rows(clusters, run_sql(cleaning_sql.TITLE_IDENTITY_CLUSTERS, sample_dir))
+
+
+def test_the_requests_of_a_busy_target_are_followed_across_minutes_and_days(spark, empty_dir):
+    rng = random.Random(4)
+    times = [at(days=rng.randrange(40), seconds=rng.choice([rng.randrange(150), 86_399])) for _ in range(900)]
+    statuses = rng.choices([200, 429, 503, None], k=len(times))
+    rows = [{"url": rng.choice("aaaaaaaaab"), "fetched_at": time, "status": code} for time, code in zip(times, statuses)]
+    others = [table(spark, name, []) for name in ("search_responses", "provider_responses")]
+
+    health = crawl.fetch_health(table(spark, "site_pages", rows), *others)
+
+    assert_same_rows(health, run_sql(lookups_sql.FETCH_HEALTH, empty_dir, site_pages=arrow_table("site_pages", rows)))
