@@ -1,27 +1,32 @@
 """CSV datasets, table sets, scratch space and the database export."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelyard.plans.export import export_catalog
+from reelyard.queries import reports_sql
 from reelyard.queries.inputs import stored_tables
-from reelyard.schemas import BIGINT, STRING, struct_of
+from reelyard.reports.database_views import DATABASE_VIEWS
+from reelyard.schemas import BIGINT, CATALOG_TABLES, STRING, struct_of
 from reelyard.sources.csv_files import read_csv, scan_csv, write_csv
 from reelyard.sources.database import Database
+from reelyard.sources.dialects import Dialect
 from reelyard.sources.scratch import materialize, materialize_all, scratch_scope, temporary_folder
 from reelyard.sources.table_set import ConcurrentCommit, TableSet
-from tests.support import assert_same_rows, frame, settings, table, tuples, write_text
+from tests.support import assert_same_rows, frame, run_sql, settings, table, tuples, write_text
 
 NUMBERED = struct_of(n=BIGINT, text=STRING)
 
 
 def test_csv_keeps_every_value_and_writing_twice_leaves_one_copy(spark, tmp_path):
     texts = [None, "", " padded ", "NA", "a,b", '"', '""x"', "\\", 'x\\"']
-    texts += ["a\rb", "a\r\nb", "\n", "#", "夜😀", "y" * 100_000]
+    texts += ["a\rb", "a\r\nb", "\n", "#", "夜😀", "\uffff", "y" * 100_000]
     rows = frame(spark, text=texts, n=[str(n) for n in range(len(texts))], again=texts)
 
     write_csv(rows, str(tmp_path / "out.csv"))
@@ -74,7 +79,7 @@ def test_a_snapshot_is_untouched_by_later_commits(spark, tables):
     after = tables.snapshot()
     assert [tuples(before.table(name), "n") for name in "ab"] == [[(1,)], [(2,)]]
     assert [tuples(after.table(name), "n") for name in "ab"] == [[(1,), (3,)], [(4,)]]
-    assert tables.unused_folders() == [tables.locate(folder) for folder in before.folders["b"]]
+    assert tables.unused_folders() == [tables.locate(folder.rpartition("/")[0]) for folder in before.folders["b"]]
 
 
 def test_a_commit_that_fails_for_one_table_changes_none(spark, tables):
@@ -128,6 +133,45 @@ def test_export_is_an_exact_copy_and_repeating_it_adds_only_new_rows(spark, awkw
 
     for name, rows in stored.items():
         assert_same_rows(database.read(name), rows)
+    tables = {name: rows.toArrow() for name, rows in stored.items()}
+    for view in DATABASE_VIEWS:
+        assert_same_rows(database.read(view), run_sql(getattr(reports_sql, view.upper()), awkward_dir, **tables))
+
+
+@pytest.mark.parametrize("view", DATABASE_VIEWS)
+def test_the_views_for_databases_with_window_functions_give_the_same_rows(awkward_dir, view):
+    definition, source = DATABASE_VIEWS[view]
+    statement = definition(Dialect(), {name: f'"{name}"' for name in CATALOG_TABLES[source].names})
+
+    assert_same_rows(run_sql(statement, awkward_dir), run_sql(getattr(reports_sql, view.upper()), awkward_dir))
+
+
+def test_an_export_fills_an_existing_table_and_resumes_after_a_stop_between_chunks(spark, monkeypatch):
+    database = replace(Database.in_process(spark), rows_per_commit=10)
+    database.execute(
+        """CREATE TABLE genre_map (genre VARCHAR(50), imdb_id VARCHAR(20), title VARCHAR(300), "YEAR" SMALLINT,
+                                   content_type VARCHAR(10), imdb_rating DECIMAL(3,1))"""
+    )
+    rows, execute = table(spark, "genre_map", [{"imdb_id": f"tt{n % 20}", "genre": "War"} for n in range(40)]), Database.execute
+
+    def stopping(self, *statements):
+        if statements[0].endswith("= 2"):
+            raise OSError("stopped")
+        execute(self, *statements)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Database, "execute", stopping)
+        export_catalog({"genre_map": rows}, database)
+    assert 0 < database.read("genre_map").count() < 40
+
+    export_catalog({"genre_map": rows}, database)
+
+    assert_same_rows(database.read("genre_map"), rows)
+
+
+def test_a_failing_query_is_not_taken_for_a_missing_table(spark):
+    with pytest.raises(Py4JJavaError, match="Syntax"):
+        Database.in_process(spark).has_table("not a name")
 
 
 def test_rows_that_a_retried_task_wrote_twice_do_not_reach_the_database(spark, monkeypatch):
@@ -141,7 +185,8 @@ def test_rows_that_a_retried_task_wrote_twice_do_not_reach_the_database(spark, m
             write(self, url, name, "append", properties)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_one_retry)
-    database.append({"numbered": frame(spark, n=[1, 2], text=["a", None])})
+    database.create_table("numbered", NUMBERED)
+    database.append("numbered", frame(spark, n=[1, 2], text=["a", None]), ["n"])
 
     assert not retries
     assert tuples(database.read("numbered")) == [(1, "a"), (2, None)]
