@@ -10,7 +10,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.operators.shaping import no_rows
-from reelyard.plans import build, clean, export, extract, load, lookup, merge, publish, raw_zone, repair, upkeep
+from reelyard.plans import (
+    build,
+    clean,
+    export,
+    extract,
+    load,
+    lookup,
+    merge,
+    publish,
+    raw_zone,
+    refresh,
+    repair,
+    upkeep,
+)
+from reelyard.plans.stages import StageFailed
 from reelyard.plans.workspace import Workspace
 from reelyard.queries import catalog_jobs, cleaning, feeds, inputs, lookups, models, pages, reports, streams
 from reelyard.reports.quality import table_counts
@@ -18,7 +32,7 @@ from reelyard.schemas import CATALOG_TABLES
 from reelyard.session import build_session
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.database import Database
-from reelyard.sources.deliveries import read_deliveries
+from reelyard.sources.deliveries import Deliveries, read_deliveries
 from reelyard.sources.tables import read_table
 from reelyard.transforms.feeds import SAMPLE_SIZES
 
@@ -80,10 +94,18 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the titles of third-party CSV files that the catalog lacks."""
     catalog, rules = Catalog(spark, args.workspace.catalog), inputs.genre_rules(spark, args.data)
-    deliveries = read_deliveries(spark, args.files, multi_line=not args.single_line)
+    deliveries = read_deliveries(spark, args.files, args.platform)
     merge.merge_feed_files(catalog, deliveries, rules, args.workspace, SAMPLE_SIZES if args.sample else None)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Clean and load the raw tables, repair genres, merge the feed files and publish, in that order."""
+    catalog, rules = Catalog(spark, args.workspace.catalog), inputs.genre_rules(spark, args.data)
+    raw, deliveries = inputs.raw_batch(spark, args.data), Deliveries(read_table(spark, args.data, "feed_files"))
+    refreshed = refresh.refresh_catalog(catalog, raw, deliveries, rules, args.workspace, args.run_id, args.database)
+    return refreshed.origins.groupBy("origin").count()
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove doubled offers and refresh their copies of title attributes."""
     upkeep.compact_platforms(Catalog(spark, args.workspace.catalog))
@@ -101,10 +123,10 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Copy the stored tables into a relational database."""
+    """Copy the stored tables into a relational database, and define the dashboard views there."""
     stored = Catalog(spark, args.workspace.catalog).snapshot()
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(spark, args.url, properties) if args.url else None
+    database = Database(spark, args.url, properties, args.connections, args.rows_per_commit) if args.url else None
     return export.export_catalog({name: stored.table(name) for name in CATALOG_TABLES}, database)
 
 
@@ -132,7 +154,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelyard", description=__doc__)
-    parser.set_defaults(save=None)
+    parser.set_defaults(save=None, single_line=False)
     commands = parser.add_subparsers(required=True, metavar="command")
     data_help = "folder of Parquet input tables"
 
@@ -150,22 +172,25 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--skip-extraction", action="store_true", help="use the workspace's raw files")
     building.add_argument("--skip-load", action="store_true", help="stop after the cleaned files")
     job(_extract, data="required")
-    job(_lookup, data="optional")
-    job(_clean)
-    for loading in (building, job(_load)):
-        loading.add_argument("--database", help="also show the tables in this Spark SQL database")
+    loading, refreshing = job(_load), job(_refresh, data="required")
+    refreshing.add_argument("--run-id", required=True, help="such as the date; the same id resumes a stopped run")
+    for command in (building, loading, refreshing):
+        command.add_argument("--database", help="also show the tables in this Spark SQL database")
+    for command in (building, job(_lookup, data="optional"), job(_clean), loading, job(_repair, data="optional")):
+        command.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files")
     job(_adopt, data="required")
-    job(_repair, data="optional")
     merging = job(_merge, data="optional")
     merging.add_argument("files", nargs="+", help="feed files, or folders of them")
     merging.add_argument("--sample", action="store_true", help="merge a fixed-size sample of each file")
-    merging.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files")
+    merging.add_argument("--platform", help="the platform of these files, instead of the one in their names")
     job(_compact)
     job(_upsert, data="required")
     job(_publish)
     exporting = job(_export)
     exporting.add_argument("--url", help="JDBC url; without it, a trial run against an in-process database")
     exporting.add_argument("--properties", type=Path, help="JSON file of JDBC options, such as user and password")
+    exporting.add_argument("--connections", type=int, default=Database.connections, help="connections per table")
+    exporting.add_argument("--rows-per-commit", type=int, default=Database.rows_per_commit, help="size of a transaction")
     job(_tables)
     sql = job(_sql)
     sql.add_argument("statement")
@@ -182,11 +207,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    if args.single_line:
+        args.workspace = Workspace(args.workspace.root, multi_line=False)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelyard").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except build.StageFailed as failure:
+    except StageFailed as failure:
         log.exception("%s", failure)
         return 1
     if args.save:

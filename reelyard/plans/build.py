@@ -1,32 +1,18 @@
 """Job: the whole build, from landed pages and responses to the stored catalog."""
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelyard.plans.clean import RawBatch, clean_and_save
-from reelyard.plans.extract import CHART_ORDER, extract_titles
+from reelyard.plans.extract import extract_titles
 from reelyard.plans.load import load_batch
 from reelyard.plans.lookup import Responses, collect_offers
+from reelyard.plans.stages import stage
 from reelyard.plans.workspace import Workspace
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.genre_rules import GenreRules
-from reelyard.sources.scratch import materialize, scratch_scope
-from reelyard.vocabulary import TV_SHOW
-
-log = logging.getLogger(__name__)
-
-
-class StageFailed(RuntimeError):
-    """A stage of the build failed, and no later one was started."""
-
-    def __init__(self, stage: str):
-        super().__init__(f"The build stopped in its {stage} stage")
-        self.stage = stage
+from reelyard.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -63,28 +49,17 @@ def build_catalog(
     """
     with scratch_scope(spark):
         raw = _collect(source, workspace) if isinstance(source, Landed) else source
-        with _stage("clean"):
+        with stage("clean"):
             cleaning = clean_and_save(raw or RawBatch.from_files(spark, workspace), workspace)
         if skip_load:
             return Build(cleaning.report, None, {})
-        with _stage("load"):
+        with stage("load"):
             catalog = Catalog(spark, workspace.catalog)
             return Build(cleaning.report, catalog, load_batch(catalog, cleaning.batch, database))
 
 
 def _collect(landed: Landed, workspace: Workspace) -> RawBatch:
-    with _stage("extract"):
-        extracted = extract_titles(landed.pages, landed.rules, workspace).titles
-        in_file_order = extracted.orderBy(F.col("content_type") == TV_SHOW, *CHART_ORDER)
-        titles = materialize(in_file_order.withColumn("src_seq", F.monotonically_increasing_id()))
-    with _stage("lookup"):
+    with stage("extract"):
+        titles = extract_titles(landed.pages, landed.rules, workspace).titles
+    with stage("lookup"):
         return RawBatch(titles, collect_offers(titles, landed.responses, workspace).offers)
-
-
-@contextmanager
-def _stage(name: str) -> Iterator[None]:
-    log.info("Starting the %s stage", name)
-    try:
-        yield
-    except Exception as error:
-        raise StageFailed(name) from error

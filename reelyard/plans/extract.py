@@ -4,21 +4,21 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelyard.plans.raw_zone import write_raw_titles
 from reelyard.plans.workspace import Workspace
 from reelyard.sources.genre_rules import GenreRules
-from reelyard.sources.scratch import materialize_all
+from reelyard.sources.scratch import materialize, materialize_all
 from reelyard.transforms import pages as page_steps
+from reelyard.vocabulary import TV_SHOW
 
 log = logging.getLogger(__name__)
 
-CHART_ORDER = ["chart_url", "rank"]
-
 
 @dataclass(frozen=True)
 class Extraction:
-    titles: DataFrame
+    titles: DataFrame  # numbered by src_seq: movies first, then by chart and rank
     skipped_items: int  # chart items whose rating could not be read
 
 
@@ -26,7 +26,9 @@ def extract_titles(pages: DataFrame, rules: GenreRules, workspace: Workspace) ->
     """List the titles on each chart's latest good fetch, add their details, and replace the raw title files."""
     items, details = materialize_all(page_steps.current_chart_items(pages), page_steps.current_details(pages, rules))
     titles = page_steps.add_details(page_steps.with_readable_rating(items), details)
-    write_raw_titles(titles, workspace, CHART_ORDER)
+    in_order = titles.orderBy(F.col("content_type") == TV_SHOW, "chart_url", "rank")
+    titles = materialize(in_order.withColumn("src_seq", F.monotonically_increasing_id()))
+    write_raw_titles(titles, workspace)
     skipped_items = items.where(items.imdb_rating.isNull()).count()
     log.info("Skipped %d chart items with an unreadable rating", skipped_items)
     return Extraction(titles, skipped_items)

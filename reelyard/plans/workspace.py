@@ -6,10 +6,14 @@ from reelyard.sources.scratch import temporary_folder
 
 
 class Workspace:
-    """The layout of one output folder. Each ``.csv`` dataset is written as a folder, and may be read as one file."""
+    """The layout of one output folder. Each ``.csv`` dataset is written as a folder, and may be read as one file.
 
-    def __init__(self, root: str):
+    Turn ``multi_line`` off if no field of those datasets holds a line break. A large file is then split among tasks.
+    """
+
+    def __init__(self, root: str, multi_line: bool = True):
         self.root = root
+        self.multi_line = multi_line
         self.raw_movies = f"{root}/raw/movies.csv"
         self.raw_shows = f"{root}/raw/shows.csv"
         self.raw_offers = f"{root}/raw/offers.csv"

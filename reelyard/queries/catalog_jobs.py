@@ -5,20 +5,29 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.plans import build, export, load, publish, repair, upkeep
+from reelyard.plans import build, export, load, publish, refresh, repair, upkeep
 from reelyard.plans.clean import clean_batch
 from reelyard.queries import cleaning
 from reelyard.queries.inputs import catalog_copy, genre_rules, landed, raw_batch, stored_tables, workspace_at
 from reelyard.reports.platforms import platform_kpis
+from reelyard.reports.quality import describe_tables
+from reelyard.reports.views import titles_enriched_sql
+from reelyard.schemas import CATALOG_TABLES
+from reelyard.sources.catalog import Catalog
 from reelyard.sources.database import Database
+from reelyard.sources.deliveries import Deliveries
 from reelyard.sources.scratch import scratch_scope
+from reelyard.sources.table_set import Snapshot
 from reelyard.sources.tables import read_table
 
 
 def build_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a new catalog from landed pages and responses. Returns its titles with their numbers of other rows."""
     stored = build.build_catalog(spark, workspace_at(spark, output_dir), landed(spark, data_dir)).catalog.snapshot()
-    titles = stored.table("titles").drop("created_at")
+    return _with_row_counts(stored.table("titles").drop("created_at"), stored)
+
+
+def _with_row_counts(titles: DataFrame, stored: Snapshot) -> DataFrame:
     for table, column in {"platforms": "offer_rows", "genre_map": "genre_rows"}.items():
         counts = stored.table(table).groupBy("imdb_id").agg(F.count("*").alias(column))
         titles = titles.join(counts, "imdb_id", "left").fillna(0, [column])
@@ -33,18 +42,37 @@ def build_catalog_from_raw(spark: SparkSession, data_dir: str, output_dir: str |
 
 def load_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the cleaned raw tables into all three stored tables, and return the titles table afterwards."""
+    return _load(spark, data_dir, output_dir).table("titles").drop("created_at")
+
+
+def describe_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the cleaned raw tables, and profile each column of the three tables as a SQL reader then finds them."""
+    return describe_tables(spark, _load(spark, data_dir, output_dir).notes["database"], CATALOG_TABLES)
+
+
+def _load(spark: SparkSession, data_dir: str, output_dir: str | None) -> Snapshot:
     catalog = catalog_copy(spark, data_dir, output_dir)
-    database = catalog.snapshot().notes.get("database", f"catalog_{uuid.uuid4().hex[:12]}")
     with scratch_scope(spark):
-        load.load_batch(catalog, clean_batch(raw_batch(spark, data_dir)), database)
-    return catalog.snapshot().table("titles").drop("created_at")
+        load.load_batch(catalog, clean_batch(raw_batch(spark, data_dir)), _database_name(catalog))
+    return catalog.snapshot()
+
+
+def _database_name(catalog: Catalog) -> str:
+    return catalog.snapshot().notes.get("database", f"catalog_{uuid.uuid4().hex[:12]}")
+
+
+def loaded_genre_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the cleaned titles' genre rows that are not stored yet, and return the genre_map table afterwards."""
+    catalog = catalog_copy(spark, data_dir, output_dir)
+    load.load_rows(catalog, "genre_map", cleaning.genre_explode(spark, data_dir))
+    return catalog.snapshot().table("genre_map")
 
 
 def load_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the cleaned offers that are not stored yet, and return the platforms table afterwards."""
     catalog = catalog_copy(spark, data_dir, output_dir)
     with scratch_scope(spark):
-        load.load_offers(catalog, cleaning.clean_offers(spark, data_dir))
+        load.load_rows(catalog, "platforms", cleaning.clean_offers(spark, data_dir))
     return catalog.snapshot().table("platforms").drop("created_at")
 
 
@@ -58,11 +86,21 @@ def load_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def repair_genres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Standardize genres in all three stored tables, and return every title's genres afterwards."""
+    _, repaired = _repair(spark, data_dir, output_dir)
+    return repaired.titles.select("imdb_id", "title", "genres", "genre_primary", "repaired", "changed")
+
+
+def repaired_platforms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Standardize genres in all three stored tables, and return the platforms table afterwards."""
+    catalog, _ = _repair(spark, data_dir, output_dir)
+    return catalog.snapshot().table("platforms")
+
+
+def _repair(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Catalog, repair.Repair]:
     workspace = workspace_at(spark, output_dir)
     catalog = catalog_copy(spark, data_dir, workspace.root)
     raw_titles = read_table(spark, data_dir, "raw_titles")
-    repaired = repair.repair_genres(catalog, raw_titles, genre_rules(spark, data_dir), workspace)
-    return repaired.titles.select("imdb_id", "title", "genres", "genre_primary", "repaired", "changed")
+    return catalog, repair.repair_genres(catalog, raw_titles, genre_rules(spark, data_dir), workspace)
 
 
 def genre_map_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,3 +128,35 @@ def publish_analysis(spark: SparkSession, data_dir: str, output_dir: str | None
 def export_catalog_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Copy the stored tables into a relational database, and return control figures read back from it."""
     return export.export_catalog(stored_tables(spark, data_dir), database)
+
+
+def load_dashboard_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Add the cleaned raw tables to a relational database, and return the rows of the three dashboard views there.
+
+    Without a database, one inside this process is set up with the stored tables.
+    """
+    if database is None:
+        database = Database.in_process(spark)
+        export.export_catalog(stored_tables(spark, data_dir), database)
+    with scratch_scope(spark):
+        export.load_into_database(clean_batch(raw_batch(spark, data_dir)), database)
+    return export.read_dashboard(database)
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load, repair, merge and publish. Returns every title afterwards with its origin, ranks and numbers of other rows.
+
+    A run is known by its ``data_dir``: given the same two folders again, it resumes.
+    """
+    workspace = workspace_at(spark, output_dir)
+    catalog = catalog_copy(spark, data_dir, workspace.root)
+    inputs = raw_batch(spark, data_dir), Deliveries(read_table(spark, data_dir, "feed_files")), genre_rules(spark, data_dir)
+    refreshed = refresh.refresh_catalog(catalog, *inputs, workspace, run_id=data_dir, database=_database_name(catalog))
+
+    stored = catalog.snapshot()
+    titles = stored.table("titles")
+    ranks = spark.sql(titles_enriched_sql("{titles}"), titles=titles).select("imdb_id", "overall_rank", "rank_in_genre")
+    shown = titles.select(
+        "imdb_id", "title", "content_type", "year", "imdb_rating", "votes", "vote_weighted_score", "genres", "genre_primary"
+    )
+    return _with_row_counts(refreshed.origins.join(shown, "imdb_id").join(ranks, "imdb_id"), stored)

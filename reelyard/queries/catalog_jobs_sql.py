@@ -1,8 +1,9 @@
 """The results of the queries that change the stored catalog, in DuckDB SQL."""
 
 from reelyard.queries import reports_sql
-from reelyard.queries.cleaning_sql import CLEAN_OFFERS, CLEAN_TITLES, PARSED_TITLES, STANDARDIZE_GENRES
+from reelyard.queries.cleaning_sql import CLEAN_OFFERS, CLEAN_TITLES, GENRE_EXPLODE, PARSED_TITLES, STANDARDIZE_GENRES
 from reelyard.queries.sql_terms import STORED_TITLE, stored, strip
+from reelyard.schemas import CATALOG_TABLES
 
 LOAD_REJECTS = f"""
     SELECT src_seq, imdb_id, title, content_type, coalesce(defect, 'repeated_id') AS reason
@@ -31,6 +32,37 @@ PLATFORMS_AFTER_LOAD = f"""
     SELECT * FROM ({_STORED_OFFERS}) o ANTI JOIN platforms p
         ON o.imdb_id IS NOT DISTINCT FROM p.imdb_id AND o.platform IS NOT DISTINCT FROM p.platform"""
 
+GENRE_MAP_AFTER_LOAD = f"""
+    SELECT * FROM genre_map
+    UNION ALL
+    SELECT imdb_id, title, genre, {stored("imdb_rating", "DECIMAL(3,1)")}, {stored("year", "SMALLINT")}, content_type
+    FROM ({GENRE_EXPLODE}) n ANTI JOIN genre_map s
+        ON n.imdb_id IS NOT DISTINCT FROM s.imdb_id AND n.genre IS NOT DISTINCT FROM s.genre"""
+
+_LOADED = f"""
+    WITH loaded_titles AS MATERIALIZED ({TITLES_AFTER_LOAD}), loaded_platforms AS MATERIALIZED ({PLATFORMS_AFTER_LOAD}),
+         loaded_genre_map AS MATERIALIZED ({GENRE_MAP_AFTER_LOAD})"""
+
+LOADED_COLUMN_PROFILES = _LOADED + " UNION ALL ".join(
+    f"""SELECT '{table}' AS tbl, '{column.name}' AS column_name, 'table' AS object_kind,
+               '{column.dataType.simpleString()}' AS data_type, count(*) AS row_count,
+               {"0::BIGINT" if column.name == "created_at" else f"count(*) - count({column.name})"} AS null_count,
+               {"NULL::BIGINT" if column.name == "created_at" else f"count(DISTINCT {column.name})"} AS distinct_count
+        FROM loaded_{table}"""
+    for table, schema in CATALOG_TABLES.items()
+    for column in schema
+)
+
+DASHBOARD_AFTER_LOAD = f"""{_LOADED}
+    SELECT view_name, coalesce(imdb_id, genre, platform) AS item, title, imdb_rating, overall_rank, rank_in_type,
+           rank_in_genre, rating_quartile, total_titles, avg_rating, oldest_year, newest_year, movies, shows,
+           avg_weighted_score, genre_diversity, recent_titles, platform_share_pct
+    FROM (
+        WITH titles AS (FROM loaded_titles), platforms AS (FROM loaded_platforms), genre_map AS (FROM loaded_genre_map)
+        SELECT 'vw_titles_enriched' AS view_name, * FROM ({reports_sql.VW_TITLES_ENRICHED})
+        UNION ALL BY NAME SELECT 'vw_genre_performance' AS view_name, * FROM ({reports_sql.VW_GENRE_PERFORMANCE})
+        UNION ALL BY NAME SELECT 'vw_platform_kpis' AS view_name, * FROM ({reports_sql.VW_PLATFORM_KPIS}))"""
+
 PLATFORM_KPIS_OF_RAW_OFFERS = f"WITH platforms AS ({_STORED_OFFERS}) {reports_sql.PLATFORM_KPIS}"
 
 _REPAIRS = f"""
@@ -44,6 +76,10 @@ REPAIRED_GENRES = f"""
                AND (r.genres IS DISTINCT FROM t.genres OR r.genre_primary IS DISTINCT FROM t.genre_primary) AS changed
     FROM titles t LEFT JOIN ({_REPAIRS}) r USING (imdb_id)"""
 
+REPAIRED_PLATFORMS = f"""
+    SELECT p.* REPLACE (coalesce(r.genre_primary, p.genre_primary) AS genre_primary)
+    FROM platforms p LEFT JOIN ({_REPAIRS}) r ON p.imdb_id = r.imdb_id"""
+
 REBUILT_GENRE_MAP = f"""
     WITH repairs AS ({_REPAIRS})
     SELECT * FROM genre_map ANTI JOIN repairs USING (imdb_id)
@@ -63,10 +99,10 @@ UPSERTED_RATINGS = f"""
                {stored("imdb_rating", "DECIMAL(3,1)")} AS rating, votes
         FROM ({PARSED_TITLES})
         WHERE imdb_id <> '' AND {strip("title")} <> '' AND content_type IN ('movie', 'tv_show')
-          AND imdb_rating BETWEEN 1 AND 10 AND votes > 0
+          AND imdb_rating BETWEEN 1 AND 10 AND votes BETWEEN 1 AND 2147483647
         QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY scraped_at DESC, src_seq DESC) = 1)
     SELECT imdb_id, coalesce(t.title, w.title) AS title, coalesce(t.content_type, w.content_type) AS content_type,
-           coalesce(rating, imdb_rating) AS imdb_rating, coalesce(w.votes, t.votes) AS votes,
+           coalesce(rating, imdb_rating) AS imdb_rating, coalesce(w.votes, t.votes)::INTEGER AS votes,
            CASE WHEN t.imdb_id IS NULL THEN 'inserted' WHEN w.imdb_id IS NULL THEN 'unchanged'
                 WHEN rating = imdb_rating AND w.votes = t.votes THEN 'unchanged' ELSE 'updated' END AS action
     FROM titles t FULL JOIN winners w USING (imdb_id)"""

@@ -14,6 +14,7 @@ COPIED_FROM_TITLE = [
     "title", "content_type", "imdb_rating", "year", "genre_primary", "vote_weighted_score", "is_recent",
 ]
 REFRESHED_BY_SCRAPE = ["imdb_rating", "votes", "vote_weighted_score"]
+MAX_STORED_VOTES = 2**31 - 1
 
 
 def compact_offers(platforms: DataFrame, titles: DataFrame) -> DataFrame:
@@ -30,8 +31,9 @@ def orphan_offers(platforms: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def latest_scrapes(raw_titles: DataFrame) -> DataFrame:
-    """Per id, the latest raw title that is valid and has a plausible rating and some votes."""
-    usable = parse_numbers(valid_titles(raw_titles)).where(F.col("imdb_rating").between(1, 10) & (F.col("votes") > 0))
+    """Per id, the latest raw title that is valid and has a plausible rating and a vote count that can be stored."""
+    is_plausible = F.col("imdb_rating").between(1, 10) & F.col("votes").between(1, MAX_STORED_VOTES)
+    usable = parse_numbers(valid_titles(raw_titles)).where(is_plausible)
     latest = last_per_key(usable, ["imdb_id"], ["scraped_at", "src_seq"])
     return tidy_text(latest).withColumn("imdb_rating", F.col("imdb_rating").cast(RATING))
 

@@ -4,9 +4,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from reelyard.plans import build, clean, load, lookup, merge, publish, raw_zone, repair, upkeep
-from reelyard.queries import catalog_jobs, catalog_jobs_sql, cleaning_sql, inputs, lookups_sql
+from reelyard.plans import build, clean, load, lookup, merge, publish, raw_zone, refresh, repair, upkeep
+from reelyard.plans.stages import StageFailed
+from reelyard.plans.workspace import Workspace
+from reelyard.queries import catalog_jobs, catalog_jobs_sql, cleaning_sql, inputs, lookups_sql, reports, reports_sql
 from reelyard.reports.views import VIEWS
 from reelyard.schemas import CATALOG_TABLES
 from reelyard.sources.catalog import Catalog
@@ -15,7 +18,17 @@ from reelyard.sources.deliveries import Deliveries
 from reelyard.sources.table_set import TableSet
 from reelyard.sources.tables import read_table
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, table, tuples, write_tables, write_text
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    settings,
+    table,
+    tuples,
+    write_tables,
+    write_text,
+)
 
 
 def contents(catalog):
@@ -73,7 +86,7 @@ def test_a_stopped_build_names_its_stage_and_a_restart_completes_it(spark, works
         table(spark, "raw_titles", [raw_title("tt1", "Alpha", genres="Drama|Crime")]),
         table(spark, "raw_offers", [{"imdb_id": "tt1", "platform": "Netflix"}] * 2 + [{"platform": "MUBI"}]),
     )
-    with monkeypatch.context() as patch, pytest.raises(build.StageFailed, match="load"):
+    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="load"):
         stop_before_writing(patch, "genre_map")
         build.build_catalog(spark, workspace, raw)
 
@@ -273,3 +286,117 @@ def test_publishing_fails_if_a_table_is_missing(spark, tmp_path, workspace):
 
     with pytest.raises(LookupError, match="genre_map"):
         publish.publish_analysis(catalog, workspace)
+
+
+@pytest.mark.parametrize("database", [None, "switched"], ids=["session", "database"])
+def test_sql_readers_find_all_tables_old_or_all_new_after_every_statement(spark, catalog, monkeypatch, database):
+    catalog.create(database) if database else catalog.use_in_session()
+    names = [f"{database}.{name}" if database else name for name in CATALOG_TABLES]
+    count_all, sql, seen = f"SELECT {', '.join(f'(SELECT count(*) FROM {name})' for name in names)}", SparkSession.sql, []
+
+    def sql_then_look(session, statement):
+        result = sql(session, statement)
+        seen.append(tuple(sql(session.newSession() if database else session, count_all).first()))
+        return result
+
+    rows = {name: table(spark, name, [{"imdb_id": "tt9"}] * 5) for name in CATALOG_TABLES}
+    with monkeypatch.context() as patch:
+        patch.setattr(SparkSession, "sql", sql_then_look)
+        catalog.commit(catalog.snapshot(), append={"titles": rows.pop("titles")}, replace=rows)
+
+    assert seen[-1] == tuple(spark.sql(count_all).first()) == (7, 5, 5)
+    assert set(seen) <= {(2, 4, 1), (7, 5, 5)}
+
+
+def test_a_stop_before_the_database_moves_on_is_mended_by_the_next_job(spark, catalog, monkeypatch):
+    catalog.create("mended")
+    sql = SparkSession.sql
+
+    def stopping(session, statement):
+        if statement.startswith("ALTER TABLE `mended`.platforms"):
+            raise OSError("stopped")
+        return sql(session, statement)
+
+    def counts():
+        return [spark.table(f"mended.{name}").count() for name in CATALOG_TABLES]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(SparkSession, "sql", stopping)
+        catalog.commit(catalog.snapshot(), append={name: table(spark, name, [{}]) for name in CATALOG_TABLES})
+    assert counts() == [2, 4, 1]
+
+    catalog.create()
+
+    assert counts() == [3, 5, 2]
+    assert {spark.catalog.getTable(f"mended.{name}").tableType for name in CATALOG_TABLES} == {"EXTERNAL"}
+
+
+def test_a_file_holds_one_content_type_and_an_empty_load_adds_no_folder(spark, workspace):
+    scraped = [raw_title(f"tt{n}", f"Title {n}", content_type=["movie", "tv_show"][n % 2]) for n in range(8)]
+    offered = [{"imdb_id": "tt1", "platform": name} for name in ("Netflix", "MUBI", "Hotstar") * 2]
+    batch = clean.clean_batch(clean.RawBatch(table(spark, "raw_titles", scraped), table(spark, "raw_offers", offered)))
+    catalog = Catalog(spark, workspace.catalog)
+    load.load_batch(catalog, batch)
+    once = catalog.snapshot()
+
+    load.load_batch(catalog, batch)
+
+    assert catalog.snapshot().folders == once.folders and not catalog.unused_folders()
+    for name, column in {"titles": "content_type", "platforms": "platform_group", "genre_map": "content_type"}.items():
+        values_by_file = set(tuples(once.table(name), "_metadata.file_path", column))
+        assert len(values_by_file) == len(dict(values_by_file)) > 1
+
+
+def test_a_view_query_leaves_the_tables_of_a_published_catalog_alone(spark, catalog, awkward_dir):
+    catalog.use_in_session()
+
+    reports.vw_platform_kpis(spark, awkward_dir)
+
+    assert spark.table("platforms").count() == 4
+
+
+def test_a_vote_count_that_cannot_be_stored_changes_nothing(spark, catalog):
+    raw = table(spark, "raw_titles", [raw_title("tt1", "Alpha", votes=str(2**31))])
+
+    assert set(tuples(upkeep.upsert_ratings(catalog, raw), "action")) == {("unchanged",)}
+
+
+def test_a_raw_file_without_line_breaks_in_fields_is_split_among_tasks(spark, workspace):
+    write_text(workspace.raw_offers, "title,platform\n" + "Heat,Netflix\n" * 200)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        offers = clean.RawBatch.from_files(spark, Workspace(workspace.root, multi_line=False)).offers
+        tasks = tuples(offers.selectExpr("spark_partition_id()"))
+
+    assert len(tasks) == 200 and len(set(tasks)) > 1
+
+
+def test_a_refresh_equals_its_jobs_in_turn_even_if_it_is_stopped(spark, awkward_dir, workspace, tmp_path, monkeypatch):
+    by_hand, raw = Catalog.copy_of(spark, awkward_dir, workspace.catalog), inputs.raw_batch(spark, awkward_dir)
+    rules = inputs.genre_rules(spark, awkward_dir)
+    load.load_batch(by_hand, clean.clean_batch(raw))
+    loaded = by_hand.snapshot().table("titles").toArrow()
+    repair.repair_genres(by_hand, raw.titles, rules, workspace)
+    merge.merge_feed_files(by_hand, Deliveries(read_table(spark, awkward_dir, "feed_files")), rules, workspace)
+    tables = {name: by_hand.snapshot().table(name).toArrow() for name in CATALOG_TABLES}
+    statement = f"""
+        SELECT imdb_id, t.title, t.content_type, t.year, t.imdb_rating, t.votes, t.vote_weighted_score, genres,
+               t.genre_primary, overall_rank, rank_in_genre,
+               CASE WHEN imdb_id IN (SELECT imdb_id FROM at_start) THEN 'stored'
+                    WHEN imdb_id IN (SELECT imdb_id FROM loaded) THEN 'scraped' ELSE 'feed' END AS origin,
+               (SELECT count(*) FROM platforms WHERE imdb_id = t.imdb_id) AS offer_rows,
+               (SELECT count(*) FROM genre_map WHERE imdb_id = t.imdb_id) AS genre_rows
+        FROM titles t JOIN ({reports_sql.VW_TITLES_ENRICHED}) USING (imdb_id)"""
+    at_start = read_table(spark, awkward_dir, "titles").toArrow()
+    expected = run_sql(statement, awkward_dir, at_start=at_start, loaded=loaded, **tables)
+
+    def merge_then_stop(*arguments):
+        merge.merge_feed_files(*arguments)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="merge"):
+        patch.setattr(refresh, "merge_feed_files", merge_then_stop)
+        catalog_jobs.refresh_catalog(spark, awkward_dir, str(tmp_path / "refreshed"))
+
+    assert set(expected["origin"].to_pylist()) == {"stored", "scraped", "feed"}
+    assert_same_rows(catalog_jobs.refresh_catalog(spark, awkward_dir, str(tmp_path / "refreshed")), expected)

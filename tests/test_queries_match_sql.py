@@ -27,6 +27,9 @@ STATEMENTS = {
     lookups.placeholder_offers: lookups_sql.PLACEHOLDER_OFFERS,
     lookups.regional_availability: lookups_sql.REGIONAL_AVAILABILITY,
     lookups.offer_history: lookups_sql.OFFER_HISTORY,
+    lookups.offer_lookup_outcomes: lookups_sql.LOOKUP_OUTCOMES,
+    lookups.fetch_health: lookups_sql.FETCH_HEALTH,
+    lookups.platform_name_variants: lookups_sql.PLATFORM_NAME_VARIANTS,
     cleaning.csv_round_trip: cleaning_sql.CSV_ROUND_TRIP,
     cleaning.dedupe_titles: cleaning_sql.DEDUPE_TITLES,
     cleaning.impute_titles: cleaning_sql.IMPUTE_TITLES,
@@ -42,13 +45,17 @@ STATEMENTS = {
     catalog_jobs.build_catalog_from_raw: catalog_jobs_sql.PLATFORM_KPIS_OF_RAW_OFFERS,
     catalog_jobs.load_catalog: catalog_jobs_sql.TITLES_AFTER_LOAD,
     catalog_jobs.load_offers: catalog_jobs_sql.PLATFORMS_AFTER_LOAD,
+    catalog_jobs.loaded_genre_map: catalog_jobs_sql.GENRE_MAP_AFTER_LOAD,
     catalog_jobs.load_rejects: catalog_jobs_sql.LOAD_REJECTS,
+    catalog_jobs.describe_catalog: catalog_jobs_sql.LOADED_COLUMN_PROFILES,
     catalog_jobs.repair_genres: catalog_jobs_sql.REPAIRED_GENRES,
+    catalog_jobs.repaired_platforms: catalog_jobs_sql.REPAIRED_PLATFORMS,
     catalog_jobs.genre_map_rebuild: catalog_jobs_sql.REBUILT_GENRE_MAP,
     catalog_jobs.compact_platforms: catalog_jobs_sql.COMPACTED_PLATFORMS,
     catalog_jobs.upsert_title_ratings: catalog_jobs_sql.UPSERTED_RATINGS,
     catalog_jobs.publish_analysis: catalog_jobs_sql.PUBLISHED_DATASETS,
     catalog_jobs.export_catalog_database: catalog_jobs_sql.EXPORT_CONTROL_FIGURES,
+    catalog_jobs.load_dashboard_database: catalog_jobs_sql.DASHBOARD_AFTER_LOAD,
     feeds.feed_scored_titles: feeds_sql.FEED_SCORED_TITLES,
     feeds.feed_listed_titles: feeds_sql.FEED_LISTED_TITLES,
     feeds.feed_enrich: feeds_sql.FEED_ENRICH,
@@ -58,6 +65,7 @@ STATEMENTS = {
     feeds.union_feed: feeds_sql.TITLES_WITH_FEED,
     feeds.unmapped_genre_tags: feeds_sql.UNMAPPED_GENRE_TAGS,
     feeds.feed_fanout_load: feeds_sql.FEED_ROWS_ADDED,
+    feeds.link_feed_offers: feeds_sql.LINKED_FEED_OFFERS,
     reports.table_counts: reports_sql.TABLE_COUNTS,
     reports.catalog_integrity_audit: reports_sql.INTEGRITY_AUDIT,
     reports.kpi_overall: reports_sql.KPI_OVERALL,
