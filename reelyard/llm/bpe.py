@@ -86,7 +86,9 @@ class WordEncoder:
         model = definition["model"]
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         finals = [token[0] for token in vocabulary if token and token[1:] == suffix]
-        self._final_letters = {letter: chr(_FIRST_FINAL_LETTER + n) if suffix else letter for n, letter in enumerate(finals)}
+        self._final_letters = {
+            letter: chr(_FIRST_FINAL_LETTER + number) if suffix else letter for number, letter in enumerate(finals)
+        }
         self._letters = frozenset(token for token in vocabulary if len(token) == 1)
 
         spelling = {letter: letter for letter in sorted(self._letters)}

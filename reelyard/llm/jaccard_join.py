@@ -103,7 +103,8 @@ class _Join:
             links, components = self._link(nodes)
             labelled = materialize(_with_components(nodes.select(*SET_DIGEST, "node", "leader", "copies"), components))
             leaders = materialize(labelled.groupBy("component").agg(F.min("leader").alias("leader")))
-            sets = balanced_join(labelled.drop("leader"), leaders, ["component"]).withColumn("links", F.col("copies") - 1)
+            sets = balanced_join(labelled.drop("leader"), leaders, ["component"])
+            sets = sets.withColumn("links", F.col("copies") - 1)
             if self._count_links:
                 sets = sets.join(links.groupBy("node").agg(F.sum("links").alias("further")), "node", "left")
                 sets = sets.withColumn("links", F.col("links") + F.zeroifnull("further"))
@@ -190,7 +191,8 @@ class _Join:
         is_probe, probes, others, block = map(F.col, ("is_probe", "probe_blocks", "other_blocks", "block"))
         counts = block_count(is_probe).alias("probe_blocks"), block_count(~is_probe).alias("other_blocks")
         members = balanced_join(members, materialize(members.groupBy("hub").agg(*counts).where(probes > 0)), ["hub"])
-        own_block = F.when(is_probe, F.pmod(F.xxhash64("node"), probes)).otherwise(probes + F.pmod(F.xxhash64("node"), others))
+        lot = F.xxhash64("node")
+        own_block = F.when(is_probe, F.pmod(lot, probes)).otherwise(probes + F.pmod(lot, others))
         tiles = (
             members.join(nodes.select("node", "copies", "shingles"), "node")
             .withColumn("block", own_block)

@@ -79,7 +79,8 @@ def candidate_pairs(members: list[Member], threshold: Fraction, orders: int) ->
     """The pairs across the tile's blocks, not yet connected, of fitting sizes and with a prefix token in common
     under every order. The first order is that of frequency, and each further one is a different hash."""
     blocks, components, sizes = np.array([(m.block, m.component, len(m.shingles)) for m in members]).T
-    is_open = (components[:, None] != components) & (sizes[:, None] * threshold.numerator <= sizes * threshold.denominator)
+    is_open = sizes[:, None] * threshold.numerator <= sizes * threshold.denominator
+    is_open &= components[:, None] != components
     if members[0].left != members[0].right:
         is_open &= blocks[:, None] != blocks
     these, those = np.nonzero(np.triu(is_open & is_open.T))

@@ -140,7 +140,8 @@ def _hash_arrays(grams: pa.Table, order: int) -> dict[str, list[Order]]:
         points = np.frombuffer("".join(rows["gram"].to_pylist()).encode("utf-32-le"), np.uint32)
         return Order.of(points.reshape(-1, length), rows["share"].to_numpy())
 
-    by_language = ((lang, grams.filter(pc.field("lang") == lang)) for lang in sorted(grams["lang"].unique().to_pylist()))
+    languages = sorted(grams["lang"].unique().to_pylist())
+    by_language = ((lang, grams.filter(pc.field("lang") == lang)) for lang in languages)
     return {lang: [one_order(rows, length) for length in range(1, order + 1)] for lang, rows in by_language}
 
 

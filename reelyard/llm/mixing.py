@@ -155,7 +155,8 @@ def _fill_level(cells: DataFrame, budget: float) -> float:
     level, exhausted = 0.0, -1
     while True:
         is_exhausted = F.col("supply") <= level * F.col("weight")
-        sums = F.count_if(is_exhausted), F.sum(F.when(is_exhausted, F.col("supply"))), F.sum(F.when(~is_exhausted, F.col("weight")))
+        sums = [F.count_if(is_exhausted)]
+        sums += [F.sum(F.when(is_exhausted, F.col("supply"))), F.sum(F.when(~is_exhausted, F.col("weight")))]
         count, given, weight = usable.agg(*sums).first()
         if count <= exhausted or weight is None:
             return level

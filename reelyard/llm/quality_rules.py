@@ -23,7 +23,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     by_chance = F.xxhash64("doc_id")
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     verdicts = verdicts.agg((F.avg((F.col("quality") == 0).cast("int")) > 0.5).alias("is_bad"))
-    labelled = docs.select("doc_id", "text").join(F.broadcast(verdicts.orderBy(by_chance).limit(max_examples)), "doc_id")
+    chosen = verdicts.orderBy(by_chance).limit(max_examples)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     counted = labelled.select("doc_id", "is_bad", evaluated_once(text_counts("text")).alias("counts"))
 
     features = _features(F.col("counts"))

@@ -128,7 +128,7 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language, from models that never saw the third of the documents that is ``held_out``."""
+    """Each document's predicted language, from models that never saw the third of them that is ``held_out``."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", held_out)
     fitted = fit_language_models(docs.where(~F.col("held_out")).select("text", "lang"))

@@ -161,7 +161,7 @@ def _anchor_windows(window: int, top_level: int, passages: pa.RecordBatch, words
 
 
 def _least_symbols(level: Level, spans: np.ndarray, fingerprints: SliceHashes) -> tuple[np.ndarray, np.ndarray]:
-    """The key and number of the least symbol in each range, or the leftmost of several. Runs of one range are done once."""
+    """The key and number of the least symbol in each range, the leftmost of several. Equal ranges are done once."""
     is_new = changes(*spans.T)
     first, stop = spans[is_new].T
     wanted = np.flatnonzero(covered(first, stop, len(level.names)))

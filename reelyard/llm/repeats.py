@@ -121,7 +121,8 @@ def _repeats_between_variants(variants: DataFrame, texts: Texts, window: int, sy
     def with_symbols(rows: pa.RecordBatch, symbols: Ragged) -> pa.RecordBatch:
         return rows.append_column("symbols", as_binary(*symbols))
 
-    excerpts = texts.map_excerpts(doubtful, with_symbols, ", ".join([*map(" ".join, doubtful.dtypes), "symbols binary"]))
+    schema = ", ".join([*map(" ".join, doubtful.dtypes), "symbols binary"])
+    excerpts = texts.map_excerpts(doubtful, with_symbols, schema)
     compared = materialize(by_part(excerpts).applyInArrow(compare, f"{PLACE_TYPES}, fingerprint bigint"))
     unsettled = compared.dropna(subset="fingerprint").withColumn("copies", F.lit(1))
     return [compared.where(F.isnull("fingerprint")), sharing(unsettled, "fingerprint")]

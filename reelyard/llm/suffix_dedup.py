@@ -65,7 +65,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, symbols_per_task:
 
 
 def initial_buckets(texts: Texts, window: int) -> DataFrame:
-    """The sampled suffixes that share their q-gram with another. Its hash is their ``bucket``, and q their ``depth``."""
+    """The sampled suffixes that share their q-gram with another. Its hash is their ``bucket``, q their ``depth``."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(partial(_sample_suffixes, window), small_batches(batches))

@@ -93,7 +93,8 @@ def write_token_frames(
     ranges = keyed.withColumn("split", F.spark_partition_id())
     ranges = ranges.repartitionByRange(part_count(docs, text_size(docs), _TEXT_PER_TASK), *order)
     with scratch_scope(spark):
-        files = materialize(ranges.sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(write_range, _FILES))
+        in_order = ranges.sortWithinPartitions(*order).select("doc_id", "text")
+        files = materialize(in_order.mapInArrow(write_range, _FILES))
         start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
         files.withColumn("start", start).write.parquet(f"{folder}/manifest")
 
@@ -113,7 +114,8 @@ def read_token_frames(
     """
     folder = SharedPath(spark, folder).qualified()
     files = read_manifest(spark, folder)
-    files = files.withColumn("wanted", F.lit(None).cast("array<bigint>")) if doc_ids is None else _locate(files, doc_ids)
+    everything = F.lit(None).cast("array<bigint>")
+    files = files.withColumn("wanted", everything) if doc_ids is None else _locate(files, doc_ids)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):

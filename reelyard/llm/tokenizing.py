@@ -57,7 +57,8 @@ def encodes_word_by_word(definition: dict) -> bool:
         return step.get(plural, [step]) if step else []
 
     splitter = next(iter(steps("pre_tokenizer", "pretokenizers")), {})
-    splits_bytes = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
+    is_byte_level = splitter.get("type") == "ByteLevel"
+    splits_bytes = is_byte_level and splitter.get("use_regex") and not splitter["add_prefix_space"]
     return (
         (splitter == _WORD_SPLITTER or bool(splits_bytes))
         and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
@@ -83,7 +84,8 @@ class CachedEncoder:
         cuts = self._cuts(text)
         pieces = as_binary(text.values, cuts).dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
-        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)[np.searchsorted(cuts, text.bounds)])
+        bounds = ids.offsets.to_numpy().astype(np.int64)[np.searchsorted(cuts, text.bounds)]
+        return Ragged(ids.values.to_numpy(), bounds)
 
     def _cuts(self, text: Ragged) -> np.ndarray:
         data, is_cut = text.values, np.zeros(len(text.values) + 1, bool)

@@ -89,14 +89,16 @@ def test_columns_are_encoded_and_decoded_as_by_the_library(spark, path):
     library, codec = Tokenizer.from_file(path), BpeCodec(spark, path)
     docs = documents(spark, with_odd_rows(["a" * 100_001, "so many words " * 30_000]))
 
-    coded = docs.select("text", codec.round_trip("text").alias("both"), codec.decode(codec.encode("text")).alias("back"))
+    back = codec.decode(codec.encode("text"))
+    coded = docs.select("text", codec.round_trip("text").alias("both"), back.alias("back"))
 
     for row in rows_of(coded):
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert row["both"] == {"ids": ids, "decoded": row["back"]}
         assert row["back"] == library.decode(ids, skip_special_tokens=False)
     odd_ids = spark.createDataFrame([(None,), ([],), ([64, None, -1, 10**6, 127, 65],)], "ids array<int>")
-    assert [row[0] for row in odd_ids.select(codec.decode("ids")).collect()] == [None, "", library.decode([64, 127, 65])]
+    decoded = [row[0] for row in odd_ids.select(codec.decode("ids")).collect()]
+    assert decoded == [None, "", library.decode([64, 127, 65])]
     assert documents(spark, []).select(codec.round_trip("text")).collect() == []
 
 
@@ -105,7 +107,8 @@ def test_the_query_on_the_sample(spark, sample_dir):
 
     def summary(doc: dict) -> dict:
         ids = library.encode(doc["text"], add_special_tokens=False).ids
-        texts = {"ids_sha256": " ".join(map(str, ids)), "decoded_sha256": library.decode(ids, skip_special_tokens=False)}
+        decoded = library.decode(ids, skip_special_tokens=False)
+        texts = {"ids_sha256": " ".join(map(str, ids)), "decoded_sha256": decoded}
         digests = {name: hashlib.sha256(text.encode()).hexdigest() for name, text in texts.items()}
         return {"doc_id": doc["doc_id"], "n_tokens": len(ids), **digests}
 

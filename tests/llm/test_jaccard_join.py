@@ -59,7 +59,8 @@ def test_components_equal_all_pairs(spark, without_broadcasts, shingle_words, pe
     rows = with_odd_rows(similar_texts(seed=percent))
     columns = ["doc_id", "n_shingles", "component_id", *["n_links"] * count_links]
 
-    joined = jaccard_components(documents(spark, rows), shingle_words, percent / 100, 3, count_links, shingles_per_block)
+    docs = documents(spark, rows)
+    joined = jaccard_components(docs, shingle_words, percent / 100, 3, count_links, shingles_per_block)
 
     expected = [{name: row[name] for name in columns} for row in all_pairs(rows, shingle_words, percent)]
     assert_same_rows(joined.select(*columns), expected)
@@ -108,7 +109,8 @@ def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monke
 
 def test_further_orders_drop_pairs_that_only_share_a_rare_token():
     rare, none = np.array([7]), np.array([], np.int64)
-    members = [Member(0, 0, 0, 0, n, n, 1, rare, none, np.append(rare, np.arange(100) + 1000 * n + 10)) for n in range(30)]
+    sets = [np.append(rare, np.arange(100) + 1000 * n + 10) for n in range(30)]
+    members = [Member(0, 0, 0, 0, n, n, 1, rare, none, shingles) for n, shingles in enumerate(sets)]
 
     counts = [len(candidate_pairs(members, Fraction(4, 5), orders)[0]) for orders in (1, 4)]
 

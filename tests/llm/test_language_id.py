@@ -14,7 +14,11 @@ from tests.llm.corpora import assert_clashing_columns_survive, documents, with_o
 from tests.support import read_rows, rows_of, tuples
 
 # Made-up languages.
-SYLLABLES = {"kala": ["ka", "la", "mi", "tö", "su"], "ston": ["st", "on", "ker", "mi", "al"], "other": ["ak", "ot", "ru"]}
+SYLLABLES = {
+    "kala": ["ka", "la", "mi", "tö", "su"],
+    "ston": ["st", "on", "ker", "mi", "al"],
+    "other": ["ak", "ot", "ru"],
+}
 
 
 def text_in(language: str, rng: random.Random, n_words: int = 30) -> str:
@@ -60,7 +64,8 @@ def test_cross_entropy_equals_textbook_kneser_ney(spark, order):
 
     known = tuples(training, "lang", "text")
     for row in found:
-        bits = {lang: textbook_bits([t for l, t in known if l == lang], row["text"], order) for lang in ("kala", "ston")}
+        texts = {lang: [text for label, text in known if label == lang] for lang in ("kala", "ston")}
+        bits = {lang: textbook_bits(texts[lang], row["text"], order) for lang in texts}
         assert row["lang_pred"] == min(bits, key=bits.get)
         assert row["bits_per_char"] == pytest.approx(min(bits.values()), rel=1e-5)
 
@@ -111,5 +116,6 @@ def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
     found = rows_of(queries.languages(spark, sample_dir))
 
     assert len(found) == len(truth)
-    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) and 0 <= row["score"] <= 1 for row in found)
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in found)
+    assert all(0 <= row["score"] <= 1 for row in found)
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]]) > 0.98

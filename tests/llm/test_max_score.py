@@ -18,7 +18,8 @@ def vectors_of(spark, rows: list[tuple]):
 def test_the_query_matches_its_sql(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet")
 
-    assert_same_rows(queries.nearest_vectors(spark, sample_dir), run_sql(queries_sql.NEAREST_VECTORS, "", embeddings=table))
+    expected = run_sql(queries_sql.NEAREST_VECTORS, "", embeddings=table)
+    assert_same_rows(queries.nearest_vectors(spark, sample_dir), expected)
 
 
 def test_many_shards_ties_and_odd_rows_match_the_sql(spark, without_broadcasts):
@@ -30,7 +31,8 @@ def test_many_shards_ties_and_odd_rows_match_the_sql(spark, without_broadcasts):
 
     found = top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5, components_per_block=100)
 
-    table = pa.table({"vec_id": [r[0] for r in rows], "embedding": pa.array([r[1] for r in rows], pa.list_(pa.float32()))})
+    embeddings = pa.array([r[1] for r in rows], pa.list_(pa.float32()))
+    table = pa.table({"vec_id": [r[0] for r in rows], "embedding": embeddings})
     assert_same_rows(found, run_sql(queries_sql.NEAREST_VECTORS, "", embeddings=table))
 
 

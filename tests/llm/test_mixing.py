@@ -99,7 +99,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_topics_come_from_the_first_matching_keywords(spark):
     docs = documents(spark, enumerate(["MIT LICENSE, see http", "write to a@example.org", "plain", None]))
 
-    assert [row[0] for row in docs.select(keyword_topic("text")).collect()] == ["legal", "contact", "general", "general"]
+    topics = [row[0] for row in docs.select(keyword_topic("text")).collect()]
+    assert topics == ["legal", "contact", "general", "general"]
 
 
 def test_the_query_keeps_half_of_the_words_natively(spark, large_dir):

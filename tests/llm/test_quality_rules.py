@@ -75,7 +75,8 @@ def test_a_planted_concept_is_recovered_despite_wrong_labels():
 
     learned = learn_decision_list(features, concept ^ (rng.random(6_000) < 0.03))
 
-    shapes = {frozenset((t.feature, t.is_above, round(t.value, 1)) for t in rule.thresholds) for rule in learned.rules[:2]}
+    first_two = [rule.thresholds for rule in learned.rules[:2]]
+    shapes = {frozenset((t.feature, t.is_above, round(t.value, 1)) for t in thresholds) for thresholds in first_two}
     assert shapes == {frozenset({("a", True, 0.7), ("b", False, 0.4)}), frozenset({("c", True, 0.9)})}
 
 

@@ -88,7 +88,8 @@ def test_a_repeat_at_the_end_of_a_very_long_text_is_found(spark, remove):
 
     found = remove(documents(spark, [(1, filler + passage), (2, passage)]))
 
-    assert {row["doc_id"]: row["kept_text"] == filler * (2 - row["doc_id"]) for row in rows_of(found)} == {1: True, 2: True}
+    is_right = {row["doc_id"]: row["kept_text"] == filler * (2 - row["doc_id"]) for row in rows_of(found)}
+    assert is_right == {1: True, 2: True}
 
 
 def test_words_hash_alike_only_if_they_are_alike():
