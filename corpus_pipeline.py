@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to the shared checkpoint folder and reread."""
+    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and reread."""
     docs = read_corpus_table(spark, sf_dir)
     *cleaning, (_, last) = STAGES
     with scratch_scope(spark) as keep:

@@ -177,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (building, loading, refreshing):
         command.add_argument("--database", help="also show the tables in this Spark SQL database")
     for command in (building, job(_lookup, data="optional"), job(_clean), loading, job(_repair, data="optional")):
-        command.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files")
+        command.add_argument("--single-line", action="store_true", help="no field holds a line break: split big files")
     job(_adopt, data="required")
     merging = job(_merge, data="optional")
     merging.add_argument("files", nargs="+", help="feed files, or folders of them")
@@ -190,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     exporting.add_argument("--url", help="JDBC url; without it, a trial run against an in-process database")
     exporting.add_argument("--properties", type=Path, help="JSON file of JDBC options, such as user and password")
     exporting.add_argument("--connections", type=int, default=Database.connections, help="connections per table")
-    exporting.add_argument("--rows-per-commit", type=int, default=Database.rows_per_commit, help="size of a transaction")
+    exporting.add_argument("--rows-per-commit", type=int, default=Database.rows_per_commit, help="transaction size")
     job(_tables)
     sql = job(_sql)
     sql.add_argument("statement")

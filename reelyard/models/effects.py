@@ -50,7 +50,9 @@ def ridge_effects(cells: DataFrame, factors: Sequence[str], penalty: float) -> D
     return equations.select("level", ((F.col("total") - explained) / F.col("diagonal")).alias("effect")).union(solved)
 
 
-def _schur_complement(cells: DataFrame, equations: DataFrame, size: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def _schur_complement(
+    cells: DataFrame, equations: DataFrame, size: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The matrix and right-hand side for the other levels. The latter is summed as a further column of the former."""
 
     def entry(column: Column, value: Column) -> Column:

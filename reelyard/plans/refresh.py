@@ -79,7 +79,9 @@ def refresh_catalog(
             with stage("clean"):
                 batch = clean_and_save(raw, workspace).batch
             progress.run_once("load", lambda: load_batch(catalog, batch, database))
-        repaired = progress.run_once("repair", lambda: repair_genres(catalog, raw.titles, rules, workspace).updated_titles)
+        repaired = progress.run_once(
+            "repair", lambda: repair_genres(catalog, raw.titles, rules, workspace).updated_titles
+        )
         progress.run_once("merge", lambda: merge_feed_files(catalog, deliveries, rules, workspace).rows_added)
         with stage("publish"):
             publish_analysis(catalog, workspace)

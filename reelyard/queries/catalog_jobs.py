@@ -150,13 +150,15 @@ def refresh_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     workspace = workspace_at(spark, output_dir)
     catalog = catalog_copy(spark, data_dir, workspace.root)
-    inputs = raw_batch(spark, data_dir), Deliveries(read_table(spark, data_dir, "feed_files")), genre_rules(spark, data_dir)
+    deliveries = Deliveries(read_table(spark, data_dir, "feed_files"))
+    inputs = raw_batch(spark, data_dir), deliveries, genre_rules(spark, data_dir)
     refreshed = refresh.refresh_catalog(catalog, *inputs, workspace, run_id=data_dir, database=_database_name(catalog))
 
     stored = catalog.snapshot()
     titles = stored.table("titles")
     ranks = spark.sql(titles_enriched_sql("{titles}"), titles=titles).select("imdb_id", "overall_rank", "rank_in_genre")
     shown = titles.select(
-        "imdb_id", "title", "content_type", "year", "imdb_rating", "votes", "vote_weighted_score", "genres", "genre_primary"
+        "imdb_id", "title", "content_type", "year", "imdb_rating", "votes", "vote_weighted_score", "genres",
+        "genre_primary",
     )
     return _with_row_counts(refreshed.origins.join(shown, "imdb_id").join(ranks, "imdb_id"), stored)

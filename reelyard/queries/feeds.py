@@ -130,7 +130,8 @@ def merge_named_feed(
 ) -> DataFrame:
     """`merge_feed` with a platform named for the files whose names reveal none. Returns the platforms table."""
     named = F.when(file_platform("file_name") == UNKNOWN, platform)
-    merged = _merge(spark, data_dir, output_dir, read_table(spark, data_dir, "feed_files").withColumn("platform", named))
+    files = read_table(spark, data_dir, "feed_files").withColumn("platform", named)
+    merged = _merge(spark, data_dir, output_dir, files)
     return merged.table("platforms").drop("created_at")
 
 

@@ -59,4 +59,5 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names grouped as "Other" that are spellings of a major platform, so that the groups can be extended."""
-    return platforms.platform_name_variants(*[read_table(spark, data_dir, name) for name in ("raw_offers", "platforms")])
+    tables = [read_table(spark, data_dir, name) for name in ("raw_offers", "platforms")]
+    return platforms.platform_name_variants(*tables)

@@ -76,7 +76,8 @@ OFFER_HISTORY = f"""
 
 def _readable(responses: str, key: str) -> str:
     return f"""
-        SELECT {key}, coalesce(last(json_valid(body) ORDER BY fetched_at, response_id) FILTER (status = 200), false) AS ok
+        SELECT {key},
+               coalesce(last(json_valid(body) ORDER BY fetched_at, response_id) FILTER (status = 200), false) AS ok
         FROM {responses} GROUP BY {key}"""
 
 
@@ -84,7 +85,8 @@ LOOKUP_OUTCOMES = f"""
     SELECT src_seq, imdb_id, t.title, h.tmdb_id, coalesce(o.offers, 0) AS offers,
            CASE WHEN h.attempts IS NULL THEN 'not_searched' WHEN NOT s.ok THEN 'search_failed'
                 WHEN h.tmdb_id IS NULL THEN 'no_hit' WHEN p.ok IS NULL THEN 'provider_not_asked'
-                WHEN NOT p.ok THEN 'provider_failed' WHEN o.offers IS NULL THEN 'no_offers' ELSE 'offered' END AS outcome
+                WHEN NOT p.ok THEN 'provider_failed' WHEN o.offers IS NULL THEN 'no_offers'
+                ELSE 'offered' END AS outcome
     FROM raw_titles t
     LEFT JOIN ({SEARCH_FIRST_HIT}) h ON h.title = t.title AND h.year IS NOT DISTINCT FROM {whole("t.year")}
         AND h.kind = CASE WHEN content_type = 'tv_show' THEN 'tv' ELSE 'movie' END
@@ -98,8 +100,10 @@ FETCH_HEALTH = """
     WITH attempts AS (
         SELECT source, target, fetched_at, coalesce(status = 200, false) AS ok, min(id) AS id
         FROM (SELECT 'site' AS source, [url] AS target, fetched_at, status, page_id AS id FROM site_pages
-              UNION ALL SELECT 'search', [title, year::VARCHAR, kind], fetched_at, status, response_id FROM search_responses
-              UNION ALL SELECT 'provider', [tmdb_id::VARCHAR, kind], fetched_at, status, response_id FROM provider_responses)
+              UNION ALL
+              SELECT 'search', [title, year::VARCHAR, kind], fetched_at, status, response_id FROM search_responses
+              UNION ALL
+              SELECT 'provider', [tmdb_id::VARCHAR, kind], fetched_at, status, response_id FROM provider_responses)
         GROUP BY source, target, fetched_at, status),
     streaks AS (
         SELECT *, sum(ok::INTEGER) OVER (PARTITION BY source, target ORDER BY fetched_at, id) - ok::INTEGER AS streak
@@ -125,7 +129,7 @@ PLATFORM_NAME_VARIANTS = rf"""
         SELECT major, place, regexp_replace(lower(major), '[^a-z]', '', 'g') AS major_form
         FROM unnest(['Netflix', 'Amazon Prime Video', 'Disney+ Hotstar', 'Apple TV+', 'Hotstar', 'Hulu', 'HBO Max',
                      'Peacock', 'Paramount+']) WITH ORDINALITY AS listed(major, place))
-    SELECT platform, major AS suggested_group, CASE WHEN form = major_form THEN 'same' ELSE 'contains' END AS match_kind,
+    SELECT platform, major AS suggested_group, if(form = major_form, 'same', 'contains') AS match_kind,
            raw_rows, stored_rows
     FROM names JOIN majors ON contains(form, major_form)
     QUALIFY row_number() OVER (PARTITION BY platform ORDER BY place) = 1"""

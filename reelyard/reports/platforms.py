@@ -160,7 +160,8 @@ def platform_name_variants(raw_offers: DataFrame, platforms: DataFrame) -> DataF
         grouped_as_other = offers.where(F.lower("platform_group") == OTHER.lower())
         return grouped_as_other.select(strip("platform").alias("platform"), F.lit(is_raw).alias("is_raw"))
 
-    majors = [name for name in dict.fromkeys([*PLATFORM_GROUPS, *FILE_NAME_PLATFORMS.values()]) if name != NOT_AVAILABLE]
+    names = dict.fromkeys([*PLATFORM_GROUPS, *FILE_NAME_PLATFORMS.values()])
+    majors = [name for name in names if name != NOT_AVAILABLE]
     own_form, suggested = form(F.col("platform")), F.col("suggested_group")
     return (
         others(group_platforms(raw_offers), is_raw=True)

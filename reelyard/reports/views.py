@@ -74,7 +74,8 @@ def titles_enriched_sql(titles: str) -> str:
     return f"""
         SELECT t.* EXCEPT (rating_quartile), overall_rank, rank_in_type, rank_in_genre, rating_quartile
         FROM ({rows}) t
-        LEFT JOIN ({by_score}) s ON t.content_type <=> s.content_type AND t.vote_weighted_score <=> s.vote_weighted_score
+        LEFT JOIN ({by_score}) s
+            ON t.content_type <=> s.content_type AND t.vote_weighted_score <=> s.vote_weighted_score
         LEFT JOIN ({by_rating}) r ON t.genre_primary <=> r.genre_primary AND t.imdb_rating <=> r.imdb_rating"""
 
 

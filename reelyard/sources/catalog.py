@@ -67,7 +67,9 @@ class Catalog(TableSet):
         if database and known and database != known:
             raise ValueError(f"The catalog at {self.root} belongs to the database {known}")
         notes = {"database": database} if database and not known else {}
-        remote = [name for name, folders in current.folders.items() if not all(is_within_reach(self, f) for f in folders)]
+        remote = [
+            name for name, folders in current.folders.items() if not all(is_within_reach(self, at) for at in folders)
+        ]
         if notes and remote:
             self.commit(current, replace={name: current.table(name) for name in remote})
             current = self.snapshot()

@@ -61,7 +61,7 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str], platform: Column
 
 
 def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Per line and case of its split: where it ``begins`` and ``ends``, and how many ``records`` have started by then."""
+    """Per line and case of its split: where it ``begins`` and ``ends``, and how many ``records`` have started."""
     line = F.make_valid_utf8("value")
     lines = spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
@@ -100,7 +100,8 @@ def _follow_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
 def _chain_splits(lines: DataFrame) -> DataFrame:
     """Per split: its real ``case``, and the number of records that start before it."""
     splits = lines.groupBy("path", "split", "size", "modified_at").agg(
-        *[F.array(*[F.max_by(F.col(name)[case], "place") for case in _CASES]).alias(name) for name in ("ends", "records")],
+        F.array(*[F.max_by(F.col("ends")[case], "place") for case in _CASES]).alias("ends"),
+        F.array(*[F.max(F.col("records")[case]) for case in _CASES]).alias("records"),
         F.max("place").alias("last_place"),
         F.sum("bytes").alias("bytes"),
         F.bit_xor(F.xxhash64("line")).alias("digest"),

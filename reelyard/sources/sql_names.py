@@ -68,13 +68,14 @@ def _shown_version(store: TableSet) -> int:
 
 
 def _location(name: str, old: Snapshot, new: Snapshot) -> str:
-    """A glob for the table's folders in whichever version is shown. It also matches the pointer, so it is never void."""
+    """A glob for the table's folders in whichever version is shown. It matches the pointer too, so is never void."""
     lasting = set(old.folders.get(name, [])) & set(new.folders.get(name, []))
     ways = [f"{_POINTER_HOME}/*", *_ways_from_root(new.tables, lasting)]
     for snapshot in (old, new):
         # Only a step with a wildcard is checked for existence.
         detour = f"{_POINTER_HOME}/*{_POINTER_PREFIX}{snapshot.version}/{_UP}/{_UP}"
-        ways += [f"{detour}/{way}" for way in _ways_from_root(new.tables, set(snapshot.folders.get(name, [])) - lasting)]
+        own_folders = set(snapshot.folders.get(name, [])) - lasting
+        ways += [f"{detour}/{way}" for way in _ways_from_root(new.tables, own_folders)]
     return f"{new.tables.root}/{{{','.join(ways)}}}"
 
 

@@ -125,7 +125,8 @@ def _lookups_within_a_day(scrapes: DataFrame, lookups: DataFrame) -> DataFrame:
     one_minute = ["imdb_id", "day", "minute"]
     minutes = timeline.groupBy(*one_minute).agg(F.count("lookup_at").alias("count"), F.min("lookup_at").alias("first"))
     for side, order in (("earlier", F.asc), ("later", F.desc)):
-        beyond = Window.partitionBy("imdb_id", "day").orderBy(order("minute")).rowsBetween(Window.unboundedPreceding, -1)
+        one_day = Window.partitionBy("imdb_id", "day").orderBy(order("minute"))
+        beyond = one_day.rowsBetween(Window.unboundedPreceding, -1)
         figures = F.zeroifnull(F.sum("count").over(beyond)).alias("count"), F.min("first").over(beyond).alias("first")
         minutes = minutes.withColumn(f"{side}_minutes", F.struct(*figures))
         within = Window.partitionBy(*one_minute).orderBy(order("micros"))

@@ -7,6 +7,7 @@ from reelyard.functions.columns import evaluated_once
 from reelyard.functions.csv_text import first_record, split_fields, split_records, unquote
 from reelyard.functions.platforms import file_platform
 from reelyard.functions.text import match_key, missing_to_null
+from reelyard.operators.joins import balanced_join
 from reelyard.operators.sizing import fill_cores, with_known_size
 
 SCORED = "scored"
@@ -28,7 +29,7 @@ FIELD_NAMES = {
 
 
 def dispatch(files: DataFrame) -> DataFrame:
-    """Add each file's ``header``, the ``format`` that implies, and unless one is named, the ``platform`` in its name."""
+    """Add each file's ``header``, the ``format`` that implies, and unless it has one, the ``platform`` in its name."""
     names = F.transform(split_fields(first_record("content")), lambda name: match_key(unquote(name)))
     named = ["platform"] if "platform" in files.columns else []
     layout = (

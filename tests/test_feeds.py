@@ -194,10 +194,12 @@ def test_files_on_disk_give_the_same_records_however_they_are_split_and_wherever
     # Made-up files with mixed line ends, line breaks in quotes, missing ids, and random runs of CSV punctuation.
     rng, header = random.Random(0), "show_id,title,listed_in"
     contents = [file["content"] for file in read_rows(awkward_dir, "feed_files") if file["content"]]
-    contents += [f"{header}\r\ns1,A,Drama\ns2,B,Drama\n,C,Drama\n", 'title,listed_in,show_id\n"A\r\nB",x,s1\r\nC,y,s2\r\n']
+    contents += [f"{header}\r\ns1,A,Drama\ns2,B,Drama\n,C,Drama\n"]
+    contents += ['title,listed_in,show_id\n"A\r\nB",x,s1\r\nC,y,s2\r\n']
     contents += [f'\ufeff\r\n{header}\n1,"{"long\n\n" * 400}",x\n2,last,"open\n', f"\ufeff{header}\n1,cut,x\r"]
     contents += [f"{header}\n" + "".join(rng.choices(['"', ",", "\n", "\r\n", "\r", "é"], k=900)) for _ in range(6)]
-    in_rows = table(spark, "feed_files", [{"file_name": f"{n}.csv", "content": text} for n, text in enumerate(contents)])
+    files = [{"file_name": f"{number}.csv", "content": text} for number, text in enumerate(contents)]
+    in_rows = table(spark, "feed_files", files)
     columns = [F.substring_index("file_name", "/", -1), "record_no", "format", *feed_files.FIELD_NAMES]
     expected, file_ids = tuples(feed_files.scan_records(in_rows), *columns), []
 

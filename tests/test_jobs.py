@@ -292,7 +292,8 @@ def test_publishing_fails_if_a_table_is_missing(spark, tmp_path, workspace):
 def test_sql_readers_find_all_tables_old_or_all_new_after_every_statement(spark, catalog, monkeypatch, database):
     catalog.create(database) if database else catalog.use_in_session()
     names = [f"{database}.{name}" if database else name for name in CATALOG_TABLES]
-    count_all, sql, seen = f"SELECT {', '.join(f'(SELECT count(*) FROM {name})' for name in names)}", SparkSession.sql, []
+    count_all = f"SELECT {', '.join(f'(SELECT count(*) FROM {name})' for name in names)}"
+    sql, seen = SparkSession.sql, []
 
     def sql_then_look(session, statement):
         result = sql(session, statement)

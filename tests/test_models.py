@@ -44,7 +44,8 @@ def test_adjusted_ratings_solve_the_penalized_least_squares_problem(spark, data_
 
 def test_adjusted_ratings_stay_exact_with_thousands_of_levels(spark):
     titles = [
-        {"content_type": "ab"[n % 2], "genre_primary": f"g{n % 4_200}", "era": f"e{n % 11}", "imdb_rating": Decimal(1 + n % 9)}
+        {"content_type": "ab"[n % 2], "genre_primary": f"g{n % 4_200}", "era": f"e{n % 11}"}
+        | {"imdb_rating": Decimal(1 + n % 9)}
         for n in range(4_500)
     ]
 

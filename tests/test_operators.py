@@ -164,11 +164,12 @@ def test_nearest_texts_equal_comparing_everything(spark, draw, max_texts_per_sig
 
 
 @pytest.mark.parametrize(
-    "spell", [lambda n: chr(0x4E00 + n % 97) + chr(0x4E00 + n // 97), "p{:04}".format], ids=["two characters", "numbered"]
+    "spell", [lambda n: chr(0x4E00 + n % 97) + chr(0x4E00 + n // 97), "p{:04}".format], ids=["short", "numbered"]
 )
 def test_candidate_pairs_do_not_grow_with_the_square_of_a_crowd(spark, draw, spell):
     def pairs(size):
-        probes, known = (frame(spark, year=[1] * size, text=[*map(spell, draw.sample(range(9_000), size))]) for _ in "ab")
+        texts = ([*map(spell, draw.sample(range(9_000), size))] for _ in range(2))
+        probes, known = (frame(spark, year=[1] * size, text=side) for side in texts)
         return candidate_pairs(probes, known, ["year"], ["known_text"]).count()
 
     assert pairs(4_000) < 2 * 8 * pairs(500)

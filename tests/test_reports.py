@@ -142,7 +142,8 @@ def test_the_requests_of_a_busy_target_are_followed_across_minutes_and_days(spar
     rng = random.Random(4)
     times = [at(days=rng.randrange(40), seconds=rng.choice([rng.randrange(150), 86_399])) for _ in range(900)]
     statuses = rng.choices([200, 429, 503, None], k=len(times))
-    rows = [{"url": rng.choice("aaaaaaaaab"), "fetched_at": time, "status": code} for time, code in zip(times, statuses)]
+    urls = rng.choices("ab", weights=[9, 1], k=len(times))
+    rows = [dict(zip(["url", "fetched_at", "status"], row)) for row in zip(urls, times, statuses)]
     others = [table(spark, name, []) for name in ("search_responses", "provider_responses")]
 
     health = crawl.fetch_health(table(spark, "site_pages", rows), *others)

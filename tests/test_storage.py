@@ -152,7 +152,8 @@ def test_an_export_fills_an_existing_table_and_resumes_after_a_stop_between_chun
         """CREATE TABLE genre_map (genre VARCHAR(50), imdb_id VARCHAR(20), title VARCHAR(300), "YEAR" SMALLINT,
                                    content_type VARCHAR(10), imdb_rating DECIMAL(3,1))"""
     )
-    rows, execute = table(spark, "genre_map", [{"imdb_id": f"tt{n % 20}", "genre": "War"} for n in range(40)]), Database.execute
+    rows = table(spark, "genre_map", [{"imdb_id": f"tt{n % 20}", "genre": "War"} for n in range(40)])
+    execute = Database.execute
 
     def stopping(self, *statements):
         if statements[0].endswith("= 2"):

@@ -61,7 +61,8 @@ def test_shuffled_batches_a_stop_and_a_replay_change_nothing(spark, awkward_dir,
 
     assert job.state().snapshot.notes["batch_id"] == 3
     unused = {Path(folder.removeprefix("file:")) for folder in job.unused_folders()}
-    assert unused and all(unused.isdisjoint(Path(file.removeprefix("file://")).parents) for file in job.result().inputFiles())
+    in_use = {folder for file in job.result().inputFiles() for folder in Path(file.removeprefix("file://")).parents}
+    assert unused and unused.isdisjoint(in_use)
     if statement:
         assert_same_rows(job.result(), run_sql(statement, awkward_dir))
     else:
@@ -76,7 +77,7 @@ def apply(spark, job, name, *batches):
 
 
 @pytest.mark.parametrize("job_type", [CurrentOffers, DailyOffers], ids=lambda job_type: job_type.__name__)
-def test_small_batches_neither_read_nor_rewrite_the_partitions_that_they_do_not_touch(spark, tmp_path, monkeypatch, job_type):
+def test_small_batches_neither_read_nor_rewrite_untouched_partitions(spark, tmp_path, monkeypatch, job_type):
     job = job_type(spark, str(tmp_path), compact_every=2, buckets=8)
     history = [{"imdb_id": f"tt{n}", "platform": "Netflix", "fetched_at": at(days=n % 8)} for n in range(200)]
     later = [[{"imdb_id": "tt7", "platform": f"P{n % 2}", "fetched_at": at(days=7, minutes=n)}] for n in range(1, 6)]
