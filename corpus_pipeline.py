@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return documents with the columns they came with.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from reelyard.llm.line_dedup import remove_boilerplate_lines
 from reelyard.llm.quality_rules import judge_quality, learn_quality_rules
 from reelyard.llm.queries import WORD_TOKENIZER, read_corpus_table, training_mixture, with_char_counts
 from reelyard.llm.tokenizing import tokenizer_file
+from reelyard.session import build_session
 from reelyard.sources.scratch import materialize, scratch_scope
 
 
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)

@@ -68,7 +68,7 @@ class TableSet:
         self.spark = spark
         self.root = SharedPath(spark, root).qualified()
         self.schemas = schemas
-        self.partitions = dict.fromkeys(schemas, "0") | dict(partitions or {})
+        self.partitions = {name: f"coalesce({(partitions or {}).get(name, 0)}, 0)" for name in schemas}
         self._gather = gather
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -143,7 +143,7 @@ class TableSet:
 
     def _write(self, name: str, rows: DataFrame, tier: int = 0) -> list[str]:
         folder = f"{name}/{tier}-{uuid.uuid4().hex[-12:]}"
-        rows = conform(rows, self.schemas[name]).withColumn(PART, F.zeroifnull(F.expr(self.partitions[name])))
+        rows = conform(rows, self.schemas[name]).withColumn(PART, F.expr(self.partitions[name]))
         rows = rows.hint("rebalance", PART) if self._gather else rows
         rows.write.parquet(self.locate(folder), partitionBy=PART)
         written = self._children(folder, f"{PART}=")

@@ -73,9 +73,9 @@ def run_sql(sql: str, data_dir: str, **replacements: pa.Table) -> pa.Table:
     """Run DuckDB SQL over a folder's tables, some of which may be replaced."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'; SET memory_limit = '4GB'; SET temp_directory = ''")
-        for name in TABLES.keys() - replacements.keys():
-            if name in sql and Path(f"{data_dir}/{name}.parquet").exists():
-                connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql and path.stem not in replacements:
+                connection.register(path.stem, pq.read_table(path))
         for name, rows in replacements.items():
             connection.register(name, rows)
         return connection.sql(sql).to_arrow_table()
