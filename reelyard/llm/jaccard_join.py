@@ -10,8 +10,9 @@ under several orders at once leaves few pairs to verify (Rong and others, 2013).
 4. A neighborhood is cut into blocks of bounded size. A task takes two blocks, intersects the filters of all orders,
    verifies what is left, and returns a spanning forest rather than pairs (`jaccard_tiles`).
 
-A neighborhood of many blocks is first compared with its hub alone. Only the nodes that are not connected to its bulk
-after that are compared with all the others, so a huge family of near copies takes linear work.
+A neighborhood of many blocks is first compared with its hub and a quarter block of its other nodes. Only the nodes that
+are not connected to its bulk after that are compared with all the others, so a huge family of near copies takes linear
+work, and no link that could change a component is missed.
 """
 
 from fractions import Fraction
@@ -137,7 +138,8 @@ class _Join:
         """The forest edges that the tiles find, and the components of the nodes that have any."""
         members = self._members(nodes).withColumn("component", F.col("node"))
         is_crowded = F.lit(not self._count_links) & (F.col("hub_weight") > self._block_size)
-        links = self._compare(members, nodes, is_probe=~is_crowded | (F.col("node") == F.col("hub")))
+        is_scout = F.pmod(F.hash("node"), F.ceil(4 * F.col("hub_weight") / self._block_size)) == 0
+        links = self._compare(members, nodes, is_probe=~is_crowded | is_scout | (F.col("node") == F.col("hub")))
         components = _components(links)
 
         crowded = members.where(is_crowded).drop("component")

@@ -23,10 +23,11 @@ ODD_TEXTS = [
 
 
 def documents(spark, rows: Iterable[tuple], **columns: Sequence) -> DataFrame:
-    """``doc_id`` and ``text`` from the rows, any further columns, and columns whose names clash."""
+    """``doc_id`` and ``text`` from the rows, any further columns, a map, and columns whose names clash."""
     rows = list(rows)
     table = {"doc_id": pa.array([r[0] for r in rows], pa.int64()), "text": pa.array([r[1] for r in rows], pa.string())}
     table |= {name: pa.array(values, None if any(values) else pa.string()) for name, values in columns.items()}
+    table["meta.data"] = pa.array([[("key", "value")]] * len(rows), pa.map_(pa.string(), pa.string()))
     return spark.createDataFrame(pa.table({name: pa.repeat(name, len(rows)) for name in CLASHING} | table))
 
 
