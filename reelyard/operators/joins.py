@@ -1,10 +1,12 @@
 """An equi-join that no single key can pile onto one task."""
 
+import re
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelyard.operators.shaping import union_all
 from reelyard.operators.sizing import find_hot_keys, fits_broadcast, shuffle_partitions
@@ -89,12 +91,20 @@ def _deal_and_copy(dealt: DataFrame, copied: DataFrame, is_hot: Column, salt: st
     number or a row count, it comes out the same when a lost task is run again.
     """
     salt_count = F.when(is_hot, min(_SALTS_PER_PARTITION * shuffle_partitions(dealt), _MAX_SALTS)).otherwise(1)
+    content = [part for field in dealt.schema for part in _hashable_parts(F.col(f"`{field.name}`"), field.dataType)]
     return (
-        dealt.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), salt_count)),
+        dealt.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *content), salt_count)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1))),
     )
 
 
+def _hashable_parts(value: Column, kind: T.DataType) -> list[Column]:
+    """The value without the maps and variants in it, which Spark refuses to hash."""
+    if isinstance(kind, T.StructType):
+        return [part for field in kind for part in _hashable_parts(value[field.name], field.dataType)]
+    return [] if re.search("map<|variant", kind.simpleString()) else [value]
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
     conditions = [

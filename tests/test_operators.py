@@ -26,6 +26,12 @@ def draw():
     return random.Random(3)
 
 
+def test_rows_with_maps_can_be_salted(spark, as_on_a_cluster):
+    rows = spark.range(40).selectExpr("0L AS key", "map('a', id) AS tags", "struct(id, array(map(id, 1))) AS nested")
+
+    assert balanced_join(rows, spark.range(1).toDF("key"), ["key"]).count() == 40
+
+
 def test_first_per_key_keeps_the_nulls_of_the_winning_row(spark):
     rows = frame(spark, key=[None, None, "a"], order=[2, 1, 3], value=["late", None, "x"])
 
