@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.arrays import row_slices
 from reelyard.llm.bpe_automaton import TokenAutomaton
-from reelyard.llm.tokenizing import CachedEncoder, encodes_word_by_word, library_tokenizer, read_definition
+from reelyard.llm.tokenizing import (
+    TEXT_PER_ENCODING,
+    CachedEncoder,
+    encodes_word_by_word,
+    library_tokenizer,
+    read_definition,
+)
 from reelyard.llm.workers import per_worker
 
 # A letter that ends a word is a letter of its own to the automaton, spelled by a private-use character from here on.
@@ -46,7 +52,7 @@ class BpeCodec:
         @F.arrow_udf("array<int>")
         def bpe_encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in columns:
-                yield from (encoder()(texts[rows]).to_arrow() for rows in row_slices(texts))
+                yield from (encoder()(texts[rows]).to_arrow() for rows in row_slices(texts, TEXT_PER_ENCODING))
 
         return bpe_encode(text)
 
@@ -73,7 +79,7 @@ class BpeCodec:
         @F.arrow_udf("ids array<int>, decoded string")
         def bpe_round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in columns:
-                for ids in (encoder()(texts[rows]).to_arrow() for rows in row_slices(texts)):
+                for ids in (encoder()(texts[rows]).to_arrow() for rows in row_slices(texts, TEXT_PER_ENCODING)):
                     yield pa.StructArray.from_arrays([ids, _spell(ids, labels(), separator)], ["ids", "decoded"])
 
         return bpe_round_trip(text)

@@ -29,7 +29,6 @@ MAX_LANGUAGES = 2_000
 _LENGTH_BANDS = (64, 512)
 _MIN_TEXTS_PER_LIMIT = 20
 _CALIBRATION_ONE_IN = 10
-_SLICE_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -99,7 +98,7 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for key in pa.table(batch).group_by(["lang", "is_spared"]).aggregate([]).to_pylist():
             texts = batch.filter(pc.and_(*[pc.equal(batch[name], value) for name, value in key.items()]))
             tallies = []
-            for some in small_batches([texts], _SLICE_BYTES):
+            for some in small_batches([texts]):
                 grams = text_grams(some["text"], order)
                 spelled = pa.array(grams.distinct.view(f"<U{order}").ravel(), pa.string())
                 tallies.append(pa.table({"gram": spelled, "count": np.bincount(grams.ids)}))
@@ -156,7 +155,7 @@ def _verdict(docs: DataFrame, fitted: LanguageModels) -> Column:
     @F.arrow_udf(fields)
     def best_language(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
-            yield from (_judge(texts[rows], names, models(), order) for rows in row_slices(texts, _SLICE_BYTES))
+            yield from (_judge(texts[rows], names, models(), order) for rows in row_slices(texts))
 
     return best_language(F.make_valid_utf8("text"))
 

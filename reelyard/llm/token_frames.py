@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 from reelyard.llm.arrays import Ragged, as_binary, bounds_of, small_batches
 from reelyard.llm.corpus import part_count, text_size
 from reelyard.llm.seekable import SeekableReader, SeekableWriter
-from reelyard.llm.tokenizing import CachedEncoder, library_encoder, library_tokenizer, read_definition
+from reelyard.llm.tokenizing import (
+    TEXT_PER_ENCODING,
+    CachedEncoder,
+    library_encoder,
+    library_tokenizer,
+    read_definition,
+)
 from reelyard.llm.workers import per_worker
 from reelyard.operators.sizing import shuffle_partitions
 from reelyard.sources.files import SharedPath
@@ -157,7 +163,7 @@ def _file_system(uri: str) -> tuple[FileSystem, str]:
 def _encoded(
     batches: Iterator[pa.RecordBatch], encoder: Callable[[], CachedEncoder], end_id: int, id_type: np.dtype
 ) -> Iterator[Document]:
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, TEXT_PER_ENCODING):
         ids = encoder()(batch["text"])
         ended = np.insert(ids.values.astype(id_type), ids.bounds[1:], end_id)
         yield from zip(batch["doc_id"].to_pylist(), np.split(ended, bounds_of(ids.lengths + 1)[1:-1]))

@@ -15,6 +15,9 @@ from reelyard.llm.arrays import Ragged, as_binary, bytes_of
 # Gives the ids of each of some texts.
 Encode = Callable[[list[str]], Iterable[Sequence[int]]]
 
+# Every call of a cached encoder passes over its whole cache, so it should get about this much text.
+TEXT_PER_ENCODING = 8 * 2**20
+
 _CACHE_BYTES = 64 * 2**20
 _BYTES_PER_CALL = 2**17
 
