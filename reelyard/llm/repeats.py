@@ -110,7 +110,9 @@ def _repeats_between_variants(variants: DataFrame, texts: Texts, window: int, sy
     mixed = variants.groupBy("group").agg(F.sum("length").alias("symbols"), F.count("*").alias("variants"))
     mixed = materialize(mixed.where("variants > 1").drop("variants"))
     parts = part_count(mixed, mixed.agg(F.sum("symbols")).first()[0] or 0, symbols_per_task)
-    salts = F.ceil(F.col("symbols") / max(symbols_per_task // 4, 1))
+    # Splitting has a price, so only large groups are split, but then into pieces that are small enough to even out.
+    tasks = F.col("symbols") / symbols_per_task
+    salts = F.when(tasks > 1 / 4, F.ceil(32 * tasks)).otherwise(1)
     part = part_by(["group", F.pmod(F.xxhash64("doc", "start"), salts)], parts)
     doubtful = balanced_join(variants, mixed, ["group"]).withColumns({"is_split": salts > 1, "part": part})
     doubtful, symbol_type = doubtful.drop("symbols"), texts.symbols_of(pa.array([""])).values.dtype

@@ -30,10 +30,10 @@ from reelyard.sources.scratch import materialize, scratch_scope
 MIN_WINDOW = 24
 _CHUNK = 8
 
-# A sampled suffix lies ``gap`` bytes after the one before it, and is the first one of so many ``windows``. ``later``
-# is the offset of the suffix that it is sorted by next, and ``closing`` that of the first whose final bucket reaches
-# to the end of those windows.
-_SUFFIXES = "doc bigint, tag int, start int, gap int, windows int, later int, closing int, bucket bigint"
+# A sampled suffix lies ``gap`` bytes after the one before it, and is the first one of so many ``windows``. It points,
+# by their offsets, at the ``later`` suffix that it is sorted by next, at the last q-gram that is ``common`` to all
+# those windows, and at the ``closing`` suffix, which is the first whose final bucket reaches to their end.
+_SUFFIXES = "doc bigint, tag int, start int, gap int, windows int, later int, common int, closing int, bucket bigint"
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 400, symbols_per_task: int = SYMBOLS_PER_TASK) -> DataFrame:
@@ -52,8 +52,10 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, symbols_per_task:
         raise ValueError(f"The window must be at least {MIN_WINDOW} bytes")
     texts = Texts(docs, bytes_of)
     with scratch_scope(docs.sparkSession) as keep:
-        once = refine_buckets(initial_buckets(texts, window))
-        spans = keep(repeated_spans(_stretches(once, refine_buckets(once), window), texts, window, symbols_per_task))
+        initial = initial_buckets(texts, window)
+        once = refine_buckets(initial)
+        stretches = _stretches(initial, once, refine_buckets(once), window)
+        spans = keep(repeated_spans(stretches, texts, window, symbols_per_task))
 
     def without_spans(data: Column) -> Column:
         pieces = between_spans(spans_or_none(), F.length(data), data.substr)
@@ -98,14 +100,15 @@ def _with_suffix_at(rows: DataFrame, offset: Column, suffixes: DataFrame, label:
     return pointing.join(suffixes.select(*ADDRESS, *facts), [*ADDRESS, f"{label}_start"], how)
 
 
-def _stretches(once: DataFrame, twice: DataFrame, window: int) -> DataFrame:
-    """Each suffix's windows as a stretch.
+def _stretches(initial: DataFrame, once: DataFrame, twice: DataFrame, window: int) -> DataFrame:
+    """Each suffix's windows as a stretch, unless their last common q-gram shows all of them to be unique.
 
     The suffix's bucket after one pass depends only on bytes that all those windows hold, so it is their group. After
     two passes, the buckets of the suffix before it and of the closing one cover the stretch, and give its variant.
     Where they do not, the stretch is a variant of its own.
     """
-    stretches = _with_suffix_at(once.where("windows > 0"), -F.col("gap"), twice, "head", "left")
+    stretches = _with_suffix_at(once.where("windows > 0"), F.col("common"), initial, "common", "semi")
+    stretches = _with_suffix_at(stretches, -F.col("gap"), twice, "head", "left")
     stretches = _with_suffix_at(stretches, F.col("closing"), twice, "tail", "left")
     start, length = F.col("head_start") + 1, F.col("windows") + window - 1
     head_end, tail_end = (F.col(f"{end}_start") + F.col(f"{end}_depth") for end in ("head", "tail"))
@@ -142,12 +145,14 @@ def _sample_suffixes(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     later = np.searchsorted(at, at + span, "right") - 1
     before = np.maximum(np.append(-1, at)[:-1], text.bounds[row] - 1)
     last_window = np.minimum(at, text.bounds[row + 1] - window)
+    common = np.searchsorted(at + q, np.minimum(before + 1 + window, text.bounds[row + 1]), "right") - 1
     closing = np.minimum(np.searchsorted(at[later[later[later]]] + q, last_window + window), len(at) - 1)
     offsets = {
         "start": at - text.bounds[row],
         "gap": at - before,
         "windows": np.maximum(last_window - before, 0),
         "later": at[later] - at,
+        "common": at[common] - at,
         "closing": np.where(row[closing] == row, at[closing] - at, 0),
     }
     columns = {name: batch[name].take(row) for name in ADDRESS} | {name: np.int32(v) for name, v in offsets.items()}

@@ -11,10 +11,16 @@ import pytest
 
 from reelyard.llm import queries, queries_sql
 from reelyard.llm.arrays import word_hashes
-from reelyard.llm.recompression import remove_repeated_words
+from reelyard.llm.recompression import Level, remove_repeated_words
 from reelyard.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, repetitive_texts
-from tests.llm.corpora import with_odd_rows
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashing_columns_survive,
+    documents,
+    prose,
+    repetitive_texts,
+    with_odd_rows,
+)
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql
 
 
@@ -92,6 +98,22 @@ def test_a_repeat_at_the_end_of_a_very_long_text_is_found(spark, remove):
     assert is_right == {1: True, 2: True}
 
 
+@pytest.mark.parametrize("vocabulary", [2, 5_000])
+def test_a_passage_has_the_same_interior_symbols_in_any_surroundings(vocabulary):
+    rng = random.Random(vocabulary)
+    passage = prose(rng, 300, vocabulary)
+
+    def interior_names(before: int) -> list[int]:
+        text = " ".join(prose(rng, before, vocabulary) + passage + prose(rng, 9, vocabulary))
+        level = Level.of_words(word_hashes(pa.array([text])))
+        for _ in range(5):
+            level = level.recompressed()
+        return level.names[slice(*level.interior(before, len(passage)))].tolist()
+
+    first, *others = map(interior_names, range(20))
+    assert 0 < len(first) < len(passage) / 3 and all(names == first for names in others)
+
+
 def test_words_hash_alike_only_if_they_are_alike():
     texts = [*ODD_TEXTS, "a a\x00 a\x00\x00 abcdefgh abcdefghi abcdefghj abcdefgh12345678 12345678abcdefgh", "one", "a"]
     words = [word for text in texts for word in as_words(text)]
