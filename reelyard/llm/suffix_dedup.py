@@ -54,7 +54,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, symbols_per_task:
     with scratch_scope(docs.sparkSession) as keep:
         initial = initial_buckets(texts, window)
         once = refine_buckets(initial)
-        stretches = _stretches(initial, once, refine_buckets(once), window)
+        twice = refine_buckets(once.drop("gap", "windows", "common", "closing"))
+        stretches = _stretches(initial, once, twice, window)
         spans = keep(repeated_spans(stretches, texts, window, symbols_per_task))
 
     def without_spans(data: Column) -> Column:
@@ -160,13 +161,16 @@ def _sample_suffixes(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _closed_syncmers(chunks: np.ndarray, span: int, block: int = 2**16) -> np.ndarray:
-    """The positions where the least hash among ``span`` consecutive chunks is that of the first or the last."""
+    """The positions where the least hash among ``span`` consecutive chunks is that of the first or the last.
+
+    Of equal hashes the leftmost counts, so periodic text has one such position per period.
+    """
     found = [np.empty(0, np.int64)]
     for origin in range(0, len(chunks) - span + 1, block):
         hashes = (chunks[origin : origin + block + span - 1] * GOLDEN >> 32).astype(np.uint32)
-        least, width = hashes, 1
-        while width < span:
-            step = min(width, span - width)
+        least, width = hashes[:-1], 1
+        while width < span - 1:
+            step = min(width, span - 1 - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
-        found.append(origin + np.flatnonzero((least == hashes[: len(least)]) | (least == hashes[span - 1 :])))
+        found.append(origin + np.flatnonzero((hashes[: len(least)] == least) | (hashes[span - 1 :] < least)))
     return np.concatenate(found)
