@@ -1,10 +1,11 @@
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from reelyard.llm import queries, queries_sql
+from reelyard.llm import line_dedup, queries, queries_sql
 from reelyard.llm.line_dedup import remove_boilerplate_lines, url_host
 from tests.llm.corpora import assert_clashing_columns_survive, documents, with_odd_rows
-from tests.support import assert_same_rows, physical_plan, read_rows, rows_of, run_sql, tuples
+from tests.support import assert_same_rows, physical_plan, read_rows, rows_of, run_sql, settings, tuples
 
 
 def test_a_line_is_judged_against_its_own_host(spark):
@@ -39,6 +40,29 @@ def test_odd_rows_and_a_hot_host_match_the_sql(spark, without_broadcasts):
     assert_clashing_columns_survive(rows_of(stripped))
 
 
+def test_texts_are_not_shuffled_however_many_pages_have_boilerplate(spark, tmp_path):
+    text = F.format_string("menu\nstory %d", "id").alias("text")
+    spark.range(5_000).select("id", text, (F.col("id") % 3).alias("source")).write.parquet(f"{tmp_path}/docs")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        stripped = remove_boilerplate_lines(spark.read.parquet(f"{tmp_path}/docs"))
+
+        assert "hashpartitioning" not in physical_plan(stripped)
+        assert tuples(stripped, "id", "text", "n_lines_removed") == [(n, f"story {n}", 1) for n in range(5_000)]
+
+
+@pytest.mark.parametrize("max_listed_lines", [8, 1_000])
+def test_boilerplate_of_any_length_is_removed(spark, monkeypatch, max_listed_lines):
+    monkeypatch.setattr(line_dedup, "_MAX_LISTED_LINES", max_listed_lines)
+    lengths = [*range(18), 255, 256, 257] * 2
+    rows = [(n, "".join(f"link {k}\n" for k in range(length)) + f"\nstory {n}") for n, length in enumerate(lengths)]
+
+    stripped = remove_boilerplate_lines(documents(spark, rows, source=lengths), min_pages=2)
+
+    expected = [(n, f"\nstory {n}", length) for n, length in enumerate(lengths)]
+    assert tuples(stripped, "doc_id", "text", "n_lines_removed") == expected
+
+
 def test_the_query_matches_its_sql_and_is_native(spark, sample_dir):
     table = pa.Table.from_pylist(read_rows(sample_dir, "documents"))
 
