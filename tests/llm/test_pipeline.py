@@ -6,7 +6,7 @@ import corpus_pipeline
 from tests.llm.corpora import assert_clashing_columns_survive, documents, edited, prose, with_odd_rows
 from tests.llm.test_jaccard_join import all_pairs
 from tests.llm.test_quality_rules import plain_counts
-from tests.support import read_rows, rows_of, tuples
+from tests.support import physical_plan, read_rows, rows_of, settings, tuples
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -56,3 +56,14 @@ def test_the_decisions_of_the_deduplicating_stages_take_effect(spark, sample_dir
     distinct = corpus_pipeline.keep_one_of_each(spark, stripped, sample_dir)
 
     assert tuples(distinct, "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in enumerate(texts[:20])]
+
+
+def test_stripping_boilerplate_leaves_the_texts_in_their_partitions(spark, sample_dir, tmp_path):
+    columns = "id AS doc_id", "concat('Site menu', chr(10), 'story ', id) AS text", "string(id % 3) AS source"
+    spark.range(5_000).selectExpr(*columns).write.parquet(f"{tmp_path}/docs")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        stripped = corpus_pipeline.strip_boilerplate(spark, spark.read.parquet(f"{tmp_path}/docs"), sample_dir)
+
+        assert "hashpartitioning" not in physical_plan(stripped)
+        assert tuples(stripped, "doc_id", "text") == [(n, f"story {n}") for n in range(5_000)]
