@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.schemas import CATALOG_TABLES, INT, PLATFORMS, RATING, STRING, struct_of
+from reelyard.session import default_settings
 from reelyard.sources.files import SharedPath
 from reelyard.sources.sql_names import is_within_reach, show_in_database, show_in_session
 from reelyard.sources.table_set import Snapshot, TableSet
@@ -25,6 +26,8 @@ _PARTITIONS = {
     "platforms": f"array_position(array{PLATFORM_GROUPS}, platform_group)",
     "genre_map": _BY_TYPE,
 }
+# One more than any table has partitions, since Spark goes back to sorting as soon as this many files are open.
+_MAX_OPEN_FILES = len(PLATFORM_GROUPS) + 2
 
 # Holds the root of the catalog that the session's temporary views show.
 _SESSION_CATALOG_SETTING = "reelyard.sessionCatalog"
@@ -76,6 +79,20 @@ class Catalog(TableSet):
         absent = {name: [] for name in CATALOG_TABLES if name not in current.folders}
         return self._publish(current, absent, notes) if absent or notes else self._show(current)
 
+    def commit(self, base: Snapshot, **changes: Mapping | None) -> dict[str, DataFrame]:
+        """`TableSet.commit` without sorting whole rows for the joins behind them, and again for their partitions.
+
+        A task keeps a file open per partition. Spark joins by hash only where it has measured that no task gets more
+        than the session's advisory size.
+        """
+        task_size = self.spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        unsorted = {
+            "spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES),
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_size,
+        }
+        with default_settings(self.spark, unsorted):
+            return super().commit(base, **changes)
+
     def use_in_session(self, snapshot: Snapshot | None = None) -> None:
         """Make the three tables queryable by their bare names in this session, starting at the snapshot."""
         self.spark.conf.set(_SESSION_CATALOG_SETTING, self.root)

@@ -21,6 +21,7 @@ from tests import brute_force
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    physical_plan,
     rows_of,
     run_sql,
     settings,
@@ -401,3 +402,22 @@ def test_a_refresh_equals_its_jobs_in_turn_even_if_it_is_stopped(spark, awkward_
 
     assert set(expected["origin"].to_pylist()) == {"stored", "scraped", "feed"}
     assert_same_rows(catalog_jobs.refresh_catalog(spark, awkward_dir, str(tmp_path / "refreshed")), expected)
+
+
+def test_a_load_does_not_sort_its_rows_and_leaves_the_session_as_it_was(spark, workspace, monkeypatch):
+    catalog, write, plans = Catalog(spark, workspace.catalog), TableSet._write, []
+    offers = [{"imdb_id": f"tt{number}", "platform": "Netflix"} for number in range(40)]
+    load.load_rows(catalog, "platforms", table(spark, "platforms", offers[:25]))
+
+    def recording(self, name, rows):
+        rows.collect()
+        plans.append(physical_plan(rows).partition("== Initial Plan ==")[0])
+        return write(self, name, rows)
+
+    monkeypatch.setattr(TableSet, "_write", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        before = spark.conf.getAll
+        assert load.load_rows(catalog, "platforms", table(spark, "platforms", offers)) == {"platforms": 15}
+        assert spark.conf.getAll == before
+
+    assert len(plans) == 1 and "ShuffledHashJoin" in plans[0] and "Sort" not in plans[0]
