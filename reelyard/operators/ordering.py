@@ -5,7 +5,7 @@ ranges of about sqrt(n) rows, so both a range and the list of all ranges stay sm
 share a year or a rating. The sample depends on the keys alone, so every attempt of a task agrees on it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -81,7 +81,7 @@ def with_sliding_windows(
     added = dict(columns(window))
     ranged = rows.sparkSession.sql(key_ranges_sql("{rows}", sort_key), rows=rows)
     borrowed = [
-        _rows_for_next_ranges(ranged, within, reach, forward)
+        _rows_for_next_ranges(ranged, within, _finest_split(within, scopes), reach, forward)
         for within in scopes
         for reach, forward in ((before, True), (after, False))
         if reach
@@ -93,11 +93,22 @@ def with_sliding_windows(
     return padded.withColumns(added).where(~F.col("is_copy")).drop("sort_key", "key_range", "is_copy")
 
 
-def _rows_for_next_ranges(ranged: DataFrame, within: Sequence[str], reach: int, forward: bool) -> DataFrame:
-    """Copies of each range's outermost rows, relabelled for the ranges whose windows reach them."""
+def _finest_split(within: tuple[str, ...], scopes: Iterable[tuple[str, ...]]) -> tuple[str, ...]:
+    return max((scope for scope in scopes if set(within) <= set(scope)), key=len)
+
+
+def _rows_for_next_ranges(
+    ranged: DataFrame, within: tuple[str, ...], finest: tuple[str, ...], reach: int, forward: bool
+) -> DataFrame:
+    """Copies of each range's outermost rows, relabelled for the ranges whose windows reach them.
+
+    A group's outermost rows are among those of its ``finest`` subgroups, so nested scopes share one pass over the rows.
+    """
     onward, backward = (F.asc, F.desc) if forward else (F.desc, F.asc)
-    from_edge = F.row_number().over(Window.partitionBy("key_range", *within).orderBy(backward("sort_key")))
-    edges = ranged.withColumn("from_edge", from_edge).where(F.col("from_edge") <= reach)
+    edges = ranged
+    for scope in dict.fromkeys([finest, within]):
+        from_edge = F.row_number().over(Window.partitionBy("key_range", *scope).orderBy(backward("sort_key")))
+        edges = edges.withColumn("from_edge", from_edge).where(F.col("from_edge") <= reach)
     next_edges = Window.partitionBy(*within).orderBy(onward("sort_key")).rowsBetween(1, reach)
     return (
         edges.withColumn("reached", F.collect_set("key_range").over(next_edges))

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from reelyard.concurrency import run_together
 from reelyard.plans.workspace import Workspace
@@ -43,6 +44,12 @@ REPORTS = {
     "genre_map": [genres.genre_unique_titles, genres.genre_dominance],
     "platforms": [platforms.platform_summary, platforms.platform_kpis],
 }
+# For each view, the report that has a row for each of its rows, so that no view is computed just to be counted.
+_REPORT_OF_VIEW = {
+    "vw_genre_performance": genres.genre_unique_titles,
+    "vw_titles_enriched": rankings.title_ranks,
+    "vw_platform_kpis": platforms.platform_kpis,
+}
 
 
 def open_in_session(catalog: Catalog) -> Snapshot:
@@ -66,20 +73,19 @@ def publish_analysis(catalog: Catalog, workspace: Workspace) -> DataFrame:
     spark = catalog.spark
     stored = open_in_session(catalog)
     tables = {name: stored.table(name) for name in CATALOG_TABLES}
-
-    def publish_view(name: str) -> int:
-        if "database" in stored.notes:
+    if "database" in stored.notes:
+        for name in VIEWS:
             create_view(spark, name, stored.notes["database"])
-        # That view has a row per title, which can be counted without ranking them.
-        return (tables["titles"] if name == "vw_titles_enriched" else spark.table(name)).count()
 
     def save(report: Callable[..., DataFrame], source: object) -> int:
-        return save_table(report(source), workspace.report(report.__name__)).count()
+        written = Observation()
+        save_table(report(source).observe(written, F.count("*").alias("rows")), workspace.report(report.__name__))
+        return written.get["rows"]
 
     reports = [(report, tables[name]) for name, group in REPORTS.items() for report in group]
-    actions = {name: partial(publish_view, name) for name in VIEWS}
-    actions |= {report.__name__: partial(save, report, source) for report, source in [*reports, (table_counts, tables)]}
-    row_counts = run_together(spark, actions)
+    actions = {report.__name__: partial(save, report, source) for report, source in [*reports, (table_counts, tables)]}
+    saved = run_together(spark, actions)
+    row_counts = {name: saved[_REPORT_OF_VIEW[name].__name__] for name in VIEWS} | saved
     kinds = ["view" if name in VIEWS else "report" for name in row_counts]
     listing = pa.table({"dataset": list(row_counts), "kind": kinds, "row_count": list(row_counts.values())})
     return spark.createDataFrame(listing)

@@ -37,7 +37,7 @@ def value_counts(rows: DataFrame, field: str, top: int | None = None, weight: Co
     return shown.select(F.lit(field).alias("field"), "*", F.row_number().over(Window.orderBy(*order)).alias("position"))
 
 
-def quality_report(raw_titles: DataFrame, titles: DataFrame, offers: DataFrame, genre_rows: DataFrame) -> DataFrame:
+def quality_report(raw_titles: DataFrame, titles: DataFrame, offer_rows: int, genre_rows: DataFrame) -> DataFrame:
     """One row on a cleaned batch: what was removed, what is still missing, and what it holds."""
     # Summing decimals keeps a mean like 6.645 from landing just below the tie, unless a rating is too large for that.
     exact = F.col("imdb_rating").try_cast("decimal(20,12)")
@@ -55,8 +55,8 @@ def quality_report(raw_titles: DataFrame, titles: DataFrame, offers: DataFrame,
                 F.min("year").alias("min_year"),
                 F.max("year").alias("max_year"),
                 F.round(mean_rating, 2).alias("avg_rating"),
+                F.lit(offer_rows).cast("bigint").alias("offer_rows"),
             ),
-            offers.agg(F.count("*").alias("offer_rows")),
             genre_rows.agg(F.count("*").alias("genre_rows"), F.count_distinct("genre").alias("unique_genres")),
         ]
     )

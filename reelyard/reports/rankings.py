@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.measures import percent
 from reelyard.functions.text import is_known
-from reelyard.operators.distribution import with_position
+from reelyard.operators.distribution import value_positions, with_position
 from reelyard.operators.joins import balanced_join
 from reelyard.operators.ordering import with_sliding_windows
 from reelyard.operators.sizing import with_known_size
@@ -25,8 +25,11 @@ def title_ranks(titles: DataFrame) -> DataFrame:
     """Every title's rank by weighted score, overall and within its type, and its rating quartile."""
     columns = ["imdb_id", "title", "content_type", "year", "imdb_rating", "votes", "vote_weighted_score"]
     rows = titles.sparkSession.sql(rating_quartiles_sql("{rows}"), rows=titles.select(*columns))
-    rows = with_position(rows, titles, [], "vote_weighted_score", overall_rank=F.col("above") + 1)
-    rows = with_position(rows, titles, ["content_type"], "vote_weighted_score", rank_in_type=F.col("above") + 1)
+    # Both ranks come in one join, since a second would work out the quartiles again to look for its hot keys.
+    key, rank = ["content_type", "vote_weighted_score"], F.col("above") + 1
+    ranks = value_positions(titles, ["content_type"], "vote_weighted_score").select(*key, rank.alias("rank_in_type"))
+    ranks = with_position(with_known_size(ranks), titles, [], "vote_weighted_score", overall_rank=rank)
+    rows = balanced_join(rows, with_known_size(ranks), key, "left", nulls_match=True)
     return rows.select(*columns, "overall_rank", "rank_in_type", "rating_quartile").orderBy("overall_rank", "imdb_id")
 
 
@@ -43,7 +46,9 @@ def top_title_per_genre(titles: DataFrame) -> DataFrame:
     columns = ["imdb_id", "genre", "title", "year", "imdb_rating", "vote_weighted_score", "content_type"]
     rows = _with_known_genre(titles).select(*columns)
     best = with_known_size(rows.groupBy("genre").agg(F.max("vote_weighted_score").alias("vote_weighted_score")))
-    return balanced_join(rows, best, best.columns, nulls_match=True).orderBy(F.desc("vote_weighted_score"), "imdb_id")
+    # A sort reads its input twice, so it gets the winners and not the search for them.
+    winners = with_known_size(balanced_join(rows, best, best.columns, nulls_match=True))
+    return winners.orderBy(F.desc("vote_weighted_score"), "imdb_id")
 
 
 def rating_percentile(titles: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -134,3 +135,19 @@ def settings(spark, values: dict[str, str]):
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark) -> Iterator[list[list[str]]]:
+    """Once the block has ended, the list holds the nodes of the final plan of each query that it ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def next_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() + 1 if store.executionsCount() else 0
+
+    first = next_id()
+    yield plans
+    for execution in range(first, next_id()):
+        nodes = store.planGraph(execution).allNodes()
+        plans.append([nodes.apply(index).desc() for index in range(nodes.size())])

@@ -21,6 +21,7 @@ from tests import brute_force
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    executed_plans,
     physical_plan,
     rows_of,
     run_sql,
@@ -282,6 +283,30 @@ def test_published_views_follow_the_catalog_while_saved_reports_stay(spark, cata
         assert kind == "view" or spark.read.parquet(workspace.report(name)).count() == row_count
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_publishing_lists_true_row_counts_without_a_query_to_count_them(spark, request, workspace, folder):
+    catalog = Catalog.copy_of(spark, request.getfixturevalue(folder), workspace.catalog)
+
+    with executed_plans(spark) as plans:
+        listing = publish.publish_analysis(catalog, workspace)
+
+    readers = [" ".join(nodes) for nodes in plans if any(node.startswith("FileScan") for node in nodes)]
+    assert all("WriteFiles" in plan for plan in readers)
+    for name, kind, count in tuples(listing):
+        assert count == (spark.table(name) if kind == "view" else spark.read.parquet(workspace.report(name))).count()
+
+
+def test_cleaning_counts_its_offers_once(spark, workspace):
+    offers = [{"imdb_id": key, "platform": name} for key in ("tt1", None) for name in ("Netflix", "Netflix", " ", None)]
+    raw = clean.RawBatch(table(spark, "raw_titles", [{"imdb_id": "tt1"}]), table(spark, "raw_offers", offers))
+
+    with executed_plans(spark) as plans:
+        cleaning = clean.clean_and_save(raw, workspace)
+
+    assert tuples(cleaning.report, "offer_rows") == [(6,)]
+    assert not any(node.startswith("FileScan parquet []") for nodes in plans for node in nodes)
+
+
 def test_publishing_fails_if_a_table_is_missing(spark, tmp_path, workspace):
     catalog = Catalog.copy_of(spark, write_tables(tmp_path / "stored", titles=[], platforms=[]), workspace.catalog)
 

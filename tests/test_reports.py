@@ -9,13 +9,25 @@ from decimal import Decimal
 import pytest
 
 from reelyard.cli import QUERIES
-from reelyard.queries import cleaning_sql, lookups, lookups_sql
+from reelyard.queries import cleaning_sql, lookups, lookups_sql, reports_sql
 from reelyard.queries import reports as queries
 from reelyard.reports import catalog, crawl, genres
 from reelyard.sources.tables import read_table
 from reelyard.transforms import matching, pages
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, at, physical_plan, read_rows, rows_of, run_sql, table, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    executed_plans,
+    physical_plan,
+    read_rows,
+    rows_of,
+    run_sql,
+    table,
+    tuples,
+    write_tables,
+)
 from tests.test_queries_match_sql import STATEMENTS
 
 
@@ -127,6 +139,32 @@ def test_the_enriched_view_scans_few_times_and_shuffles_its_titles_once(spark, s
     assert sum(node.startswith("Exchange") and "certificate#" in node for node in nodes) == 1
 
 
+def test_title_ranks_work_out_their_quartiles_once_despite_hot_and_null_keys(spark, as_on_a_cluster, tmp_path):
+    kinds, scores = ["movie", "tv_show", None], [Decimal("7.5"), Decimal("7.5"), Decimal("0.001"), None]
+    titles = [
+        {"imdb_id": f"tt{number}", "content_type": kinds[number % 3], "vote_weighted_score": scores[number % 4]}
+        for number in range(60)
+    ]
+    data_dir = write_tables(tmp_path, files=3, titles=titles + titles[:7])
+
+    with executed_plans(spark) as plans:
+        ranks = rows_of(queries.title_ranks(spark, data_dir))
+
+    assert_same_rows(ranks, run_sql(reports_sql.TITLE_RANKS, data_dir))
+    assert sum("row_number()" in node for nodes in plans for node in nodes) == 1
+
+
+def test_both_rolling_means_share_one_pass_for_the_edges_of_their_ranges(spark, sample_dir):
+    with executed_plans(spark) as plans:
+        rows_of(queries.rolling_rating(spark, sample_dir))
+
+    assert sum(node.startswith("FileScan") and "title#" in node for nodes in plans for node in nodes) == 2
+
+
+def test_the_top_titles_are_sorted_without_searching_for_them_again(spark, as_on_a_cluster, awkward_dir):
+    assert "Join" not in physical_plan(queries.top_title_per_genre(spark, awkward_dir))
+
+
 def plan_nodes(rows) -> list[str]:
     described = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
     return [node.split("\n\n")[0] for node in re.split(r"\n\(\d+\) ", described)[1:]]
