@@ -21,7 +21,7 @@ from tests.llm.corpora import (
     repetitive_texts,
     with_odd_rows,
 )
-from tests.support import assert_same_rows, read_rows, rows_of, run_sql
+from tests.support import assert_same_rows, executed_plans, read_rows, rows_of, run_sql
 
 
 def removed_spans(sequences: list, window: int) -> dict:
@@ -65,6 +65,21 @@ def test_repeated_bytes_equal_brute_force(spark, without_broadcasts, window, sca
         assert row["kept_text"] == row["kept_bytes"].decode(errors="replace")
 
 
+def test_pointers_between_suffixes_are_followed_without_a_shuffle(spark, without_broadcasts):
+    rows = with_odd_rows(repetitive_texts(seed=2, scale=9))
+    expected = removed_spans([as_bytes(text) for _, text in rows], 40)
+
+    with executed_plans(spark) as plans:
+        found = rows_of(remove_repeated_bytes(documents(spark, rows), window=40))
+
+    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
+    assert all(row["removed_spans"] == expected[as_bytes(row["text"])] for row in found)
+    following = [nodes for nodes in plans if any(re.match(r"\w+Join.*_start#", node) for node in nodes)]
+    assert len(following) == 3 and not any("Exchange" in node for nodes in following for node in nodes)
+    assert not spark.catalog.listTables(pattern="reelyard_scratch_*")
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
 @pytest.mark.parametrize(("window", "scale", "symbols_per_task"), [(35, 60, 1_000), (1, 9, 10**6), (12, 20, 10**6)])
 def test_repeated_words_equal_brute_force(spark, without_broadcasts, window, scale, symbols_per_task):
     texts = repetitive_texts(seed=window, scale=scale)
