Shuffle less of the stored catalog in link_feed_offers

Symptom: link_feed_offers wrote and read 56 MB of shuffle for 0.02 GB of input.
Evidence: The event log shows the stored titles shuffled twice (18.4 and 12.5 MB) because their year was cast for the join, their id repeated for every column, and 14.2 MB of stored offers, most of them on platforms that no feed names.
Fix: Cast the feed's year instead so the join reuses the titles' grouping, carry a flag in place of the repeated id, and filter the stored offers to the linked platforms in the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 484 -> 445 s, shuffle 0.59 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 77 -> 75 MB; at 6 GB of input CPU 1000 -> 912 s, shuffle 3.50 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.85 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 277 -> 235 MB; with hot keys, at 1 GB of input CPU 453 -> 443 s, shuffle 0.57 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 77 -> 75 MB.

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelyard.plans.load import append_rows
 from reelyard.plans.workspace import Workspace
@@ -90,8 +91,11 @@ def link_feed_offers(catalog: Catalog, feed_titles: DataFrame) -> DataFrame:
     stored = catalog.create()
     with scratch_scope(catalog.spark) as keep:
         linked = feeds.feed_offers(matching.linked_platforms(feed_titles, stored.table("titles")))
-        offers = linked.select(*OFFER_COLUMNS, "feed_rows")
-        new_offers = keep(unstored_rows(materialize(offers), stored.table("platforms"), "platforms"))
+        offers = materialize(linked.select(*OFFER_COLUMNS, "feed_rows"))
+        # Feeds name a handful of platforms, however many rows they have. Stored offers of the others cannot match.
+        names = [row.platform for row in offers.select("platform").distinct().collect()]
+        known = stored.table("platforms").where(F.col("platform").isin(names))
+        new_offers = keep(unstored_rows(offers, known, "platforms"))
     append_rows(catalog, stored, {"platforms": new_offers})
     return new_offers
 

@@ -18,6 +18,7 @@ from tests import brute_force
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    executed_plans,
     read_rows,
     rows_of,
     run_sql,
@@ -246,3 +247,42 @@ def test_loading_feed_titles_again_adds_nothing(spark, catalog, rules):
 
     assert load_feed_titles(catalog, titles, ["src_seq"]).rows_added == {"titles": 1, "platforms": 2, "genre_map": 2}
     assert set(load_feed_titles(catalog, titles, ["src_seq"]).rows_added.values()) == {0}
+
+
+@pytest.fixture
+def linkable_dir(tmp_path):
+    # The titles and their offers are made up for the tests.
+    stored = [("tt1", "Lone"), ("tt2", "Twin"), ("tt3", "twin "), ("tt4", "Twice"), ("tt4", "Twice"), ("tt5", "")]
+    stored += [("tt6", None), (None, "No id"), ("tt7", "Half"), (None, "Half")]
+    listed = [("hulu", title, 2000) for title in (" LONE", "lone", "Twin", "Twice", "", None, "No id", "Half")]
+    listed += [("netflix", "Lone", 2000), ("netflix", "No id", 2000), ("other", "Lone", 2000)]
+    listed += [("peacock", "Lone", year) for year in (None, 2000 + 2**16)]
+    offers = [("tt1", "Netflix"), ("tt1", "Netflix"), (None, "Netflix"), ("tt1", None), ("tt1", "Mubi")]
+    return write_tables(
+        tmp_path / "linkable",
+        files=2,
+        titles=[{"imdb_id": key, "title": title, "content_type": "movie", "year": 2000} for key, title in stored],
+        platforms=[{"imdb_id": key, "platform": platform} for key, platform in offers],
+        feed_listed=[{"file_name": name, "title": title, "release_year": year} for name, title, year in listed],
+        feed_scored=[],
+    )
+
+
+def test_linking_copes_with_null_and_repeated_ids_and_odd_years(spark, as_on_a_cluster, linkable_dir, workspace):
+    added = queries.link_feed_offers(spark, linkable_dir, workspace.root)
+
+    assert tuples(added, "imdb_id", "title", "platform", "year", "feed_rows") == [
+        (None, None, "Hulu", 2000, 1),
+        ("tt1", "Lone", "Hulu", 2000, 2),
+    ]
+    assert queries.link_feed_offers(spark, linkable_dir, workspace.root).isEmpty()
+
+
+def test_linking_shuffles_titles_once_and_skips_the_offers_of_other_platforms(spark, as_on_a_cluster, linkable_dir):
+    with executed_plans(spark) as plans:
+        queries.link_feed_offers(spark, linkable_dir)
+
+    nodes = [node for plan in plans for node in plan]
+    # One for the titles, one to count the feed rows, and one to bring those counts to the titles.
+    assert sum(node.startswith("Exchange") and "text#" in node for node in nodes) == 3
+    assert any(node.startswith("FileScan") and "In(platform, [Hulu,Netflix])" in node for node in nodes)
